@@ -1,0 +1,54 @@
+"""Strict reading of JSON documents that cannot be trusted to follow their schema.
+
+`from_json` accepts text that is not JSON and loses a whole array to one element of the wrong
+type. Going through Spark's variant type confines the damage to the value that is wrong.
+"""
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FieldReader = Callable[[Column, str], Column]
+RecordSchema = Mapping[str, tuple[str, FieldReader]]
+"""For each output column, its path within a JSON record and the function that reads it."""
+
+
+def parse_document(text: Column | str) -> Column:
+    """The JSON value of a text, or null unless the whole text is exactly one valid value."""
+    # Spark ignores whatever follows the first value. Inside an array, that is a syntax error.
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    return F.when(
+        F.try_variant_get(framed, "$[1]", "string") == "end",
+        F.try_variant_get(framed, "$[0]", "variant"),
+    )
+
+
+def kind_of(document: Column) -> Column:
+    """The type of a JSON value: `STRING`, `BOOLEAN`, `OBJECT<...>`, `ARRAY<...>` and so on."""
+    return F.schema_of_variant(document)
+
+
+def value_at(document: Column, path: str) -> Column:
+    """The JSON value at a dotted path; null if it is absent."""
+    return F.try_variant_get(document, f"$.{path}", "variant")
+
+
+def text_at(document: Column, path: str) -> Column:
+    """The value at a dotted path as text; null if it is absent or null."""
+    return F.try_variant_get(document, f"$.{path}", "string")
+
+
+def number_at(document: Column, path: str) -> Column:
+    """The JSON number at a dotted path. Quoted numbers and booleans give null."""
+    return F.to_json(value_at(document, path)).try_cast("double")
+
+
+def records_at(document: Column, path: str, schema: RecordSchema) -> Column:
+    """The array at a dotted path as structs. An unusable element keeps its place, with nulls."""
+    return F.transform(
+        F.try_variant_get(document, f"$.{path}", "array<variant>"),
+        lambda record: F.struct(
+            *(read(record, field).alias(name) for name, (field, read) in schema.items())
+        ),
+    )
