@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,12 +42,14 @@ def unwrap(text: Column) -> Column:
 
 def contains_any(text: Column | str, terms: Sequence[str], whole_word: bool = False) -> Column:
     """Whether the text holds one of the terms, in any case and by default even inside a word."""
-    if not terms:
-        return F.lit(False)
-    pattern = "|".join(re.escape(term.lower()) for term in terms)
-    if whole_word:
-        pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?![\p{{L}}\p{{N}}])"
-    return F.lower(text).rlike(pattern)
+    lowered = F.lower(text)
+
+    def found(term: str) -> Column:
+        if whole_word:
+            return lowered.rlike(rf"(?<![\p{{L}}\p{{N}}]){re.escape(term)}(?![\p{{L}}\p{{N}}])")
+        return lowered.contains(term)
+
+    return reduce(or_, (found(term.lower()) for term in terms), F.lit(False))
 
 
 def matches_fully(text: Column, pattern: str) -> Column:

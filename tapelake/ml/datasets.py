@@ -19,6 +19,9 @@ NUMERIC_FEATURES = (*PRICE_FEATURES, "news_count", "finance_news_ratio")
 BROADCAST_TEXT_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+# There is one text per calendar day, so a few tasks can tokenise them at any scale.
+_TEXT_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -77,12 +80,14 @@ def _day_texts(days: DataFrame) -> DataFrame:
 
 def _pair(sessions: DataFrame, days: DataFrame) -> TrainingSet:
     """Keep the sessions that have a text. All the news is reduced to `days` just once."""
-    days = materialize(days)
+    days = materialize(days.repartition(_TEXT_PARTITIONS, "date"))
     size = days.agg(F.sum(F.octet_length("headline_text") + _ROW_OVERHEAD_BYTES)).first()[0]
     data = TrainingSet(
         sessions, days.select("date", "headline_text"), (size or 0) <= BROADCAST_TEXT_BYTES
     )
     paired = sessions.join(data.per_day(days.drop("headline_text")), "date")
     return data.with_sessions(
-        paired.select(*SESSION_KEY, "label", *NUMERIC_FEATURES).fillna(0, list(NUMERIC_FEATURES))
+        paired.select(*SESSION_KEY, "label", *NUMERIC_FEATURES)
+        .withColumn("news_count", F.col("news_count").cast("int"))
+        .fillna(0, list(NUMERIC_FEATURES))
     )

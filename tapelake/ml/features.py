@@ -17,14 +17,23 @@ SCALED_NAMES = dict(
 )
 
 
-def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """How often (`tf`) each word, and each pair of then adjacent words, occurs in a day's text."""
+def day_terms(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Each day's `terms`: its words but for the stop words, and each pair of then adjacent ones."""
     tokens = F.regexp_extract_all(F.lower("headline_text"), F.lit(_TOKEN), 0)
     words = F.filter(tokens, lambda token: ~token.isin(list(stop_words)))
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda one, two: F.concat(one, F.lit(" "), two))
+    return texts.withColumn("words", words).select(
+        "date", F.concat("words", F.array_compact(pairs)).alias("terms")
+    )
+
+
+def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """How often (`tf`) each term occurs in each day's text."""
     return (
-        texts.select("date", words.alias("words"))
-        .select("date", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+        day_terms(texts, stop_words)
+        .select("date", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("date", "term")
         .agg(F.count("*").cast("int").alias("tf"))
     )

@@ -46,7 +46,7 @@ def pooled_predictions(
         standardization=False,
         weightCol="weight",
         maxIter=MAX_ITERATIONS,
-        tol=1e-8,
+        tol=1e-7,
     ).fit(rows.where(own_year < year).withColumn("weight", totals.rows / (2.0 * class_rows)))
     return (
         model.transform(rows.where(own_year == year))
@@ -59,12 +59,16 @@ def _with_feature_vector(
     data: TrainingSet, terms: DataFrame, term_order: list[str], totals: Row
 ) -> DataFrame:
     """Add `features`: the day's TF-IDF weights, worked out once per day, and the z-scores."""
-    weights = F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights")
-    in_order = F.transform(F.lit(term_order), lambda term: F.zeroifnull(F.col("weights")[term]))
-    day_vectors = (
-        data.texts.select("date")
-        .join(tfidf_weights(data, terms, by="pool").groupBy("date").agg(weights), "date", "left")
-        .select("date", array_to_vector(in_order).alias("text"))
+    indexed = terms.withColumn("index", F.array_position(F.lit(term_order), F.col("term")))
+    weights = (
+        tfidf_weights(data, indexed, by="pool")
+        .groupBy("date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("weights"))
+    )
+    indexes = F.sequence(F.lit(1), F.lit(len(term_order)))
+    in_order = F.transform(indexes, lambda index: F.coalesce(F.col("weights")[index], F.lit(0.0)))
+    day_vectors = data.texts.join(weights, "date", "left").select(
+        "date", array_to_vector(in_order).alias("text")
     )
     sized = VectorSizeHint(inputCol="text", size=len(term_order), handleInvalid="optimistic")
     scaled = {

@@ -5,6 +5,7 @@ distributed fit. Instead many symbols are fitted side by side, and all the setti
 training window are solved together as the columns of one matrix.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_ITERATIONS = 3000
+TERM_SEPARATOR = ","
 _TINY = 1e-300
 
 
@@ -27,20 +29,39 @@ class Setting(NamedTuple):
 DEFAULT_SETTING = Setting(max_features=300, min_df=3, c=0.1)
 
 
+class TermIndex:
+    """Numbers the terms of the days that a task meets. Symbols share days, so each is read once."""
+
+    def __init__(self) -> None:
+        self.terms = np.empty(0, object)
+        self.alphabetical_rank = np.empty(0, int)
+        self._ids: dict[str, int] = {}
+        self._days: dict[int, np.ndarray] = {}
+
+    def entries(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows' joined `terms` as a sparse matrix: row numbers, term numbers and counts."""
+        days = rows["date"].cast(pa.int32()).to_numpy().tolist()
+        for row, day in enumerate(days):
+            if day not in self._days:
+                counts = Counter(filter(None, rows["terms"][row].as_py().split(TERM_SEPARATOR)))
+                ids = [self._ids.setdefault(term, len(self._ids)) for term in counts]
+                self._days[day] = np.array([ids, list(counts.values())], int)
+        if len(self._ids) > len(self.terms):
+            self.terms = np.array(list(self._ids), object)
+            self.alphabetical_rank = pc.rank(pa.array(self.terms)).to_numpy()
+        parts = [self._days[day] for day in days]
+        row_numbers = np.repeat(np.arange(len(days)), [part.shape[1] for part in parts])
+        return row_numbers, *np.concatenate(parts, axis=1)
+
+
 class History:
-    """One symbol's rows in date order, with their term counts as a sparse matrix."""
+    """One symbol's rows in date order, as arrays."""
 
-    def __init__(self, rows: pa.Table, features: Sequence[str]) -> None:
-        self.rows = rows.sort_by("date").combine_chunks()
+    def __init__(self, rows: pa.Table, features: Sequence[str], index: TermIndex) -> None:
+        self.rows, self.features, self.index = rows.sort_by("date"), features, index
         self.labels = self.rows["label"].to_numpy()
         self.numeric = np.column_stack([self.rows[name].to_numpy() for name in features])
-        counts = self.rows["term_counts"].chunk(0)
-        entries = counts.flatten()
-        encoded = entries.field("term").dictionary_encode()
-        self.terms = encoded.dictionary
-        self.entry_row = counts.value_parent_indices().to_numpy()
-        self.entry_term = encoded.indices.to_numpy()
-        self.entry_count = entries.field("tf").to_numpy()
+        self.entry_row, self.entry_term, self.entry_count = index.entries(self.rows)
 
     def blocks(self) -> list[tuple[int, int, int]]:
         """Each value of the column `block`, with its first row and the row after its last."""
@@ -48,6 +69,25 @@ class History:
         found = zip(*np.unique(marks, return_index=True, return_counts=True))
         return [(int(mark), int(at), int(at + length)) for mark, at, length in found if mark >= 0]
 
+    def ranked_terms(self, rows: int, min_df: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first rows' common enough terms, most frequent first, and their document counts."""
+        end = np.searchsorted(self.entry_row, rows)
+        doc_freq = np.bincount(self.entry_term[:end])
+        total = np.bincount(self.entry_term[:end], self.entry_count[:end])
+        ids = np.flatnonzero(doc_freq >= max(min_df, 1))
+        ranked = ids[np.lexsort((self.index.alphabetical_rank[ids], -total[ids]))]
+        return ranked, doc_freq[ranked]
+
+    def log_counts(self, rows: int, term_ids: np.ndarray) -> np.ndarray:
+        """The first rows' sublinear frequencies of some terms, as a dense matrix."""
+        column_of_term = np.full(len(self.index.terms), -1)
+        column_of_term[term_ids] = np.arange(len(term_ids))
+        columns = column_of_term[self.entry_term[: np.searchsorted(self.entry_row, rows)]]
+        kept = np.flatnonzero(columns >= 0)
+        matrix = np.zeros((rows, len(term_ids)))
+        matrix[self.entry_row[kept], columns[kept]] = 1 + np.log(self.entry_count[kept])
+        return matrix
+
 
 class Design:
     """The inputs of a history's first `stop` rows, as learnt from its first `train_rows`.
@@ -56,26 +96,32 @@ class Design:
     which masks the matrix's terms, and a column of `row_scale`, which gives rows unit length.
     """
 
-    def __init__(self, history: History, train_rows: int, stop: int, settings: Sequence[Setting]):
+    def __init__(
+        self,
+        history: History,
+        train_rows: int,
+        stop: int,
+        settings: Sequence[Setting],
+        precision: type = np.float64,
+    ) -> None:
         self.labels = history.labels[:train_rows]
-        trained, needed = np.searchsorted(history.entry_row, [train_rows, stop])
-        term_ids, doc_freq = self._rank_terms(history, trained, min(s.min_df for s in settings))
+        term_ids, doc_freq = history.ranked_terms(train_rows, min(s.min_df for s in settings))
         rules = {(s.max_features, s.min_df) for s in settings}
         picks = {(size, least): np.flatnonzero(doc_freq >= least)[:size] for size, least in rules}
         used = np.unique(np.concatenate(list(picks.values())))
-        masks = {rule: np.isin(used, picked) for rule, picked in picks.items()}
-        self.terms, self.doc_freq = history.terms.take(term_ids[used]), doc_freq[used]
+        masks = {rule: np.isin(used, picked).tobytes() for rule, picked in picks.items()}
+        self.terms, self.doc_freq = history.index.terms[term_ids[used]], doc_freq[used]
         self.idf = np.log((1 + train_rows) / (1 + self.doc_freq)) + 1
 
         # Settings that come to the same vocabulary and regularisation share one column.
-        problems = [(masks[s.max_features, s.min_df].tobytes(), s.c) for s in settings]
+        problems = [(masks[s.max_features, s.min_df], s.c) for s in settings]
         distinct = list(dict.fromkeys(problems))
         self.column_of_setting = [distinct.index(problem) for problem in problems]
         self.chosen = np.column_stack([np.frombuffer(mask, bool) for mask, _ in distinct]) * 1.0
         self.c = np.array([c for _, c in distinct])
 
-        self.text = self._log_counts(history, term_ids[used], needed, stop) * self.idf
-        lengths = np.sqrt(np.square(self.text) @ self.chosen)
+        self.text = (history.log_counts(stop, term_ids[used]) * self.idf).astype(precision)
+        lengths = np.sqrt(_times(np.square(self.text), self.chosen))
         self.row_scale = 1 / np.where(lengths > 0, lengths, 1)
 
         numeric = history.numeric[:train_rows]
@@ -85,72 +131,63 @@ class Design:
         scaled = (history.numeric[:stop] - self.mean) / self.deviation
         self.dense = np.column_stack([scaled, np.ones(stop)])
 
-    @staticmethod
-    def _rank_terms(history: History, entries: int, min_df: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and document counts of the common enough terms, most frequent first."""
-        doc_freq = np.bincount(history.entry_term[:entries])
-        total = np.bincount(history.entry_term[:entries], history.entry_count[:entries])
-        ids = np.flatnonzero(doc_freq >= max(min_df, 1))
-        candidates = pa.record_batch({"total": total[ids], "term": history.terms.take(ids)})
-        order = pc.sort_indices(candidates, [("total", "descending"), ("term", "ascending")])
-        ranked = ids[order.to_numpy()]
-        return ranked, doc_freq[ranked]
-
-    @staticmethod
-    def _log_counts(history: History, term_ids: np.ndarray, entries: int, rows: int) -> np.ndarray:
-        column_of_term = np.full(len(history.terms), -1)
-        column_of_term[term_ids] = np.arange(len(term_ids))
-        columns = column_of_term[history.entry_term[:entries]]
-        kept = np.flatnonzero(columns >= 0)
-        matrix = np.zeros((rows, len(term_ids)))
-        matrix[history.entry_row[kept], columns[kept]] = 1 + np.log(history.entry_count[kept])
-        return matrix
-
     def fittable(self) -> np.ndarray:
         """Per column, whether there is a model: training needs both labels and some term."""
         return self.chosen.any(axis=0) & (0 < self.labels.sum() < len(self.labels))
 
     def margins(self, coefficients: np.ndarray, rows: slice) -> np.ndarray:
         """Log-odds under coefficients for the terms, the numeric features and the intercept."""
-        of_terms, of_dense = np.split(coefficients, [len(self.terms)])
-        return (self.text[rows] @ of_terms) * self.row_scale[rows] + self.dense[rows] @ of_dense
+        of_terms, of_dense = coefficients[: len(self.terms)], coefficients[len(self.terms) :]
+        of_text = _times(self.text[rows], of_terms) * self.row_scale[rows]
+        return of_text + self.dense[rows] @ of_dense
+
+    def _totals(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each input, or its square, the sum over the training rows weighted by `per_row`."""
+        parts = (self.text, self.row_scale, self.dense)
+        text, row_scale, dense = (part[: len(per_row)] for part in parts)
+        if power != 1:
+            text, row_scale, dense = text**power, row_scale**power, dense**power
+        return np.vstack([_times(text.T, per_row * row_scale) * self.chosen, dense.T @ per_row])
 
     def fit(self, tolerance: float = 1e-7) -> np.ndarray:
         """Minimise `c` times the class-balanced log-loss plus half the squared coefficients.
 
-        This is conjugate gradient descent with a diagonal preconditioner. Each step is a Newton
-        step along its direction, damped just enough that the logistic loss cannot rise.
+        This is conjugate gradient descent, preconditioned as if the inputs were standardised.
         """
-        count = len(self.labels)
-        text, row_scale, dense = self.text[:count], self.row_scale[:count], self.dense[:count]
+        count, labels = len(self.labels), self.labels[:, None]
         weight = np.outer(count / (2 * np.bincount(self.labels)[self.labels]), self.c)
-        penalty = np.ones((len(self.terms) + dense.shape[1], 1))
-        penalty[-1] = 0
-        squares = [np.square(text).T @ (weight * row_scale**2), np.square(dense).T @ weight]
-        diagonal = np.vstack(squares) / 4 + penalty
+        penalised = np.ones((len(self.terms) + self.dense.shape[1], 1))
+        penalised[-1] = 0
+        centre = penalised * self._totals(weight) / weight.sum(axis=0)
+        diagonal = (self._totals(weight, 2) - centre**2 * weight.sum(axis=0)) / 4 + penalised
 
         coefficients, direction, last_gradient = np.zeros((3, *diagonal.shape))
         margins, last_size = np.zeros_like(weight), np.inf
         for _ in range(MAX_ITERATIONS):
-            probability = logistic(margins)
-            error = weight * (probability - self.labels[:, None])
-            gradient = np.vstack([(text.T @ (error * row_scale)) * self.chosen, dense.T @ error])
-            gradient += penalty * coefficients
+            gradient = self._totals(weight * (logistic(margins) - labels))
+            gradient[:-1] += coefficients[:-1]
             if _dot(gradient, gradient).max() < tolerance**2:
                 break
-            steepest = gradient / diagonal
+            steepest = (gradient - centre * gradient[-1]) / diagonal
+            steepest[-1] -= _dot(centre, steepest)
             momentum = np.maximum(_dot(steepest, gradient - last_gradient) / last_size, 0)
             direction = momentum * direction - steepest
             last_gradient, last_size = gradient, _dot(steepest, gradient) + _TINY
 
+            # Two Newton steps along the direction, damped just enough that the loss cannot rise.
             change = self.margins(direction, slice(count))
-            curvature = _dot(weight * probability * (1 - probability) * change, change)
-            curvature += _dot(direction[:-1], direction[:-1]) + _TINY
-            step = -_dot(gradient, direction) / curvature
-            reach = np.abs(step) * np.abs(change).max(axis=0) + _TINY
-            step *= np.log1p(reach) / reach
-            coefficients += step * direction
-            margins += step * change
+            length, widest = _dot(direction[:-1], direction[:-1]), np.abs(change).max(axis=0)
+            outward, moved = _dot(coefficients[:-1], direction[:-1]), 0
+            for _ in range(2):
+                probability = logistic(margins)
+                slope = _dot(weight * (probability - labels), change) + outward + moved * length
+                curvature = _dot(weight * probability * (1 - probability), change**2) + length
+                step = -slope / (curvature + _TINY)
+                reach = np.abs(step) * widest + _TINY
+                step *= np.log1p(reach) / reach
+                margins += step * change
+                moved += step
+            coefficients += moved * direction
         return coefficients
 
 
@@ -161,3 +198,8 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", left, right)
+
+
+def _times(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A matrix product in the precision of the large, left side."""
+    return matrix @ columns.astype(matrix.dtype, copy=False)

@@ -14,11 +14,9 @@ from tapelake.ml.solver import Design, History, Setting, logistic
 _SEARCH_TOLERANCE = 1e-4
 
 
-def fit_blocks(
-    rows: pa.Table, schema: pa.Schema, features: Sequence[str], min_rows: int, refit_on_all: bool
-) -> pa.Table:
+def fit_blocks(history: History, schema: pa.Schema, min_rows: int, refit_on_all: bool) -> pa.Table:
     """One model per block that can have one, and optionally one of all rows, without a block."""
-    history = History(rows, features)
+    rows = history.rows
     setting = Setting(*(rows[name][0].as_py() for name in Setting._fields))
     windows = history.blocks() + ([(None, len(rows), len(rows))] if refit_on_all else [])
     models = [schema.empty_table()]
@@ -28,16 +26,16 @@ def fit_blocks(
         design = Design(history, start, stop, [setting])
         if design.fittable().all():
             fields = {"symbol": rows["symbol"][0].as_py(), "block": block, **setting._asdict()}
-            models.append(_one_row({**fields, **_fit(history, design, features)}, schema))
+            models.append(_one_row({**fields, **_fit(history, design)}, schema))
     return pa.concat_tables(models)
 
 
-def _fit(history: History, design: Design, features: Sequence[str]) -> dict:
+def _fit(history: History, design: Design) -> dict:
     solution = design.fit()
     of_terms, of_numerics, [intercept] = np.split(solution[:, 0], [len(design.terms), -1])
     probability = logistic(design.margins(solution, slice(None)))[:, 0]
     scores = _records(
-        date=history.rows["date"].chunk(0)[: len(probability)],
+        date=history.rows["date"].combine_chunks()[: len(probability)],
         label=history.labels[: len(probability)],
         probability_up=probability,
     )
@@ -47,7 +45,10 @@ def _fit(history: History, design: Design, features: Sequence[str]) -> dict:
         "intercept": intercept,
         "terms": _records(term=design.terms, idf=design.idf, coefficient=of_terms),
         "numerics": _records(
-            feature=features, mean=design.mean, deviation=design.deviation, coefficient=of_numerics
+            feature=history.features,
+            mean=design.mean,
+            deviation=design.deviation,
+            coefficient=of_numerics,
         ),
         "top_doc_freq": design.doc_freq.max(),
         "train_scores": scores[:train_rows],
@@ -55,15 +56,13 @@ def _fit(history: History, design: Design, features: Sequence[str]) -> dict:
     }
 
 
-def validate_blocks(
-    rows: pa.Table, schema: pa.Schema, features: Sequence[str], settings: Sequence[Setting]
-) -> pa.Table:
+def validate_blocks(history: History, schema: pa.Schema, settings: Sequence[Setting]) -> pa.Table:
     """Per block and setting, its hits and misses. A setting without a model never predicts 1."""
-    history = History(rows, features)
+    rows = history.rows
     setting_columns = dict(zip(Setting._fields, zip(*settings)))
     results = [schema.empty_table()]
     for block, start, stop in history.blocks():
-        design = Design(history, start, stop, settings)
+        design = Design(history, start, stop, settings, np.float32)
         predicted = np.tile(design.fittable(), (stop - start, 1))
         if predicted.any():
             predicted &= design.margins(design.fit(_SEARCH_TOLERANCE), slice(start, stop)) > 0

@@ -62,15 +62,17 @@ def chunk_borders(folded: DataFrame, open_candles: DataFrame | None = None) -> D
                 "candle_no": F.sum("started").over(_so_far(in_symbol)),
                 "trade_no": F.sum("trade_no").over(_so_far(in_symbol)),
                 "next_chunk": F.lead("chunk").over(in_symbol),
+                "goes_on": F.col("bucket") == F.lead("first_bucket").over(in_symbol),
             }
         )
-        .select("symbol", "next_chunk", "trade_no", _accumulated(in_candle).alias("candle"))
+        .withColumn("candle", _accumulated(in_candle))
+        .select("symbol", "next_chunk", "goes_on", "trade_no", "candle")
     )
 
 
 def final_states(borders: DataFrame) -> DataFrame:
     """Each symbol's state after its last trade."""
-    return borders.where(F.col("next_chunk").isNull()).drop("next_chunk")
+    return borders.where(F.col("next_chunk").isNull()).select("symbol", "trade_no", "candle")
 
 
 def running_candles(folded: DataFrame, borders: DataFrame) -> DataFrame:
@@ -80,6 +82,7 @@ def running_candles(folded: DataFrame, borders: DataFrame) -> DataFrame:
         F.col("next_chunk").alias("chunk"),
         F.col("trade_no").alias("trades_before"),
         F.col("candle").alias("carried"),
+        "goes_on",
     )
     in_chunk = Window.partitionBy("symbol", "chunk").orderBy("trade_no")
     before = F.when(F.col("trade_no") == 1, F.col("carried")).otherwise(_continued("previous"))
@@ -150,9 +153,8 @@ def _accumulated(in_candle: WindowSpec) -> Column:
 def _continued(local_candle: str) -> Column:
     """A chunk's own candle, renumbered after the `carried` one and joined to it if it goes on."""
     own, carried = F.col(local_candle), F.col("carried")
-    goes_on = (own["candle_no"] == 1) & own["bucket"].eqNullSafe(carried["bucket"])
-    head = F.when(goes_on, carried)
-    number = own["candle_no"] + F.zeroifnull(carried["candle_no"]) - goes_on.cast("int")
+    head = F.when(F.col("goes_on") & (own["candle_no"] == 1), carried)
+    number = own["candle_no"] + F.zeroifnull(carried["candle_no"] - F.col("goes_on").cast("int"))
     return F.struct(
         number.alias("candle_no"),
         own["bucket"].alias("bucket"),

@@ -7,19 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.errors import ConfigurationError
-from tapelake.functions import json_values as json
 from tapelake.functions.dates import floor_to_seconds, instant_of_epoch_millis, wall_clock
+from tapelake.operators.json_documents import DocumentSchema, with_document
+from tapelake.operators.prices import OHLCV, PRICES
 
 # The modes that ask for one candle per exchange day.
 DAY_MODES = ("day", "daily", "1d", "d")
 
 ALLOWED_LATENESS_SECONDS = 15 * 60
+CLOCK_SKEW_SECONDS = 60
 
-TRADE_RECORD: json.RecordSchema = {
-    "price": ("p", json.number_at),
-    "millis": ("t", json.number_at),
-    "size": ("v", json.number_at),
-}
+# A trade has its price, its time in milliseconds and its size.
+TRADE_FRAME = DocumentSchema("data", "p double, t double, v double", ("type string",))
 
 
 @dataclass(frozen=True)
@@ -61,20 +60,18 @@ def decode_trades(frames: DataFrame) -> DataFrame:
 
     The frame's `seq` and the trade's `position` within it give the order of arrival.
     """
-    document = F.col("document")
-    trades = F.when(
-        json.text_at(document, "type") == "trade", json.records_at(document, "data", TRADE_RECORD)
-    )
+    trades = F.posexplode("document.data").alias("position", "trade")
     return (
-        frames.withColumn("document", json.parse_document("payload"))
-        .select("seq", "symbol", "received_at", F.posexplode(trades).alias("position", "trade"))
+        with_document(frames, "payload", TRADE_FRAME)
+        .where(F.col("document.type") == "trade")
+        .select("seq", "symbol", "received_at", trades)
         .select(
             "seq",
             "position",
             F.upper("symbol").alias("symbol"),
-            instant_of_epoch_millis(F.col("trade.millis")).alias("trade_time"),
-            "trade.price",
-            F.coalesce("trade.size", F.lit(0.0)).alias("size"),
+            instant_of_epoch_millis(F.col("trade.t")).alias("trade_time"),
+            F.col("trade.p").alias("price"),
+            F.coalesce("trade.v", F.lit(0.0)).alias("size"),
             "received_at",
         )
         .dropna(subset=["trade_time", "price"])
@@ -100,7 +97,7 @@ def single_trade_candles(trades: DataFrame, bucket: Column) -> DataFrame:
     return trades.select(
         "symbol",
         bucket,
-        *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
+        *(F.col("price").alias(name) for name in PRICES),
         F.col("size").alias("volume"),
         F.lit(1).cast("bigint").alias("trade_count"),
         moment.alias("first_trade"),
@@ -137,6 +134,23 @@ def event_time_candles(trades: DataFrame, buckets: Buckets = MINUTES) -> DataFra
     return merge_candles(parts, ["symbol", buckets.column])
 
 
+def closed_candles(
+    trades: DataFrame, seconds: int = 60, lateness_seconds: int = ALLOWED_LATENESS_SECONDS
+) -> DataFrame:
+    """Candles under a watermark, so that a stream emits each once, when it can no longer change.
+
+    Late trades are left out, and so are trades stamped well ahead of their receipt, which would
+    push the watermark past honest ones. The watermark itself then never has to drop a trade.
+    """
+    timely = trades.where(delay_seconds().between(-CLOCK_SKEW_SECONDS, lateness_seconds))
+    marked = timely.withWatermark("trade_time", f"{lateness_seconds + CLOCK_SKEW_SECONDS} seconds")
+    parts = single_trade_candles(marked, F.window("trade_time", f"{seconds} seconds"))
+    candles = merge_candles(parts, ["symbol", "window"])
+    return candles.select(
+        "symbol", F.col("window.start").alias("bucket_start"), *OHLCV, "trade_count"
+    )
+
+
 def with_late_counts(candles: DataFrame, late_trades: DataFrame, buckets: Buckets) -> DataFrame:
     """Add each bucket's `late_count`. A bucket with late trades alone appears without prices."""
     late = late_trades.groupBy("symbol", buckets.of("trade_time").alias(buckets.column)).agg(

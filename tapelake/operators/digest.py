@@ -22,8 +22,11 @@ MISSING_TITLE = "nan"
 
 def first_titles(news: DataFrame, limit: int = TITLES_PER_DAY) -> DataFrame:
     """Per day of distinct headlines, the first `limit` to arrive, as the array `titles`."""
-    usable = news.where(F.col("date").isNotNull() & (F.col("news") != MISSING_TITLE))
-    first = top_per_key(usable.select("date", "seq", "news"), ["date"], ["seq"], limit)
+    usable = F.col("news") != MISSING_TITLE
+    dated = news.where(F.col("date").isNotNull()).select("date", "seq", "news")
+    # Sorting missing titles last, not filtering them first, lets a plan that also needs all of
+    # the news share one scan and shuffle with this one.
+    first = top_per_key(dated, ["date"], [~usable, "seq"], limit).where(usable)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "news")))
     return first.groupBy("date").agg(ranked.getField("news").alias("titles"))
 

@@ -52,7 +52,7 @@ def daily_news_figures(news: DataFrame) -> DataFrame:
         news.where(F.col("date").isNotNull())
         .groupBy("date")
         .agg(
-            F.count("*").alias("news_count"),
+            F.count("seq").alias("news_count"),
             F.avg("headline_length").alias("avg_headline_length"),
             F.avg(F.col("has_finance_keyword").cast("int")).alias("finance_news_ratio"),
         )

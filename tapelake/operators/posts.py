@@ -6,20 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions import json_values as json
 from tapelake.functions.dates import day_of_epoch_seconds, in_range, parse_day
 from tapelake.functions.text import strip
+from tapelake.operators.json_documents import DocumentSchema, with_document
 from tapelake.operators.ranking import first_per_key, number_rows, top_per_key
 
 FORUM_TABLE_PREFIX = "news_"
 POST_ORDER = ("subject", "created_utc", "seq", "position")
 
-POST_RECORD: json.RecordSchema = {
-    "id": ("id", json.text_at),
-    "title": ("title", json.text_at),
-    "created_utc": ("created_utc", json.number_at),
-    "forum": ("forum", json.text_at),
-}
+POST_PAGE = DocumentSchema("data", "id string, title string, created_utc double, forum string")
 
 
 def requested_pages(
@@ -35,11 +30,10 @@ def requested_pages(
 
 def decode_posts(pages: DataFrame) -> DataFrame:
     """One row per post that has a title and a time. Unreadable pages give nothing."""
-    posts = F.posexplode(json.records_at(F.col("document"), "data", POST_RECORD))
+    posts = F.posexplode("document.data").alias("position", "post")
     return (
-        pages.where(F.col("endpoint") == "posts")
-        .withColumn("document", json.parse_document("body"))
-        .select("seq", "subject", "request_day", posts.alias("position", "post"))
+        with_document(pages.where(F.col("endpoint") == "posts"), "body", POST_PAGE)
+        .select("seq", "subject", "request_day", posts)
         .select(
             "seq",
             "position",

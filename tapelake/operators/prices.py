@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions import json_values as json
 from tapelake.functions.dates import (
     instant_of_epoch_millis,
     instant_of_epoch_nanos,
@@ -13,6 +12,7 @@ from tapelake.functions.dates import (
     utc_day,
 )
 from tapelake.functions.numbers import finite, parse_decimal, whole_part
+from tapelake.operators.json_documents import DocumentSchema, with_document
 from tapelake.operators.ranking import first_per_key, last_per_key, union_all
 
 PRICES = ("open", "high", "low", "close")
@@ -23,14 +23,10 @@ ARRIVAL_ORDER = ("seq", "position")
 # The statuses under which the price service's results can be used.
 ACCEPTED_STATUSES = ("OK", "DELAYED")
 
-BAR_RECORD: json.RecordSchema = {
-    "millis": ("t", json.number_at),
-    "open": ("o", json.number_at),
-    "high": ("h", json.number_at),
-    "low": ("l", json.number_at),
-    "close": ("c", json.number_at),
-    "volume": ("v", json.number_at),
-}
+# A result has its time in milliseconds, its open, high, low and close, and its volume.
+BAR_PAGE = DocumentSchema(
+    "results", "t double, o double, h double, l double, c double, v double", ("status string",)
+)
 
 
 def type_vendor_lines(lines: DataFrame) -> DataFrame:
@@ -62,12 +58,13 @@ def bars_from_vendor_lines(lines: DataFrame, symbols: Sequence[str] | None = Non
 
 def bars_from_pages(pages: DataFrame) -> DataFrame:
     """One bar per complete result on an accepted page. Bars repeated on other pages all stay."""
-    results = json.records_at(F.col("document"), "results", BAR_RECORD)
+    results = F.posexplode("document.results").alias("position", "bar")
     bars = (
         _bar_pages(pages)
-        .select("seq", "subject", F.posexplode(F.when(_accepted(), results)).alias("position", "bar"))
-        .select("seq", "subject", "position", "bar.*")
-        .withColumn("bar_time", instant_of_epoch_millis(F.col("millis")))
+        .where(_rejection().isNull())
+        .select("seq", "subject", results)
+        .withColumns({name: F.col("bar")[field] for name, field in zip(OHLCV, "ohlcv")})
+        .withColumn("bar_time", instant_of_epoch_millis(F.col("bar.t")))
         .dropna(subset=["bar_time", *OHLCV])
     )
     return _as_bars(
@@ -81,27 +78,20 @@ def bars_from_pages(pages: DataFrame) -> DataFrame:
 
 def rejected_bar_pages(pages: DataFrame) -> DataFrame:
     """The bar pages that give no rows because of their status or body, each with the reason."""
-    document = F.col("document")
-    is_object = F.coalesce(json.kind_of(document).startswith("OBJECT"), F.lit(False))
-    reason = F.when(~is_object, "unreadable body").when(
-        ~_accepted(), F.concat(F.lit("status "), json.text_at(document, "status"))
-    )
-    return (
-        _bar_pages(pages)
-        .select("seq", "subject", "fetched_at", reason.alias("reason"))
-        .dropna(subset=["reason"])
-    )
+    judged = _bar_pages(pages).select("seq", "subject", "fetched_at", _rejection().alias("reason"))
+    return judged.dropna(subset=["reason"])
 
 
 def _bar_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("endpoint") == "bars").withColumn(
-        "document", json.parse_document("body")
-    )
+    return with_document(pages.where(F.col("endpoint") == "bars"), "body", BAR_PAGE)
 
 
-def _accepted() -> Column:
-    status = json.text_at(F.col("document"), "status")
-    return status.isNull() | status.isin(*ACCEPTED_STATUSES)
+def _rejection() -> Column:
+    """Why a page is not accepted; null if it is, as a page without a status is."""
+    status = F.col("document.status")
+    return F.when(F.col("document").isNull(), "unreadable body").when(
+        ~status.isin(*ACCEPTED_STATUSES), F.concat(F.lit("status "), status)
+    )
 
 
 def bars_from_warehouse(ohlcv: DataFrame) -> DataFrame:

@@ -3,23 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions import json_values as json
+from tapelake.operators.json_documents import DocumentSchema, with_document
 from tapelake.operators.ranking import first_per_key, number_rows
 
 # The quality score that every table of a healthy layer reaches.
 HEALTHY_SCORE = 0.8
 DEFAULT_DATA_TYPE = "aggregated"
 
-METRIC_RECORD: json.RecordSchema = {
-    "layer": ("layer", json.text_at),
-    "table_name": ("table", json.text_at),
-    "data_type": ("data_type", json.text_at),
-    "latency_ms": ("latency_ms", json.number_at),
-    "storage_mb": ("storage_mb", json.number_at),
-    "cost_usd": ("estimated_cost_usd", json.number_at),
-    "quality_score": ("quality.quality_score", json.number_at),
-    "row_count": ("quality.row_count", json.number_at),
-}
+# The batch id is read as a variant, because a string field would also accept a number.
+REPORT = DocumentSchema(
+    "layers",
+    "layer string, table string, data_type string, latency_ms double, storage_mb double,"
+    " estimated_cost_usd double, quality struct<row_count double, quality_score double>",
+    ("batch_id variant", "generated_at string"),
+)
 
 # The tables whose row counts a health check shows.
 COUNTED_TABLES = {
@@ -31,17 +28,16 @@ COUNTED_TABLES = {
 
 def parse_reports(files: DataFrame) -> DataFrame:
     """One row per `file_path` whose `body` is a JSON object with a batch id; others are skipped."""
-    document = F.col("document")
-    has_text_id = json.kind_of(json.value_at(document, "batch_id")) == "STRING"
-    report = F.struct(
-        F.when(has_text_id, json.text_at(document, "batch_id")).alias("batch_id"),
-        F.coalesce(json.text_at(document, "generated_at"), F.lit("")).alias("generated_at"),
-        F.coalesce(json.records_at(document, "layers", METRIC_RECORD), F.array()).alias("metrics"),
-    )
-    # A filter cannot move below `inline`, where it would parse each body again.
+    batch_id = F.col("document.batch_id")
     return (
-        files.withColumn("document", json.parse_document("body"))
-        .select("file_path", F.inline(F.array(report)))
+        with_document(files, "body", REPORT)
+        .where(F.schema_of_variant(batch_id) == "STRING")
+        .select(
+            "file_path",
+            batch_id.cast("string").alias("batch_id"),
+            F.coalesce("document.generated_at", F.lit("")).alias("generated_at"),
+            F.coalesce("document.layers", F.array()).alias("metrics"),
+        )
         .where(F.col("batch_id") != "")
     )
 
@@ -62,14 +58,30 @@ def newest_first(reports: DataFrame) -> DataFrame:
 
 def flatten_metrics(reports: DataFrame) -> DataFrame:
     """One row per table measurement of each report."""
-    return (
-        reports.select("file_path", "batch_id", F.posexplode("metrics").alias("position", "metric"))
-        .select("file_path", "position", "batch_id", "metric.*")
-        .withColumn("row_count", F.col("row_count").try_cast("bigint"))
-        .fillna({"data_type": DEFAULT_DATA_TYPE, "quality_score": 0, "row_count": 0})
+    metrics = F.posexplode("metrics").alias("position", "metric")
+    return reports.select("file_path", "batch_id", metrics).select(
+        "file_path",
+        "position",
+        "batch_id",
+        "metric.layer",
+        F.col("metric.table").alias("table_name"),
+        F.coalesce("metric.data_type", F.lit(DEFAULT_DATA_TYPE)).alias("data_type"),
+        "metric.latency_ms",
+        "metric.storage_mb",
+        F.col("metric.estimated_cost_usd").alias("cost_usd"),
+        _score(F.col("metric")).alias("quality_score"),
+        _row_count(F.col("metric")).alias("row_count"),
     )
 
 
+def _score(metric: Column) -> Column:
+    return F.zeroifnull(metric["quality"]["quality_score"])
+
+
+def _row_count(metric: Column) -> Column:
+    return F.zeroifnull(metric["quality"]["row_count"].try_cast("bigint"))
+
+
 def layer_totals(metrics: DataFrame) -> DataFrame:
     """Per batch and layer: summed latency, size and cost, and the plain mean of the scores."""
     # A mean of rounded scores often ends in an exact half, which doubles would round either way.
@@ -98,12 +110,11 @@ def layer_health(
 
     def healthy(layer: str, if_unmeasured: bool = False) -> Column:
         measured = F.filter("metrics", lambda metric: metric["layer"] == layer)
-        scores = F.transform(measured, lambda metric: F.zeroifnull(metric["quality_score"]))
-        return F.coalesce(F.array_min(scores) >= healthy_score, F.lit(if_unmeasured))
+        lowest = F.array_min(F.transform(measured, _score))
+        return F.coalesce(lowest >= healthy_score, F.lit(if_unmeasured))
 
     def rows_of(table: str) -> Column:
-        first = F.get(F.filter("metrics", lambda metric: metric["table_name"] == table), 0)
-        return F.zeroifnull(first["row_count"].try_cast("bigint"))
+        return _row_count(F.get(F.filter("metrics", lambda metric: metric["table"] == table), 0))
 
     return reports.select(
         "batch_id",

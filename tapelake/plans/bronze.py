@@ -10,7 +10,7 @@ from tapelake.errors import MissingInputError
 from tapelake.operators import digest, news, posts, prices
 from tapelake.operators.ranking import union_all
 from tapelake.session import run_together
-from tapelake.sources.lake import Lake, partitions_of
+from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DAY_AGGS,
     BRONZE_DIGEST,
@@ -84,7 +84,7 @@ def refresh_prices(lake: Lake, lines: DataFrame | None, pages: DataFrame | None)
 
 
 def upsert_bars(lake: Lake, bars: DataFrame, source: str) -> list[str]:
-    """Let the latest incoming bar of each symbol and day win. Returns the months touched."""
+    """Let the latest incoming bar of each symbol and day win. Returns the periods touched."""
     return lake.upsert(BRONZE_PRICES, prices.latest_bars(bars), source)
 
 
@@ -110,21 +110,21 @@ def load_posts(lake: Lake, incoming: DataFrame) -> None:
 
 
 def append_posts(lake: Lake, incoming: DataFrame, drop_stored_repeats: bool = False) -> list[str]:
-    """Add the posts whose date and title are not stored yet. Returns the posts' months.
+    """Add the posts whose date and title are not stored yet. Returns the posts' periods.
 
-    Only those months are compared and nothing is rewritten, unless `drop_stored_repeats` asks
+    Only those periods are compared and nothing is rewritten, unless `drop_stored_repeats` asks
     for the whole table to be de-duplicated on the way.
     """
     rows = posts.as_news_rows(incoming, F.lit(BRONZE_NEWS.name), _last_seq(lake))
-    months = partitions_of(BRONZE_NEWS, rows)
+    periods = lake.partitions_of(BRONZE_NEWS, rows)
     if drop_stored_repeats:
         stored = lake.read_or_empty(BRONZE_NEWS, lineage=True)
         merged = stored.unionByName(lake.stamp(BRONZE_NEWS, rows, PAGES))
         lake.replace(BRONZE_NEWS, news.distinct_headlines(merged))
     else:
-        absent = news.absent_headlines(rows, lake.read_or_empty(BRONZE_NEWS, months))
+        absent = news.absent_headlines(rows, lake.read_or_empty(BRONZE_NEWS, periods))
         lake.append(BRONZE_NEWS, absent, PAGES)
-    return months
+    return periods
 
 
 def resume_forums(lake: Lake, pages: DataFrame) -> None:

@@ -5,34 +5,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tapelake.operators.posts import history_posts
-from tapelake.operators.prices import bars_from_pages
+from tapelake.operators.prices import bars_from_pages, bars_from_vendor_lines, latest_bars
 from tapelake.plans import bronze, gold, silver
 from tapelake.session import run_together
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import GOLD_KPIS, UNDATED
+from tapelake.sources.tables import BRONZE_PRICES, GOLD_KPIS, UNDATED
+
+
+def load_history(lake: Lake, vendor_lines: DataFrame, headlines: DataFrame) -> None:
+    """Start Bronze for later updates: one bar per symbol and day, the latest, and all news."""
+    bars = latest_bars(bars_from_vendor_lines(vendor_lines))
+    run_together(
+        lake.spark,
+        lambda: lake.replace(BRONZE_PRICES, bars, bronze.FILES),
+        lambda: bronze.load_news_archive(lake, headlines),
+    )
 
 
 def daily_update(lake: Lake, pages: DataFrame) -> None:
     """Merge newly fetched bars and posts into Bronze, then bring Silver and Gold up to date.
 
-    The months to rebuild follow from the pages, not from what was new to Bronze. So an update
+    The periods to rebuild follow from the pages, not from what was new to Bronze. So an update
     that stopped halfway is completed by running it again.
     """
-    price_months, news_months = run_together(
+    price_periods, news_periods = run_together(
         lake.spark,
         lambda: bronze.upsert_bars(lake, bars_from_pages(pages), bronze.PAGES),
         lambda: bronze.append_posts(lake, history_posts(pages)),
     )
-    refresh_downstream(lake, price_months, news_months)
+    refresh_downstream(lake, price_periods, news_periods)
 
 
-def refresh_downstream(lake: Lake, price_months: Sequence[str], news_months: Sequence[str]) -> None:
-    """Carry changes in some months of Bronze through Silver to Gold. Missing tables are built."""
+def refresh_downstream(
+    lake: Lake, price_periods: Sequence[str] = (), news_periods: Sequence[str] = ()
+) -> None:
+    """Carry changes in some periods of Bronze through Silver to Gold. Missing tables are built."""
     run_together(
         lake.spark,
-        lambda: silver.build_prices(lake, price_months),
-        lambda: silver.build_news(lake, news_months),
+        lambda: silver.build_prices(lake, price_periods),
+        lambda: silver.build_news(lake, news_periods),
     )
-    dated = {*price_months, *news_months} - {UNDATED}
+    dated = {*price_periods, *news_periods} - {UNDATED}
     if dated or not lake.exists(GOLD_KPIS):
         gold.build_kpis(lake, min(dated, default=None))

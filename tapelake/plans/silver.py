@@ -19,14 +19,14 @@ from tapelake.sources.tables import (
 )
 
 
-def build_prices(lake: Lake, months: Sequence[str] | None = None) -> None:
-    """Rebuild the Silver prices, whole or for the months in which Bronze changed."""
-    _rebuild(lake, BRONZE_PRICES, score_bars, SILVER_PRICES, months)
+def build_prices(lake: Lake, periods: Sequence[str] | None = None) -> None:
+    """Rebuild the Silver prices, whole or for the periods in which Bronze changed."""
+    _rebuild(lake, BRONZE_PRICES, score_bars, SILVER_PRICES, periods)
 
 
-def build_news(lake: Lake, months: Sequence[str] | None = None) -> None:
-    """Rebuild the Silver news, whole or for the months in which Bronze changed."""
-    _rebuild(lake, BRONZE_NEWS, clean_headlines, SILVER_NEWS, months)
+def build_news(lake: Lake, periods: Sequence[str] | None = None) -> None:
+    """Rebuild the Silver news, whole or for the periods in which Bronze changed."""
+    _rebuild(lake, BRONZE_NEWS, clean_headlines, SILVER_NEWS, periods)
 
 
 def build_digest(lake: Lake) -> None:
@@ -39,10 +39,10 @@ def _rebuild(
     source: Table,
     clean: Callable[[DataFrame], DataFrame],
     target: Table,
-    months: Sequence[str] | None,
+    periods: Sequence[str] | None,
 ) -> None:
-    """Cleaning never looks beyond a row's own day, so a month can be rebuilt by itself."""
-    if months is None or not lake.exists(target):
+    """Cleaning never looks beyond a row's own day, so a period can be rebuilt by itself."""
+    if periods is None or not lake.exists(target):
         lake.replace(target, clean(lake.read(source)))
-    elif months:
-        lake.replace_partitions(target, clean(lake.read(source, months)))
+    elif periods:
+        lake.replace_partitions(target, clean(lake.read(source, periods)))

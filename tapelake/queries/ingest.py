@@ -1,5 +1,8 @@
 """Loading Bronze from vendor files, service pages and archives."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +13,9 @@ from tapelake.operators.prices import OHLCV, SESSION_KEY
 from tapelake.operators.ranking import union_all
 from tapelake.plans import bronze, lakehouse
 from tapelake.queries import derived
+from tapelake.queries.scratch import scratch_run
 from tapelake.session import scratch_folder
 from tapelake.sources.csv_files import csv_writer, read_csv
-from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
     BRONZE_DAY_AGGS,
@@ -25,21 +28,26 @@ from tapelake.sources.tables import (
 
 def bronze_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze prices from the vendor's files: the first line per file and upper-case ticker."""
-    lake = Lake.scratch(spark)
-    bronze.load_prices_from_files(lake, Landing(spark, folder).read("day_aggs"))
+    lake, landing = scratch_run(spark, folder)
+    bronze.load_prices_from_files(lake, landing.read("day_aggs"))
     return lake.read(BRONZE_PRICES).drop("position")
 
 
 def bronze_prices_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze prices from the price service's pages: every complete bar on an accepted page."""
-    lake = Lake.scratch(spark)
-    bronze.load_prices_from_pages(lake, Landing(spark, folder).read("api_pages"))
+    lake, landing = scratch_run(spark, folder)
+    bronze.load_prices_from_pages(lake, landing.read("api_pages"))
     return lake.read(BRONZE_PRICES).drop("file_name")
 
 
+def rejected_bar_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The price service's pages that must be fetched again, for a bad status or body."""
+    return prices.rejected_bar_pages(Landing(spark, folder).read("api_pages"))
+
+
 def bronze_prices_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze prices that began as warehouse bars, refreshed from each symbol's best `source`."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze.load_prices_from_warehouse(lake, landing.read("ohlcv"))
     bronze.refresh_prices(lake.new_run(), landing.read("day_aggs"), landing.read("api_pages"))
     stored = lake.read(BRONZE_PRICES, lineage=True)
@@ -48,7 +56,7 @@ def bronze_prices_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 def bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze prices from vendor files after the pages' bars were upserted over them."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze.upsert_bars(lake, derived.vendor_bars(landing), bronze.FILES)
     incoming = prices.bars_from_pages(landing.read("api_pages"))
     bronze.upsert_bars(lake.new_run(), incoming, bronze.PAGES)
@@ -60,8 +68,8 @@ def bronze_restamp(
     spark: SparkSession, folder: str, first_batch: str = "run-1", second_batch: str = "run-2"
 ) -> DataFrame:
     """Bronze news that one run loaded and the next reused: the same rows, with new lineage."""
-    lake = Lake.scratch(spark)
-    bronze.load_news_archive(lake.new_run(first_batch), Landing(spark, folder).read("headlines"))
+    lake, landing = scratch_run(spark, folder)
+    bronze.load_news_archive(lake.new_run(first_batch), landing.read("headlines"))
     bronze.restamp(lake.new_run(second_batch), BRONZE_NEWS)
     stored = lake.read(BRONZE_NEWS, lineage=True)
     return stored.select(*BRONZE_NEWS.columns, "batch_id", "source_file", "layer", "ingestion_ts")
@@ -69,14 +77,14 @@ def bronze_restamp(
 
 def bronze_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze digest: each session's next-open label beside its day's first 25 titles."""
-    lake = Lake.scratch(spark)
-    lakehouse.build_bronze(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    lakehouse.build_bronze(lake, landing)
     return lake.read(BRONZE_DIGEST)
 
 
 def bronze_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh all of Bronze in a lake that began with warehouse bars, and size up each table."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze.load_prices_from_warehouse(lake, landing.read("ohlcv"))
     options = lakehouse.BronzeOptions(refresh=True, keep_vendor_lines=True)
     lakehouse.build_bronze(lake.new_run(), landing, options)
@@ -101,26 +109,25 @@ def bronze_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze news from archived pages: the valid posts of the requested days, without repeats."""
-    return _ingest_posts(posts.history_posts(Landing(spark, folder).read("api_pages")))
+    return _ingest_posts(spark, folder, posts.history_posts)
 
 
 def news_recent_ingest(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
     """Bronze news from each forum's newest posts alone."""
-    recent = posts.recent_posts(Landing(spark, folder).read("api_pages"), limit)
-    return _ingest_posts(recent).drop("forum")
+    return _ingest_posts(spark, folder, partial(posts.recent_posts, limit=limit)).drop("forum")
 
 
 def news_capped_ingest(
     spark: SparkSession, folder: str, max_per_day: int = 25, max_total: int = 1500
 ) -> DataFrame:
     """Bronze news from archived pages, under a cap per forum and day and a cap on the total."""
-    pages = Landing(spark, folder).read("api_pages")
-    return _ingest_posts(posts.history_posts(pages, max_per_day, max_total))
+    capped = partial(posts.history_posts, max_per_day=max_per_day, max_total=max_total)
+    return _ingest_posts(spark, folder, capped)
 
 
 def news_append(spark: SparkSession, folder: str) -> DataFrame:
     """Archived Bronze news plus the fetched posts that it lacked, once per date and title."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze.load_news_archive(lake, landing.read("headlines"))
     fetched = posts.history_posts(landing.read("api_pages"))
     bronze.append_posts(lake.new_run(), fetched, drop_stored_repeats=True)
@@ -130,7 +137,7 @@ def news_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The posts that resuming adds to each forum's table, after the last day that it held."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze.load_forum_archive(lake, landing.read("headlines"))
     resumed = lake.new_run()
     bronze.resume_forums(resumed, landing.read("api_pages"))
@@ -140,8 +147,8 @@ def news_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The main Bronze news table after the forums' tables were merged into it."""
-    lake = Lake.scratch(spark)
-    bronze.load_forum_archive(lake, Landing(spark, folder).read("headlines"))
+    lake, landing = scratch_run(spark, folder)
+    bronze.load_forum_archive(lake, landing.read("headlines"))
     bronze.merge_news(lake.new_run())
     return lake.read(BRONZE_NEWS).select("seq", "date", "news", "forum", "source_table")
 
@@ -162,9 +169,11 @@ def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.missing_vendor_files(landing.read("day_aggs"), days)
 
 
-def _ingest_posts(decoded: DataFrame) -> DataFrame:
-    lake = Lake.scratch(decoded.sparkSession)
-    bronze.load_posts(lake, decoded)
+def _ingest_posts(
+    spark: SparkSession, folder: str, choose_posts: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    lake, landing = scratch_run(spark, folder)
+    bronze.load_posts(lake, choose_posts(landing.read("api_pages")))
     return lake.read(BRONZE_NEWS).select(parse_day("date").alias("date"), "news", "forum")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tapelake.operators.ranking import union_all
 from tapelake.operators.reports import flatten_metrics
 from tapelake.plans import bronze, gold, lakehouse, monitoring, refresh, silver
+from tapelake.queries import derived
+from tapelake.queries.scratch import scratch_run
 from tapelake.session import run_together
 from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
@@ -36,35 +38,43 @@ OVERVIEW_STATEMENT = " UNION ALL ".join(
 
 def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Silver prices: the first bar per symbol and day, flagged where its prices make no sense."""
-    lake = Lake.scratch(spark)
-    _prices_to_silver(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    _prices_to_silver(lake, landing)
     return lake.read(SILVER_PRICES)
 
 
 def silver_news(spark: SparkSession, folder: str) -> DataFrame:
     """Silver news: cleaned, once per day and title, with text features and a quality score."""
-    lake = Lake.scratch(spark)
-    _news_to_silver(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    _news_to_silver(lake, landing)
     return lake.read(SILVER_NEWS)
 
 
 def silver_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver digest: titles without legacy wrappers, with their count, length and topic."""
-    lake = Lake.scratch(spark)
-    lakehouse.build_bronze(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    lakehouse.build_bronze(lake, landing)
     silver.build_digest(lake)
     return lake.read(SILVER_DIGEST)
 
 
 def gold_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Gold: each session's return, volatility and direction beside that day's news figures."""
-    return _lake_with_gold(Landing(spark, folder)).read(GOLD_KPIS)
+    lake, landing = scratch_run(spark, folder)
+    _build_through_gold(lake, landing)
+    return lake.read(GOLD_KPIS)
+
+
+def gold_preview(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """The newest rows of Gold in the order they are shown: by date descending, then by symbol."""
+    return derived.market_kpis(Landing(spark, folder)).orderBy(F.desc("date"), "symbol").limit(limit)
 
 
 def daily_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after the daily update merged the fetched pages into an existing lake."""
-    landing = Landing(spark, folder)
-    lake = _lake_with_gold(landing)
+    lake, landing = scratch_run(spark, folder)
+    refresh.load_history(lake, landing.read("day_aggs"), landing.read("headlines"))
+    refresh.refresh_downstream(lake)
     refresh.daily_update(lake.new_run(), landing.read("api_pages"))
     return lake.read(GOLD_KPIS)
 
@@ -76,14 +86,15 @@ def sql_over_layers(
     tables: Mapping[str, Table] = OVERVIEW_TABLES,
 ) -> DataFrame:
     """Any SQL over stored tables under aliases; by default each one's rows and date range."""
-    lake = _lake_with_gold(Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    _build_through_gold(lake, landing)
     return run_sql(spark, statement, {alias: lake.read(table) for alias, table in tables.items()})
 
 
 def lakehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage into an empty lake, and return the tables' figures from the saved report."""
-    lake = Lake.scratch(spark)
-    lakehouse.full_run(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    lakehouse.full_run(lake, landing)
     return flatten_metrics(monitoring.batch_report(lake)).select(
         "layer", "table_name", "data_type", "row_count", "quality_score", "batch_id"
     )
@@ -95,8 +106,8 @@ def lakehouse_staged_run(spark: SparkSession, folder: str, batch_id: str = "stag
     The stages run as separate tasks. Silver gets no further than its price table the first time
     and is started again, which must neither lose nor double a row.
     """
-    lake = Lake.scratch(spark)
-    lakehouse.bronze_stage(lake.new_run(batch_id), Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    lakehouse.bronze_stage(lake.new_run(batch_id), landing)
     silver.build_prices(lake.new_run(batch_id))
     lakehouse.silver_stage(lake.new_run(batch_id))
     lakehouse.gold_stage(lake.new_run(batch_id))
@@ -125,10 +136,8 @@ def _news_to_silver(lake: Lake, landing: Landing) -> None:
     silver.build_news(lake)
 
 
-def _lake_with_gold(landing: Landing) -> Lake:
-    lake = Lake.scratch(landing.spark)
+def _build_through_gold(lake: Lake, landing: Landing) -> None:
     run_together(
         lake.spark, lambda: _prices_to_silver(lake, landing), lambda: _news_to_silver(lake, landing)
     )
     gold.build_kpis(lake)
-    return lake

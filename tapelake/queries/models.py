@@ -13,8 +13,8 @@ from tapelake.ml.solver import Setting
 from tapelake.ml.validation import HOLDOUT_YEAR
 from tapelake.plans import lakehouse, market, training
 from tapelake.queries import derived
+from tapelake.queries.scratch import scratch_run
 from tapelake.session import materialize
-from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import ML_METRICS, ML_PREDICTIONS
 
@@ -87,12 +87,12 @@ def feature_importance(spark: SparkSession, folder: str, year: int = HOLDOUT_YEA
 def holdout_predictions(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The stored predictions for each symbol's holdout year, by a model of the years before."""
     models = per_symbol.holdout_models(_training_set(spark, folder), year)
-    return _stored_predictions(models).drop("train_rows")
+    return _stored_predictions(models, folder).drop("train_rows")
 
 
 def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored back-test: every year of every symbol, predicted by a model of all before it."""
-    return _stored_predictions(per_symbol.yearly_models(_training_set(spark, folder)))
+    return _stored_predictions(per_symbol.yearly_models(_training_set(spark, folder)), folder)
 
 
 def prediction_slice(
@@ -114,7 +114,8 @@ def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_model_scoring(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Save each symbol's model of all its rows, load it again and predict its next open."""
-    lake, data = Lake.scratch(spark), _training_set(spark, folder)
+    lake, _ = scratch_run(spark, folder)
+    data = _training_set(spark, folder)
     data = data.with_sessions(materialize(data.sessions))
     training.save_production_models(lake, data, year)
     return training.score_latest(lake.new_run(), data).withColumnRenamed(
@@ -131,8 +132,8 @@ def train_listed_symbols(
     spark: SparkSession, folder: str, symbols: Sequence[str] | None = None, year: int = HOLDOUT_YEAR
 ) -> DataFrame:
     """Tune, evaluate and save a model for each given symbol, or each one on the training list."""
-    lake = Lake.scratch(spark)
-    training.train_listed(lake, Landing(spark, folder), symbols, year)
+    lake, landing = scratch_run(spark, folder)
+    training.train_listed(lake, landing, symbols, year)
     return lake.read(ML_METRICS).select(
         *_TRAINING_STATUS, "tuned", *Setting._fields, *SCORE_NAMES, "train_accuracy"
     )
@@ -140,8 +141,8 @@ def train_listed_symbols(
 
 def train_gold_models(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Build the layers, then train and save untuned models from them without the warehouse."""
-    lake = Lake.scratch(spark)
-    lakehouse.build_layers(lake, Landing(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    lakehouse.build_layers(lake, landing)
     training.train_from_gold(lake, year)
     return lake.read(ML_METRICS).select(*_TRAINING_STATUS, *SCORE_NAMES, "train_accuracy")
 
@@ -160,7 +161,7 @@ def _vocabulary(data: TrainingSet) -> DataFrame:
     return features.vocabulary(data.with_sessions(data.sessions.where(F.col("split") == "train")))
 
 
-def _stored_predictions(models: DataFrame) -> DataFrame:
-    lake = Lake.scratch(models.sparkSession)
+def _stored_predictions(models: DataFrame, folder: str) -> DataFrame:
+    lake, _ = scratch_run(models.sparkSession, folder)
     lake.replace(ML_PREDICTIONS, evaluation.predictions(models))
     return lake.read(ML_PREDICTIONS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.operators import reports
 from tapelake.plans import bronze, lakehouse, monitoring, silver
-from tapelake.sources.lake import Lake
+from tapelake.queries.scratch import scratch_run
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
     BRONZE_NEWS,
@@ -17,7 +17,7 @@ from tapelake.sources.tables import (
 
 def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Build prices and news through to Gold, measure each stored table and write the report."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
+    lake, landing = scratch_run(spark, folder)
     bronze_builds = {
         BRONZE_PRICES: lambda: bronze.load_prices_from_files(lake, landing.read("day_aggs")),
         BRONZE_NEWS: lambda: bronze.load_news_archive(lake, landing.read("headlines")),
@@ -53,8 +53,8 @@ def latest_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history table after every table measurement of every report was appended to it."""
-    lake = Lake.scratch(spark)
-    monitoring.append_history(lake, _reports(spark, folder))
+    lake, landing = scratch_run(spark, folder)
+    monitoring.append_history(lake, reports.parse_reports(landing.read("run_reports")))
     return lake.read(METRICS_HISTORY, lineage=True)
 
 

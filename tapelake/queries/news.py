@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapelake.operators import digest, mentions, sentiment
 from tapelake.operators.mentions import DEFAULT_SYMBOL
+from tapelake.operators.news import daily_news_figures
 from tapelake.plans import market
 from tapelake.queries import derived
 from tapelake.sources.landing import Landing
@@ -17,6 +18,11 @@ def daily_top_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return digest.spread_titles(digest.daily_titles(Landing(spark, folder).read("headlines")))
 
 
+def daily_news_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each calendar day's news count, mean title length and finance share, weekends included."""
+    return daily_news_figures(derived.clean_news(Landing(spark, folder)))
+
+
 def headline_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned headline classed as positive, negative or neutral by keyword."""
     news = derived.clean_news(Landing(spark, folder))

@@ -10,6 +10,8 @@ from tapelake.operators.prices import SESSION_KEY, warehouse_sessions
 from tapelake.plans import market
 from tapelake.sources.landing import Landing
 
+RANGE_START, RANGE_END = date(2025, 1, 2), date(2025, 12, 31)
+
 
 def splits_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One split per symbol and ratio, including those filed under its other share class."""
@@ -29,15 +31,19 @@ def split_adjusted_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_history(
-    spark: SparkSession,
-    folder: str,
-    start: date | None = date(2025, 1, 2),
-    end: date | None = date(2025, 12, 31),
+    spark: SparkSession, folder: str, start: date | None = RANGE_START, end: date | None = RANGE_END
 ) -> DataFrame:
     """Adjusted bars and daily returns in an inclusive range. Splits after it still apply."""
     return summaries.price_history(split_adjusted_ohlcv(spark, folder).drop("factor"), start, end)
 
 
+def period_summary(
+    spark: SparkSession, folder: str, start: date | None = RANGE_START, end: date | None = RANGE_END
+) -> DataFrame:
+    """Each symbol's last adjusted close, change and sessions within an inclusive range."""
+    return summaries.period_summary(price_history(spark, folder, start, end))
+
+
 def return_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted daily returns and their deviation over five sessions."""
     return indicators.with_return_volatility(_closes(spark, folder)).drop("close")

@@ -1,9 +1,11 @@
 """The queries' results stated a second time, in DuckDB's SQL, for the tests to compare with.
 
 A file is named for what it computes. It reads the landed inputs as views under their own names,
-and the other files that its first line lists after `-- uses:`.
+and the other files that its first line lists after `-- uses:`. Where it needs another file's
+rules applied to different inputs, `${name}` stands for that file's text.
 """
 
+import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
@@ -27,6 +29,7 @@ def statements(*folders: Path) -> dict[str, str]:
     def statement(name: str) -> str:
         order = TopologicalSorter(uses(name)).static_order()
         steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in order)
+        steps = re.sub(r"\$\{(\w+)}", lambda match: texts[match[1]], steps)
         return f"WITH {steps}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

@@ -6,37 +6,37 @@ from pyspark.sql import functions as F
 from tapelake.operators.candles import DAYS, Buckets, with_late_counts
 from tapelake.operators.prices import OHLCV, SESSION_KEY
 from tapelake.operators.ranking import last_per_key, union_all
-from tapelake.plans import bronze
-from tapelake.queries import derived
-from tapelake.session import run_together
-from tapelake.sources.lake import Lake
-from tapelake.sources.landing import Landing
+from tapelake.plans import refresh
+from tapelake.queries.scratch import scratch_run
 from tapelake.sources.tables import BRONZE_ARRIVAL_CANDLES, GOLD_KPIS, GOLD_NEWS_KPIS
 from tapelake.streaming.arrival import ArrivalLogJob, ArrivalTableJob, RunningCandleJob
 from tapelake.streaming.candles import CandleJob, LiveGoldJob, OnTimeCandleJob
 from tapelake.streaming.news import NewsKpiJob
 from tapelake.streaming.replay import replay
-from tapelake.streaming.trades import TradeJob
+from tapelake.streaming.trades import ClosedCandleJob, TradeJob
 
 
 def trades_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The single trades in the feed's JSON frames. Unreadable frames do not stop the stream."""
-    job = TradeJob(Lake.scratch(spark))
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = TradeJob(lake)
+    replay(landing.read("trade_messages"), job)
     return job.result().drop("received_at")
 
 
 def minute_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze minute table, by event time. Every trade counts, however late it came."""
-    job = CandleJob(Lake.scratch(spark), "minute_candles")
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = CandleJob(lake, "minute_candles")
+    replay(landing.read("trade_messages"), job)
     return job.stored_candles().select("symbol", "bucket_start", "local_time", *OHLCV, "adj_close")
 
 
 def daily_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze table of New York day candles, the running day included."""
-    job = CandleJob(Lake.scratch(spark), "daily_candles", DAYS)
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = CandleJob(lake, "daily_candles", DAYS)
+    replay(landing.read("trade_messages"), job)
     return job.stored_candles().select(*SESSION_KEY, *OHLCV, "adj_close")
 
 
@@ -44,8 +44,9 @@ def candle_fanout_stream(
     spark: SparkSession, folder: str, mode: str = "minute", seconds: int = 300
 ) -> DataFrame:
     """One stream's candles as read back from both of its sinks, the Bronze table and CSV files."""
-    job = CandleJob(Lake.scratch(spark), "fanout", Buckets.of_mode(mode, seconds), to_csv=True)
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = CandleJob(lake, "fanout", Buckets.of_mode(mode, seconds), to_csv=True)
+    replay(landing.read("trade_messages"), job)
     sinks = {
         "table": job.stored_candles(),
         "csv": last_per_key(job.csv.read(), job.table.key, ["batch_no"]),
@@ -58,61 +59,65 @@ def candle_fanout_stream(
 
 def on_time_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Minute candles of the trades that came within 15 minutes, with a count of those set aside."""
-    job = OnTimeCandleJob(Lake.scratch(spark), "on_time_candles")
-    replay(_frames(spark, folder), job, order=F.unix_micros("received_at"))
+    lake, landing = scratch_run(spark, folder)
+    job = OnTimeCandleJob(lake, "on_time_candles")
+    replay(landing.read("trade_messages"), job, order=F.unix_micros("received_at"))
     counted = with_late_counts(job.stored_candles(), job.late_trades.read(), job.buckets)
     return counted.select("symbol", "bucket_start", *OHLCV, "trade_count", "late_count")
 
 
+def closed_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The minute candles that a watermark has closed for good. The newest ones are still open."""
+    lake, landing = scratch_run(spark, folder)
+    job = ClosedCandleJob(lake)
+    replay(landing.read("trade_messages"), job, order=F.unix_micros("received_at"))
+    return job.result()
+
+
 def arrival_order_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Minute candles in order of arrival, with each symbol's open one emitted at shutdown."""
-    job = ArrivalLogJob(Lake.scratch(spark), "arrival_candles")
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = ArrivalLogJob(lake, "arrival_candles")
+    replay(landing.read("trade_messages"), job)
     return job.log.read().drop("batch_no")
 
 
 def first_candles_stream(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Each symbol's first candles in order of arrival, after which its frames are ignored."""
-    job = ArrivalLogJob(Lake.scratch(spark), "first_candles", limit=limit)
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = ArrivalLogJob(lake, "first_candles", limit=limit)
+    replay(landing.read("trade_messages"), job)
     return job.log.read().drop("is_partial", "batch_no")
 
 
 def arrival_order_candle_table(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze table of arrival-order candles, in which the last one per local minute wins."""
-    lake = Lake.scratch(spark)
-    replay(_frames(spark, folder), ArrivalTableJob(lake, "arrival_table"))
+    lake, landing = scratch_run(spark, folder)
+    replay(landing.read("trade_messages"), ArrivalTableJob(lake, "arrival_table"))
     return lake.read_or_empty(BRONZE_ARRIVAL_CANDLES)
 
 
 def running_day_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV log that shows each symbol's day candle after every trade."""
-    job = RunningCandleJob(Lake.scratch(spark), "running_day")
-    replay(_frames(spark, folder), job)
+    lake, landing = scratch_run(spark, folder)
+    job = RunningCandleJob(lake, "running_day")
+    replay(landing.read("trade_messages"), job)
     return job.log.read().drop("batch_no")
 
 
 def news_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The daily news figures that were kept up to date as headlines arrived."""
-    lake = Lake.scratch(spark)
-    replay(Landing(spark, folder).read("headlines"), NewsKpiJob(lake))
+    lake, landing = scratch_run(spark, folder)
+    replay(landing.read("headlines"), NewsKpiJob(lake))
     return lake.read_or_empty(GOLD_NEWS_KPIS)
 
 
 def live_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold over stored history that live day candles extended. `is_live` marks their rows."""
-    lake, landing = Lake.scratch(spark), Landing(spark, folder)
-    run_together(
-        spark,
-        lambda: bronze.upsert_bars(lake, derived.vendor_bars(landing), bronze.FILES),
-        lambda: bronze.load_news_archive(lake, landing.read("headlines")),
-    )
+    lake, landing = scratch_run(spark, folder)
+    refresh.load_history(lake, landing.read("day_aggs"), landing.read("headlines"))
     job = LiveGoldJob(lake.new_run())
     replay(landing.read("trade_messages"), job)
     live = job.stored_candles().select(*SESSION_KEY, F.lit(True).alias("is_live"))
     gold = lake.read(GOLD_KPIS).drop("volume")
     return gold.join(live, list(SESSION_KEY), "left").fillna({"is_live": False})
-
-
-def _frames(spark: SparkSession, folder: str) -> DataFrame:
-    return Landing(spark, folder).read("trade_messages")

@@ -15,6 +15,7 @@ from tapelake.errors import ConfigurationError
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Windows and text parsing do much work per shuffled byte, so keep small stages parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let jobs and restarted streams share generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -45,8 +51,9 @@ def is_local(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage should be spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    before_coalescing = spark.conf.get(_INITIAL_PARTITIONS_SETTING, None)
+    shuffle_partitions = before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:

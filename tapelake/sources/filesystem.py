@@ -28,10 +28,11 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folder, unless the file exists."""
+def mark(spark: SparkSession, path: str) -> None:
+    """Leave a marker, an empty folder, which is harmless to leave twice or from two threads."""
     file_system, location = _open(spark, path)
-    file_system.createNewFile(location)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot create {path}.")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

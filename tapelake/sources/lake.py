@@ -9,7 +9,6 @@ version and touch only the partitions that change. A table has one writer at a t
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -17,9 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.errors import EmptyResultError, MissingInputError
-from tapelake.session import cached, scratch_folder
+from tapelake.session import cached
 from tapelake.sources import filesystem
-from tapelake.sources.tables import Table, ddl
+from tapelake.sources.tables import Grain, Table, ddl
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _COMPLETE_MARKER = "_COMPLETE"
@@ -28,23 +27,30 @@ Source = str | Column | None
 """Where Bronze rows came from, for their lineage: one label for all, or one per row."""
 
 
-@dataclass(frozen=True)
 class Lake:
-    """One run's access to the lake. What it writes carries the run's batch id and time."""
-
-    spark: SparkSession
-    root: str
-    batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    """One run's access to the lake. What it writes carries the run's batch id and time.
+
+    `grain` applies to a new lake only. An existing one keeps the grain that it was created with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        batch_id: str | None = None,
+        run_time: datetime | None = None,
+        grain: Grain = Grain.MONTH,
+    ) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.batch_id = batch_id or str(uuid.uuid4())
+        self.run_time = run_time or datetime.now(timezone.utc)
+        marked = (known for known in Grain if filesystem.exists(spark, self._marker(known)))
+        self.grain = next(marked, grain)
 
     def new_run(self, batch_id: str | None = None) -> "Lake":
         """The same lake as a run that starts now sees it, under the given or a new batch id."""
-        return Lake(self.spark, self.root, batch_id or str(uuid.uuid4()))
+        return Lake(self.spark, self.root, batch_id, grain=self.grain)
 
     def folder(self, table: Table) -> str | None:
         """The folder of the table's current version, or None if it was never completed."""
@@ -94,6 +100,14 @@ class Lake:
             if name.startswith(prefix)
         }
 
+    def partition_name(self, table: Table) -> Column:
+        """The partition of the table that a row belongs in."""
+        return table.partitioning.value(self.grain)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong in, in order."""
+        return sorted(row[0] for row in rows.select(self.partition_name(table)).distinct().collect())
+
     def replace(
         self, table: Table, rows: DataFrame, source: Source = None, if_empty: str | None = None
     ) -> None:
@@ -101,10 +115,11 @@ class Lake:
         versions = self._versions(table)
         number = int(versions[-1][-8:]) + 1 if versions else 1
         folder = f"{self._home(table)}/v{number:08d}"
+        filesystem.mark(self.spark, self._marker(self.grain))
         self._writer(table, rows, source).save(folder)
         if if_empty is not None and self._scan(table, folder).isEmpty():
             raise EmptyResultError(f"{table} was not replaced: {if_empty}.")
-        filesystem.touch(self.spark, f"{folder}/{_COMPLETE_MARKER}")
+        filesystem.mark(self.spark, f"{folder}/{_COMPLETE_MARKER}")
 
     def append(self, table: Table, rows: DataFrame, source: Source = None) -> None:
         """Add rows to the table, creating it if it is missing."""
@@ -149,7 +164,7 @@ class Lake:
             self.replace(table, merged(None))
             return []
         with cached(rows):
-            touched = partitions_of(table, rows)
+            touched = self.partitions_of(table, rows)
             if touched:
                 self.replace_partitions(table, merged(touched))
         return touched
@@ -167,8 +182,11 @@ class Lake:
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         return rows.select(*map(F.expr, typed), *lineage)
 
+    def _marker(self, grain: Grain) -> str:
+        return f"{self.root}/_PARTITIONED_BY_{grain.name}"
+
     def _home(self, table: Table) -> str:
-        return f"{self.root.rstrip('/')}/{table.layer}/{table.name}"
+        return f"{self.root}/{table.layer}/{table.name}"
 
     def _versions(self, table: Table) -> list[str]:
         home = self._home(table)
@@ -192,15 +210,10 @@ class Lake:
             return rows.write.format(table.file_format)
         column = table.partitioning.column
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows = rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
+        rows = rows.withColumn(column, self.partition_name(table)).hint("rebalance", column)
         return rows.write.format(table.file_format).partitionBy(column)
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The names of the table's partitions that `rows` fall into, in order."""
-    return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
-
-
 def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame with the given columns that Spark knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

@@ -1,14 +1,17 @@
-"""The landing zone: raw inputs as the fetchers left them, one Parquet dataset each."""
+"""The landing zone: raw inputs as the fetchers left them."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.errors import MissingInputError
 from tapelake.sources import filesystem
+from tapelake.sources.csv_files import VENDOR_CELLS, read_vendor_files
+from tapelake.sources.json_files import read_documents, read_symbol_lists
+from tapelake.sources.lake import Lake
 from tapelake.sources.tables import BRONZE_NEWS, WAREHOUSE_TABLES, ddl
-
-VENDOR_CELLS = ("ticker", "volume", "open", "close", "high", "low", "window_start")
+from tapelake.sources.warehouse import Warehouse
 
 # Wherever there is a `seq`, it is unique and gives the order of arrival.
 INPUTS = {
@@ -41,32 +44,61 @@ INPUTS = {
     **{table.name: table.columns for table in WAREHOUSE_TABLES},
 }
 
+# These inputs cost much to parse per stored byte. At a size that Spark would still read in very
+# few tasks, they are spread over all cores first. Larger ones are split by the scan itself.
+_TEXT_INPUTS = ("trade_messages", "day_aggs", "api_pages", "headlines", "run_reports")
+_SPREAD_BYTES = range(2**18, 2**25)
+
+# Inputs that may also land in the form they are delivered in: the name of that, and its reader.
+_DELIVERIES = {
+    "day_aggs": ("day_aggs", read_vendor_files),
+    "universe": ("universe.json", read_symbol_lists),
+    "run_reports": ("run_reports", read_documents),
+}
+
+_MARKET_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder that holds each of the `INPUTS` as `<name>.parquet`, a file or a folder."""
+    """A folder that holds each of the `INPUTS` as `<name>.parquet`, a file or a folder.
+
+    With a `warehouse`, be it a database or a lake, the market tables are read from there.
+    """
 
     spark: SparkSession
     folder: str
-
-    def has(self, name: str) -> bool:
-        return filesystem.exists(self.spark, self._path(name))
+    warehouse: Warehouse | Lake | None = None
 
     def read(self, name: str) -> DataFrame:
         """All rows of an input, which must exist."""
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self._existing_path(name))
+        rows = self.read_if_present(name)
+        if rows is None:
+            raise MissingInputError(f"The input {name} has not landed in {self.folder}.")
+        return rows
 
     def read_if_present(self, name: str) -> DataFrame | None:
-        return self.read(name) if self.has(name) else None
+        if self.warehouse is not None and name in _MARKET_TABLES:
+            return self.warehouse.read(_MARKET_TABLES[name])
+        if filesystem.exists(self.spark, self._path(f"{name}.parquet")):
+            return self._read_parquet(name)
+        if name in _DELIVERIES:
+            entry, read = _DELIVERIES[name]
+            with suppress(MissingInputError):
+                return read(self.spark, self._path(entry))
+        return None
 
     def stream(self, name: str) -> DataFrame:
-        """An input folder as a stream of the files that land in it."""
-        return self.spark.readStream.schema(ddl(INPUTS[name])).parquet(self._existing_path(name))
+        """An input folder as a stream of the Parquet files that land in it."""
+        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        return reader.parquet(self._path(f"{name}.parquet"))
 
-    def _path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+    def _read_parquet(self, name: str) -> DataFrame:
+        path = self._path(f"{name}.parquet")
+        rows = self.spark.read.schema(ddl(INPUTS[name])).parquet(path)
+        if name in _TEXT_INPUTS and filesystem.size_in_bytes(self.spark, path) in _SPREAD_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows
 
-    def _existing_path(self, name: str) -> str:
-        if not self.has(name):
-            raise MissingInputError(f"The input {name} has not landed in {self.folder}.")
-        return self._path(name)
+    def _path(self, entry: str) -> str:
+        return f"{str(self.folder).rstrip('/')}/{entry}"

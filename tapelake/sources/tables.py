@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from enum import IntEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapelake.functions.dates import parse_day, utc_day
+from tapelake.functions.dates import parse_day, wall_clock
 
 BRONZE, SILVER, GOLD, ML, MONITORING = "bronze", "silver", "gold", "ml", "monitoring"
 
@@ -30,28 +31,56 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+class Grain(IntEnum):
+    """How much time one partition of a daily table covers. Intraday tables go one step finer.
+
+    A period is named by the start of its ISO date, like `2026-03`, and the value is that length.
+    """
+
+    YEAR = 4
+    MONTH = 7
+    DAY = 10
+
+    @classmethod
+    def for_size(cls, size_in_bytes: int) -> "Grain":
+        """Small lakes suffer from tiny files, and large ones from rewriting long periods."""
+        if size_in_bytes < 8 * 2**30:
+            return cls.YEAR
+        return cls.MONTH if size_in_bytes < 256 * 2**30 else cls.DAY
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """The folder column of a table, and how a row's value of it, a text, is worked out."""
 
     column: str
-    value: Callable[[], Column]
+    value: Callable[[Grain], Column]
 
 
 UNDATED = "undated"
 
 
-def _month_of_date() -> Column:
-    return F.coalesce(F.substring(F.col("date").cast("string"), 1, 7), F.lit(UNDATED))
+def _by_day(day: Callable[[], Column]) -> Partitioning:
+    return Partitioning(
+        "period",
+        lambda grain: F.coalesce(day().cast("string").substr(1, grain.value), F.lit(UNDATED)),
+    )
 
 
-BY_MONTH = Partitioning("month", _month_of_date)
-BY_MONTH_OF_TEXT = Partitioning(
-    "month", lambda: F.when(parse_day("date").isNull(), UNDATED).otherwise(_month_of_date())
-)
-BY_BUCKET_DAY = Partitioning("day", lambda: utc_day("bucket_start").cast("string"))
-BY_SOURCE_TABLE = Partitioning("table", lambda: F.col("source_table"))
-BY_BATCH = Partitioning("batch", lambda: F.col("batch_id"))
+def _by_clock(clock: Callable[[], Column]) -> Partitioning:
+    return Partitioning(
+        "period",
+        lambda grain: F.translate(clock().cast("string").substr(1, grain.value + 3), " ", "T"),
+    )
+
+
+BY_DATE = _by_day(lambda: F.col("date"))
+BY_DATE_TEXT = _by_day(lambda: parse_day("date"))
+BY_BUCKET_START = _by_clock(lambda: wall_clock("bucket_start", "UTC"))
+BY_LOCAL_TIME = _by_clock(lambda: F.col("local_time"))
+BY_YEAR = Partitioning("period", lambda _: BY_DATE.value(Grain.YEAR))
+BY_SOURCE_TABLE = Partitioning("table", lambda _: F.col("source_table"))
+BY_BATCH = Partitioning("batch", lambda _: F.col("batch_id"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -115,10 +144,10 @@ BRONZE_PRICES = Table(
     "stock_prices",
     {"seq": "bigint", "position": "int", "file_name": "string", **_BAR, "adj_close": "double"},
     _SESSION_KEY,
-    BY_MONTH,
+    BY_DATE,
     "structured",
 )
-BRONZE_NEWS = Table(BRONZE, "news", _NEWS, (), BY_MONTH_OF_TEXT, "unstructured")
+BRONZE_NEWS = Table(BRONZE, "news", _NEWS, (), BY_DATE_TEXT, "unstructured")
 # The forums' own tables, `news_<forum>`. Each is one partition, so one job serves them all.
 BRONZE_FORUM_NEWS = Table(BRONZE, "forum_news", _NEWS, (), BY_SOURCE_TABLE, "unstructured")
 BRONZE_DIGEST = Table(BRONZE, "news_combined", _DIGEST, data_type="hybrid")
@@ -133,7 +162,7 @@ BRONZE_INTRADAY_CANDLES = Table(
         **_MERGE_STATE,
     },
     ("symbol", "bucket_start"),
-    BY_BUCKET_DAY,
+    BY_BUCKET_START,
     "structured",
 )
 BRONZE_DAILY_CANDLES = Table(
@@ -141,7 +170,7 @@ BRONZE_DAILY_CANDLES = Table(
     "daily_candles",
     {**_SESSION, **_CANDLE, **_MERGE_STATE},
     _SESSION_KEY,
-    BY_MONTH,
+    BY_DATE,
     "structured",
 )
 BRONZE_ARRIVAL_CANDLES = Table(
@@ -149,7 +178,7 @@ BRONZE_ARRIVAL_CANDLES = Table(
     "arrival_candles",
     {"symbol": "string", "local_time": "string", **_CANDLE},
     ("symbol", "local_time"),
-    Partitioning("day", lambda: F.substring("local_time", 1, 10)),
+    BY_LOCAL_TIME,
     "structured",
 )
 
@@ -165,7 +194,7 @@ SILVER_PRICES = Table(
         "quality_score": "double",
     },
     _SESSION_KEY,
-    BY_MONTH,
+    BY_DATE,
     "structured",
 )
 SILVER_NEWS = Table(
@@ -182,7 +211,7 @@ SILVER_NEWS = Table(
         "quality_score": "double",
     },
     ("date", "news"),
-    BY_MONTH,
+    BY_DATE,
     "unstructured",
 )
 SILVER_DIGEST = Table(
@@ -211,7 +240,7 @@ GOLD_KPIS = Table(
         "market_direction": "string",
     },
     _SESSION_KEY,
-    BY_MONTH,
+    BY_DATE,
 )
 GOLD_NEWS_KPIS = Table(
     GOLD,
@@ -223,7 +252,7 @@ GOLD_NEWS_KPIS = Table(
         "finance_news_ratio": "double",
     },
     ("date",),
-    Partitioning("year", lambda: F.year("date").cast("string")),
+    BY_YEAR,
 )
 
 _SETTING = {"max_features": "int", "min_df": "int", "c": "double"}

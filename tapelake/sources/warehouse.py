@@ -14,6 +14,7 @@ from tapelake.session import is_local
 from tapelake.sources.tables import Table
 from tapelake.sources.views import run_sql
 
+SETTINGS_PREFIX = "spark.tapelake.warehouse."
 _ROWS_PER_EXCHANGE = 5000
 
 
@@ -32,6 +33,20 @@ class Warehouse:
     identifier_quote: str = '"'
     probe_query: str = "SELECT one FROM (VALUES (1)) AS probe (one)"
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Warehouse | None":
+        """The database that `spark.tapelake.warehouse.url` names, if that is set.
+
+        Other settings under the same prefix become options. Spark hides passwords in its logs.
+        """
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        url, connections = options.pop("url", None), options.pop("connections", cls.connections)
+        return cls(spark, url, options, int(connections)) if url else None
+
     @classmethod
     def embedded(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
         """An in-memory database inside Spark's own JVM, for trials on one machine."""

@@ -55,7 +55,7 @@ class ArrivalOrderJob(MicroBatchJob):
                 lambda: self._emit(emitted, batch_no),
                 lambda: arrival.final_states(borders).write.parquet(slot, mode="overwrite"),
             )
-        filesystem.touch(spark, f"{slot}/{_DONE_MARKER}{batch_no}")
+        filesystem.mark(spark, f"{slot}/{_DONE_MARKER}{batch_no}")
 
     def shutdown(self) -> None:
         """Emit the open candles in the place of the next batch, which replaces them if it comes."""

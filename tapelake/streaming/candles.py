@@ -17,7 +17,7 @@ from tapelake.operators.candles import ALLOWED_LATENESS_SECONDS, DAYS, MINUTES,
 from tapelake.operators.prices import OHLCV
 from tapelake.plans.refresh import refresh_downstream
 from tapelake.session import cached, run_together
-from tapelake.sources.lake import Lake, partitions_of
+from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DAILY_CANDLES,
     BRONZE_INTRADAY_CANDLES,
@@ -73,7 +73,10 @@ class CandleJob(MicroBatchJob):
     @property
     def store(self) -> Lake:
         """Where the running candles are kept: in Bronze, or else privately beside the checkpoint."""
-        return self.lake if self.to_table else dataclasses.replace(self.lake, root=self.folder)
+        lake = self.lake
+        if self.to_table:
+            return lake
+        return Lake(lake.spark, self.folder, lake.batch_id, lake.run_time, lake.grain)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         self.merge(candles.decode_trades(rows), batch_no)
@@ -84,7 +87,7 @@ class CandleJob(MicroBatchJob):
         tag = f"{self.name}/{batch_no}"
         has_tag = F.col("micro_batch") == tag
         with cached(candles.event_time_candles(trades, self.buckets)) as parts:
-            touched = partitions_of(table, parts)
+            touched = store.partitions_of(table, parts)
             if not touched:
                 return
             stored, keys = store.read_or_empty(table, touched, lineage=True), parts.select(*key)
@@ -146,9 +149,9 @@ class LiveGoldJob(CandleJob):
                 "volume": whole_part(F.col("volume")),
             }
         )
-        months = self.lake.upsert(BRONZE_PRICES, bars, TRADE_FEED)
-        refresh_downstream(self.lake, months, news_months=())
+        periods = self.lake.upsert(BRONZE_PRICES, bars, TRADE_FEED)
+        refresh_downstream(self.lake, periods)
 
     def shutdown(self) -> None:
         """Make sure that Silver and Gold exist even if the feed brought no trade."""
-        refresh_downstream(self.lake, price_months=(), news_months=())
+        refresh_downstream(self.lake)

@@ -11,10 +11,12 @@ from tapelake.sources.lake import Lake
 class StreamJob(ABC):
     """A named stream into a lake. Started again under its name, it resumes where it stopped."""
 
+    input_name = "trade_messages"
+
     def __init__(self, lake: Lake, name: str) -> None:
         self.lake = lake
         self.name = name
-        self.folder = f"{lake.root.rstrip('/')}/streams/{name}"
+        self.folder = f"{lake.root}/streams/{name}"
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as `1 minute`.
@@ -25,6 +27,15 @@ class StreamJob(ABC):
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """Start the job, wait until it ends or is interrupted, and shut it down."""
+        query = self.start(source, every)
+        try:
+            query.awaitTermination()
+        except KeyboardInterrupt:
+            query.stop()
+        self.shutdown()
+
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
         """The stream's transformations and sink."""

@@ -7,7 +7,7 @@ from tapelake.operators.news import absent_headlines, clean_headlines, daily_new
 from tapelake.operators.prices import passing_quality
 from tapelake.session import cached
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BY_MONTH, GOLD_NEWS_KPIS, SILVER_NEWS
+from tapelake.sources.tables import GOLD_NEWS_KPIS, SILVER_NEWS
 from tapelake.streaming.jobs import MicroBatchJob
 
 
@@ -18,19 +18,22 @@ class NewsKpiJob(MicroBatchJob):
     remembers the titles instead. Adding what is absent and recounting are both safe to repeat.
     """
 
+    input_name = "headlines"
+
     def __init__(self, lake: Lake, name: str = "news_kpis") -> None:
         super().__init__(lake, name)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         with cached(passing_quality(clean_headlines(rows))) as titles:
-            # At most one entry per calendar day.
-            month_of_day = dict(titles.select("date", BY_MONTH.value()).distinct().collect())
-            if not month_of_day:
+            first_day, last_day, periods = titles.agg(
+                F.min("date"), F.max("date"), F.collect_set(self.lake.partition_name(SILVER_NEWS))
+            ).first()
+            if not periods:
                 return
 
             def stored_titles() -> DataFrame:
-                months = self.lake.read_or_empty(SILVER_NEWS, sorted(set(month_of_day.values())))
-                return months.where(F.col("date").between(min(month_of_day), max(month_of_day)))
+                stored = self.lake.read_or_empty(SILVER_NEWS, periods)
+                return stored.where(F.col("date").between(first_day, last_day))
 
             self.lake.append(SILVER_NEWS, absent_headlines(titles, stored_titles()))
         self.lake.upsert(GOLD_NEWS_KPIS, daily_news_figures(stored_titles()))

@@ -23,7 +23,7 @@ def replay(recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column
 
     cuts = quantile_cuts(recorded, order, batches)
     batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    _spread(recorded).withColumn("batch", batch).write.partitionBy("batch").parquet(staging)
+    recorded.withColumn("batch", batch).write.partitionBy("batch").parquet(staging)
 
     for number in range(len(cuts) + 1):
         if filesystem.exists(spark, f"{staging}/batch={number}"):
@@ -31,9 +31,3 @@ def replay(recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column
             arrivals = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
             job.start(arrivals.parquet(inbox)).awaitTermination()
     job.shutdown()
-
-
-def _spread(recorded: DataFrame) -> DataFrame:
-    """Cut a recording of very few files into more, so that each batch keeps all cores busy."""
-    cores = recorded.sparkSession.sparkContext.defaultParallelism
-    return recorded.repartition(cores) if len(recorded.inputFiles()) < cores else recorded

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapelake.operators.candles import decode_trades
+from tapelake.operators.candles import closed_candles, decode_trades
 from tapelake.sources import filesystem
 from tapelake.sources.lake import Lake, empty_rows
 from tapelake.sources.landing import INPUTS
@@ -43,3 +43,17 @@ class TradeJob(AppendJob):
 
     def transform(self, frames: DataFrame) -> DataFrame:
         return decode_trades(frames)
+
+
+class ClosedCandleJob(AppendJob):
+    """Appends each candle once the watermark has passed it, for readers that cannot take updates.
+
+    Nothing is ever rewritten, and the state holds only the candles that are still open.
+    """
+
+    def __init__(self, lake: Lake, name: str = "closed_candles", seconds: int = 60) -> None:
+        super().__init__(lake, name)
+        self.seconds = seconds
+
+    def transform(self, frames: DataFrame) -> DataFrame:
+        return closed_candles(decode_trades(frames), self.seconds)
