@@ -19,6 +19,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,9 +41,24 @@ def read_csv(
     return reader.csv(path, schema=ddl(columns), mode="FAILFAST")
 
 
-def infer_columns(spark: SparkSession, path: str) -> dict[str, str]:
-    """The columns of CSV files that come without a declared schema. It costs a pass over them."""
-    return dict(spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path).dtypes)
+def read_export(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+) -> DataFrame | None:
+    """One table's export, with `columns` taken by name, or None if it has no rows.
+
+    Without declared columns their types are inferred, which costs one more pass over the files.
+    """
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        return None
+    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
+    if columns is None:
+        reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
+        rows = reader.csv(path, inferSchema=True)
+    else:
+        as_filed = {name: columns.get(name, "string") for name in _header_cells(first_line.value)}
+        rows = read_csv(spark, path, as_filed, line_end).select(*columns)
+    return None if rows.isEmpty() else rows
 
 
 def read_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +102,7 @@ def _read_by_header(
 
     layouts = []
     for header, paths in sorted(files_by_header):
-        cells = next(csv.reader([header.lstrip("\N{ZERO WIDTH NO-BREAK SPACE}")]))
-        names = [cell.strip().lower().replace(" ", "_") for cell in cells]
+        names = [cell.strip().lower().replace(" ", "_") for cell in _header_cells(header)]
         reader = spark.read.options(**_DIALECT, multiLine=True)
         rows = reader.csv(sorted(paths), schema=ddl(dict.fromkeys(names, "string")))
         origin = {
@@ -98,6 +113,10 @@ def _read_by_header(
     return layouts
 
 
+def _header_cells(line: str) -> list[str]:
+    return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Give lines without a `seq` one that follows their file's order. Files are never split."""
     return lines.withColumn("seq", F.coalesce("seq", F.monotonically_increasing_id()))

@@ -52,7 +52,9 @@ class Warehouse:
         """An in-memory database inside Spark's own JVM, for trials on one machine."""
         if not is_local(spark):
             raise ConfigurationError("Executors cannot reach an embedded database; give a JDBC URL.")
-        return cls(spark, f"jdbc:derby:memory:{name or uuid.uuid4().hex};create=true")
+        url = f"jdbc:derby:memory:{name or uuid.uuid4().hex};create=true"
+        # This database stores text as CLOBs and cannot compare those, so Spark has to filter.
+        return cls(spark, url, {"pushDownPredicate": "false"})
 
     def check_connection(self) -> None:
         """Fail with a clear error unless the database answers."""

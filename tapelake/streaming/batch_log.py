@@ -31,5 +31,6 @@ class BatchLog:
         if not filesystem.exists(self.spark, self.folder):
             return empty_rows(self.spark, columns)
         if self.as_csv:
-            return read_csv(self.spark, self.folder, columns)
+            # CSV turns empty text into null, and a log holds no text that is really null.
+            return read_csv(self.spark, self.folder, columns).fillna("")
         return self.spark.read.schema(ddl(columns)).parquet(self.folder)
