@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapelake.functions.text import strip
 from tapelake.operators.digest import MISSING_TITLE, first_titles
 from tapelake.operators.indicators import by_session, with_next_open_label, with_return_volatility
+from tapelake.operators.joins import measured_bytes
 from tapelake.operators.news import daily_news_figures
 from tapelake.operators.prices import SESSION_KEY
 from tapelake.session import materialize
@@ -17,7 +18,6 @@ NUMERIC_FEATURES = (*PRICE_FEATURES, "news_count", "finance_news_ratio")
 
 # The most text that is broadcast. Cut into terms, it takes about ten times as much room.
 BROADCAST_TEXT_BYTES = 16 * 2**20
-_ROW_OVERHEAD_BYTES = 64
 
 # There is one text per calendar day, so a few tasks can tokenise them at any scale.
 _TEXT_PARTITIONS = 8
@@ -62,11 +62,10 @@ def from_warehouse(adjusted: DataFrame, news: DataFrame, feature_lag: int = 0) -
     return _pair(sessions, _day_texts(first_titles(news)).join(daily_news_figures(news), "date"))
 
 
-def from_gold(gold: DataFrame, digest: DataFrame) -> TrainingSet:
-    """Rows from the Gold table and the Silver digest. Volatility is that of the prices."""
-    usable = digest.where(F.col("quality_score") == 1)
-    sessions = gold.join(usable.select(*SESSION_KEY, "label"), list(SESSION_KEY))
-    return _pair(sessions, _day_texts(usable.select("date", "titles").distinct()))
+def from_gold(gold: DataFrame, labels: DataFrame, day_titles: DataFrame) -> TrainingSet:
+    """Rows from Gold and the Silver digest's two parts. Volatility is that of the prices."""
+    sessions = gold.join(labels.select(*SESSION_KEY, "label"), list(SESSION_KEY))
+    return _pair(sessions, _day_texts(day_titles))
 
 
 def _day_texts(days: DataFrame) -> DataFrame:
@@ -81,10 +80,8 @@ def _day_texts(days: DataFrame) -> DataFrame:
 def _pair(sessions: DataFrame, days: DataFrame) -> TrainingSet:
     """Keep the sessions that have a text. All the news is reduced to `days` just once."""
     days = materialize(days.repartition(_TEXT_PARTITIONS, "date"))
-    size = days.agg(F.sum(F.octet_length("headline_text") + _ROW_OVERHEAD_BYTES)).first()[0]
-    data = TrainingSet(
-        sessions, days.select("date", "headline_text"), (size or 0) <= BROADCAST_TEXT_BYTES
-    )
+    is_small = measured_bytes(days) <= BROADCAST_TEXT_BYTES
+    data = TrainingSet(sessions, days.select("date", "headline_text"), is_small)
     paired = sessions.join(data.per_day(days.drop("headline_text")), "date")
     return data.with_sessions(
         paired.select(*SESSION_KEY, "label", *NUMERIC_FEATURES)

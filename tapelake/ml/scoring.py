@@ -12,7 +12,9 @@ from tapelake.ml.features import tfidf_weights
 from tapelake.operators.prices import SESSION_KEY
 
 
-def score(models: DataFrame, data: TrainingSet, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def score(
+    models: DataFrame, data: TrainingSet, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Predict each session whose symbol has a model, under that model's vocabulary and scaling."""
     text_margins = (
         tfidf_weights(data, models.select("symbol", F.inline("terms")), stop_words=stop_words)

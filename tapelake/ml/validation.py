@@ -52,7 +52,9 @@ def with_folds(split: DataFrame, fold_count: int = FOLD_COUNT) -> DataFrame:
 def fold_bounds(folded: DataFrame) -> DataFrame:
     """Per symbol and fold, the size and dates of what it tests and of all that comes before."""
     earlier = (
-        Window.partitionBy("symbol").orderBy("valid_start").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("symbol")
+        .orderBy("valid_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         folded.groupBy("symbol", "fold")

@@ -10,6 +10,7 @@ from tapelake.functions.lexicons import FINANCE_TERMS
 from tapelake.functions.numbers import ratio_or_zero
 from tapelake.functions.text import contains_any, squeeze, strip, unwrap
 from tapelake.operators.indicators import with_next_open_label
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.news import distinct_headlines
 from tapelake.operators.prices import ARRIVAL_ORDER, SESSION_KEY
 from tapelake.operators.ranking import first_per_key, top_per_key
@@ -57,10 +58,15 @@ def label_digest(bars: DataFrame, headlines: DataFrame, limit: int = TITLES_PER_
 
     Labels come first, so the next session counts even if its day has no news.
     """
-    paired = labelled_sessions(bars).join(daily_titles(headlines, limit), "date")
+    paired = labelled_sessions(bars).join(as_lookup(daily_titles(headlines, limit)), "date")
     return paired.select(*SESSION_KEY, "label", "titles")
 
 
+def titles_by_day(digest: DataFrame) -> DataFrame:
+    """A digest's titles, once per day instead of once per session."""
+    return digest.select("date", "titles").distinct()
+
+
 def clean_titles(days: DataFrame, finance_terms: Sequence[str] = FINANCE_TERMS) -> DataFrame:
     """Remove legacy wrappers and odd white space from `titles`, and describe what is left."""
     cleaned = F.array_remove(F.transform("titles", lambda title: squeeze(unwrap(title))), "")
@@ -78,6 +84,7 @@ def clean_titles(days: DataFrame, finance_terms: Sequence[str] = FINANCE_TERMS)
 
 def clean_digest(digest: DataFrame, finance_terms: Sequence[str] = FINANCE_TERMS) -> DataFrame:
     """Clean a labelled digest. All symbols share a day's titles, so each day is cleaned once."""
-    days = clean_titles(digest.select("date", "titles").distinct(), finance_terms)
+    days = clean_titles(titles_by_day(digest), finance_terms)
     features = [name for name in days.columns if name != "date"]
-    return digest.drop("titles").join(days, "date").select(*SESSION_KEY, "label", *features)
+    paired = digest.drop("titles").join(as_lookup(days), "date")
+    return paired.select(*SESSION_KEY, "label", *features)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapelake.errors import UnknownNameError
 from tapelake.operators import indicators
 from tapelake.operators.indicators import PERIODS, by_session, period_column
+from tapelake.operators.joins import as_lookup
 
 LOOKBACK_DAYS = 400
 SIZE_MODES = ("equal", "price", "market_cap")
@@ -59,7 +60,9 @@ def views_of(measurement: str | None = None, period: str | None = None) -> tuple
 ALL_VIEWS = views_of()
 
 
-def lookback_panel(adjusted: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def lookback_panel(
+    adjusted: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The recent priced sessions. Being adjusted already, they do not depend on the lookback."""
     recent = F.col("date") >= as_of - timedelta(days=lookback_days)
     priced = adjusted.where(recent & F.col("close").isNotNull())
@@ -138,12 +141,14 @@ def measured_tiles(members: DataFrame, metrics: DataFrame) -> DataFrame:
     return _as_tiles(members.join(metrics.where(F.col("metric_value").isNotNull()), "symbol"))
 
 
-def all_tiles(members: DataFrame, metrics: DataFrame, views: Sequence[View] = ALL_VIEWS) -> DataFrame:
+def all_tiles(
+    members: DataFrame, metrics: DataFrame, views: Sequence[View] = ALL_VIEWS
+) -> DataFrame:
     """The measured tiles, plus blank ones for groups in which no member has recent prices."""
     active_groups = (
         members.join(metrics.select("symbol").distinct(), "symbol").select("group_key").distinct()
     )
-    blank = members.join(active_groups, "group_key", "left_anti").select(
+    blank = members.join(as_lookup(active_groups), "group_key", "left_anti").select(
         "*",
         _per_view(views, [F.lit(None)] * len(views)),
         F.lit(None).cast("double").alias("last_close"),
@@ -221,4 +226,5 @@ def group_coverage(groups: DataFrame, members: DataFrame, panel: DataFrame) -> D
             F.max("last").alias("data_to"),
         )
     )
-    return groups.join(covered, "group_key", "left").fillna(0, ["symbols_total", "symbols_with_data"])
+    counts = ["symbols_total", "symbols_with_data"]
+    return groups.join(covered, "group_key", "left").fillna(0, counts)

@@ -7,6 +7,8 @@ into the pieces that could be a symbol, and those are joined to the symbols by e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.operators.joins import as_lookup
+
 # The index fund that stands for the whole market, and so is concerned by every headline.
 DEFAULT_SYMBOL = "ZIDX"
 
@@ -22,11 +24,7 @@ def known_symbols(securities: DataFrame) -> DataFrame:
 
 def substring_mentions(news: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per symbol and headline that contains it anywhere, in any case."""
-    pieces = [
-        F.regexp_extract_all(F.upper("news"), F.lit(pattern), 1)
-        for pattern in _piece_patterns(symbols)
-    ]
-    return _join_pieces(news, symbols, F.concat(F.array().cast("array<string>"), *pieces))
+    return _join_pieces(news, symbols, _substrings(symbols))
 
 
 def word_mentions(news: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -46,19 +44,21 @@ def symbol_headlines(
     news: DataFrame, securities: DataFrame, default_symbol: str = DEFAULT_SYMBOL
 ) -> DataFrame:
     """The headlines that concern each symbol: its mentions, or all of them for the default one."""
-    market_wide = news.withColumn("symbol", F.lit(default_symbol))
-    return company_mentions(news, securities, default_symbol).unionByName(market_wide)
+    symbols = known_symbols(securities)
+    default = news.sparkSession.range(1, numPartitions=1).select(F.lit(default_symbol))
+    pieces = F.array_append(_substrings(symbols), default_symbol)
+    return _join_pieces(news, symbols.union(default), pieces)
 
 
 def _join_pieces(news: DataFrame, symbols: DataFrame, pieces: Column) -> DataFrame:
     candidates = news.select(F.explode(F.array_distinct(pieces)).alias("symbol"), "*")
-    return candidates.join(symbols, "symbol", "left_semi")
+    return candidates.join(as_lookup(symbols), "symbol", "left_semi")
 
 
-def _piece_patterns(symbols: DataFrame) -> list[str]:
-    """Per symbol length, a pattern for all overlapping pieces spelt with such symbols' characters.
+def _substrings(symbols: DataFrame) -> Column:
+    """A headline's overlapping pieces that have the length and the characters of some symbols.
 
-    What is collected is one alphabet per length, however many symbols there are.
+    What is collected for that is one alphabet per length, however many symbols there are.
     """
     alphabets = (
         symbols.select(F.length("symbol").alias("length"), F.explode(F.split("symbol", "")))
@@ -66,8 +66,9 @@ def _piece_patterns(symbols: DataFrame) -> list[str]:
         .agg(F.sort_array(F.collect_set(F.ascii("col"))))
         .collect()
     )
-    patterns = []
+    pieces = [F.array().cast("array<string>")]
     for length, code_points in sorted(alphabets):
         alphabet = "".join(rf"\x{{{code_point:x}}}" for code_point in code_points)
-        patterns.append(f"(?=([{alphabet}]{{{length}}}))")
-    return patterns
+        pattern = f"(?=([{alphabet}]{{{length}}}))"
+        pieces.append(F.regexp_extract_all(F.upper("news"), F.lit(pattern), 1))
+    return F.concat(*pieces)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.dates import day_of_epoch_seconds, in_range, parse_day
 from tapelake.functions.text import strip
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.json_documents import DocumentSchema, with_document
 from tapelake.operators.ranking import first_per_key, number_rows, top_per_key
 
@@ -83,7 +84,7 @@ def posts_after_stored(pages: DataFrame, stored: DataFrame) -> DataFrame:
     )
     due = (
         pages.withColumn("source_table", forum_table("subject"))
-        .join(last_days, "source_table", "left")
+        .join(as_lookup(last_days), "source_table", "left")
         .where(F.col("last_day").isNull() | (F.col("request_day") > F.col("last_day")))
     )
     posts = _posts_of_requested_days(due).withColumn("source_table", forum_table("subject"))

@@ -12,6 +12,7 @@ from tapelake.functions.dates import (
     utc_day,
 )
 from tapelake.functions.numbers import finite, parse_decimal, whole_part
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.json_documents import DocumentSchema, with_document
 from tapelake.operators.ranking import first_per_key, last_per_key, union_all
 
@@ -115,13 +116,14 @@ def prefer_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     Only the distinct symbols of better sources are joined, so the best one is never shuffled.
     """
-    chosen, better_symbols = [], []
+    chosen, taken = [], []
     for name, bars in sources.items():
         offered = bars.withColumn("source", F.lit(name))
-        if better_symbols:
-            offered = offered.join(union_all(better_symbols).distinct(), "symbol", "left_anti")
+        if taken:
+            taken = [as_lookup(union_all(taken).distinct())]
+            offered = offered.join(taken[0], "symbol", "left_anti")
         chosen.append(offered)
-        better_symbols.append(bars.select("symbol"))
+        taken.append(bars.select("symbol"))
     return union_all(chosen)
 
 

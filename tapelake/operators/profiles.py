@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.functions.text import matches_fully, strip
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.mentions import DEFAULT_SYMBOL
 from tapelake.operators.ranking import top_per_key
 from tapelake.operators.summaries import period_summary
@@ -53,9 +54,13 @@ def latest_option_counts(option_chain: DataFrame, securities: DataFrame) -> Data
     )
 
 
-def with_security_name(rows: DataFrame, securities: DataFrame) -> DataFrame:
-    """Add `security_name`: the least name filed for the row's symbol, else the symbol itself."""
-    names = by_symbol(securities).groupBy("symbol").agg(F.min("security_name").alias("filed_name"))
+def security_names(securities: DataFrame) -> DataFrame:
+    """Each symbol with the least of the names that are filed for it."""
+    return by_symbol(securities).groupBy("symbol").agg(F.min("security_name").alias("filed_name"))
+
+
+def with_security_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Add `security_name` from the `security_names`. A symbol without one stands for itself."""
     return rows.join(names, "symbol", "left").select(
         *rows.columns, F.coalesce("filed_name", "symbol").alias("security_name")
     )
@@ -67,7 +72,8 @@ def resolve_requests(
     """Normalise each requested `symbol` and name it. An invalid one becomes the default."""
     wanted = strip(F.upper("symbol"))
     symbol = F.when(matches_fully(wanted, REQUESTED_SYMBOL), wanted).otherwise(default_symbol)
-    return with_security_name(requests.withColumn("symbol", symbol), securities)
+    names = as_lookup(security_names(securities))
+    return with_security_name(requests.withColumn("symbol", symbol), names)
 
 
 def symbol_overview(
@@ -85,7 +91,7 @@ def symbol_overview(
         by_symbol(earnings_calendar).groupBy("symbol").agg(F.max("date").alias("earnings_date"))
     )
     return (
-        with_security_name(period_summary(sessions), securities)
+        with_security_name(period_summary(sessions), security_names(securities))
         .join(dividend, "symbol", "left")
         .join(earnings, "symbol", "left")
         .join(quoted_option_counts(option_chain), "symbol", "left")

@@ -7,12 +7,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.operators.joins import as_lookup
 from tapelake.session import materialize, task_count
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # `monotonically_increasing_id` keeps a row's index within its partition in the low 33 bits.
-_IDS_PER_PARTITION = 2**33
+IDS_PER_PARTITION = 2**33
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -84,13 +85,13 @@ def number_rows(
     size_of_range = dict(ranges.groupBy("_range").count().collect())
     sizes = (size_of_range.get(index, 0) for index in range(max(size_of_range, default=0)))
     first_numbers = F.array(*(F.lit(n).cast("bigint") for n in accumulate(sizes, initial=1)))
-    number = first_numbers[F.col("_range")] + F.col("_id") % _IDS_PER_PARTITION
+    number = first_numbers[F.col("_range")] + F.col("_id") % IDS_PER_PARTITION
     numbered = ranges.withColumn(name, number).drop("_range", "_id")
     if not keys:
         return numbered
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
     return (
-        numbered.join(starts, list(keys))
+        numbered.join(as_lookup(starts), list(keys))
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

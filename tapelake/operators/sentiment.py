@@ -11,6 +11,8 @@ from tapelake.functions.dates import in_range
 from tapelake.functions.lexicons import NEGATIVE_TERMS, POSITIVE_TERMS
 from tapelake.functions.text import contains_any
 from tapelake.operators.indicators import SHORT_WINDOW_SESSIONS, last_sessions, with_daily_return
+from tapelake.operators.joins import as_lookup
+from tapelake.session import materialize
 
 # The sentiment classes as they are displayed, and their order.
 POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("Positif", "Neutre", "Négatif")
@@ -49,6 +51,7 @@ def sample_mentions(mentions: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
     Every mention draws a number from its hash, and the lowest draws win. High draws are
     discarded before the shuffle, so even the hottest symbol sorts little more than `size` rows.
     """
+    mentions = materialize(mentions)
     # Ten standard deviations of slack: the chance of keeping too few is below 1e-20.
     expected_survivors = size + 10 * math.sqrt(size) + 100
     draw = F.xxhash64(F.lit(seed), "symbol", "seq") / 2.0**64 + 0.5
@@ -56,7 +59,7 @@ def sample_mentions(mentions: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
     keep_below = F.coalesce(expected_survivors / F.col("count"), F.lit(1.0))
     lowest_first = Window.partitionBy("symbol").orderBy(draw, "seq")
     return (
-        mentions.join(crowded, "symbol", "left")
+        mentions.join(as_lookup(crowded), "symbol", "left")
         .where(draw <= keep_below)
         .withColumn("rank", F.row_number().over(lowest_first))
         .where(F.col("rank") <= size)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapelake.errors import UnknownNameError
 from tapelake.functions.numbers import finite
 from tapelake.functions.text import matches_fully, strip
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.ranking import first_per_key, number_rows
 
 # What a listed symbol must look like, and the values of an entry that leaves them out.
@@ -50,7 +51,7 @@ def listed_symbols(universe: DataFrame) -> DataFrame:
 def ordered_members(universe: DataFrame) -> DataFrame:
     """The members with their group's label, numbered within the group by sector and symbol."""
     numbered = number_rows(members(universe), ["sector", "symbol"], "position", ["group_key"])
-    return numbered.join(group_labels(universe), "group_key").select(
+    return numbered.join(as_lookup(group_labels(universe)), "group_key").select(
         "group_key",
         "symbol",
         "group_label",

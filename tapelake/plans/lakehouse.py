@@ -41,7 +41,9 @@ class BronzeOptions:
     news_to: date | None = None
 
 
-def build_bronze(lake: Lake, landing: Landing, options: BronzeOptions = BronzeOptions()) -> Latencies:
+def build_bronze(
+    lake: Lake, landing: Landing, options: BronzeOptions = BronzeOptions()
+) -> Latencies:
     """Load prices and news side by side, then build their digest."""
 
     def load_prices() -> None:
@@ -88,7 +90,9 @@ def build_gold(lake: Lake) -> Latencies:
     return monitoring.build_timed(lake, {GOLD_KPIS: lambda: gold.build_kpis(lake)})
 
 
-def build_layers(lake: Lake, landing: Landing, options: BronzeOptions = BronzeOptions()) -> Latencies:
+def build_layers(
+    lake: Lake, landing: Landing, options: BronzeOptions = BronzeOptions()
+) -> Latencies:
     """Build Bronze, Silver and Gold in turn."""
     return {**build_bronze(lake, landing, options), **build_silver(lake), **build_gold(lake)}
 

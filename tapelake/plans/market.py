@@ -22,8 +22,9 @@ def listed_symbols(landing: Landing, group: str | None = None) -> DataFrame:
 
 
 def adjusted_sessions(landing: Landing, symbols: DataFrame | None = None) -> DataFrame:
-    """The split-adjusted history of all symbols, or of some, which are picked before any shuffle."""
-    ohlcv = landing.read("ohlcv")
+    """The split-adjusted history of all symbols, or of some."""
+    sessions = warehouse_sessions(landing.read("ohlcv"))
     if symbols is not None:
-        ohlcv = ohlcv.join(symbols, F.col("act_symbol") == F.col("symbol"), "left_semi")
-    return splits.adjust_for_splits(warehouse_sessions(ohlcv), split_events(landing))
+        # Spark applies a short list at the scan, and a long one once hot symbols are reduced.
+        sessions = sessions.join(symbols, "symbol", "left_semi")
+    return splits.adjust_for_splits(sessions, split_events(landing))

@@ -9,7 +9,7 @@ from tapelake.operators.prices import bars_from_pages, bars_from_vendor_lines, l
 from tapelake.plans import bronze, gold, silver
 from tapelake.session import run_together
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BRONZE_PRICES, GOLD_KPIS, UNDATED
+from tapelake.sources.tables import BRONZE_DIGEST, BRONZE_PRICES, GOLD_KPIS, UNDATED
 
 
 def load_history(lake: Lake, vendor_lines: DataFrame, headlines: DataFrame) -> None:
@@ -34,6 +34,9 @@ def daily_update(lake: Lake, pages: DataFrame) -> None:
         lambda: bronze.append_posts(lake, history_posts(pages)),
     )
     refresh_downstream(lake, price_periods, news_periods)
+    if lake.exists(BRONZE_DIGEST):
+        bronze.build_digest(lake)
+        silver.build_digest(lake)
 
 
 def refresh_downstream(

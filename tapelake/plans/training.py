@@ -10,6 +10,7 @@ from tapelake.ml.datasets import TrainingSet
 from tapelake.ml.evaluation import SCORE_NAMES
 from tapelake.ml.solver import DEFAULT_SETTING, Setting
 from tapelake.ml.validation import HOLDOUT_YEAR, MIN_TRAIN_ROWS, MIN_TUNING_ROWS, with_split
+from tapelake.operators.digest import titles_by_day
 from tapelake.operators.news import clean_headlines
 from tapelake.operators.ranking import last_per_key
 from tapelake.plans import market
@@ -51,7 +52,8 @@ def train_from_gold(
     lake: Lake, year: int = HOLDOUT_YEAR, tune: bool = False, refit_on_all: bool = True
 ) -> None:
     """Train every symbol on the lake's own Gold table and Silver digest."""
-    data = datasets.from_gold(lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST))
+    gold, digest = lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST)
+    data = datasets.from_gold(gold, digest, titles_by_day(digest))
     train_models(lake, data, None, year, tune, refit_on_all)
 
 
@@ -114,7 +116,8 @@ def _summarize(
     sizes = _sizes_and_periods(split)
     # A symbol counts as fit only if the default setting would find it a vocabulary too.
     evaluated = models.join(sizes.select("symbol", "holdout_year"), "symbol").where(
-        (F.col("block") == F.col("holdout_year")) & (F.col("top_doc_freq") >= DEFAULT_SETTING.min_df)
+        (F.col("block") == F.col("holdout_year"))
+        & (F.col("top_doc_freq") >= DEFAULT_SETTING.min_df)
     )
 
     def score_on(part: str, name: str) -> Column:

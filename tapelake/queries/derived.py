@@ -18,9 +18,12 @@ def clean_news(landing: Landing) -> DataFrame:
     return news.clean_headlines(landing.read("headlines"))
 
 
-def clean_digest(landing: Landing) -> DataFrame:
-    days = digest.clean_titles(digest.daily_titles(landing.read("headlines")))
-    return digest.labelled_sessions(vendor_bars(landing)).join(days, "date")
+def digest_labels(landing: Landing) -> DataFrame:
+    return digest.labelled_sessions(vendor_bars(landing))
+
+
+def digest_titles(landing: Landing) -> DataFrame:
+    return digest.clean_titles(digest.daily_titles(landing.read("headlines")))
 
 
 def market_kpis(landing: Landing) -> DataFrame:

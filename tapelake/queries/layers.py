@@ -67,7 +67,8 @@ def gold_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_preview(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """The newest rows of Gold in the order they are shown: by date descending, then by symbol."""
-    return derived.market_kpis(Landing(spark, folder)).orderBy(F.desc("date"), "symbol").limit(limit)
+    kpis = derived.market_kpis(Landing(spark, folder))
+    return kpis.orderBy(F.desc("date"), "symbol").limit(limit)
 
 
 def daily_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ def training_set_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def training_set_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows from Gold and the Silver digest, whose prices are not adjusted for splits."""
     landing = Landing(spark, folder)
-    return datasets.from_gold(derived.market_kpis(landing), derived.clean_digest(landing)).rows()
+    labels, titles = derived.digest_labels(landing), derived.digest_titles(landing)
+    return datasets.from_gold(derived.market_kpis(landing), labels, titles).rows()
 
 
 def temporal_split(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:

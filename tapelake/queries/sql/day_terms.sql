@@ -12,7 +12,8 @@ WITH words AS (
 )
 SELECT date, term, count(*)::INTEGER AS tf
 FROM (
-    SELECT date, unnest(kept || [kept[i] || ' ' || kept[i + 1] FOR i IN range(1, len(kept))]) AS term
+    SELECT date,
+           unnest(kept || [kept[i] || ' ' || kept[i + 1] FOR i IN range(1, len(kept))]) AS term
     FROM words
 )
 GROUP BY date, term

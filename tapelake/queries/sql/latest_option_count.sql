@@ -1,6 +1,8 @@
 WITH latest AS (
     SELECT act_symbol AS symbol, max(date) AS latest_date
-    FROM (SELECT act_symbol, date FROM option_chain UNION ALL SELECT act_symbol, NULL FROM securities)
+    FROM (
+        SELECT act_symbol, date FROM option_chain UNION ALL SELECT act_symbol, NULL FROM securities
+    )
     WHERE act_symbol IS NOT NULL
     GROUP BY act_symbol
 )

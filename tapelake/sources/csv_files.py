@@ -3,11 +3,12 @@
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.errors import MissingInputError
-from tapelake.operators.ranking import union_all
+from tapelake.operators.ranking import IDS_PER_PARTITION, union_all
 from tapelake.sources import filesystem
 from tapelake.sources.tables import ddl
 
@@ -64,7 +65,7 @@ def read_export(
 def read_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the vendor's daily gzip files, each cell as text."""
     layouts = _read_by_header(spark, folder, "*.csv.gz", VENDOR_CELLS)
-    return _numbered(union_all(rows.select("seq", "file_name", *VENDOR_CELLS) for rows in layouts))
+    return union_all(rows.select("seq", "file_name", *VENDOR_CELLS) for rows in layouts)
 
 
 def read_legacy_prices(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
@@ -75,11 +76,10 @@ def read_legacy_prices(spark: SparkSession, folder: str, symbol: str | None = No
     """
     required = LEGACY_CELLS if symbol is None else LEGACY_CELLS[1:]
     defaults = {"adj_close": F.col("close"), "act_symbol": F.lit(symbol)}
-    layouts = (
-        rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+    return union_all(
+        _with_defaults(rows, defaults).select("seq", *LEGACY_CELLS, "adj_close")
         for rows in _read_by_header(spark, folder, "*.csv*", required)
     )
-    return _numbered(union_all(rows.select("seq", *LEGACY_CELLS, "adj_close") for rows in layouts))
 
 
 def _read_by_header(
@@ -87,36 +87,52 @@ def _read_by_header(
 ) -> list[DataFrame]:
     """One DataFrame of text cells for each order of columns that the folder's files use.
 
-    Spark binds all files of one read to a single header, by position. So the files are first
-    grouped by their own header, the line that names every required column.
+    Spark binds all files of one read to a single header, by position, so the files are grouped
+    by their own header. Lines that bring no `seq` are numbered by file path and place in the file.
     """
-    files_by_header = []
-    if filesystem.exists(spark, folder):
-        lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-        for name in sorted(required, key=len, reverse=True):
-            lines = lines.where(F.lower("value").contains(name))
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        files_by_header = lines.groupBy("value").agg(F.collect_set(path)).collect()
-    if not files_by_header:
-        raise MissingInputError(f"No {pattern} file in {folder} has the columns {list(required)}.")
-
+    headers = _headers(spark, folder, pattern, required)
+    in_order = pa.table({"path": sorted(headers), "file": range(len(headers))})
+    numbers = spark.createDataFrame(in_order)
     layouts = []
-    for header, paths in sorted(files_by_header):
+    for header in sorted(set(headers.values())):
         names = [cell.strip().lower().replace(" ", "_") for cell in _header_cells(header)]
+        paths = [path for path in headers if headers[path] == header]
         reader = spark.read.options(**_DIALECT, multiLine=True)
-        rows = reader.csv(sorted(paths), schema=ddl(dict.fromkeys(names, "string")))
+        # A multi-line file is never split, so its lines keep their order within one partition.
+        place = {"path": _file_path(), "line": F.monotonically_increasing_id() % IDS_PER_PARTITION}
+        rows = reader.csv(paths, schema=ddl(dict.fromkeys(names, "string"))).withColumns(place)
         origin = {
-            "seq": (F.col("seq") if "seq" in names else F.lit(None)).cast("bigint"),
-            "file_name": F.col("file_name" if "file_name" in names else "_metadata.file_name"),
+            "seq": F.col("file") * IDS_PER_PARTITION + F.col("line"),
+            "file_name": F.substring_index("path", "/", -1),
         }
-        layouts.append(rows.withColumns(origin))
+        rows = _with_defaults(rows if "seq" in names else rows.join(numbers, "path"), origin)
+        layouts.append(rows.withColumn("seq", F.col("seq").cast("bigint")))
     return layouts
 
 
+def _headers(
+    spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
+) -> dict[str, str]:
+    """Each file's path with its header, which is the line that names every required column."""
+    headers = {}
+    if filesystem.exists(spark, folder):
+        lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+        for name in sorted(required, key=len, reverse=True):
+            lines = lines.where(F.lower("value").contains(name))
+        headers = dict(lines.groupBy(_file_path()).agg(F.min("value")).collect())
+    if not headers:
+        raise MissingInputError(f"No {pattern} file in {folder} has the columns {list(required)}.")
+    return headers
+
+
+def _file_path() -> Column:
+    """The path of a row's file, without the percent escapes that Spark reports it with."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _header_cells(line: str) -> list[str]:
     return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Give lines without a `seq` one that follows their file's order. Files are never split."""
-    return lines.withColumn("seq", F.coalesce("seq", F.monotonically_increasing_id()))
+def _with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: defaults[name] for name in defaults.keys() - rows.columns})

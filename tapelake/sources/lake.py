@@ -70,7 +70,7 @@ class Lake:
         return self.folder(table) is not None
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The versions before the current one. They are kept until the lake's owner expires them."""
+        """The versions before the current one, which stay until the lake's owner expires them."""
         current = self.folder(table) or ""
         return [version for version in self._versions(table) if version < current]
 
@@ -106,7 +106,8 @@ class Lake:
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong in, in order."""
-        return sorted(row[0] for row in rows.select(self.partition_name(table)).distinct().collect())
+        names = rows.select(self.partition_name(table)).distinct()
+        return sorted(name for (name,) in names.collect())
 
     def replace(
         self, table: Table, rows: DataFrame, source: Source = None, if_empty: str | None = None
@@ -209,8 +210,11 @@ class Lake:
         if table.partitioning is None:
             return rows.write.format(table.file_format)
         column = table.partitioning.column
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows = rows.withColumn(column, self.partition_name(table)).hint("rebalance", column)
+        rows = rows.withColumn(column, self.partition_name(table))
+        if self.grain is not Grain.YEAR:
+            # With many partitions, a file per task and partition would be too many. Rebalancing
+            # gives each partition few files, yet still splits a large one over many tasks.
+            rows = rows.hint("rebalance", column)
         return rows.write.format(table.file_format).partitionBy(column)
 
 

@@ -96,8 +96,13 @@ class Landing:
     def _read_parquet(self, name: str) -> DataFrame:
         path = self._path(f"{name}.parquet")
         rows = self.spark.read.schema(ddl(INPUTS[name])).parquet(path)
-        if name in _TEXT_INPUTS and filesystem.size_in_bytes(self.spark, path) in _SPREAD_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        cores = self.spark.sparkContext.defaultParallelism
+        if (
+            name in _TEXT_INPUTS
+            and filesystem.size_in_bytes(self.spark, path) in _SPREAD_BYTES
+            and len(rows.inputFiles()) < cores
+        ):
+            return rows.repartition(cores, rows.columns[0])
         return rows
 
     def _path(self, entry: str) -> str:

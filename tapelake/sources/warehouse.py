@@ -51,7 +51,7 @@ class Warehouse:
     def embedded(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
         """An in-memory database inside Spark's own JVM, for trials on one machine."""
         if not is_local(spark):
-            raise ConfigurationError("Executors cannot reach an embedded database; give a JDBC URL.")
+            raise ConfigurationError("Executors cannot reach an embedded database; give a URL.")
         url = f"jdbc:derby:memory:{name or uuid.uuid4().hex};create=true"
         # This database stores text as CLOBs and cannot compare those, so Spark has to filter.
         return cls(spark, url, {"pushDownPredicate": "false"})
@@ -77,7 +77,9 @@ class Warehouse:
             numPartitions=self.connections,
         ).save()
 
-    def read(self, table: Table, split_on: str | None = None, limit: int | None = None) -> DataFrame:
+    def read(
+        self, table: Table, split_on: str | None = None, limit: int | None = None
+    ) -> DataFrame:
         """A database table, read in parallel over ranges of a number or date column.
 
         That column is `split_on`, or else the table's first of such a type. The outer ranges are
@@ -85,7 +87,7 @@ class Warehouse:
         """
         name = self.name_of(table)
         reader = self._reader().option("dbtable", name)
-        splittable = (column for column, kind in table.columns.items() if kind in ("bigint", "date"))
+        splittable = (col for col, kind in table.columns.items() if kind in ("bigint", "date"))
         split_on = split_on or next(splittable, None)
         if split_on is not None and limit is None:
             reader = reader.options(**self._ranges(name, split_on))

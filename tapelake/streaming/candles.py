@@ -72,7 +72,7 @@ class CandleJob(MicroBatchJob):
 
     @property
     def store(self) -> Lake:
-        """Where the running candles are kept: in Bronze, or else privately beside the checkpoint."""
+        """Where the running candles are kept: in Bronze, or else beside the checkpoint."""
         lake = self.lake
         if self.to_table:
             return lake
@@ -94,7 +94,8 @@ class CandleJob(MicroBatchJob):
             all_parts = stored.join(keys, key, "left_semi").unionByName(parts, True)
             changed = candles.with_labels(candles.merge_candles(all_parts, key, whole=has_tag))
             stamped = store.stamp(table, changed.withColumn("micro_batch", F.lit(tag)), TRADE_FEED)
-            store.replace_partitions(table, stored.join(keys, key, "left_anti").unionByName(stamped))
+            unchanged = stored.join(keys, key, "left_anti")
+            store.replace_partitions(table, unchanged.unionByName(stamped))
         self.deliver(store.read(table, touched).where(has_tag), batch_no)
 
     def deliver(self, changed: DataFrame, batch_no: int) -> None:

@@ -1,5 +1,6 @@
 """Feeding a recorded feed through a live job, to backfill it or to reproduce what it did."""
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,12 @@ from tapelake.operators.ranking import quantile_cuts
 from tapelake.sources import filesystem
 from tapelake.streaming.jobs import StreamJob
 
+_MIN_ROWS_PER_FILE = 8192
 
-def replay(recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column | None = None) -> None:
+
+def replay(
+    recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column | None = None
+) -> None:
     """Deliver the rows in about equal batches by `order`, or by `seq`, and shut the job down.
 
     A batch can be any number of files. It is moved into the job's inbox while the stream is
@@ -23,7 +28,11 @@ def replay(recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column
 
     cuts = quantile_cuts(recorded, order, batches)
     batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    recorded.withColumn("batch", batch).write.partitionBy("batch").parquet(staging)
+    # However the recording is laid out, each batch gets enough files to keep all cores busy.
+    files = batches * spark.sparkContext.defaultParallelism
+    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(recorded.count() / files))
+    writer = recorded.withColumn("batch", batch).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("batch").parquet(staging)
 
     for number in range(len(cuts) + 1):
         if filesystem.exists(spark, f"{staging}/batch={number}"):

@@ -3,26 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from tapelake.session import build_session
 from tapelake.sources.lake import Lake
+from tests.sessions import start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that is neither UTC nor New York, which no result may depend on."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    database_log = tmp_path_factory.mktemp("database") / "derby.log"
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(database_log))
-    yield session
-    session.stop()
+    with start_session(tmp_path_factory.mktemp("session")) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

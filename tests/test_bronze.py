@@ -52,7 +52,7 @@ def test_bad_pages_are_reported_and_give_no_bars(lake):
 def test_loading_nothing_is_an_error(lake):
     no_pages = landed("api_pages", [])
     with pytest.raises(EmptyResultError):
-        bronze.load_prices_from_files(lake, landed("day_aggs", [vendor_line("aaa", "2026-01-02", 1)]))
+        bronze.load_prices_from_files(lake, landed("day_aggs", [vendor_line("a", "2026-01-02", 1)]))
     with pytest.raises(EmptyResultError):
         bronze.load_prices_from_pages(lake, no_pages)
     with pytest.raises(EmptyResultError):
@@ -76,8 +76,9 @@ def test_each_symbol_takes_all_its_bars_from_its_best_source(lake):
 
 def test_posts_count_once_per_id_and_once_per_title(spark):
     pages = [
-        post_page("b", "2026-06-01", ("x", "Edited", 20), ("", "No id", 1), (None, "No id either", 2)),
-        post_page("b", "2026-06-01", ("x", " Original\t", 10), ("y", " ", 3), ("z", "Next", 86_400)),
+        post_page("b", "2026-06-01", ("x", "Edited", 20), ("", "No id", 1)),
+        post_page("b", "2026-06-01", (None, "No id either", 2), ("z", "Next day", 86_400)),
+        post_page("b", "2026-06-01", ("x", " Original\t", 10), ("y", " ", 3)),
         post_page("a", "2026-06-01", ("x", "No id", 50)),
     ]
     history = posts.history_posts(landed("api_pages", pages))
@@ -104,7 +105,8 @@ def test_appending_adds_only_absent_posts_after_the_stored_ones(lake, drop_store
     bronze.load_news_archive(lake, headlines(("2026-06-01", "Known"), (None, None), (None, None)))
     page = post_page("a", "2026-06-01", ("1", "New", 1), ("2", "Known", 2))
     for _ in range(2):
-        bronze.append_posts(lake, posts.history_posts(landed("api_pages", [page])), drop_stored_repeats)
+        fetched = posts.history_posts(landed("api_pages", [page]))
+        bronze.append_posts(lake, fetched, drop_stored_repeats)
         stored = [row[1:] for row in values(lake.read(BRONZE_NEWS), "seq", "news", "forum")]
         blanks = [(None, "porch")] * (1 if drop_stored_repeats else 2)
         assert stored == [("Known", "porch"), *blanks, ("New", "a")]
@@ -112,7 +114,8 @@ def test_appending_adds_only_absent_posts_after_the_stored_ones(lake, drop_store
 
 def test_appending_creates_a_missing_table(lake):
     page = post_page("a", "2026-06-01", ("1", "New", 1))
-    assert bronze.append_posts(lake, posts.history_posts(landed("api_pages", [page]))) == ["2026-06"]
+    fetched = posts.history_posts(landed("api_pages", [page]))
+    assert bronze.append_posts(lake, fetched) == ["2026-06"]
     assert values(lake.read(BRONZE_NEWS), "date", "news") == [("2026-06-01", "New")]
 
 
@@ -152,14 +155,16 @@ def test_merging_prefers_the_first_table_by_name(lake):
 
 def test_the_digest_labels_sessions_before_it_drops_those_without_news(lake):
     opens = {"2026-01-02": 5, "2026-01-05": 6, "2026-01-06": 4}
-    bronze.load_prices_from_files(lake, landed("day_aggs", [vendor_line("A", *o) for o in opens.items()]))
+    lines = [vendor_line("A", on, price) for on, price in opens.items()]
+    bronze.load_prices_from_files(lake, landed("day_aggs", lines))
     with pytest.raises(MissingInputError):
         bronze.build_digest(lake)
     bronze.load_news_archive(lake, headlines(("2026-01-03", "Weekend"), ("2026-01-05", "nan")))
     with pytest.raises(EmptyResultError, match="share no date"):
         bronze.build_digest(lake)
 
-    busy = [("2026-01-02", title) for n in range(30, 0, -1) for title in (f"T{n}", f" T{n} ", "nan")]
+    titles = [title for n in range(30, 0, -1) for title in (f"T{n}", f" T{n} ", "nan")]
+    busy = [("2026-01-02", title) for title in titles]
     bronze.load_news_archive(lake, headlines(*busy, ("2026-01-06", "NaN")))
     bronze.build_digest(lake)
     assert values(lake.read(BRONZE_DIGEST)) == [

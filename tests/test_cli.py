@@ -10,10 +10,12 @@ def test_stages_run_as_separate_tasks_under_one_batch_id(spark, small_data, tmp_
     assert main(["bronze", *run, "--landing", small_data]) == 0
     for stage in ("silver", "gold", "publish", "report"):
         assert main([stage, *run]) == 0
-    assert main(["train", *run, "--landing", small_data, "--no-tune", "--symbols", "zidx", "x"]) == 0
+    training = ["--landing", small_data, "--no-tune", "--symbols", "zidx", "x"]
+    assert main(["train", *run, *training]) == 0
     lake = Lake(spark, root)
     assert values(lake.read(METRICS_HISTORY), "batch_id") == ["nightly"] * 7
-    assert values(lake.read(ML_METRICS), "symbol", "status") == [("X", "no_data"), ("ZIDX", "trained")]
+    outcomes = values(lake.read(ML_METRICS), "symbol", "status")
+    assert outcomes == [("X", "no_data"), ("ZIDX", "trained")]
 
     statement, output = "SELECT DISTINCT batch_id FROM kpis", str(tmp_path / "result")
     main(["sql", *run, statement, "--table", "kpis", "gold.daily_market_kpis", "--output", output])

@@ -69,7 +69,8 @@ def test_only_a_group_without_any_prices_keeps_blank_tiles(spark):
         ("dormant", "GONE", 1.0, 1.0, "—"),
     ]
     sectors = heatmap.sector_hierarchy(tiles).where("level = 'sector' AND size_mode = 'price'")
-    assert values(sectors) == [("busy", "price", "Fuel", "", "sector", 5 + 1, (5 * 25 - 1 * 50) / 6)]
+    weighted_mean = (5 * 25 - 1 * 50) / (5 + 1)
+    assert values(sectors) == [("busy", "price", "Fuel", "", "sector", 5 + 1, weighted_mean)]
 
 
 def test_an_rsi_within_rounding_of_a_limit_counts_as_on_it(spark):

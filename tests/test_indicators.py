@@ -40,7 +40,8 @@ def test_up_and_down_days_allow_a_partial_period(spark):
 def test_an_unknown_next_open_is_labelled_zero_or_dropped(spark):
     opens = closes(A=[1, 2, 2, None, 3]).withColumnRenamed("close", "open")
     assert series(indicators.with_next_open_label(opens), "A", "label") == [1, 0, 0, 0, 0]
-    assert series(indicators.with_next_open_label(opens, drop_unlabeled=True), "A", "label") == [1, 0]
+    known_only = indicators.with_next_open_label(opens, drop_unlabeled=True)
+    assert series(known_only, "A", "label") == [1, 0]
 
 
 def test_change_over_a_period_is_zero_from_zero_and_null_from_nothing(spark):
@@ -64,7 +65,8 @@ def test_empty_months_are_kept_within_a_year_only(spark):
 
 def test_the_trend_from_a_leap_day_reaches_back_to_the_end_of_february(spark):
     bars = [("2023-02-27", 1.0), ("2023-02-28", 9.0), ("2024-02-29", 5.0)]
-    sessions = table("symbol string, date date, close double", [("A", day(on), c) for on, c in bars])
+    rows = [("A", day(on), close) for on, close in bars]
+    sessions = table("symbol string, date date, close double", rows)
     assert values(summaries.trailing_trend(sessions)) == [
         ("A", day("2023-02-28"), day("2024-02-29"), 9.0, 5.0, 2, False)
     ]

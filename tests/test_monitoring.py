@@ -60,8 +60,9 @@ def test_a_report_holds_each_tables_last_measurement_and_history_grows(lake):
         monitoring.write_report(lake.new_run(batch_id))
 
     files = Path(lake.folder(RUN_REPORTS)).rglob("*.json")
-    report = {r["batch_id"]: r for r in (json.loads(file.read_text()) for file in files)}["nightly/2"]
-    assert [(entry["layer"], entry["latency_ms"], entry["quality"]) for entry in report["layers"]] == [
+    stored = [json.loads(file.read_text()) for file in files]
+    [report] = [report for report in stored if report["batch_id"] == "nightly/2"]
+    assert [(item["layer"], item["latency_ms"], item["quality"]) for item in report["layers"]] == [
         ("bronze", 5, {"row_count": 2, "quality_score": 1}),
         ("gold", 0, {"row_count": 0, "quality_score": 0}),
         ("silver", 7, {"row_count": 2, "quality_score": 0.5}),

@@ -36,7 +36,8 @@ def test_the_chosen_row_stays_whole_and_null_keys_are_equal(spark, order):
 
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_per_key_is_exact_with_and_without_salt(spark, skewed, limit):
-    top = ranking.top_per_key(table("key string, score int", skewed), ["key"], [F.desc("score")], limit)
+    rows = table("key string, score int", skewed)
+    top = ranking.top_per_key(rows, ["key"], [F.desc("score")], limit)
     assert values(top) == [row for row in ranked(skewed) if row[2] <= limit]
 
 

@@ -57,7 +57,8 @@ def test_headlines_that_become_equal_count_once(spark):
 
 
 def test_digest_titles_lose_their_wrappers_but_not_their_place(spark):
-    days = table("titles array<string>", [(["b' Bond\t\tsale'", '"', "Rain", '"Rain"'],), (["b''"],)])
+    wrapped = ["b' Bond\t\tsale'", '"', "Rain", '"Rain"']
+    days = table("titles array<string>", [(wrapped,), (["b''"],)])
     assert values(digest.clean_titles(days)) == [
         ([], 0, 0.0, 0.0, 0.0),
         ([" Bond sale", "Rain", "Rain"], 3, 6.0, 1 / 3, 1.0),

@@ -42,7 +42,7 @@ def feed() -> list[tuple]:
     chance, frames = random.Random(5), []
     for step in range(90):
         now = instant("2025-11-03 04:58") + timedelta(seconds=2 * step)
-        times = [now - timedelta(seconds=60 * (chance.random() < 0.06)) for _ in range(step % 3 + 1)]
+        times = [now - timedelta(minutes=chance.random() < 0.06) for _ in range(step % 3 + 1)]
         trades = [(f"{at:%F %T}", chance.randint(1, 99), chance.randint(1, 9)) for at in times]
         frames.append(("EARLY" if step == 0 else chance.choice(["HOT", "HOT", "COLD"]), trades))
     return frames
@@ -63,7 +63,8 @@ def candle_of(trades: list[tuple]) -> tuple:
 
 
 def runs_of(trades: list[tuple], bucket_of) -> list[tuple]:
-    return [(bucket, list(run)) for bucket, run in groupby(trades, lambda trade: bucket_of(trade[0]))]
+    runs = groupby(trades, lambda trade: bucket_of(trade[0]))
+    return [(bucket, list(run)) for bucket, run in runs]
 
 
 def deliver_with_a_crash(job, rows: list[tuple], folder: Path) -> None:
@@ -158,7 +159,7 @@ def test_late_trades_are_set_aside_once(lake, tmp_path):
     rows = [
         frame("A", "2026-01-02 15:15:00", ("2026-01-02 15:00", 1, 1), ("2036-01-02 15:00", 5, 1)),
         frame("A", "2026-01-02 15:15:00.001", ("2026-01-02 15:00", 2, 1)),
-        frame("A", "2026-01-02 15:15:30", ("2026-01-02 14:00", 3, 1), ("2026-01-02 15:00:40", 4, 1)),
+        frame("A", "2026-01-02 15:15:30", ("2026-01-02", 3, 1), ("2026-01-02 15:00:40", 4, 1)),
     ]
     job = OnTimeCandleJob(lake, "on_time")
     deliver_with_a_crash(job, rows, tmp_path)
@@ -182,7 +183,8 @@ def test_a_trade_from_the_future_cannot_close_candles_early(lake):
 def test_a_title_counts_once_however_late_it_is_repeated(lake, tmp_path):
     titles = [("2026-01-02", "Stock"), ("2026-03-02", "Rain"), ("2026-01-02", "Sun")]
     titles += [(None, "Undated"), ("2026-01-02", " Stock "), ("2026-03-02", "")]
-    deliver_with_a_crash(NewsKpiJob(lake), [("news", *title, "porch") for title in titles], tmp_path)
+    rows = [("news", *title, "porch") for title in titles]
+    deliver_with_a_crash(NewsKpiJob(lake), rows, tmp_path)
     assert values(lake.read(GOLD_NEWS_KPIS)) == [
         (day("2026-01-02"), 2, 4.0, 0.5), (day("2026-03-02"), 1, 4.0, 0.0)
     ]
@@ -216,4 +218,5 @@ def test_a_feed_without_trades_gives_empty_results(lake, payloads):
     trades, table, log = TradeJob(lake), CandleJob(lake, "table"), RunningCandleJob(lake, "log")
     for job in (trades, table, log):
         replay(frames, job, batches=1)
-    assert trades.result().isEmpty() and table.stored_candles().isEmpty() and log.log.read().isEmpty()
+    for result in (trades.result(), table.stored_candles(), log.log.read()):
+        assert result.isEmpty()

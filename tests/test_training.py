@@ -82,7 +82,8 @@ def test_models_match_the_plain_ones_however_the_text_is_joined(spark, rows, bro
     for symbol, own in by_symbol(rows).items():
         model = PlainModel(split_by_year(own)[0])
         if model.coefficients is not None:
-            expected |= {(symbol, *name): value for name, value in model.named_coefficients().items()}
+            for name, value in model.named_coefficients().items():
+                expected[(symbol, *name)] = value
     assert {tuple(row[:3]): row.coefficient for row in fitted} == approx(expected, abs=1e-6)
 
 
@@ -96,7 +97,8 @@ def test_a_constant_feature_has_no_importance(spark, rows):
 def test_tuning_scores_folds_without_a_model_as_zero(spark, rows):
     grid = [Setting(5, 2, 0.5), Setting(800, 2, 0.01), Setting(800, 3, 0.5), Setting(800, 99, 0.5)]
     searched = per_symbol.grid_search(training_set(rows), grid=grid).collect()
-    assert {row.symbol for row in searched} == {"SIGNAL", "ROWS80", "ONELABEL", "NOTERMS", "OUTLIER"}
+    tunable = {"SIGNAL", "ROWS80", "ONELABEL", "NOTERMS", "OUTLIER"}
+    assert {row.symbol for row in searched} == tunable
     histories = by_symbol(rows)
     for row in searched:
         earlier, _ = split_by_year(histories[row.symbol])
@@ -106,7 +108,8 @@ def test_tuning_scores_folds_without_a_model_as_zero(spark, rows):
 def test_folds_never_train_on_their_future(spark, rows):
     split = validation.with_split(training_set(by_symbol(rows)["ROWS80"]).sessions)
     folds = sorted(validation.fold_bounds(validation.with_folds(split)).collect())
-    assert [(row.train_rows, row.valid_rows) for row in folds] == [(15 + 13 * k, 13) for k in range(5)]
+    assert [row.train_rows for row in folds] == [15, 28, 41, 54, 67]
+    assert [row.valid_rows for row in folds] == [13] * 5
     assert all(row.train_end < row.valid_start for row in folds)
     assert folds[-1].valid_end == NEW_YEAR - timedelta(1)
 
@@ -127,7 +130,7 @@ def test_training_records_every_outcome_and_saves_usable_models(lake, rows):
     }
     assert metrics["SIGNAL"]["accuracy"] > 0.8
     assert metrics["GOESON"]["prediction_years"] == [2026, 2027]
-    assert metrics["GOESON"]["train_period"] == {"first_date": "2025-11-02", "last_date": "2025-12-31"}
+    assert list(metrics["GOESON"]["train_period"].values()) == ["2025-11-02", "2025-12-31"]
 
     trained = {symbol for symbol, line in metrics.items() if line["status"] == "trained"}
     predictions = lake.read(ML_PREDICTIONS, lineage=True)
@@ -176,7 +179,8 @@ def test_pairs_form_after_stop_words_and_short_tokens_are_gone(spark):
 
 def test_features_can_be_lagged_and_large_text_is_not_broadcast(spark, monkeypatch):
     sessions = closes("2026-01-01", A=[100, 110, 99]).selectExpr("*", "close AS open")
-    news = clean_headlines(headlines(*(("2026-01-03", title) for title in ("Rain", "NaN", "Stock"))))
+    titles = [("2026-01-03", title) for title in ("Rain", "NaN", "Stock")]
+    news = clean_headlines(headlines(*titles))
     data = datasets.from_warehouse(sessions, news)
     monkeypatch.setattr(datasets, "BROADCAST_TEXT_BYTES", 10)
     lagged = datasets.from_warehouse(sessions, news, feature_lag=1)
