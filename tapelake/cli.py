@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -45,7 +46,9 @@ STREAMS: dict[str, Callable[[Lake, str, Arguments], StreamJob]] = {
     "candles": lambda lake, name, args: CandleJob(lake, name, _buckets(args), args.table, args.csv),
     "on-time-candles": lambda lake, name, args: OnTimeCandleJob(lake, name, _buckets(args)),
     "closed-candles": lambda lake, name, args: ClosedCandleJob(lake, name, args.seconds),
-    "arrival-log": lambda lake, name, args: ArrivalLogJob(lake, name, _buckets(args), args.limit),
+    "arrival-log": lambda lake, name, args: ArrivalLogJob(
+        lake, name, _buckets(args), args.limit, args.symbols
+    ),
     "arrival-table": lambda lake, name, args: ArrivalTableJob(lake, name, _buckets(args)),
     "running-day": lambda lake, name, args: RunningCandleJob(lake, name),
     "live-gold": lambda lake, name, args: LiveGoldJob(lake, name),
@@ -144,6 +147,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     if args.replay:
         replay(landing.read(job.input_name), job, args.replay)
     else:
+        for interrupt in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(interrupt, lambda *_: job.request_stop())
         job.run(landing.stream(job.input_name), args.every)
 
 
@@ -239,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--mode", default="minute", help="'day' for day candles")
     option("--seconds", type=int, default=60, help="the length of an intraday candle")
     option("--limit", type=int, help="the candles after which arrival-log stops a symbol")
+    option("--symbols", nargs="+", help="confine arrival-log to these, and end when all stop")
     option("--table", help="upsert candles into Bronze", **on_by_default)
     option("--csv", action="store_true", help="append candles to CSV files")
 

@@ -71,7 +71,7 @@ def vocabulary(
 def tfidf_weights(
     data: TrainingSet, terms: DataFrame, by: str = "symbol", stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """For each day of each value of `by`, the `tf` and `weight` of its vocabulary `terms`.
+    """For each session, keyed by `by` and date, the `tf` and `weight` of its vocabulary `terms`.
 
     Term frequency is sublinear, and a day's weights have unit length. Only the vocabulary's few
     hundred terms are looked up in a day's text, in the task that already holds the session.
@@ -80,7 +80,6 @@ def tfidf_weights(
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("date", by)))
     return (
         data.sessions.select(by, "date")
-        .distinct()
         .join(terms, by)
         .join(data.per_day(term_counts(data.texts, stop_words)), ["date", "term"])
         .withColumn("weight", raw / length)

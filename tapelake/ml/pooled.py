@@ -1,16 +1,16 @@
 """One model for the whole market. Its rows grow with the symbols, so MLlib distributes the fit."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapelake.ml.datasets import NUMERIC_FEATURES, TrainingSet
 from tapelake.ml.evaluation import predicted_label
-from tapelake.ml.features import SCALED_NAMES, mean_and_deviation, tfidf_weights, vocabulary
+from tapelake.ml.features import mean_and_deviation, tfidf_weights, vocabulary
 from tapelake.ml.solver import DEFAULT_SETTING, MAX_ITERATIONS, Setting
 from tapelake.ml.validation import HOLDOUT_YEAR, MIN_TRAIN_ROWS
+from tapelake.operators.joins import as_lookup
 from tapelake.session import materialize
 
 _OUTPUT = ("symbol", "date", "label", "probability_up")
@@ -60,21 +60,15 @@ def _with_feature_vector(
 ) -> DataFrame:
     """Add `features`: the day's TF-IDF weights, worked out once per day, and the z-scores."""
     indexed = terms.withColumn("index", F.array_position(F.lit(term_order), F.col("term")))
+    every_day = data.with_sessions(data.texts.select("date", F.lit(0).alias("pool")))
     weights = (
-        tfidf_weights(data, indexed, by="pool")
+        tfidf_weights(every_day, indexed, by="pool")
         .groupBy("date")
         .agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("weights"))
     )
     indexes = F.sequence(F.lit(1), F.lit(len(term_order)))
     in_order = F.transform(indexes, lambda index: F.coalesce(F.col("weights")[index], F.lit(0.0)))
-    day_vectors = data.texts.join(weights, "date", "left").select(
-        "date", array_to_vector(in_order).alias("text")
-    )
-    sized = VectorSizeHint(inputCol="text", size=len(term_order), handleInvalid="optimistic")
-    scaled = {
-        name: (F.col(feature) - totals[feature][0]) / totals[feature][1]
-        for feature, name in SCALED_NAMES.items()
-    }
-    rows = data.sessions.join(data.per_day(sized.transform(materialize(day_vectors))), "date")
-    assembler = VectorAssembler(inputCols=["text", *scaled], outputCol="features")
-    return assembler.transform(rows.withColumns(scaled))
+    days = data.texts.join(weights, "date", "left").select("date", in_order.alias("text"))
+    scaled = ((F.col(name) - totals[name][0]) / totals[name][1] for name in NUMERIC_FEATURES)
+    rows = data.sessions.join(as_lookup(days), "date")
+    return rows.withColumn("features", array_to_vector(F.concat("text", F.array(*scaled))))

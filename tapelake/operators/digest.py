@@ -14,6 +14,7 @@ from tapelake.operators.joins import as_lookup
 from tapelake.operators.news import distinct_headlines
 from tapelake.operators.prices import ARRIVAL_ORDER, SESSION_KEY
 from tapelake.operators.ranking import first_per_key, top_per_key
+from tapelake.session import spread_by
 
 TITLES_PER_DAY = 25
 
@@ -49,7 +50,7 @@ def spread_titles(rows: DataFrame, width: int = TITLES_PER_DAY) -> DataFrame:
 def labelled_sessions(bars: DataFrame, drop_unlabeled: bool = False) -> DataFrame:
     """The next-open label of each symbol's first Bronze bar per day, whatever its quality."""
     dated = bars.where(F.col("date").isNotNull()).select(*SESSION_KEY, *ARRIVAL_ORDER, "open")
-    sessions = first_per_key(dated, SESSION_KEY, ARRIVAL_ORDER)
+    sessions = spread_by(first_per_key(dated, SESSION_KEY, ARRIVAL_ORDER), "symbol")
     return with_next_open_label(sessions, drop_unlabeled).select(*SESSION_KEY, "label")
 
 

@@ -84,7 +84,7 @@ def number_rows(
     )
     size_of_range = dict(ranges.groupBy("_range").count().collect())
     sizes = (size_of_range.get(index, 0) for index in range(max(size_of_range, default=0)))
-    first_numbers = F.array(*(F.lit(n).cast("bigint") for n in accumulate(sizes, initial=1)))
+    first_numbers = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(sizes, initial=1))})")
     number = first_numbers[F.col("_range")] + F.col("_id") % IDS_PER_PARTITION
     numbered = ranges.withColumn(name, number).drop("_range", "_id")
     if not keys:
@@ -99,8 +99,8 @@ def number_rows(
 
 def quantile_cuts(rows: DataFrame, value: Column | str, parts: int) -> list:
     """Ascending values that cut the rows into at most `parts` ranges of about equal size."""
-    fractions = [index / parts for index in range(1, parts)]
-    if not fractions:
+    if parts < 2:
         return []
+    fractions = F.expr(f"array({', '.join(f'{index} / {parts}' for index in range(1, parts))})")
     cuts = rows.agg(F.percentile_approx(value, fractions, accuracy=max(100, 4 * parts))).first()[0]
     return sorted(set(cuts or ()))

@@ -4,12 +4,13 @@ Splits and sessions are merged into one timeline per symbol and read backwards w
 windows. That replaces two range joins with a single shuffle, which later windows reuse.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapelake.functions.dates import parse_day
 from tapelake.functions.numbers import finite
 from tapelake.operators.prices import PRICES, SESSION_KEY
+from tapelake.session import spread_by
 
 # How far, relatively, the drop between two closes may be from a split's ratio to count as it.
 JUMP_TOLERANCE = 0.08
@@ -104,7 +105,7 @@ def _timeline(sessions: DataFrame, events: DataFrame) -> DataFrame:
     later = _from_the_end().rowsBetween(Window.unboundedPreceding, -1)
     priced = F.col("close").isNotNull()
 
-    def next_priced(name: str):
+    def next_priced(name: str) -> Column:
         return F.last(F.when(priced, F.col(name)), ignorenulls=True).over(later)
 
     ratio, first_close, second_close = F.col("ratio"), F.col("first_close"), F.col("second_close")
@@ -112,7 +113,8 @@ def _timeline(sessions: DataFrame, events: DataFrame) -> DataFrame:
     drops_late = (first_close > 0) & (second_close > 0) & (mismatch < JUMP_TOLERANCE)
     takes_effect = F.coalesce(F.when(drops_late, F.col("second_date")), "first_date", "ex_date")
     return (
-        merged.withColumns({"first_date": next_priced("date"), "first_close": next_priced("close")})
+        spread_by(merged, "symbol")
+        .withColumns({"first_date": next_priced("date"), "first_close": next_priced("close")})
         .withColumns(
             {"second_date": next_priced("first_date"), "second_close": next_priced("first_close")}
         )

@@ -14,7 +14,7 @@ from tapelake.operators.ranking import last_per_key, union_all
 from tapelake.session import run_together
 from tapelake.sources import filesystem
 from tapelake.sources.json_files import read_documents
-from tapelake.sources.lake import Lake
+from tapelake.sources.lake import Lake, partition_folder
 from tapelake.sources.tables import GOLD, METRICS_HISTORY, RUN_REPORTS, SILVER, STAGE_METRICS, Table
 
 STORAGE_USD_PER_GIB = 0.023
@@ -94,8 +94,8 @@ def report_files(lake: Lake) -> DataFrame:
 
 def batch_report(lake: Lake) -> DataFrame:
     """This batch's report, as read back from its file."""
-    folder = lake.stored_partitions(RUN_REPORTS).get(lake.batch_id)
-    if folder is None:
+    folder = partition_folder(RUN_REPORTS, lake.required_folder(RUN_REPORTS), lake.batch_id)
+    if not filesystem.exists(lake.spark, folder):
         raise MissingInputError(f"Batch {lake.batch_id} has no report; no stage has measured it.")
     return reports.parse_reports(read_documents(lake.spark, folder))
 

@@ -22,6 +22,7 @@ from tapelake.sources.tables import (
     Table,
 )
 from tapelake.sources.views import run_sql
+from tapelake.sources.warehouse import Warehouse
 
 OVERVIEW_TABLES = {
     "silver_stock": SILVER_PRICES,
@@ -93,9 +94,12 @@ def sql_over_layers(
 
 
 def lakehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every stage into an empty lake, and return the tables' figures from the saved report."""
+    """Run every stage into an empty lake, and return the tables' figures from the saved report.
+
+    Like any full run, it publishes to the warehouse database if the session names one.
+    """
     lake, landing = scratch_run(spark, folder)
-    lakehouse.full_run(lake, landing)
+    lakehouse.full_run(lake, landing, warehouse=Warehouse.configured(spark))
     return flatten_metrics(monitoring.batch_report(lake)).select(
         "layer", "table_name", "data_type", "row_count", "quality_score", "batch_id"
     )

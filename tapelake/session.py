@@ -57,6 +57,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a key into a fixed number of tasks, ahead of much work on few bytes.
+
+    Left to itself Spark sizes tasks by the bytes shuffled, which is far too few tasks where
+    narrow rows go on to many windows, to a day's titles or to hundreds of terms.
+    """
+    return rows.repartition(task_count(rows.sparkSession), key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -113,13 +113,15 @@ def _read_by_header(
 def _headers(
     spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
 ) -> dict[str, str]:
-    """Each file's path with its header, which is the line that names every required column."""
+    """Each file's path with its header, the first line that names every required column."""
     headers = {}
     if filesystem.exists(spark, folder):
         lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
         for name in sorted(required, key=len, reverse=True):
             lines = lines.where(F.lower("value").contains(name))
-        headers = dict(lines.groupBy(_file_path()).agg(F.min("value")).collect())
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        candidates = lines.select(_file_path().alias("path"), "value", place.alias("place"))
+        headers = dict(candidates.groupBy("path").agg(F.min_by("value", "place")).collect())
     if not headers:
         raise MissingInputError(f"No {pattern} file in {folder} has the columns {list(required)}.")
     return headers

@@ -22,6 +22,7 @@ from tapelake.sources.tables import Grain, Table, ddl
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _COMPLETE_MARKER = "_COMPLETE"
+_ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 Source = str | Column | None
 """Where Bronze rows came from, for their lineage: one label for all, or one per row."""
@@ -78,10 +79,13 @@ class Lake:
         self, table: Table, partitions: Sequence[str] | None = None, lineage: bool = False
     ) -> DataFrame:
         """The table's rows, or those of some partitions. A missing table is an error."""
-        rows = self._scan(table, self.required_folder(table))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
-        return rows.select(*table.columns, *(table.lineage if lineage else ()))
+        folder = self.required_folder(table)
+        if partitions is None:
+            return self._scan(table, [folder], lineage)
+        # Naming the partitions' folders spares Spark from listing the files of all the others.
+        wanted = (partition_folder(table, folder, name) for name in sorted(set(partitions)))
+        present = [path for path in wanted if filesystem.exists(self.spark, path)]
+        return self._scan(table, present, lineage)
 
     def read_or_empty(
         self, table: Table, partitions: Sequence[str] | None = None, lineage: bool = False
@@ -89,16 +93,13 @@ class Lake:
         """Like `read`, but a missing table has no rows."""
         if self.exists(table):
             return self.read(table, partitions, lineage)
-        return empty_rows(self.spark, {**table.columns, **(table.lineage if lineage else {})})
+        return self._scan(table, [], lineage)
 
-    def stored_partitions(self, table: Table) -> dict[str, str]:
-        """The partitions that the table has now, each with its folder."""
+    def stored_partitions(self, table: Table) -> list[str]:
+        """The partitions that the table has now."""
         folder, prefix = self.folder(table), f"{table.partitioning.column}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in (filesystem.list_names(self.spark, folder) if folder else ())
-            if name.startswith(prefix)
-        }
+        names = filesystem.list_names(self.spark, folder) if folder else []
+        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def partition_name(self, table: Table) -> Column:
         """The partition of the table that a row belongs in."""
@@ -118,7 +119,7 @@ class Lake:
         folder = f"{self._home(table)}/v{number:08d}"
         filesystem.mark(self.spark, self._marker(self.grain))
         self._writer(table, rows, source).save(folder)
-        if if_empty is not None and self._scan(table, folder).isEmpty():
+        if if_empty is not None and self._scan(table, [folder]).isEmpty():
             raise EmptyResultError(f"{table} was not replaced: {if_empty}.")
         filesystem.mark(self.spark, f"{folder}/{_COMPLETE_MARKER}")
 
@@ -141,11 +142,15 @@ class Lake:
         if folder is None:
             self.replace(table, rows, source)
             return
-        before = self._partition_files(table, expected)
+
+        def files_of(name: str) -> list[str]:
+            return filesystem.list_names(self.spark, partition_folder(table, folder, name))
+
+        before = {name: files_of(name) for name in expected}
         writer = self._writer(table, rows, source).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(folder)
-        after = self._partition_files(table, expected)
-        emptied = {name for name, files in before.items() if files == after.get(name)}
+        # A partition that got no rows keeps its old files, and only a new version can drop it.
+        emptied = {name for name, files in before.items() if files and files == files_of(name)}
         if emptied:
             kept = [name for name in self.stored_partitions(table) if name not in emptied]
             self.replace(table, self.read(table, kept, lineage=True))
@@ -194,16 +199,12 @@ class Lake:
         names = filesystem.list_names(self.spark, home)
         return [f"{home}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]
 
-    def _partition_files(self, table: Table, partitions: Sequence[str]) -> dict[str, list[str]]:
-        folders = self.stored_partitions(table) if partitions else {}
-        present = (name for name in partitions if name in folders)
-        return {name: filesystem.list_names(self.spark, folders[name]) for name in present}
-
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        columns = {**table.columns, **table.lineage}
-        if table.partitioning:
-            columns[table.partitioning.column] = "string"
-        return self.spark.read.load(folder, table.file_format, ddl(columns))
+    def _scan(self, table: Table, folders: list[str], lineage: bool = False) -> DataFrame:
+        columns = {**table.columns, **(table.lineage if lineage else {})}
+        if not folders:
+            return empty_rows(self.spark, columns)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load(folders, table.file_format, ddl(columns))
 
     def _writer(self, table: Table, rows: DataFrame, source: Source) -> DataFrameWriter:
         rows = self.stamp(table, rows, source)
@@ -218,6 +219,12 @@ class Lake:
         return rows.write.format(table.file_format).partitionBy(column)
 
 
+def partition_folder(table: Table, folder: str, name: str) -> str:
+    """Where Spark puts a partition within a version's folder."""
+    escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    return f"{folder}/{table.partitioning.column}={escaped}"
+
+
 def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame with the given columns that Spark knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

@@ -46,7 +46,7 @@ INPUTS = {
 
 # These inputs cost much to parse per stored byte. At a size that Spark would still read in very
 # few tasks, they are spread over all cores first. Larger ones are split by the scan itself.
-_TEXT_INPUTS = ("trade_messages", "day_aggs", "api_pages", "headlines", "run_reports")
+_TEXT_INPUTS = ("day_aggs", "api_pages", "headlines", "run_reports")
 _SPREAD_BYTES = range(2**18, 2**25)
 
 # Inputs that may also land in the form they are delivered in: the name of that, and its reader.

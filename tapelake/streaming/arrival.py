@@ -6,6 +6,7 @@ The frames must be delivered in `seq` order from one batch to the next.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,14 +101,21 @@ class ArrivalLogJob(ArrivalOrderJob):
     """Logs every candle once it is finished.
 
     With a `limit`, a symbol stops after the frame that finishes that many of its candles, and
-    its open candle is discarded.
+    its open candle is discarded. If the job is confined to some `symbols`, it ends by itself
+    once all of them have stopped, even on an endless feed.
     """
 
     def __init__(
-        self, lake: Lake, name: str, buckets: Buckets = MINUTES, limit: int | None = None
+        self,
+        lake: Lake,
+        name: str,
+        buckets: Buckets = MINUTES,
+        limit: int | None = None,
+        symbols: Sequence[str] | None = None,
     ) -> None:
         super().__init__(lake, name, buckets)
         self.limit = limit
+        self.symbols = None if symbols is None else sorted({symbol.upper() for symbol in symbols})
         columns = {
             "symbol": "string",
             "candle_no": "bigint",
@@ -117,11 +125,19 @@ class ArrivalLogJob(ArrivalOrderJob):
         }
         self.log = BatchLog(lake.spark, f"{self.folder}/candles", columns)
 
+    def process(self, rows: DataFrame, batch_no: int) -> None:
+        super().process(rows, batch_no)
+        is_bounded = self.limit is not None and self.symbols is not None
+        if is_bounded and self._stopped(self._states(batch_no)).count() == len(self.symbols):
+            self.request_stop()
+
     def wanted_frames(self, frames: DataFrame, states: DataFrame | None) -> DataFrame:
+        frames = frames.withColumn("symbol", F.upper("symbol"))
+        if self.symbols is not None:
+            frames = frames.where(F.col("symbol").isin(self.symbols))
         if self.limit is None or states is None:
             return frames
-        stopped = states.where(F.col("candle.candle_no") > self.limit).select("symbol")
-        return frames.withColumn("symbol", F.upper("symbol")).join(stopped, "symbol", "left_anti")
+        return frames.join(self._stopped(states), "symbol", "left_anti")
 
     def of_trades(self, running: DataFrame) -> DataFrame:
         return arrival.finished_candles(running, self.limit).withColumn("is_partial", F.lit(False))
@@ -133,6 +149,9 @@ class ArrivalLogJob(ArrivalOrderJob):
     def write(self, rows: DataFrame, batch_no: int) -> None:
         self.log.write(rows, batch_no)
 
+    def _stopped(self, states: DataFrame) -> DataFrame:
+        return states.where(F.col("candle.candle_no") > self.limit).select("symbol")
+
 
 class ArrivalTableJob(ArrivalOrderJob):
     """Upserts finished candles into Bronze by local time. The later candle replaces the earlier.

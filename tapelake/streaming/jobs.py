@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapelake.sources.lake import Lake
 
+_POLL_SECONDS = 0.1
+
 
 class StreamJob(ABC):
     """A named stream into a lake. Started again under its name, it resumes where it stopped."""
@@ -17,6 +19,7 @@ class StreamJob(ABC):
         self.lake = lake
         self.name = name
         self.folder = f"{lake.root}/streams/{name}"
+        self._stop_requested = False
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as `1 minute`.
@@ -28,14 +31,17 @@ class StreamJob(ABC):
         return writer.trigger(**trigger).start()
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
-        """Start the job, wait until it ends or is interrupted, and shut it down."""
+        """Start the job, wait until it ends or is asked to stop, and shut it down."""
         query = self.start(source, every)
-        try:
-            query.awaitTermination()
-        except KeyboardInterrupt:
-            query.stop()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if self._stop_requested and not query.status["isTriggerActive"]:
+                query.stop()
         self.shutdown()
 
+    def request_stop(self) -> None:
+        """Make `run` return between two batches. Safe to call from any thread or signal handler."""
+        self._stop_requested = True
+
     @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
         """The stream's transformations and sink."""

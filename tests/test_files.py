@@ -30,7 +30,7 @@ def test_vendor_files_are_read_by_their_own_headers(spark, tmp_path):
         "2026/01/2026-01-02.csv.gz": "ticker,volume,open,close,high,low,window_start,trades\n"
         "AAA,10,1,2,3,0.5,1767330000000000000,4\nAAA,99,9,9,9,9,1767330000000000000,4\n",
         "re sent+/2026-01-05.csv.gz": "window_start,low,high,close,open,volume,ticker\r\n"
-        "1767589200000000000,4,7,6,5,20.9,AAA\r\n",
+        "1767589200000000000,4,7,6,5,20.9,AAA\r\nclose,high,low,open,window_start,volume,ticker",
     }
     for name, content in deliveries.items():
         path = tmp_path / "day_aggs" / name

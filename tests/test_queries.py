@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,23 @@ from tests.comparison import assert_matches_sql, run_duckdb
 SQL = sql.statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_data):
+    """The selected comparisons, run a few at a time, as one small query leaves most cores idle."""
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, medium_data), SQL[name], medium_data)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL.keys()))
-def test_query_matches_its_sql(spark, medium_data, name):
-    assert assert_matches_sql(QUERIES[name](spark, medium_data), SQL[name], medium_data) > 0
+def test_query_matches_its_sql(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_full_run_reports_every_table_under_one_batch(spark, small_data):

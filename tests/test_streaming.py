@@ -155,6 +155,13 @@ def test_a_symbol_stops_at_the_end_of_the_frame_that_reaches_the_limit(lake):
     ]
 
 
+def test_an_endless_job_ends_once_its_symbols_have_their_candles(spark, lake, feed, tmp_path):
+    landed("trade_messages", as_rows(feed)).write.parquet(str(tmp_path / "trade_messages.parquet"))
+    job = ArrivalLogJob(lake, "bounded", limit=1, symbols=["hot", "cold"])
+    job.run(Landing(spark, str(tmp_path)).stream("trade_messages"), every="1 second")
+    assert values(job.log.read().where("candle_no = 1"), "symbol") == ["COLD", "HOT"]
+
+
 def test_late_trades_are_set_aside_once(lake, tmp_path):
     rows = [
         frame("A", "2026-01-02 15:15:00", ("2026-01-02 15:00", 1, 1), ("2036-01-02 15:00", 5, 1)),
