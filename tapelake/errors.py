@@ -2,7 +2,7 @@
 
 
 class TapelakeError(Exception):
-    """Base class of the errors below."""
+    """A job could not do its work. The errors below tell the usual reasons apart."""
 
 
 class MissingInputError(TapelakeError):

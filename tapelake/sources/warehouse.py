@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tapelake.errors import ConfigurationError
+from tapelake.errors import ConfigurationError, TapelakeError
 from tapelake.session import is_local
 from tapelake.sources.tables import Table
 from tapelake.sources.views import run_sql
 
 SETTINGS_PREFIX = "spark.tapelake.warehouse."
 _ROWS_PER_EXCHANGE = 5000
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -68,14 +69,26 @@ class Warehouse:
         return f"{table.layer}_{table.name}"
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace a database table with `rows`, in parallel batches of inserts."""
-        flat = rows.withColumns({name: F.to_json(name) for name in _array_columns(table)})
-        flat.write.format("jdbc").mode("overwrite").options(
-            **{"batchsize": _ROWS_PER_EXCHANGE, **self.options},
-            url=self.url,
-            dbtable=self.name_of(table),
-            numPartitions=self.connections,
-        ).save()
+        """Replace a database table with `rows`, in parallel batches of inserts.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice.
+        So the rows are counted afterwards, and the table is written anew if they do not add up.
+        """
+        name, expected = self.name_of(table), rows.count()
+        flat = rows.withColumns({column: F.to_json(column) for column in _array_columns(table)})
+        writer = flat.write.format("jdbc").options(
+            **{"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": self.connections, **self.options}
+        )
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.save(mode="overwrite", url=self.url, dbtable=name)
+            if self.row_count(table) == expected:
+                return
+        raise TapelakeError(f"The warehouse table {name} does not hold its {expected} rows.")
+
+    def row_count(self, table: Table) -> int:
+        """A table's rows, as counted by the database."""
+        statement = f"SELECT COUNT(*) AS row_count FROM {self.name_of(table)}"
+        return self._reader().option("query", statement).load().first()[0]
 
     def read(
         self, table: Table, split_on: str | None = None, limit: int | None = None
@@ -91,7 +104,7 @@ class Warehouse:
         split_on = split_on or next(splittable, None)
         if split_on is not None and limit is None:
             reader = reader.options(**self._ranges(name, split_on))
-        arrays = {name: F.from_json(name, table.columns[name]) for name in _array_columns(table)}
+        arrays = {col: F.from_json(col, table.columns[col]) for col in _array_columns(table)}
         rows = reader.load()
         return (rows if limit is None else rows.limit(limit)).withColumns(arrays)
 

@@ -1,6 +1,7 @@
 """The warehouse jobs, against a database that lives inside the test's own JVM."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tapelake.errors import ConfigurationError, UnknownNameError
 from tapelake.operators import inventory, profiles
@@ -42,6 +43,20 @@ def test_a_parallel_read_returns_every_row_once(spark):
     assert values(warehouse.query(statement, {"bars": WAREHOUSE_OHLCV}, parameters)) == [5]
 
 
+def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
+    save, repeats = DataFrameWriter.save, [True]
+
+    def save_and_repeat_once(writer, **options):
+        save(writer, **options)
+        if repeats and repeats.pop():
+            save(writer, **{**options, "mode": "append"})
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
+    warehouse = Warehouse.embedded(spark)
+    warehouse.replace(WAREHOUSE_OHLCV, landed("ohlcv", [(None,) * 7] * 3))
+    assert not repeats and warehouse.row_count(WAREHOUSE_OHLCV) == 3
+
+
 def test_publishing_replaces_tables_and_keeps_text_whole(spark, lake):
     title = "Long é市🚀 " * 5000 + "end"
     bronze.load_prices_from_files(lake, landed("day_aggs", [vendor_line("A", "2026-01-02", 1)]))
