@@ -20,7 +20,7 @@ from tapelake.queries import monitoring as monitoring_queries
 from tapelake.session import build_session
 from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
-from tapelake.sources.tables import CATALOGUE, Grain
+from tapelake.sources.tables import CATALOGUE, ML_MODELS, Grain
 from tapelake.sources.views import run_sql
 from tapelake.sources.warehouse import Warehouse
 from tapelake.streaming.arrival import ArrivalLogJob, ArrivalTableJob, RunningCandleJob
@@ -99,6 +99,17 @@ def run_train(spark: SparkSession, args: Arguments) -> None:
         training.train_listed(lake, _landing(spark, args), args.symbols, *options)
 
 
+def run_score(spark: SparkSession, args: Arguments) -> None:
+    """Predict each symbol's next open with its saved model."""
+    lake = _lake(spark, args)
+    if args.from_gold:
+        rows = training.gold_rows(lake)
+    else:
+        symbols = lake.read(ML_MODELS).select("symbol")
+        rows = training.warehouse_rows(lake, _landing(spark, args), symbols)
+    _deliver(training.score_latest(lake, rows), args)
+
+
 def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Replace the warehouse database's copies of Silver and Gold."""
     warehousing.publish(_lake(spark, args), Warehouse.configured(spark))
@@ -149,7 +160,7 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     else:
         for interrupt in (signal.SIGINT, signal.SIGTERM):
             signal.signal(interrupt, lambda *_: job.request_stop())
-        job.run(landing.stream(job.input_name), args.every)
+        job.run(landing.stream(job.input_name, args.max_files), args.every)
 
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
@@ -216,6 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--tune", help="choose each symbol's setting by cross-validation", **on_by_default)
     option("--refit-on-all", help="save a model that includes the holdout year", **on_by_default)
 
+    option = command("score", run_score, lake, landing, output)
+    option("--from-gold", action="store_true", help="for models that were trained from Gold")
+
     command("publish", run_publish, lake)
     command("report", run_report, lake)
     command("update", run_update, lake, landing)
@@ -240,6 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--name", help="names the checkpoint and output folders; the job by default")
     option("--every", help="keep running at an interval such as '1 minute'")
+    option("--max-files", type=int, help="the most files per batch")
     option("--replay", type=int, metavar="BATCHES", help="deliver a recording in this many batches")
     option("--mode", default="minute", help="'day' for day candles")
     option("--seconds", type=int, default=60, help="the length of an intraday candle")

@@ -8,24 +8,26 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property. Spark's `trim` knows only the plain space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
-    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
+# Spark's `trim` knows only the plain space, and `\s` only ASCII white space.
+_SPACE, _VISIBLE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 # Openings and closings that old exports left around a title, in the order they are tried.
 LEGACY_WRAPPERS = (("b'", "'"), ('b"', '"'), ('"', '"'))
 
 
+def has_content(text: Column) -> Column:
+    """Whether a text holds anything but Unicode white space."""
+    return text.rlike(_VISIBLE)
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0)
 
 
 def squeeze(text: Column | str) -> Column:
     """Turn every run of Unicode white space into one space."""
-    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+    return F.regexp_replace(text, f"{_SPACE}+", " ")
 
 
 def unwrap(text: Column) -> Column:

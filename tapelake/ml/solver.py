@@ -132,8 +132,9 @@ class Design:
         self.dense = np.column_stack([scaled, np.ones(stop)])
 
     def fittable(self) -> np.ndarray:
-        """Per column, whether there is a model: training needs both labels and some term."""
-        return self.chosen.any(axis=0) & (0 < self.labels.sum() < len(self.labels))
+        """Per column, whether there is a model. That takes terms, both labels and finite inputs."""
+        has_both_labels = 0 < self.labels.sum() < len(self.labels)
+        return self.chosen.any(axis=0) & has_both_labels & np.isfinite(self.dense).all()
 
     def margins(self, coefficients: np.ndarray, rows: slice) -> np.ndarray:
         """Log-odds under coefficients for the terms, the numeric features and the intercept."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapelake.functions.dates import parse_day
 from tapelake.functions.lexicons import FINANCE_TERMS
 from tapelake.functions.numbers import ratio_or_zero
-from tapelake.functions.text import contains_any, squeeze, strip, unwrap
+from tapelake.functions.text import contains_any, has_content, squeeze, strip, unwrap
 from tapelake.operators.indicators import with_next_open_label
 from tapelake.operators.joins import as_lookup
 from tapelake.operators.news import distinct_headlines
@@ -35,9 +35,9 @@ def first_titles(news: DataFrame, limit: int = TITLES_PER_DAY) -> DataFrame:
 
 def daily_titles(headlines: DataFrame, limit: int = TITLES_PER_DAY) -> DataFrame:
     """Per day of Bronze news, the first `limit` distinct titles, stripped but not cleaned."""
-    titled = headlines.select(
+    titled = headlines.where(has_content(F.col("news"))).select(
         "seq", parse_day("date").alias("date"), strip("news").alias("news")
-    ).where(F.col("news") != "")
+    )
     return first_titles(distinct_headlines(titled), limit)
 
 

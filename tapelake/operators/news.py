@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.dates import parse_day
 from tapelake.functions.lexicons import FINANCE_TERMS
-from tapelake.functions.text import contains_any, squeeze, strip
+from tapelake.functions.text import contains_any, has_content, squeeze
 from tapelake.operators.ranking import first_per_key
 
 HEADLINE_KEY = ("news", "date")
@@ -33,8 +33,8 @@ def clean_headlines(
 
     A row without a readable date stays, with a quality score of 0.
     """
-    tidy = headlines.where(strip("news") != "").select(
-        "seq", parse_day("date").alias("date"), squeeze(strip("news")).alias("news"), "forum"
+    tidy = headlines.where(has_content(F.col("news"))).select(
+        "seq", parse_day("date").alias("date"), F.trim(squeeze("news")).alias("news"), "forum"
     )
     return distinct_headlines(tidy).withColumns(
         {

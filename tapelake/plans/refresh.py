@@ -9,7 +9,7 @@ from tapelake.operators.prices import bars_from_pages, bars_from_vendor_lines, l
 from tapelake.plans import bronze, gold, silver
 from tapelake.session import run_together
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BRONZE_DIGEST, BRONZE_PRICES, GOLD_KPIS, UNDATED
+from tapelake.sources.tables import BRONZE_DIGEST, BRONZE_PRICES
 
 
 def load_history(lake: Lake, vendor_lines: DataFrame, headlines: DataFrame) -> None:
@@ -48,6 +48,4 @@ def refresh_downstream(
         lambda: silver.build_prices(lake, price_periods),
         lambda: silver.build_news(lake, news_periods),
     )
-    dated = {*price_periods, *news_periods} - {UNDATED}
-    if dated or not lake.exists(GOLD_KPIS):
-        gold.build_kpis(lake, min(dated, default=None))
+    gold.refresh_kpis(lake, price_periods, news_periods)

@@ -44,17 +44,14 @@ def train_listed(
         symbols = market.listed_symbols(landing, TRAINING_GROUP)
     else:
         symbols = lake.spark.createDataFrame([(name.upper(),) for name in names], "symbol string")
-    data = datasets.from_warehouse(market.adjusted_sessions(landing, symbols), _news(lake, landing))
-    train_models(lake, data, symbols, year, tune, refit_on_all)
+    train_models(lake, warehouse_rows(lake, landing, symbols), symbols, year, tune, refit_on_all)
 
 
 def train_from_gold(
     lake: Lake, year: int = HOLDOUT_YEAR, tune: bool = False, refit_on_all: bool = True
 ) -> None:
     """Train every symbol on the lake's own Gold table and Silver digest."""
-    gold, digest = lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST)
-    data = datasets.from_gold(gold, digest, titles_by_day(digest))
-    train_models(lake, data, None, year, tune, refit_on_all)
+    train_models(lake, gold_rows(lake), None, year, tune, refit_on_all)
 
 
 def train_models(
@@ -101,6 +98,17 @@ def score_latest(lake: Lake, data: TrainingSet) -> DataFrame:
     return scoring.score(lake.read(ML_MODELS), data.with_sessions(latest))
 
 
+def warehouse_rows(lake: Lake, landing: Landing, symbols: DataFrame) -> TrainingSet:
+    """The model rows of some symbols, from the warehouse's bars and the lake's news."""
+    return datasets.from_warehouse(market.adjusted_sessions(landing, symbols), _news(lake, landing))
+
+
+def gold_rows(lake: Lake) -> TrainingSet:
+    """The model rows of all symbols, from the stored Gold table and Silver digest."""
+    gold, digest = lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST)
+    return datasets.from_gold(gold, digest, titles_by_day(digest))
+
+
 def _news(lake: Lake, landing: Landing) -> DataFrame:
     """Cleaned news from the most refined place that has any."""
     if lake.exists(SILVER_NEWS):

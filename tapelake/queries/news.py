@@ -46,19 +46,15 @@ def symbol_word_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The positive, neutral and negative headlines about each symbol, counted exactly."""
-    landing = Landing(spark, folder)
-    linked = mentions.symbol_headlines(derived.clean_news(landing), landing.read("securities"))
-    return sentiment.sentiment_distribution(sentiment.with_sentiment(linked))
+    return sentiment.sentiment_distribution(_classed_mentions(Landing(spark, folder)))
 
 
 def sentiment_share_estimate(
     spark: SparkSession, folder: str, sample_size: int = sentiment.SAMPLE_SIZE
 ) -> DataFrame:
     """Each symbol's sentiment mix, estimated from a uniform sample of its headlines."""
-    landing = Landing(spark, folder)
-    linked = mentions.symbol_headlines(derived.clean_news(landing), landing.read("securities"))
-    sample = sentiment.sample_mentions(linked, sample_size)
-    return sentiment.sentiment_shares(sentiment.with_sentiment(sample))
+    sample = sentiment.sample_mentions(_classed_mentions(Landing(spark, folder)), sample_size)
+    return sentiment.sentiment_shares(sample)
 
 
 def mention_intensity(
@@ -84,3 +80,10 @@ def sentiment_vs_market(spark: SparkSession, folder: str) -> DataFrame:
 def gold_sentiment_vs_market(spark: SparkSession, folder: str) -> DataFrame:
     """The smoothed finance share of all news beside each Gold return, as two chart series."""
     return sentiment.finance_share_vs_returns(derived.market_kpis(Landing(spark, folder)))
+
+
+def _classed_mentions(landing: Landing) -> DataFrame:
+    """Headlines are classed before they are linked, so that no text travels with a mention."""
+    classed = sentiment.with_sentiment(derived.clean_news(landing))
+    linked = mentions.symbol_headlines(classed, landing.read("securities"))
+    return linked.select("symbol", "seq", "sentiment")

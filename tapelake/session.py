@@ -17,7 +17,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -38,9 +38,9 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session. `settings` override those above, which override spark-submit's."""
     builder = SparkSession.builder.appName("tapelake")
-    builder = builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

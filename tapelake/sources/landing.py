@@ -88,9 +88,11 @@ class Landing:
                 return read(self.spark, self._path(entry))
         return None
 
-    def stream(self, name: str) -> DataFrame:
-        """An input folder as a stream of the Parquet files that land in it."""
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """The Parquet files that land in an input folder, oldest first, `max_files` per batch."""
         reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(self._path(f"{name}.parquet"))
 
     def _read_parquet(self, name: str) -> DataFrame:

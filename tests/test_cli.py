@@ -1,7 +1,13 @@
 from tapelake.cli import main
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BRONZE_DAILY_CANDLES, METRICS_HISTORY, ML_METRICS
-from tests.builders import values
+from tapelake.sources.tables import (
+    BRONZE_DAILY_CANDLES,
+    BRONZE_NEWS,
+    GOLD_KPIS,
+    METRICS_HISTORY,
+    ML_METRICS,
+)
+from tests.builders import bar_page, landed, post_page, values
 
 
 def test_stages_run_as_separate_tasks_under_one_batch_id(spark, small_data, tmp_path):
@@ -16,12 +22,38 @@ def test_stages_run_as_separate_tasks_under_one_batch_id(spark, small_data, tmp_
     assert values(lake.read(METRICS_HISTORY), "batch_id") == ["nightly"] * 7
     outcomes = values(lake.read(ML_METRICS), "symbol", "status")
     assert outcomes == [("X", "no_data"), ("ZIDX", "trained")]
+    main(["score", *run, "--landing", small_data, "--output", str(tmp_path / "scores")])
+    assert values(spark.read.parquet(str(tmp_path / "scores")), "symbol") == ["ZIDX"]
 
     statement, output = "SELECT DISTINCT batch_id FROM kpis", str(tmp_path / "result")
     main(["sql", *run, statement, "--table", "kpis", "gold.daily_market_kpis", "--output", output])
     assert values(spark.read.parquet(output)) == ["nightly"]
 
 
+def test_fetched_pages_are_ingested_merged_and_carried_to_gold(lake, tmp_path):
+    pages = [
+        bar_page("A", {"2026-06-01": 5, "2026-06-02": 6}),
+        post_page("porch", "2026-06-01", ("1", "First", 1), ("2", "Second", 2)),
+        post_page("cellar", "2026-06-02", ("3", "Third", 1)),
+    ]
+    landed("api_pages", pages).write.parquet(str(tmp_path / "api_pages.parquet"))
+    places = ["--lake", lake.root, "--landing", str(tmp_path)]
+    main(["news", *places, "--news-to", "2026-06-01", "--max-per-day", "1"])
+    assert values(lake.read(BRONZE_NEWS), "news") == ["First"]
+    main(["news", *places, "--resume", "--forums", "cellar"])
+    main(["merge-news", "--lake", lake.root])
+    assert values(lake.read(BRONZE_NEWS), "seq", "news") == [(1, "First"), (2, "Third")]
+    main(["update", *places])
+    assert values(lake.read(GOLD_KPIS), "close", "news_count") == [(5, 2), (6, 1)]
+
+
+def test_an_import_reports_its_row_counts(lake, tmp_path, capsys):
+    (tmp_path / "exports" / "rates").mkdir(parents=True)
+    (tmp_path / "exports" / "rates" / "treasury.csv").write_text("date,pct\n2026-01-02,4.25\n")
+    main(["import", "--lake", lake.root, "--exports", str(tmp_path / "exports")])
+    assert capsys.readouterr().out == "rates.treasury: 1 rows\n"
+
+
 def test_a_recording_can_be_replayed_through_a_live_job(spark, small_data, tmp_path):
     places = ["--lake", str(tmp_path), "--landing", small_data]
     assert main(["stream", "candles", *places, "--mode", "day", "--replay", "1"]) == 0

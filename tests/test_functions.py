@@ -20,9 +20,13 @@ def check(function, data_type: str, expected: dict) -> None:
 
 def test_white_space_is_unicode_white_space(spark):
     separators = {c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c)[0] == "Z"}
-    assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\x85")
-    padded = [f"{space}a{space}{space}b{space}" for space in text.WHITE_SPACE]
-    assert set(apply(lambda value: text.squeeze(text.strip(value)), "string", padded)) == {"a b"}
+    spaces = sorted(separators | set("\t\n\v\f\r\x85"))
+    padded = [f"{space}a{space}{space}🚀{space}" for space in spaces]
+    assert apply(text.strip, "string", padded) == [value[1:-1] for value in padded]
+    assert set(apply(text.squeeze, "string", padded)) == {" a 🚀 "}
+    assert not any(apply(text.has_content, "string", spaces))
+    not_space = "\N{ZERO WIDTH SPACE}"
+    check(text.strip, "string", {" ": "", "a": "a", not_space: not_space, None: None})
 
 
 def test_unwrap_removes_at_most_one_wrapper(spark):

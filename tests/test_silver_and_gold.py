@@ -4,8 +4,9 @@ import pytest
 
 from tapelake.errors import MissingInputError
 from tapelake.operators import digest, kpis, news, prices
-from tapelake.plans import gold, lakehouse, refresh, silver
-from tapelake.sources.tables import GOLD_KPIS
+from tapelake.plans import bronze, gold, lakehouse, refresh, silver
+from tapelake.sources.lake import Lake
+from tapelake.sources.tables import GOLD_KPIS, Grain
 from tests.builders import bar_page, day, headlines, landed, post_page, table, values, vendor_line
 
 
@@ -93,7 +94,15 @@ def test_returns_skip_bad_bars_and_directions_use_the_unrounded_return(spark):
     ]
 
 
-def test_an_update_equals_a_full_rebuild_and_leaves_earlier_periods_alone(lake):
+@pytest.mark.parametrize(
+    ("grain", "unaffected"),
+    [
+        (Grain.MONTH, ["2026-02"]),
+        (Grain.DAY, [f"2026-0{on}" for on in "1-05 1-07 2-05 2-06 2-07 3-05 3-06".split()]),
+    ],
+)
+def test_an_update_equals_a_full_rebuild_but_rewrites_less(spark, tmp_path, grain, unaffected):
+    lake = Lake(spark, str(tmp_path), grain=grain)
     days = [f"2026-{month:02d}-{number:02d}" for month in (1, 2, 3, 4) for number in (5, 6, 7)]
     lines = [vendor_line("A", on, 10 + index**2) for index, on in enumerate(days)]
     lines += [vendor_line("HALTED", on, 5 + index) for index, on in enumerate(days[:3] + days[-1:])]
@@ -105,14 +114,25 @@ def test_an_update_equals_a_full_rebuild_and_leaves_earlier_periods_alone(lake):
     pages = [
         bar_page("A", {"2026-03-07": 1, "2026-05-04": 2}),
         post_page("a", "2026-04-06", ("1", "Old stock", 1), ("2", "Rain", 2)),
+        post_page("a", "2026-01-06", ("3", "Late merger", 1)),
     ]
     results = []
     for _ in range(2):
         refresh.daily_update(lake.new_run(), landed("api_pages", pages))
         results.append(values(lake.read(GOLD_KPIS)))
     untouched = files_before & set(Path(lake.folder(GOLD_KPIS)).rglob("*.parquet"))
-    assert {file.parent.name for file in untouched} == {"period=2026-01", "period=2026-02"}
+    assert {file.parent.name for file in untouched} == {f"period={name}" for name in unaffected}
 
     for rebuild in (silver.build_prices, silver.build_news, gold.build_kpis):
         rebuild(lake)
     assert results[0] == results[1] == values(lake.read(GOLD_KPIS)) != before
+
+
+def test_a_bar_that_is_revised_into_a_bad_one_leaves_gold(lake):
+    lines = [vendor_line("A", f"2026-0{month}-05", 10 * month) for month in (1, 2, 3)]
+    refresh.load_history(lake, landed("day_aggs", lines), headlines())
+    refresh.refresh_downstream(lake)
+    spoiled = landed("day_aggs", [vendor_line("A", "2026-02-05", "nan")])
+    periods = bronze.upsert_bars(lake, prices.bars_from_vendor_lines(spoiled), bronze.FILES)
+    refresh.refresh_downstream(lake, periods)
+    assert values(lake.read(GOLD_KPIS), "close", "daily_return_pct") == [(10, None), (30, 200)]

@@ -13,19 +13,21 @@ from tapelake.errors import ConfigurationError
 from tapelake.operators import candles
 from tapelake.operators.candles import DAYS, Buckets
 from tapelake.operators.prices import OHLCV
+from tapelake.plans.refresh import load_history
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
     BRONZE_ARRIVAL_CANDLES,
     BRONZE_DAILY_CANDLES,
     BRONZE_INTRADAY_CANDLES,
+    GOLD_KPIS,
     GOLD_NEWS_KPIS,
 )
 from tapelake.streaming.arrival import ArrivalLogJob, ArrivalTableJob, RunningCandleJob
-from tapelake.streaming.candles import CandleJob, OnTimeCandleJob, candle_table
+from tapelake.streaming.candles import CandleJob, LiveGoldJob, OnTimeCandleJob, candle_table
 from tapelake.streaming.news import NewsKpiJob
 from tapelake.streaming.replay import replay
 from tapelake.streaming.trades import ClosedCandleJob, TradeJob
-from tests.builders import day, frame, instant, landed, values
+from tests.builders import day, frame, headlines, instant, landed, values, vendor_line
 
 
 def minute_of(at: str):
@@ -187,6 +189,17 @@ def test_a_trade_from_the_future_cannot_close_candles_early(lake):
     assert values(job.result()) == [("A", instant("2026-01-02 15:00"), 1, 2, 1, 2, 2, 2)]
 
 
+def test_live_candles_replace_and_extend_stored_bars_through_a_crash(lake, tmp_path):
+    history = [vendor_line("A", "2026-05-29", 10), vendor_line("A", "2026-06-01", 99)]
+    load_history(lake, landed("day_aggs", history), headlines(("2026-06-02", "Merger")))
+    trades = [("A", "06-01 15:00", 11), ("A", "06-02 15:00", 30), ("A", "06-01 19:00", 20)]
+    rows = [frame(symbol, "2026-06-02", (f"2026-{at}", price, 0.5)) for symbol, at, price in trades]
+    deliver_with_a_crash(LiveGoldJob(lake), rows, tmp_path)
+    assert values(lake.read(GOLD_KPIS), "open", "volume", "daily_return_pct", "news_count") == [
+        (10, 100, None, 0), (11, 1, 100, 0), (30, 0, 50, 1)
+    ]
+
+
 def test_a_title_counts_once_however_late_it_is_repeated(lake, tmp_path):
     titles = [("2026-01-02", "Stock"), ("2026-03-02", "Rain"), ("2026-01-02", "Sun")]
     titles += [(None, "Undated"), ("2026-01-02", " Stock "), ("2026-03-02", "")]
