@@ -179,6 +179,7 @@ def run_statement(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """All commands with their options."""
     lake, landing, days, loading, year, output = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )

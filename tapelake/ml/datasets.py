@@ -1,10 +1,12 @@
 """Labelled model rows: a session's market features, its day's headlines and the next open."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.functions.text import strip
 from tapelake.operators.digest import MISSING_TITLE, first_titles
 from tapelake.operators.indicators import by_session, with_next_open_label, with_return_volatility
@@ -34,12 +36,14 @@ class TrainingSet:
     sessions: DataFrame
     texts: DataFrame
     texts_fit_broadcast: bool = False
+    stop_words: Sequence[str] = STOP_WORDS
 
     def per_day(self, rows: DataFrame) -> DataFrame:
         """Prepare rows derived from `texts` for a join: broadcast if measured small, else not."""
         return F.broadcast(rows) if self.texts_fit_broadcast else rows
 
     def with_sessions(self, sessions: DataFrame) -> "TrainingSet":
+        """The same texts with other sessions."""
         return replace(self, sessions=sessions)
 
     def rows(self) -> DataFrame:

@@ -1,11 +1,8 @@
 """Feature tables: terms, vocabularies, TF-IDF weights and standardised market features."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.ml.datasets import NUMERIC_FEATURES, TrainingSet
 from tapelake.ml.solver import DEFAULT_SETTING, Setting
 from tapelake.operators.ranking import top_per_key
@@ -17,21 +14,22 @@ SCALED_NAMES = dict(
 )
 
 
-def day_terms(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def day_terms(data: TrainingSet) -> DataFrame:
     """Each day's `terms`: its words but for the stop words, and each pair of then adjacent ones."""
     tokens = F.regexp_extract_all(F.lower("headline_text"), F.lit(_TOKEN), 0)
-    words = F.filter(tokens, lambda token: ~token.isin(list(stop_words)))
+    words = F.filter(tokens, lambda token: ~token.isin(list(data.stop_words)))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda one, two: F.concat(one, F.lit(" "), two))
-    return texts.withColumn("words", words).select(
+    return data.texts.withColumn("words", words).select(
         "date", F.concat("words", F.array_compact(pairs)).alias("terms")
     )
 
 
-def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def term_counts(data: TrainingSet) -> DataFrame:
     """How often (`tf`) each term occurs in each day's text."""
+    # Before a plain `explode`, Spark would tokenise each text again to test for an empty array.
     return (
-        day_terms(texts, stop_words)
+        day_terms(data)
         .select("date", F.explode_outer("terms").alias("term"))
         .where(F.col("term").isNotNull())
         .groupBy("date", "term")
@@ -40,10 +38,7 @@ def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Dat
 
 
 def vocabulary(
-    training: TrainingSet,
-    setting: Setting = DEFAULT_SETTING,
-    by: str = "symbol",
-    stop_words: Sequence[str] = STOP_WORDS,
+    training: TrainingSet, setting: Setting = DEFAULT_SETTING, by: str = "symbol"
 ) -> DataFrame:
     """Per value of `by`, the most frequent terms of its rows and their smoothed `idf`.
 
@@ -55,7 +50,7 @@ def vocabulary(
         .withColumn("documents", F.sum("copies").over(Window.partitionBy(by)))
     )
     frequent = (
-        days.join(training.per_day(term_counts(training.texts, stop_words)), "date")
+        days.join(training.per_day(term_counts(training)), "date")
         .groupBy(by, "documents", "term")
         .agg(
             F.sum("copies").alias("doc_freq"),
@@ -68,9 +63,7 @@ def vocabulary(
     return kept.select(by, "term", "doc_freq", "term_count", idf.alias("idf"))
 
 
-def tfidf_weights(
-    data: TrainingSet, terms: DataFrame, by: str = "symbol", stop_words: Sequence[str] = STOP_WORDS
-) -> DataFrame:
+def tfidf_weights(data: TrainingSet, terms: DataFrame, by: str = "symbol") -> DataFrame:
     """For each session, keyed by `by` and date, the `tf` and `weight` of its vocabulary `terms`.
 
     Term frequency is sublinear, and a day's weights have unit length. Only the vocabulary's few
@@ -81,7 +74,7 @@ def tfidf_weights(
     return (
         data.sessions.select(by, "date")
         .join(terms, by)
-        .join(data.per_day(term_counts(data.texts, stop_words)), ["date", "term"])
+        .join(data.per_day(term_counts(data)), ["date", "term"])
         .withColumn("weight", raw / length)
     )
 

@@ -1,23 +1,18 @@
 """Applying saved models. A model is a table row, so scoring is a join and needs no Python."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.ml.datasets import NUMERIC_FEATURES, TrainingSet
 from tapelake.ml.evaluation import predicted_label
 from tapelake.ml.features import tfidf_weights
 from tapelake.operators.prices import SESSION_KEY
 
 
-def score(
-    models: DataFrame, data: TrainingSet, stop_words: Sequence[str] = STOP_WORDS
-) -> DataFrame:
+def score(models: DataFrame, data: TrainingSet) -> DataFrame:
     """Predict each session whose symbol has a model, under that model's vocabulary and scaling."""
     text_margins = (
-        tfidf_weights(data, models.select("symbol", F.inline("terms")), stop_words=stop_words)
+        tfidf_weights(data, models.select("symbol", F.inline("terms")))
         .groupBy(*SESSION_KEY)
         .agg(F.sum(F.col("weight") * F.col("coefficient")).alias("text_margin"))
     )

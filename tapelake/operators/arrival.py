@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapelake.operators.candles import Buckets
+from tapelake.session import spread_by
 
 _CARRIED_CHUNK = -1
 
@@ -31,7 +32,7 @@ def fold_chunks(trades: DataFrame, buckets: Buckets, seq_cuts: Sequence[int]) ->
     starts_candle = ~F.col("bucket").eqNullSafe(F.lag("bucket").over(in_chunk))
     price = F.col("price")
     return (
-        _with_chunk(trades, seq_cuts)
+        spread_by(_with_chunk(trades, seq_cuts), "symbol", "chunk")
         .withColumn("bucket", buckets.of("trade_time"))
         .withColumns({"starts": starts_candle, "trade_no": F.row_number().over(in_chunk)})
         .withColumn("candle_no", F.count_if("starts").over(_so_far(in_chunk)))

@@ -21,6 +21,7 @@ class DocumentSchema:
     other_fields: tuple[str, ...] = ()
 
     def framed(self, element_type: str) -> str:
+        """The schema of such an object inside the frame that it is parsed in."""
         fields = ", ".join([*self.other_fields, f"{self.list_name} array<{element_type}>"])
         return f"document struct<{fields}>, complete boolean, misfit string"
 

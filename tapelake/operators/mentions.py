@@ -4,6 +4,8 @@ Testing every symbol against every headline would be a cross join. Instead each
 into the pieces that could be a symbol, and those are joined to the symbols by equality.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ DEFAULT_SYMBOL = "ZIDX"
 # Letters, numbers and dots, without dots at either end.
 _WORD = r"[\p{L}\p{N}](?:[\p{L}\p{N}.]*[\p{L}\p{N}])?"
 
+# From this index on, the places of a long symbol share one alphabet.
+_LAST_PLACE = 8
+
 
 def known_symbols(securities: DataFrame) -> DataFrame:
     """The distinct non-empty symbols of the securities, in upper case."""
@@ -56,19 +61,23 @@ def _join_pieces(news: DataFrame, symbols: DataFrame, pieces: Column) -> DataFra
 
 
 def _substrings(symbols: DataFrame) -> Column:
-    """A headline's overlapping pieces that have the length and the characters of some symbols.
+    """A headline's overlapping pieces that are shaped like some symbol.
 
-    What is collected for that is one alphabet per length, however many symbols there are.
+    Such a piece has a symbol's length, and in each place a character that a symbol of that length
+    has there. Only those alphabets are collected, however many symbols there are.
     """
-    alphabets = (
-        symbols.select(F.length("symbol").alias("length"), F.explode(F.split("symbol", "")))
-        .groupBy("length")
-        .agg(F.sort_array(F.collect_set(F.ascii("col"))))
+    characters = F.posexplode(F.split("symbol", "")).alias("index", "character")
+    found = (
+        symbols.select(F.length("symbol").alias("length"), characters)
+        .groupBy("length", F.least("index", F.lit(_LAST_PLACE)))
+        .agg(F.sort_array(F.collect_set(F.ascii("character"))))
         .collect()
     )
-    pieces = [F.array().cast("array<string>")]
-    for length, code_points in sorted(alphabets):
+    shapes = defaultdict(str)
+    for length, place, code_points in sorted(found):
         alphabet = "".join(rf"\x{{{code_point:x}}}" for code_point in code_points)
-        pattern = f"(?=([{alphabet}]{{{length}}}))"
-        pieces.append(F.regexp_extract_all(F.upper("news"), F.lit(pattern), 1))
-    return F.concat(*pieces)
+        repeats = f"{{{length - place}}}" if place == _LAST_PLACE else ""
+        shapes[length] += f"[{alphabet}]{repeats}"
+    overlapping = (F.lit(f"(?=({shape}))") for shape in shapes.values())
+    pieces = (F.regexp_extract_all(F.upper("news"), pattern, 1) for pattern in overlapping)
+    return F.concat(F.array().cast("array<string>"), *pieces)

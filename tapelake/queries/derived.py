@@ -7,24 +7,30 @@ from tapelake.sources.landing import Landing
 
 
 def vendor_bars(landing: Landing) -> DataFrame:
+    """The rows of Bronze prices."""
     return prices.bars_from_vendor_lines(landing.read("day_aggs"))
 
 
 def scored_bars(landing: Landing) -> DataFrame:
+    """The rows of Silver prices."""
     return prices.score_bars(vendor_bars(landing))
 
 
 def clean_news(landing: Landing) -> DataFrame:
+    """The rows of Silver news."""
     return news.clean_headlines(landing.read("headlines"))
 
 
 def digest_labels(landing: Landing) -> DataFrame:
+    """The digest's labels, also of sessions whose day has no news."""
     return digest.labelled_sessions(vendor_bars(landing))
 
 
 def digest_titles(landing: Landing) -> DataFrame:
+    """The Silver digest's titles, once per day."""
     return digest.clean_titles(digest.daily_titles(landing.read("headlines")))
 
 
 def market_kpis(landing: Landing) -> DataFrame:
+    """The rows of Gold."""
     return kpis.daily_market_kpis(scored_bars(landing), clean_news(landing))

@@ -51,19 +51,21 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should be spread over."""
+    """How many tasks a compute-heavy stage should be spread over: at least one per core."""
+    cores = spark.sparkContext.defaultParallelism
     before_coalescing = spark.conf.get(_INITIAL_PARTITIONS_SETTING, None)
-    shuffle_partitions = before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(shuffle_partitions), spark.sparkContext.defaultParallelism)
+    tasks = max(cores, int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")))
+    # A cluster may still gain executors, but one machine gains nothing from hundreds of tasks.
+    return min(tasks, 2 * cores) if is_local(spark) else tasks
 
 
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by a key into a fixed number of tasks, ahead of much work on few bytes.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by some keys into a fixed number of tasks, ahead of much work on few bytes.
 
     Left to itself Spark sizes tasks by the bytes shuffled, which is far too few tasks where
     narrow rows go on to many windows, to a day's titles or to hundreds of terms.
     """
-    return rows.repartition(task_count(rows.sparkSession), key)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -94,8 +96,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a block that runs several actions on them."""
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the length of a block that runs several actions on them.
+
+    By default Spark does not merge the small partitions of a cached plan, so that is done here.
+    """
+    if not keep_partitioning:
+        rows = rows.coalesce(task_count(rows.sparkSession))
     rows.persist()
     try:
         yield rows

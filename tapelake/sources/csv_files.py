@@ -2,12 +2,14 @@
 
 import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tapelake.errors import MissingInputError
+from tapelake.errors import MissingInputError, TapelakeError
 from tapelake.operators.ranking import IDS_PER_PARTITION, union_all
 from tapelake.sources import filesystem
 from tapelake.sources.tables import ddl
@@ -15,6 +17,8 @@ from tapelake.sources.tables import ddl
 VENDOR_CELLS = ("ticker", "volume", "open", "close", "high", "low", "window_start")
 LEGACY_CELLS = ("act_symbol", "date", "open", "high", "low", "close", "volume")
 
+LARGE_FILE_BYTES = 128 * 2**20
+
 # UTF-8 with a header and doubled quotes. White space is data, and an empty cell is null.
 _DIALECT = {
     "header": True,
@@ -38,7 +42,7 @@ def read_csv(
 
     Naming the line end keeps other line breaks inside quoted cells as they are.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
+    reader = _reader(spark, path).options(lineSep=line_end, enforceSchema=False)
     return reader.csv(path, schema=ddl(columns), mode="FAILFAST")
 
 
@@ -54,8 +58,7 @@ def read_export(
         return None
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
     if columns is None:
-        reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end)
-        rows = reader.csv(path, inferSchema=True)
+        rows = _reader(spark, path).csv(path, lineSep=line_end, inferSchema=True)
     else:
         as_filed = {name: columns.get(name, "string") for name in _header_cells(first_line.value)}
         rows = read_csv(spark, path, as_filed, line_end).select(*columns)
@@ -82,6 +85,22 @@ def read_legacy_prices(spark: SparkSession, folder: str, symbol: str | None = No
     )
 
 
+def _reader(
+    spark: SparkSession, paths: str | list[str], may_split: bool = True
+) -> DataFrameReader:
+    """A reader that splits large files over many tasks, unless a cell holds a line break.
+
+    Such a cell leaves a line with an odd number of quotes, and its file must be read whole.
+    """
+    lines = spark.read.text(paths)
+    splits_files = (
+        may_split
+        and not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
+        and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    )
+    return spark.read.options(**_DIALECT, multiLine=not splits_files)
+
+
 def _read_by_header(
     spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
 ) -> list[DataFrame]:
@@ -97,8 +116,8 @@ def _read_by_header(
     for header in sorted(set(headers.values())):
         names = [cell.strip().lower().replace(" ", "_") for cell in _header_cells(header)]
         paths = [path for path in headers if headers[path] == header]
-        reader = spark.read.options(**_DIALECT, multiLine=True)
-        # A multi-line file is never split, so its lines keep their order within one partition.
+        # In a file that is not split, the lines keep their order within one partition.
+        reader = _reader(spark, paths, may_split="seq" in names)
         place = {"path": _file_path(), "line": F.monotonically_increasing_id() % IDS_PER_PARTITION}
         rows = reader.csv(paths, schema=ddl(dict.fromkeys(names, "string"))).withColumns(place)
         origin = {
@@ -114,16 +133,24 @@ def _headers(
     spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
 ) -> dict[str, str]:
     """Each file's path with its header, the first line that names every required column."""
-    headers = {}
-    if filesystem.exists(spark, folder):
-        lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-        for name in sorted(required, key=len, reverse=True):
-            lines = lines.where(F.lower("value").contains(name))
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        candidates = lines.select(_file_path().alias("path"), "value", place.alias("place"))
-        headers = dict(candidates.groupBy("path").agg(F.min_by("value", "place")).collect())
+    if not filesystem.exists(spark, folder):
+        raise MissingInputError(f"There is no folder {folder}.")
+    lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    names_all = reduce(and_, (F.lower("value").contains(name) for name in required))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    headers = dict(
+        lines.where(names_all)
+        .select(_file_path().alias("path"), "value", place.alias("place"))
+        .groupBy("path")
+        .agg(F.min_by("value", "place"))
+        .collect()
+    )
+    if len(headers) < len(lines.inputFiles()):
+        stray = lines.where(~_file_path().isin(list(headers))).select(_file_path()).first()
+        if stray is not None:
+            raise TapelakeError(f"The file {stray[0]} lacks the columns {list(required)}.")
     if not headers:
-        raise MissingInputError(f"No {pattern} file in {folder} has the columns {list(required)}.")
+        raise MissingInputError(f"There are no {pattern} files with lines in {folder}.")
     return headers
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.errors import EmptyResultError, MissingInputError
-from tapelake.session import cached
+from tapelake.session import cached, task_count
 from tapelake.sources import filesystem
 from tapelake.sources.tables import Grain, Table, ddl
 
@@ -161,18 +161,18 @@ class Lake:
         Other rows keep their lineage. Without any rows, the table stays as it is.
         """
 
-        def merged(partitions: list[str] | None) -> DataFrame:
+        def merged(incoming: DataFrame, partitions: list[str] | None) -> DataFrame:
             stored = self.read_or_empty(table, partitions, lineage=True)
-            kept = stored.join(rows.select(*table.key), list(table.key), "left_anti")
-            return kept.unionByName(self.stamp(table, rows, source))
+            kept = stored.join(incoming.select(*table.key), list(table.key), "left_anti")
+            return kept.unionByName(self.stamp(table, incoming, source))
 
         if table.partitioning is None:
-            self.replace(table, merged(None))
+            self.replace(table, merged(rows, None))
             return []
-        with cached(rows):
-            touched = self.partitions_of(table, rows)
+        with cached(rows) as incoming:
+            touched = self.partitions_of(table, incoming)
             if touched:
-                self.replace_partitions(table, merged(touched))
+                self.replace_partitions(table, merged(incoming, touched))
         return touched
 
     def stamp(self, table: Table, rows: DataFrame, source: Source = None) -> DataFrame:
@@ -212,7 +212,9 @@ class Lake:
             return rows.write.format(table.file_format)
         column = table.partitioning.column
         rows = rows.withColumn(column, self.partition_name(table))
-        if self.grain is not Grain.YEAR:
+        if self.grain is Grain.YEAR:
+            rows = rows.coalesce(2 * task_count(self.spark))
+        else:
             # With many partitions, a file per task and partition would be too many. Rebalancing
             # gives each partition few files, yet still splits a large one over many tasks.
             rows = rows.hint("rebalance", column)

@@ -78,6 +78,7 @@ class Landing:
         return rows
 
     def read_if_present(self, name: str) -> DataFrame | None:
+        """All rows of an input, or None if it has not landed."""
         if self.warehouse is not None and name in _MARKET_TABLES:
             return self.warehouse.read(_MARKET_TABLES[name])
         if filesystem.exists(self.spark, self._path(f"{name}.parquet")):

@@ -66,7 +66,11 @@ class Warehouse:
 
     @staticmethod
     def name_of(table: Table) -> str:
-        return f"{table.layer}_{table.name}"
+        """A table's name in the database. It may stem from a file's, and goes into SQL."""
+        name = f"{table.layer}_{table.name}"
+        if not (name.isascii() and name.isidentifier()):
+            raise ConfigurationError(f"{name!r} cannot name a database table.")
+        return name
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a database table with `rows`, in parallel batches of inserts.

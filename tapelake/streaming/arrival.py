@@ -45,9 +45,9 @@ class ArrivalOrderJob(MicroBatchJob):
         carried = self._states(batch_no - 1) if batch_no else None
         cuts = quantile_cuts(rows, "seq", task_count(spark))
         trades = decode_trades(self.wanted_frames(rows, carried))
-        slot = self._slot(batch_no)
+        chunks, slot = arrival.fold_chunks(trades, self.buckets, cuts), self._slot(batch_no)
         with (
-            cached(arrival.fold_chunks(trades, self.buckets, cuts)) as folded,
+            cached(chunks, keep_partitioning=True) as folded,
             cached(arrival.chunk_borders(folded, carried)) as borders,
         ):
             emitted = self.of_trades(arrival.running_candles(folded, borders))

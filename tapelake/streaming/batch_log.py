@@ -21,6 +21,7 @@ class BatchLog:
     as_csv: bool = False
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Make `rows` all that this micro-batch has logged."""
         rows = rows.select(*self.columns)
         writer = csv_writer(rows) if self.as_csv else rows.write.format("parquet")
         writer.mode("overwrite").save(f"{self.folder}/batch_no={batch_no}")

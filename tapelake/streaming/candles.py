@@ -104,6 +104,7 @@ class CandleJob(MicroBatchJob):
             self.csv.write(changed, batch_no)
 
     def stored_candles(self) -> DataFrame:
+        """All candles so far, the unfinished ones included."""
         return self.store.read_or_empty(self.table)
 
 

@@ -1,7 +1,6 @@
 """Feeding a recorded feed through a live job, to backfill it or to reproduce what it did."""
 
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tapelake.sources import filesystem
 from tapelake.streaming.jobs import StreamJob
 
 _MIN_ROWS_PER_FILE = 8192
+_BATCH_PREFIX = "batch="
 
 
 def replay(
@@ -20,23 +20,36 @@ def replay(
 
     A batch can be any number of files. It is moved into the job's inbox while the stream is
     stopped, so the job never sees a part of one, and resumes from its checkpoint every time.
+    A job's name stands for one recording: replaying it again only finishes what is left of it.
     """
     spark = recorded.sparkSession
-    order = F.col("seq") if order is None else order
-    delivery = uuid.uuid4().hex
-    staging, inbox = f"{job.folder}/staging/{delivery}", f"{job.folder}/inbox"
+    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
+    if not filesystem.exists(spark, inbox):
+        _cut_into_batches(recorded, waiting, batches, F.col("seq") if order is None else order)
+        filesystem.mark(spark, inbox)
+
+    def drain_inbox() -> None:
+        arrivals = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
+        job.start(arrivals.parquet(inbox)).awaitTermination()
+
+    if filesystem.list_names(spark, inbox):
+        drain_inbox()
+    for name in filesystem.list_names(spark, waiting):
+        if name.startswith(_BATCH_PREFIX):
+            number = name.removeprefix(_BATCH_PREFIX)
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
+            drain_inbox()
+    job.shutdown()
+
 
+def _cut_into_batches(recorded: DataFrame, folder: str, batches: int, order: Column) -> None:
     cuts = quantile_cuts(recorded, order, batches)
-    batch = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
     # However the recording is laid out, each batch gets enough files to keep all cores busy.
-    files = batches * spark.sparkContext.defaultParallelism
+    files = batches * recorded.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(recorded.count() / files))
-    writer = recorded.withColumn("batch", batch).write.option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy("batch").parquet(staging)
-
-    for number in range(len(cuts) + 1):
-        if filesystem.exists(spark, f"{staging}/batch={number}"):
-            filesystem.move(spark, f"{staging}/batch={number}", f"{inbox}/{delivery}-{number}")
-            arrivals = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
-            job.start(arrivals.parquet(inbox)).awaitTermination()
-    job.shutdown()
+    (
+        recorded.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
+        .write.option("maxRecordsPerFile", rows_per_file)
+        .parquet(folder, mode="overwrite", partitionBy="batch")
+    )

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tapelake.errors import MissingInputError
+from tapelake.errors import MissingInputError, TapelakeError
 from tapelake.operators import prices, reports, universe
 from tapelake.sources import csv_files
 from tapelake.sources.landing import Landing
@@ -51,6 +51,26 @@ def test_no_vendor_files_is_an_error(spark, tmp_path):
         Landing(spark, str(tmp_path)).read("day_aggs")
 
 
+def test_an_empty_file_is_skipped_but_one_without_the_columns_is_an_error(spark, tmp_path):
+    (tmp_path / "good one.csv").write_text("date,open,high,low,close,volume\n2026-01-02,1,1,1,1,1")
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    assert csv_files.read_legacy_prices(spark, str(tmp_path), "AAA").count() == 1
+    (tmp_path / "headless.csv").write_text("2026-01-05,1,1,1,1,1\n")
+    with pytest.raises(TapelakeError, match="headless.csv"):
+        csv_files.read_legacy_prices(spark, str(tmp_path), "AAA")
+
+
+@pytest.mark.parametrize(("last_name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_export_is_split_if_it_can_be(spark, tmp_path, monkeypatch, last_name, is_split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2**20)
+    path = tmp_path / "names.csv"
+    path.write_text("id,name\n" + f"0,{'x' * 100}\n" * 90_000 + f'1,"{last_name}"\n')
+    rows = csv_files.read_export(spark, str(path), {"id": "int", "name": "string"})
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.count() == 90_001
+    assert values(rows.where("id = 1"), "name") == [last_name.replace('""', '"')]
+
+
 def test_legacy_prices_keep_an_adjusted_close_if_they_have_one(spark, tmp_path):
     (tmp_path / "with.csv").write_text(
         "Date,Open,High,Low,Close,Volume,Adj Close\n"

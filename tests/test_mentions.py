@@ -23,6 +23,7 @@ def test_substring_mentions_match_a_plain_search_for_any_symbol(spark):
         return "".join(chance.choices("aAb.^] \\-é🚀ß", k=chance.randint(1, longest)))
 
     symbols, texts = [jumble(4) for _ in range(80)], [jumble(30) for _ in range(200)]
+    symbols += [text[1 : 1 + length] for text in texts[:9] for length in (8, 9, 14) if text[1:]]
     known = mentions.known_symbols(securities(*symbols, "", None))
     assert values(mentions.substring_mentions(titles(*texts), known), "symbol", "seq") == sorted(
         (symbol, seq)

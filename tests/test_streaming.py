@@ -69,10 +69,9 @@ def runs_of(trades: list[tuple], bucket_of) -> list[tuple]:
     return [(bucket, list(run)) for bucket, run in runs]
 
 
-def deliver_with_a_crash(job, rows: list[tuple], folder: Path) -> None:
-    """Deliver three batches, shutting down after each. The second fails once, after its writes."""
-    recorded = landed(job.input_name, rows)
-    process, crashes = job.process, [1]
+def crash_once(job, crashing_batch: int) -> None:
+    """Make one batch fail the first time, after it has done all its writes."""
+    process, crashes = job.process, {crashing_batch}
 
     def process_and_crash(batch, batch_no):
         process(batch, batch_no)
@@ -81,11 +80,17 @@ def deliver_with_a_crash(job, rows: list[tuple], folder: Path) -> None:
             raise RuntimeError("the application died before the batch was committed")
 
     job.process = process_and_crash
+
+
+def deliver_with_a_crash(job, rows: list[tuple], folder: Path) -> None:
+    """Deliver three batches, shutting down after each. The second has to be delivered twice."""
+    recorded = landed(job.input_name, rows)
+    crash_once(job, 1)
     landing = Landing(recorded.sparkSession, str(folder))
     for part in range(3):
         batch = recorded.where(f"floor((seq / 10 - 1) * 3 / {len(rows)}) = {part}")
         batch.write.parquet(str(folder / f"{job.input_name}.parquet"), mode="append")
-        if part in crashes:
+        if part == 1:
             with pytest.raises(StreamingQueryException, match="application died"):
                 job.run(landing.stream(job.input_name))
         job.run(landing.stream(job.input_name))
@@ -107,6 +112,17 @@ def test_event_time_candles_count_every_trade_once_in_both_sinks(lake, feed, tmp
     assert list({row[:2]: row[:2] + row[3:] for row in logged}.values()) == expected
 
 
+def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(lake, feed):
+    recorded, job = landed("trade_messages", as_rows(feed)), CandleJob(lake, "backfill", DAYS)
+    crash_once(job, 0)
+    with pytest.raises(StreamingQueryException, match="application died"):
+        replay(recorded, job, batches=2)
+    for _ in range(2):
+        replay(recorded, job, batches=2)
+        counted = sum(values(job.stored_candles(), "trade_count"))
+        assert counted == sum(len(trades) for _, trades in feed)
+
+
 def test_arrival_candles_survive_batch_borders_and_restarts(lake, feed, tmp_path):
     job = ArrivalLogJob(lake, "arrival")
     deliver_with_a_crash(job, as_rows(feed), tmp_path)

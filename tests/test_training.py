@@ -172,7 +172,10 @@ def test_the_pooled_model_predicts_nothing_without_usable_training_rows(spark, r
 
 def test_pairs_form_after_stop_words_and_short_tokens_are_gone(spark):
     texts = table("date date, headline_text string", [(NEW_YEAR, "Café of the X 市场, café_2 CAFÉ")])
-    assert dict(values(features.term_counts(texts), "term", "tf")) == {
+    data = TrainingSet(closes(), texts)
+    other_stop_words = replace(data, stop_words=["café", "café_2", "市场"])
+    assert values(features.term_counts(other_stop_words), "term") == ["of", "of the", "the"]
+    assert dict(values(features.term_counts(data), "term", "tf")) == {
         "café": 2, "市场": 1, "café_2": 1, "café 市场": 1, "市场 café_2": 1, "café_2 café": 1
     }
 

@@ -7,7 +7,7 @@ from tapelake.errors import ConfigurationError, UnknownNameError
 from tapelake.operators import inventory, profiles
 from tapelake.plans import bronze, lakehouse, warehousing
 from tapelake.sources.landing import Landing
-from tapelake.sources.tables import SILVER_DIGEST, SILVER_NEWS, WAREHOUSE_OHLCV
+from tapelake.sources.tables import SILVER_DIGEST, SILVER_NEWS, WAREHOUSE_OHLCV, Table
 from tapelake.sources.warehouse import Warehouse
 from tests.builders import day, headlines, landed, table, values, vendor_line
 
@@ -98,6 +98,11 @@ def test_a_subset_or_a_dry_run_of_the_exports(lake, exports):
         warehousing.import_exports(lake, exports, ["securities", "futures"])
 
 
+def test_a_file_name_cannot_smuggle_sql_into_the_database():
+    with pytest.raises(ConfigurationError, match="cannot name"):
+        Warehouse.name_of(Table("stocks", "ohlcv; DROP TABLE other", {}))
+
+
 def test_empty_tables_still_appear_in_the_counts(spark):
     tables = {
         ("stocks", "ohlcv"): landed("ohlcv", []),
