@@ -53,6 +53,12 @@ class PlainModel:
         inputs = self.inputs(rows)
         weight = c * len(rows) / (2 * np.where(labels == 1, labels.sum(), (1 - labels).sum()))
         penalty = np.diag([1.0] * (inputs.shape[1] - 1) + [0.0])
+
+        def loss(coefficients: np.ndarray) -> float:
+            margins = inputs @ coefficients
+            log_loss = np.logaddexp(0, margins) - labels * margins
+            return weight @ log_loss + coefficients @ penalty @ coefficients / 2
+
         self.coefficients = np.zeros(inputs.shape[1])
         for _ in range(50):
             up = 1 / (1 + np.exp(-inputs @ self.coefficients))
@@ -60,7 +66,11 @@ class PlainModel:
             if np.abs(gradient).max() < 1e-9:
                 return
             hessian = (inputs.T * (weight * up * (1 - up))) @ inputs + penalty
-            self.coefficients -= np.linalg.solve(hessian, gradient)
+            step = np.linalg.solve(hessian, gradient)
+            # Next to extreme outliers a full step can overshoot.
+            while loss(self.coefficients - step) > loss(self.coefficients) + 1e-9:
+                step /= 2
+            self.coefficients -= step
         raise AssertionError("Newton's method did not converge")
 
     def inputs(self, rows: list[dict]) -> np.ndarray:
