@@ -68,6 +68,7 @@ class ContextTree:
             bits[uncoded[coded]] += known_bits[at[coded]]
             uncoded, at = uncoded[~coded], find_sorted(contexts, shortened[~coded] >> 8)
             bits[uncoded[at >= 0]] += escape_bits[at[at >= 0]]
+        bits[uncoded] += 8
         return bits
 
 
