@@ -1,8 +1,9 @@
 """Strict reading of JSON objects that hold a list of records, none of which can be trusted."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {
@@ -10,6 +11,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A key that no text can know, and so cannot use to pass for more than it is.
+_FRAME = f"frame_{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -20,10 +23,16 @@ class DocumentSchema:
     record: str
     other_fields: tuple[str, ...] = ()
 
-    def framed(self, element_type: str) -> str:
-        """The schema of such an object inside the frame that it is parsed in."""
+    def parse(self, text: Column, element_type: str) -> Column:
+        """Parse a text inside a frame: an array in which an end mark follows it.
+
+        Spark ignores whatever follows the first JSON value. Here, anything more than one value is
+        a syntax error or displaces the mark.
+        """
         fields = ", ".join([*self.other_fields, f"{self.list_name} array<{element_type}>"])
-        return f"document struct<{fields}>, complete boolean, misfit string"
+        framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+        schema = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, misfit string"
+        return F.from_json(framed, schema, _STRICT)
 
 
 def with_document(rows: DataFrame, text: str, schema: DocumentSchema) -> DataFrame:
@@ -31,24 +40,29 @@ def with_document(rows: DataFrame, text: str, schema: DocumentSchema) -> DataFra
 
     A value of the wrong type becomes null, and a record that is no object keeps its place with
     null fields. `from_json` would lose the whole list to such a record, so the few texts that
-    do not fit the schema are read a second time, record by record.
+    do not fit the schema are read again, record by record.
     """
-    # Spark ignores whatever follows the first JSON value. Inside a frame, that is a syntax error.
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    typed = F.from_json(framed, schema.framed(f"struct<{schema.record}>"), _STRICT)
-    loose = F.from_json(framed, schema.framed("variant"), _STRICT)
-    fits = F.col("typed.misfit").isNull()
-    records = F.transform(
-        f"loose.document.{schema.list_name}",
-        lambda record: F.from_json(F.to_json(record), schema.record, _STRICT),
-    )
-    document = F.when(fits & F.col("typed.complete"), F.col("typed.document")).when(
-        F.col("loose.complete"), F.col("loose.document").withField(schema.list_name, records)
-    )
+
+    def record(element: Column, unescaped: Column) -> Column:
+        # With escapes blanked, an object still has quotes, and a string that spells one has none.
+        is_real = F.coalesce(unescaped.contains('"'), F.lit(True))
+        return F.when(is_real, F.from_json(element, schema.record, _STRICT))
+
+    misfits, name = F.col("typed.misfit").isNotNull(), schema.list_name
+    again = {"loose": F.col(text), "blanked": F.regexp_replace(text, r"\\.", "_")}
+    mended = F.col("loose").withField(name, F.zip_with(f"loose.{name}", f"blanked.{name}", record))
     # A later filter cannot move below `explode`, where it would parse every text once more.
     return (
-        rows.withColumn("typed", typed)
-        .withColumn("loose", F.when(~fits, loose))
-        .withColumn("document", F.explode(F.array(document)))
-        .drop("typed", "loose", text)
+        rows.withColumn("typed", schema.parse(F.col(text), f"struct<{schema.record}>"))
+        .withColumns({key: F.when(misfits, schema.parse(again[key], "string")) for key in again})
+        .withColumns({key: _unframed(key) for key in again})
+        .withColumn("document", F.when(misfits, mended).otherwise(_unframed("typed")))
+        .withColumn("document", F.col("document").dropFields(_FRAME))
+        .drop("typed", *again, text)
+        .withColumn("document", F.explode(F.array("document")))
     )
+
+
+def _unframed(parsed: str) -> Column:
+    values = F.col(parsed)[_FRAME]
+    return F.when(F.get(values, 1)[_FRAME], F.get(values, 0))

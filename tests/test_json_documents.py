@@ -24,6 +24,10 @@ def test_only_one_whole_json_object_is_a_document(spark):
         '{"type": "a"} trailing',
         '{"type": "a"}}',
         '{"type": "a"}{"type": "b"}',
+        '{"type": "a"},{"type": "b"}',
+        '{"type": "a"},"x":1',
+        '{"type": "a"},{}],"x":[1',
+        '{"type": "a"}]}',
         "{'type': 'a'}",
         '{"type": "a", "data": [{"p": NaN}]}',
         '{"type": "a", "data": [{"p": 1,}]}',
@@ -45,3 +49,8 @@ def test_a_bad_value_or_record_spoils_nothing_else(spark):
 def test_a_list_that_is_absent_or_no_list_is_null(spark):
     texts = ['{"type": "a"}', '{"data": null, "type": "a"}', ' {"data": {"p": 1}, "type": "a"}\n']
     assert [tuple(document) for document in parse(*texts)] == [("a", None)] * 3
+
+
+def test_a_repeated_key_or_a_string_that_spells_a_record_spoils_nothing_else(spark):
+    [document] = parse(r'{"data": [5, {"p": 1, "s": "a", "s": "\"b"}, "{\"p\": 9}", {"p": 2}]}')
+    assert [record and record.p for record in document.data] == [None, 1, None, 2]
