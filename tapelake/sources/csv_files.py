@@ -1,23 +1,29 @@
-"""CSV files: vendor deliveries, legacy price files, exports and backups."""
+"""CSV files: vendor deliveries, legacy files, exports and backups.
+
+Each source declares whether a quoted cell may hold line breaks. If so, a file is read whole by one
+task. If not, a row is a line: large files are split, and a stray quote spoils only its own line.
+"""
 
 import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.errors import MissingInputError, TapelakeError
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.ranking import IDS_PER_PARTITION, union_all
 from tapelake.sources import filesystem
-from tapelake.sources.tables import ddl
+from tapelake.sources.tables import BRONZE_NEWS, ddl
 
 VENDOR_CELLS = ("ticker", "volume", "open", "close", "high", "low", "window_start")
 LEGACY_CELLS = ("act_symbol", "date", "open", "high", "low", "close", "volume")
 
-LARGE_FILE_BYTES = 128 * 2**20
+_LONGEST_HEADER = 2**14
+_NUMBERS_PER_FILE = 2**40
 
 # UTF-8 with a header and doubled quotes. White space is data, and an empty cell is null.
 _DIALECT = {
@@ -36,18 +42,22 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], line_end: str = "\n"
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    multi_line: bool = True,
+    line_end: str = "\n",
 ) -> DataFrame:
-    """Read typed columns from files whose headers must list them in the same order.
-
-    Naming the line end keeps other line breaks inside quoted cells as they are.
-    """
-    reader = _reader(spark, path).options(lineSep=line_end, enforceSchema=False)
+    """Read typed columns from files whose headers must list them in the same order."""
+    reader = _reader(spark, multi_line, line_end).options(enforceSchema=False)
     return reader.csv(path, schema=ddl(columns), mode="FAILFAST")
 
 
 def read_export(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame | None:
     """One table's export, with `columns` taken by name, or None if it has no rows.
 
@@ -56,23 +66,23 @@ def read_export(
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         return None
-    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
+    header = first_line.value
     if columns is None:
-        rows = _reader(spark, path).csv(path, lineSep=line_end, inferSchema=True)
+        rows = _reader(spark, multi_line, _line_end(header)).csv(path, inferSchema=True)
     else:
-        as_filed = {name: columns.get(name, "string") for name in _header_cells(first_line.value)}
-        rows = read_csv(spark, path, as_filed, line_end).select(*columns)
+        as_filed = {name: columns.get(name, "string") for name in _header_cells(header)}
+        rows = read_csv(spark, path, as_filed, multi_line, _line_end(header)).select(*columns)
     return None if rows.isEmpty() else rows
 
 
 def read_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the vendor's daily gzip files, each cell as text."""
-    layouts = _read_by_header(spark, folder, "*.csv.gz", VENDOR_CELLS)
+    """One row per line of the vendor's daily gzip files, each cell as text."""
+    layouts = _read_by_header(spark, folder, "*.csv.gz", VENDOR_CELLS, multi_line=False)
     return union_all(rows.select("seq", "file_name", *VENDOR_CELLS) for rows in layouts)
 
 
 def read_legacy_prices(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
-    """The lines of legacy price files, each cell as text.
+    """One row per line of legacy price files, each cell as text.
 
     In a file without an adjusted close, the close stands in for it. Files that hold a single
     security need no symbol column if `symbol` is given.
@@ -81,74 +91,72 @@ def read_legacy_prices(spark: SparkSession, folder: str, symbol: str | None = No
     defaults = {"adj_close": F.col("close"), "act_symbol": F.lit(symbol)}
     return union_all(
         _with_defaults(rows, defaults).select("seq", *LEGACY_CELLS, "adj_close")
-        for rows in _read_by_header(spark, folder, "*.csv*", required)
+        for rows in _read_by_header(spark, folder, "*.csv*", required, multi_line=False)
     )
 
 
-def _reader(
-    spark: SparkSession, paths: str | list[str], may_split: bool = True
-) -> DataFrameReader:
-    """A reader that splits large files over many tasks, unless a cell holds a line break.
+def read_legacy_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy news files as rows of Bronze news. Titles may span lines.
 
-    Such a cell leaves a line with an odd number of quotes, and its file must be read whole.
+    A file needs only `date` and `news`. If it names no table, its rows were in the main one.
     """
-    lines = spark.read.text(paths)
-    splits_files = (
-        may_split
-        and not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
-        and lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    defaults = {"source_table": F.lit(BRONZE_NEWS.name), "forum": F.lit(None).cast("string")}
+    return union_all(
+        _with_defaults(rows, defaults).select(*BRONZE_NEWS.columns)
+        for rows in _read_by_header(spark, folder, "*.csv*", ("date", "news"), multi_line=True)
     )
-    return spark.read.options(**_DIALECT, multiLine=not splits_files)
+
+
+def _reader(spark: SparkSession, multi_line: bool, line_end: str) -> DataFrameReader:
+    """Naming the line end keeps other line breaks inside quoted cells as they are."""
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    return reader.option("lineSep", line_end) if multi_line else reader
 
 
 def _read_by_header(
-    spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
+    spark: SparkSession, folder: str, pattern: str, required: Sequence[str], multi_line: bool
 ) -> list[DataFrame]:
     """One DataFrame of text cells for each order of columns that the folder's files use.
 
     Spark binds all files of one read to a single header, by position, so the files are grouped
     by their own header. Lines that bring no `seq` are numbered by file path and place in the file.
     """
-    headers = _headers(spark, folder, pattern, required)
-    in_order = pa.table({"path": sorted(headers), "file": range(len(headers))})
-    numbers = spark.createDataFrame(in_order)
-    layouts = []
-    for header in sorted(set(headers.values())):
+    headers, layouts = _headers(spark, folder, pattern), defaultdict(list)
+    for path, header in headers.items():
+        layouts[header].append(path)
+
+    def read(header: str, paths: list[str]) -> DataFrame:
         names = [cell.strip().lower().replace(" ", "_") for cell in _header_cells(header)]
-        paths = [path for path in headers if headers[path] == header]
-        # In a file that is not split, the lines keep their order within one partition.
-        reader = _reader(spark, paths, may_split="seq" in names)
-        place = {"path": _file_path(), "line": F.monotonically_increasing_id() % IDS_PER_PARTITION}
-        rows = reader.csv(paths, schema=ddl(dict.fromkeys(names, "string"))).withColumns(place)
-        origin = {
-            "seq": F.col("file") * IDS_PER_PARTITION + F.col("line"),
-            "file_name": F.substring_index("path", "/", -1),
-        }
-        rows = _with_defaults(rows if "seq" in names else rows.join(numbers, "path"), origin)
-        layouts.append(rows.withColumn("seq", F.col("seq").cast("bigint")))
-    return layouts
-
-
-def _headers(
-    spark: SparkSession, folder: str, pattern: str, required: Sequence[str]
-) -> dict[str, str]:
-    """Each file's path with its header, the first line that names every required column."""
-    if not filesystem.exists(spark, folder):
-        raise MissingInputError(f"There is no folder {folder}.")
-    lines = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    names_all = reduce(and_, (F.lower("value").contains(name) for name in required))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    headers = dict(
-        lines.where(names_all)
-        .select(_file_path().alias("path"), "value", place.alias("place"))
-        .groupBy("path")
-        .agg(F.min_by("value", "place"))
-        .collect()
-    )
-    if len(headers) < len(lines.inputFiles()):
-        stray = lines.where(~_file_path().isin(list(headers))).select(_file_path()).first()
-        if stray is not None:
-            raise TapelakeError(f"The file {stray[0]} lacks the columns {list(required)}.")
+        if missing := sorted(set(required) - set(names)):
+            raise TapelakeError(f"The file {paths[0]} lacks the columns {missing}.")
+        reader = _reader(spark, multi_line, _line_end(header))
+        rows = reader.csv(paths, schema=ddl(dict.fromkeys(names, "string")))
+        # A part of a file has fewer lines than bytes, so it never reaches the next part's numbers.
+        line = F.monotonically_increasing_id() % IDS_PER_PARTITION
+        line += F.col("_metadata.file_block_start")
+        rows = rows.withColumns({"path": _file_path(), "line": line})
+        rows = _with_defaults(rows, {"file_name": F.substring_index("path", "/", -1)})
+        if "seq" in names:
+            return rows.withColumn("seq", F.col("seq").try_cast("bigint"))
+        files = pa.table({"path": list(headers), "file": range(len(headers))})
+        numbered = rows.join(as_lookup(spark.createDataFrame(files)), "path", "left")
+        return numbered.withColumn("seq", F.col("file") * _NUMBERS_PER_FILE + F.col("line"))
+
+    return [read(*layout) for layout in layouts.items()]
+
+
+def _headers(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
+    """In order, the path of each file that is not blank, with its first line. No more is read."""
+
+    def first_line(path: str) -> str:
+        start = filesystem.read_bytes(spark, path, _LONGEST_HEADER)
+        return start.lstrip().partition(b"\n")[0].decode(errors="replace")
+
+    root, files = filesystem.qualified(spark, folder), filesystem.data_files(spark, folder)
+    paths = [f"{root}/{file}" if file else root for file in files]
+    paths = [path for path in paths if fnmatchcase(path.rpartition("/")[2], pattern)]
+    lines = filesystem.for_each(first_line, paths)
+    headers = {path: line for path, line in zip(paths, lines) if line}
     if not headers:
         raise MissingInputError(f"There are no {pattern} files with lines in {folder}.")
     return headers
@@ -159,8 +167,12 @@ def _file_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
+def _line_end(header: str) -> str:
+    return "\r\n" if header.endswith("\r") else "\n"
+
+
 def _header_cells(line: str) -> list[str]:
-    return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+    return next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}").partition("\r")[0]]))
 
 
 def _with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

@@ -1,13 +1,34 @@
 """The little that the lake asks of a file system, for any URI that Hadoop can open."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from typing import TypeVar
+
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+_CONCURRENT_REQUESTS = 16
+
 
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def for_each(request: Callable[..., T], items: Iterable) -> list[T]:
+    """Make a small request per item, several at a time, since each mostly waits for the storage."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, items))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme and host that Spark reports its files under."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _open(spark, path)
@@ -22,12 +43,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file under a folder that Spark would read, by its path from there."""
+    file_system, location = _open(spark, folder)
+    if file_system.isFile(location):
+        return {"": file_system.getFileStatus(location).getLen()}
+    waiting, sizes = [("", location)] if file_system.exists(location) else [], {}
+    while waiting:
+        prefix, parent = waiting.pop()
+        for status in file_system.listStatus(parent):
+            path = status.getPath()
+            if (name := path.getName()).startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                waiting.append((f"{prefix}{name}/", path))
+            else:
+                sizes[prefix + name] = status.getLen()
+    return dict(sorted(sizes.items()))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _open(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """A small file, or the start of any file, decompressed as its name suggests."""
+    file_system, location = _open(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stream = codecs(file_system.getConf()).getCodec(location), file_system.open(location)
+    with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+        return bytes(content.readAllBytes() if limit is None else content.readNBytes(limit))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file to a path that is not in use."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Leave a marker, an empty folder, which is harmless to leave twice or from two threads."""
     file_system, location = _open(spark, path)
@@ -36,9 +92,11 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that is not in use."""
+    """Move a file to a path that is not in use. Repeating a finished move does nothing."""
     file_system, origin = _open(spark, source)
     _, destination = _open(spark, target)
+    if file_system.exists(destination) and not file_system.exists(origin):
+        return
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"Cannot move {source} to {target}.")

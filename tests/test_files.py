@@ -60,17 +60,46 @@ def test_an_empty_file_is_skipped_but_one_without_the_columns_is_an_error(spark,
         csv_files.read_legacy_prices(spark, str(tmp_path), "AAA")
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_export_is_split_if_it_can_be(spark, tmp_path, monkeypatch, last_name, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2**20)
+@pytest.mark.parametrize(("last_name", "multi_line"), [('a ""b"", c', False), ("two\nlines", True)])
+def test_an_export_is_split_if_it_is_declared_single_line(spark, tmp_path, last_name, multi_line):
     path = tmp_path / "names.csv"
     path.write_text("id,name\n" + f"0,{'x' * 100}\n" * 90_000 + f'1,"{last_name}"\n')
-    rows = csv_files.read_export(spark, str(path), {"id": "int", "name": "string"})
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    rows = csv_files.read_export(spark, str(path), {"id": "int", "name": "string"}, multi_line)
+    assert (rows.rdd.getNumPartitions() == 1) == multi_line
     assert rows.count() == 90_001
     assert values(rows.where("id = 1"), "name") == [last_name.replace('""', '"')]
 
 
+def test_quotes_inside_bare_cells_do_not_end_a_row_early(spark, tmp_path):
+    path = tmp_path / "disks.csv"
+    path.write_text('a,b,c\n5" disk,"l1\nl2",3" disk\n')
+    assert values(csv_files.read_export(spark, str(path))) == [('5" disk', "l1\nl2", '3" disk')]
+
+
+@pytest.mark.parametrize(
+    ("read", "cells"),
+    [
+        (csv_files.read_vendor_files, csv_files.VENDOR_CELLS),
+        (csv_files.read_legacy_prices, csv_files.LEGACY_CELLS),
+    ],
+)
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path, read, cells):
+    lines = [f"S{number},1,1,1,1,1,1" for number in range(100)]
+    lines[2] = 'S2,1,"1,1,1,1,1'
+    content = "\n".join([",".join(cells), *lines]).encode()
+    (tmp_path / "prices.csv.gz").write_bytes(gzip.compress(content))
+    rows = values(read(spark, str(tmp_path)), "seq", cells[0], "low")
+    assert [row[1:] for row in rows] == [(f"S{n}", None if n == 2 else "1") for n in range(100)]
+
+
+def test_lines_keep_their_order_in_a_file_that_is_split(spark, tmp_path):
+    lines = (f"{'x' * 100},1,1,1,1,{number}\n" for number in range(90_000))
+    (tmp_path / "one.csv").write_text("date,open,high,low,close,volume\n" + "".join(lines))
+    rows = csv_files.read_legacy_prices(spark, str(tmp_path / "one.csv"), "AAA")
+    assert rows.rdd.getNumPartitions() > 1
+    assert [int(volume) for _, volume in values(rows, "seq", "volume")] == list(range(90_000))
+
+
 def test_legacy_prices_keep_an_adjusted_close_if_they_have_one(spark, tmp_path):
     (tmp_path / "with.csv").write_text(
         "Date,Open,High,Low,Close,Volume,Adj Close\n"
