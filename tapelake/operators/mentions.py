@@ -6,6 +6,8 @@ into the pieces that could be a symbol, and those are joined to the symbols by e
 
 from collections import defaultdict
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ DEFAULT_SYMBOL = "ZIDX"
 # Letters, numbers and dots, without dots at either end.
 _WORD = r"[\p{L}\p{N}](?:[\p{L}\p{N}.]*[\p{L}\p{N}])?"
 
-# From this index on, the places of a long symbol share one alphabet.
-_LAST_PLACE = 8
+# The most beginnings of symbols that tasks search for, and the lengths that these may be cut to.
+MAX_LEADS = 500_000
+_LEAD_LENGTHS = (12, 6, 4, 2)
 
 
 def known_symbols(securities: DataFrame) -> DataFrame:
@@ -61,23 +64,38 @@ def _join_pieces(news: DataFrame, symbols: DataFrame, pieces: Column) -> DataFra
 
 
 def _substrings(symbols: DataFrame) -> Column:
-    """A headline's overlapping pieces that are shaped like some symbol.
+    """A headline's pieces that begin like some symbol and have its length.
 
-    Such a piece has a symbol's length, and in each place a character that a symbol of that length
-    has there. Only those alphabets are collected, however many symbols there are.
+    One pass of an automaton finds them, however many symbols there are. Unless the beginnings had
+    to be cut short, every piece is a symbol.
     """
-    characters = F.posexplode(F.split("symbol", "")).alias("index", "character")
-    found = (
-        symbols.select(F.length("symbol").alias("length"), characters)
-        .groupBy("length", F.least("index", F.lit(_LAST_PLACE)))
-        .agg(F.sort_array(F.collect_set(F.ascii("character"))))
-        .collect()
-    )
-    shapes = defaultdict(str)
-    for length, place, code_points in sorted(found):
-        alphabet = "".join(rf"\x{{{code_point:x}}}" for code_point in code_points)
-        repeats = f"{{{length - place}}}" if place == _LAST_PLACE else ""
-        shapes[length] += f"[{alphabet}]{repeats}"
-    overlapping = (F.lit(f"(?=({shape}))") for shape in shapes.values())
-    pieces = (F.regexp_extract_all(F.upper("news"), pattern, 1) for pattern in overlapping)
-    return F.concat(F.array().cast("array<string>"), *pieces)
+    automaton = ahocorasick.Automaton()
+    for lead, lengths in _leads(symbols).items():
+        automaton.add_word(lead, [(1 - len(lead), 1 - len(lead) + length) for length in lengths])
+    if not len(automaton):
+        return F.array().cast("array<string>")
+    automaton.make_automaton()
+
+    def pieces_of(title: str) -> list[str]:
+        found = automaton.iter(title)
+        return [title[at + start : at + stop] for at, spans in found for start, stop in spans]
+
+    @F.arrow_udf("array<string>")
+    def pieces(titles: pa.Array) -> pa.Array:
+        return pa.array(map(pieces_of, titles.fill_null("").to_pylist()), pa.list_(pa.string()))
+
+    return pieces(F.upper("news"))
+
+
+def _leads(symbols: DataFrame) -> dict[str, list[int]]:
+    """The longest beginnings that are few enough to collect, each with its symbols' lengths."""
+
+    def cut_to(length: int) -> DataFrame:
+        return symbols.select(F.substring("symbol", 1, length), F.length("symbol")).distinct()
+
+    attempts = (cut_to(length).limit(MAX_LEADS + 1).collect() for length in _LEAD_LENGTHS)
+    rows = next((rows for rows in attempts if len(rows) <= MAX_LEADS), None)
+    leads = defaultdict(list)
+    for lead, length in cut_to(1).collect() if rows is None else rows:
+        leads[lead].append(length)
+    return leads

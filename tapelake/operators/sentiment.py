@@ -12,12 +12,13 @@ from tapelake.functions.lexicons import NEGATIVE_TERMS, POSITIVE_TERMS
 from tapelake.functions.text import contains_any
 from tapelake.operators.indicators import SHORT_WINDOW_SESSIONS, last_sessions, with_daily_return
 from tapelake.operators.joins import as_lookup
-from tapelake.session import materialize
 
 # The sentiment classes as they are displayed, and their order.
 POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("Positif", "Neutre", "Négatif")
+COUNT_COLUMNS = {POSITIVE: "positive_count", NEUTRAL: "neutral_count", NEGATIVE: "negative_count"}
 
 SAMPLE_SIZE = 50_000
+_PILOT_SHARE = 32
 
 
 def with_sentiment(
@@ -45,17 +46,31 @@ def sentiment_distribution(classed_mentions: DataFrame) -> DataFrame:
     )
 
 
+def daily_sentiment(classed_mentions: DataFrame) -> DataFrame:
+    """Per symbol and day, the mentions of each class, and all as a share of its busiest day."""
+    counts = (F.count_if(F.col("sentiment") == kind).alias(n) for kind, n in COUNT_COLUMNS.items())
+    total = sum(map(F.col, COUNT_COLUMNS.values()))
+    return (
+        classed_mentions.where(F.col("date").isNotNull())
+        .groupBy("symbol", "date")
+        .agg(*counts)
+        .withColumn("intensity", total / F.max(total).over(Window.partitionBy("symbol")))
+    )
+
+
 def sample_mentions(mentions: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of `size` headlines per symbol, or all if there are fewer.
 
     Every mention draws a number from its hash, and the lowest draws win. High draws are
     discarded before the shuffle, so even the hottest symbol sorts little more than `size` rows.
+    Which symbols are hot is learnt from a small share of the headlines.
     """
-    mentions = materialize(mentions)
     # Ten standard deviations of slack: the chance of keeping too few is below 1e-20.
     expected_survivors = size + 10 * math.sqrt(size) + 100
     draw = F.xxhash64(F.lit(seed), "symbol", "seq") / 2.0**64 + 0.5
-    crowded = mentions.groupBy("symbol").count().where(F.col("count") > expected_survivors)
+    pilot, seen = mentions.where(F.hash("seq") % _PILOT_SHARE == 0), F.count("*")
+    at_least = (_PILOT_SHARE * (seen - 10 * F.sqrt(seen))).alias("count")
+    crowded = pilot.groupBy("symbol").agg(at_least).where(F.col("count") > expected_survivors)
     keep_below = F.coalesce(expected_survivors / F.col("count"), F.lit(1.0))
     lowest_first = Window.partitionBy("symbol").orderBy(draw, "seq")
     return (

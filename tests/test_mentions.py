@@ -1,7 +1,9 @@
 """The jumbled headlines here are made up for the test."""
 
 import random
+import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapelake.operators import mentions, sentiment
@@ -16,7 +18,9 @@ def securities(*symbols):
     return landed("securities", [(symbol, None, None) for symbol in symbols])
 
 
-def test_substring_mentions_match_a_plain_search_for_any_symbol(spark):
+@pytest.mark.parametrize("max_leads", [mentions.MAX_LEADS, 80, 1])
+def test_substring_mentions_match_a_plain_search_for_any_symbol(spark, monkeypatch, max_leads):
+    monkeypatch.setattr(mentions, "MAX_LEADS", max_leads)
     chance = random.Random(4)
 
     def jumble(longest: int) -> str:
@@ -33,6 +37,20 @@ def test_substring_mentions_match_a_plain_search_for_any_symbol(spark):
     )
 
 
+def test_a_full_market_proposes_no_more_pieces_than_it_has_mentions(spark):
+    chance = random.Random(5)
+
+    def letters() -> str:
+        return "".join(chance.choices(string.ascii_uppercase, k=chance.randint(1, 5)))
+
+    symbols = {letters() for _ in range(20_000)}
+    texts = [" ".join(letters() for _ in range(15)) for _ in range(100)]
+    known = mentions.known_symbols(securities(*symbols))
+    pieces = titles(*texts).select("seq", F.explode(F.array_distinct(mentions._substrings(known))))
+    expected = [(seq, name) for seq, text in enumerate(texts) for name in symbols if name in text]
+    assert len(symbols) > 10_000 and values(pieces) == sorted(expected)
+
+
 def test_a_mention_at_the_end_of_a_very_long_text_is_found(spark):
     long = titles("abc é " * 200_000 + "abcd")
     assert values(mentions.company_mentions(long, securities("ABCD")), "symbol") == ["ABCD"]
