@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -76,16 +77,19 @@ class Warehouse:
         """Replace a database table with `rows`, in parallel batches of inserts.
 
         A task whose executor is lost just after its commit runs again and inserts its rows twice.
-        So the rows are counted afterwards, and the table is written anew if they do not add up.
+        So they go into a staging table, which is written anew if they do not add up. The old table
+        stays in use until that one takes its name.
         """
-        name, expected = self.name_of(table), rows.count()
+        staged = replace(table, name=f"{table.name}_loading")
+        name, expected = self.name_of(staged), rows.count()
         flat = rows.withColumns({column: F.to_json(column) for column in _array_columns(table)})
         writer = flat.write.format("jdbc").options(
             **{"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": self.connections, **self.options}
         )
         for _ in range(_WRITE_ATTEMPTS):
             writer.save(mode="overwrite", url=self.url, dbtable=name)
-            if self.row_count(table) == expected:
+            if self.row_count(staged) == expected:
+                self._rename(name, self.name_of(table))
                 return
         raise TapelakeError(f"The warehouse table {name} does not hold its {expected} rows.")
 
@@ -122,6 +126,27 @@ class Warehouse:
         relations = {alias: self.read(table) for alias, table in tables.items()}
         return run_sql(self.spark, statement, relations, parameters)
 
+    def _rename(self, staged: str, live: str) -> None:
+        """Put one table in the place of another in a single transaction, which Spark cannot."""
+        jvm = self.spark._jvm
+        sql = jvm.org.apache.spark.sql
+        jdbc = sql.execution.datasources.jdbc
+        settings = jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = jdbc.JdbcOptionsInWrite(self.url, live, settings)
+        connect = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        with closing(connect.apply(-1)) as connection:
+            exists = jdbc.JdbcUtils.tableExists(connection, options)
+            connection.setAutoCommit(False)
+            try:
+                if exists:
+                    connection.createStatement().executeUpdate(f"DROP TABLE {live}")
+                connection.createStatement().executeUpdate(rename.format(staged, live))
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _reader(self) -> DataFrameReader:
         options = {"fetchsize": _ROWS_PER_EXCHANGE, **self.options}
         return self.spark.read.format("jdbc").options(**options, url=self.url)
