@@ -6,20 +6,33 @@ import logging
 import signal
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.errors import TapelakeError, UnknownNameError
+from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.ml.validation import HOLDOUT_YEAR
 from tapelake.operators import posts
 from tapelake.operators.candles import Buckets
+from tapelake.operators.mentions import DEFAULT_SYMBOL
+from tapelake.parameters import keyword_arguments, parse_date
 from tapelake.plans import bronze, lakehouse, monitoring, refresh, training, warehousing
-from tapelake.queries import heatmap, ingest, layers, models, news, prices, streams, warehouse
+from tapelake.queries import (
+    heatmap,
+    ingest,
+    layers,
+    models,
+    news,
+    pages,
+    prices,
+    streams,
+    warehouse,
+)
 from tapelake.queries import monitoring as monitoring_queries
 from tapelake.session import build_session
 from tapelake.sources.lake import Lake
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import BATCH_BYTES, Landing
 from tapelake.sources.tables import CATALOGUE, ML_MODELS, Grain
 from tapelake.sources.views import run_sql
 from tapelake.sources.warehouse import Warehouse
@@ -35,7 +48,7 @@ Arguments = argparse.Namespace
 QUERIES = {
     name: function
     for module in (
-        ingest, layers, streams, prices, heatmap, news, models, warehouse, monitoring_queries
+        ingest, layers, streams, prices, heatmap, news, models, pages, warehouse, monitoring_queries
     )
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
@@ -71,7 +84,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Run Bronze, Silver, Gold, training, publishing and the report."""
     lake, database = _lake(spark, args), Warehouse.configured(spark)
-    lakehouse.full_run(lake, _landing(spark, args), _bronze_options(args), args.year, database)
+    options = (_bronze_options(args), args.year, database, _row_options(args))
+    lakehouse.full_run(lake, _landing(spark, args), *options)
     monitoring.batch_metrics(lake).show(truncate=False)
 
 
@@ -92,7 +106,8 @@ def run_gold(spark: SparkSession, args: Arguments) -> None:
 
 def run_train(spark: SparkSession, args: Arguments) -> None:
     """Tune, evaluate and save a direction model per symbol."""
-    lake, options = _lake(spark, args), (args.year, args.tune, args.refit_on_all)
+    lake = _lake(spark, args)
+    options = (args.year, args.tune, args.refit_on_all, _row_options(args))
     if args.from_gold:
         training.train_from_gold(lake, *options)
     else:
@@ -103,10 +118,10 @@ def run_score(spark: SparkSession, args: Arguments) -> None:
     """Predict each symbol's next open with its saved model."""
     lake = _lake(spark, args)
     if args.from_gold:
-        rows = training.gold_rows(lake)
+        rows = training.gold_rows(lake, _row_options(args))
     else:
         symbols = lake.read(ML_MODELS).select("symbol")
-        rows = training.warehouse_rows(lake, _landing(spark, args), symbols)
+        rows = training.warehouse_rows(lake, _landing(spark, args), symbols, _row_options(args))
     _deliver(training.score_latest(lake, rows), args)
 
 
@@ -122,32 +137,43 @@ def run_report(spark: SparkSession, args: Arguments) -> None:
 
 def run_update(spark: SparkSession, args: Arguments) -> None:
     """Merge newly fetched pages into Bronze and refresh what they affect."""
-    refresh.daily_update(_lake(spark, args), _landing(spark, args).read("api_pages"))
+    lake, fetched = _lake(spark, args), _landing(spark, args).read("api_pages")
+    latencies = refresh.daily_update(lake, fetched, bronze.news_table(args.news_table))
+    if args.report:
+        monitoring.report_run(lake, latencies)
+
+
+def run_migrate(spark: SparkSession, args: Arguments) -> None:
+    """Load legacy price and news CSV files, and build every layer from them."""
+    lake = _lake(spark, args)
+    built = lakehouse.migrate_legacy(lake, args.prices, args.news, args.news_table, args.symbol)
+    monitoring.report_run(lake, built)
 
 
 def run_news(spark: SparkSession, args: Arguments) -> None:
     """Ingest fetched posts: replace the news, append to it, or resume the forums' tables."""
     lake, landed = _lake(spark, args), _landing(spark, args).read("api_pages")
-    pages = posts.requested_pages(landed, args.news_from, args.news_to, args.forums)
+    fetched = posts.requested_pages(landed, args.news_from, args.news_to, args.forums)
     if args.resume:
-        bronze.resume_forums(lake, pages)
+        bronze.resume_forums(lake, fetched)
         return
     if args.newest:
-        chosen = posts.recent_posts(pages, args.newest)
+        chosen = posts.recent_posts(fetched, args.newest)
     else:
-        chosen = posts.history_posts(pages, args.max_per_day, args.max_total)
+        chosen = posts.history_posts(fetched, args.max_per_day, args.max_total)
     (bronze.append_posts if args.append else bronze.load_posts)(lake, chosen)
 
 
 def run_merge_news(spark: SparkSession, args: Arguments) -> None:
-    """Merge the forums' news tables into the main one."""
-    bronze.merge_news(_lake(spark, args), args.tables)
+    """Merge the forums' news tables and the main one into one table."""
+    bronze.merge_news(_lake(spark, args), args.tables, bronze.news_table(args.news_table))
 
 
 def run_import(spark: SparkSession, args: Arguments) -> None:
     """Import CSV exports into the warehouse database, or into the lake if there is none."""
     target = Warehouse.configured(spark) or _lake(spark, args)
-    for table in warehousing.import_exports(target, args.exports, args.tables, args.dry_run):
+    options = (args.tables, args.dry_run, args.single_line)
+    for table in warehousing.import_exports(target, args.exports, *options):
         print(table if args.dry_run else f"{table}: {target.read(table).count()} rows")
 
 
@@ -156,16 +182,21 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     job = STREAMS[args.job](_lake(spark, args), args.name or args.job, args)
     landing = _landing(spark, args)
     if args.replay:
-        replay(landing.read(job.input_name), job, args.replay)
+        replay(landing.read(job.input_name), job, args.replay, batch_bytes=args.batch_bytes)
     else:
         for interrupt in (signal.SIGINT, signal.SIGTERM):
             signal.signal(interrupt, lambda *_: job.request_stop())
-        job.run(landing.stream(job.input_name, args.max_files), args.every)
+        job.run(landing.stream(job.input_name, args.batch_bytes), args.every)
 
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query over a landing folder."""
-    _deliver(QUERIES[args.name](spark, args.landing), args)
+    """Run a ready-made query over a landing folder, a stored lake or both."""
+    query, lake = QUERIES[args.name], Lake(spark, args.lake) if args.lake else None
+    imported = args.market_tables == "warehouse" or args.landing is None
+    market = (Warehouse.configured(spark) or lake) if imported else None
+    symbols = args.symbols and [symbol.strip().upper() for symbol in args.symbols]
+    inputs = Landing(spark, args.landing, market, lake, symbols, args.default_symbol)
+    _deliver(query(spark, inputs, **keyword_arguments(query, args.set)), args)
 
 
 def run_statement(spark: SparkSession, args: Arguments) -> None:
@@ -174,14 +205,14 @@ def run_statement(spark: SparkSession, args: Arguments) -> None:
     for alias, name in args.table:
         if name not in CATALOGUE:
             raise UnknownNameError(f"There is no table {name!r} among {sorted(CATALOGUE)}.")
-        tables[alias] = lake.read(CATALOGUE[name], lineage=True)
+        tables[alias] = lake.view(CATALOGUE[name], args.start, args.end)
     _deliver(run_sql(spark, args.statement, tables), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """All commands with their options."""
-    lake, landing, days, loading, year, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    lake, market, days, loading, year, rows, target, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     lake.add_argument("--lake", required=True, help="the lake's root folder or URI")
     lake.add_argument("--batch-id", help="ties separately run stages together; new by default")
@@ -191,18 +222,24 @@ def build_parser() -> argparse.ArgumentParser:
         default="month",
         help="the period that a new lake is partitioned by",
     )
-    landing.add_argument("--landing", required=True, help="the folder of raw inputs")
-    landing.add_argument(
+    market.add_argument(
         "--market-tables",
         choices=["landing", "warehouse"],
         default="landing",
         help="read bars, splits and securities as landed, or from where `import` put them",
     )
-    days.add_argument("--news-from", type=date.fromisoformat, help="the first day of posts")
-    days.add_argument("--news-to", type=date.fromisoformat, help="the last day of posts")
+    landing = argparse.ArgumentParser(add_help=False, parents=[market])
+    landing.add_argument("--landing", required=True, help="the folder of raw inputs")
+    days.add_argument("--news-from", type=parse_date, help="the first day of posts")
+    days.add_argument("--news-to", type=parse_date, help="the last day of posts")
     loading.add_argument("--refresh", action="store_true", help="reload instead of reusing Bronze")
     loading.add_argument("--keep-vendor-lines", action="store_true", help="store all raw lines too")
     year.add_argument("--year", type=int, default=HOLDOUT_YEAR, help="the holdout year")
+    rows.add_argument("--stop-words", nargs="+", default=STOP_WORDS, help="words, or 'english'")
+    rows.add_argument("--feature-lag", type=int, default=0, help="1 removes the look-ahead")
+    rows.add_argument("--whole-word", action="store_true", help="match whole finance terms only")
+    rows.add_argument("--max-gap-days", type=int, help="keep equal splits further apart separate")
+    target.add_argument("--news-table", default="news", help="the Bronze table that takes the news")
     output.add_argument("--output", help="a new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="the rows shown without --output")
 
@@ -217,23 +254,30 @@ def build_parser() -> argparse.ArgumentParser:
 
     on_by_default = {"action": argparse.BooleanOptionalAction, "default": True}
 
-    command("run", run_all, lake, landing, loading, days, year)
+    command("run", run_all, lake, landing, loading, days, year, rows)
     command("bronze", run_bronze, lake, landing, loading, days)
     command("silver", run_silver, lake)
     command("gold", run_gold, lake)
 
-    option = command("train", run_train, lake, landing, year)
+    option = command("train", run_train, lake, landing, year, rows)
     option("--symbols", nargs="+", help="train these instead of the training list")
     option("--from-gold", action="store_true", help="train every symbol of the Gold table")
     option("--tune", help="choose each symbol's setting by cross-validation", **on_by_default)
     option("--refit-on-all", help="save a model that includes the holdout year", **on_by_default)
 
-    option = command("score", run_score, lake, landing, output)
+    option = command("score", run_score, lake, landing, rows, output)
     option("--from-gold", action="store_true", help="for models that were trained from Gold")
 
     command("publish", run_publish, lake)
     command("report", run_report, lake)
-    command("update", run_update, lake, landing)
+
+    option = command("update", run_update, lake, landing, target)
+    option("--report", action="store_true", help="also measure the whole tables and save a report")
+
+    option = command("migrate", run_migrate, lake, target)
+    option("--prices", required=True, help="a folder of legacy price files")
+    option("--news", required=True, help="a folder of legacy news files")
+    option("--symbol", help="the symbol of price files that name none")
 
     option = command("news", run_news, lake, landing, days)
     option("--forums", nargs="+", help="only these forums")
@@ -243,20 +287,21 @@ def build_parser() -> argparse.ArgumentParser:
     option("--append", action="store_true", help="add absent posts instead of replacing the table")
     option("--resume", action="store_true", help="extend each forum's table after its last day")
 
-    option = command("merge-news", run_merge_news, lake)
+    option = command("merge-news", run_merge_news, lake, target)
     option("--tables", nargs="+", help="only these news tables")
 
     option = command("import", run_import, lake)
     option("--exports", required=True, help="a folder of <schema>/<table>.csv")
     option("--tables", nargs="+", help="only these tables")
+    option("--single-line", nargs="+", default=(), help="tables without line breaks in cells")
     option("--dry-run", action="store_true", help="list the tables and write nothing")
 
     option = command("stream", run_stream, lake, landing)
     option("job", choices=STREAMS)
     option("--name", help="names the checkpoint and output folders; the job by default")
     option("--every", help="keep running at an interval such as '1 minute'")
-    option("--max-files", type=int, help="the most files per batch")
-    option("--replay", type=int, metavar="BATCHES", help="deliver a recording in this many batches")
+    option("--batch-bytes", type=int, default=BATCH_BYTES, help="the most file bytes per batch")
+    option("--replay", type=int, metavar="BATCHES", help="deliver a recording in so many or more")
     option("--mode", default="minute", help="'day' for day candles")
     option("--seconds", type=int, default=60, help="the length of an intraday candle")
     option("--limit", type=int, help="the candles after which arrival-log stops a symbol")
@@ -264,13 +309,19 @@ def build_parser() -> argparse.ArgumentParser:
     option("--table", help="upsert candles into Bronze", **on_by_default)
     option("--csv", action="store_true", help="append candles to CSV files")
 
-    option = command("query", run_query, output)
+    option = command("query", run_query, market, output)
     option("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
-    option("--landing", required=True, help="the folder of raw inputs")
+    option("--landing", help="the folder of raw inputs")
+    option("--lake", help="read the layers, models and reports that are stored here")
+    option("--symbols", nargs="+", help="only these symbols")
+    option("--default-symbol", default=DEFAULT_SYMBOL, help="the one that all headlines concern")
+    option("--set", nargs="+", default=(), metavar="NAME=VALUE", help="the query's own parameters")
 
     option = command("sql", run_statement, lake, output)
     option("statement")
     option("--table", nargs=2, action="append", default=[], metavar=("ALIAS", "LAYER.NAME"))
+    option("--start", type=parse_date, help="the first day that daily tables show")
+    option("--end", type=parse_date, help="the last day that daily tables show")
     return parser
 
 
@@ -290,6 +341,10 @@ def _bronze_options(args: Arguments) -> lakehouse.BronzeOptions:
     )
 
 
+def _row_options(args: Arguments) -> training.RowOptions:
+    return training.RowOptions(*(getattr(args, each.name) for each in fields(training.RowOptions)))
+
+
 def _buckets(args: Arguments) -> Buckets:
     return Buckets.of_mode(args.mode, args.seconds)
 

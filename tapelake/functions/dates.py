@@ -1,6 +1,6 @@
 """Days and instants. Values outside the years 1 to 9999 count as unreadable and give null."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ def floor_to_seconds(instant: Column | str, width: int) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(width)))
 
 
+def month_ends(start: date, end: date) -> tuple[date, ...]:
+    """The last days of months within an inclusive range."""
+    days = (start + timedelta(offset) for offset in range((end - start).days + 1))
+    return tuple(day for day in days if (day + timedelta(1)).day == 1)
+
+
 def in_range(day: Column, start: date | None, end: date | None) -> Column:
     """Whether a day lies in an inclusive range. A bound of None leaves that side open."""
     inside = F.lit(True)

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.errors import ConfigurationError
 from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.functions.text import strip
 from tapelake.operators.digest import MISSING_TITLE, first_titles
@@ -15,8 +17,10 @@ from tapelake.operators.news import daily_news_figures
 from tapelake.operators.prices import SESSION_KEY
 from tapelake.session import materialize
 
-PRICE_FEATURES = ("daily_return_pct", "volatility_5d")
-NUMERIC_FEATURES = (*PRICE_FEATURES, "news_count", "finance_news_ratio")
+NUMERIC_FEATURES = ("daily_return_pct", "volatility_5d", "news_count", "finance_news_ratio")
+
+# In place of a list of stop words, this stands for Spark's English one.
+ENGLISH = "english"
 
 # The most text that is broadcast. Cut into terms, it takes about ten times as much room.
 BROADCAST_TEXT_BYTES = 16 * 2**20
@@ -31,12 +35,14 @@ class TrainingSet:
 
     `sessions` has one narrow row per symbol and date, and `texts` one `headline_text` per date.
     So a text is tokenised once, not once per symbol, and need not travel through shuffles.
+    The sessions' column `text_day` says whose text each of them takes.
     """
 
     sessions: DataFrame
     texts: DataFrame
     texts_fit_broadcast: bool = False
     stop_words: Sequence[str] = STOP_WORDS
+    text_day: str = "date"
 
     def per_day(self, rows: DataFrame) -> DataFrame:
         """Prepare rows derived from `texts` for a join: broadcast if measured small, else not."""
@@ -46,23 +52,48 @@ class TrainingSet:
         """The same texts with other sessions."""
         return replace(self, sessions=sessions)
 
+    def with_stop_words(self, words: str | Sequence[str]) -> "TrainingSet":
+        """The same rows, tokenised without these words, or without all of `ENGLISH`."""
+        words = [words] if isinstance(words, str) else [word.lower() for word in words]
+        if words == [ENGLISH]:
+            words = StopWordsRemover.loadDefaultStopWords(ENGLISH)
+        return replace(self, stop_words=words)
+
+    def lagged(self, rows: int) -> "TrainingSet":
+        """Each row's date and label with the text and features of an earlier one, if there is one.
+
+        A label spans open to next open while a row's own features include the close in between,
+        so only a lag of 1 or more shows what could have been known in time.
+        """
+        if rows < 0:
+            raise ConfigurationError("A feature lag cannot be negative.")
+        if rows == 0:
+            return self
+        taken = {"text_date": self.text_day, **{name: name for name in NUMERIC_FEATURES}}
+        earlier = {name: F.lag(own, rows).over(by_session()) for name, own in taken.items()}
+        sessions = self.sessions.withColumns(earlier).dropna(subset=["text_date"])
+        return replace(self, sessions=sessions, text_day="text_date")
+
+    def documents(self, *columns: str) -> DataFrame:
+        """Some columns of each session, with the `date` of its text."""
+        return self.sessions.select(*columns, F.col(self.text_day).alias("date"))
+
+    def attach(self, sessions: DataFrame, days: DataFrame) -> DataFrame:
+        """Give sessions what was derived from their texts."""
+        return sessions.join(days.withColumnRenamed("date", self.text_day), self.text_day)
+
     def rows(self) -> DataFrame:
         """Both parts as one table."""
-        joined = self.sessions.join(self.per_day(self.texts), "date")
+        joined = self.attach(self.sessions, self.per_day(self.texts))
         return joined.select(*SESSION_KEY, "label", "headline_text", *NUMERIC_FEATURES)
 
 
-def from_warehouse(adjusted: DataFrame, news: DataFrame, feature_lag: int = 0) -> TrainingSet:
+def from_warehouse(adjusted: DataFrame, news: DataFrame) -> TrainingSet:
     """Rows from split-adjusted sessions and cleaned news. Volatility is that of the returns.
 
-    Labels and windows come first, so sessions without news still count as neighbours. A label
-    spans open to next open while the price features include the close in between; a
-    `feature_lag` of 1 takes them from the session before and removes that look-ahead.
+    Labels and windows come first, so sessions without news still count as neighbours.
     """
     sessions = with_next_open_label(with_return_volatility(adjusted))
-    if feature_lag:
-        lagged = {name: F.lag(name, feature_lag).over(by_session()) for name in PRICE_FEATURES}
-        sessions = sessions.withColumns(lagged)
     return _pair(sessions, _day_texts(first_titles(news)).join(daily_news_figures(news), "date"))
 
 

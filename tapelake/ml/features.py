@@ -1,11 +1,15 @@
 """Feature tables: terms, vocabularies, TF-IDF weights and standardised market features."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapelake.ml.datasets import NUMERIC_FEATURES, TrainingSet
 from tapelake.ml.solver import DEFAULT_SETTING, Setting
+from tapelake.operators.joins import as_lookup
 from tapelake.operators.ranking import top_per_key
+from tapelake.session import materialize, spread_by
 
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
 
@@ -45,7 +49,8 @@ def vocabulary(
     Every row is a document, so a day's text counts once for each row of that day.
     """
     days = (
-        training.sessions.groupBy(by, "date")
+        training.documents(by)
+        .groupBy(by, "date")
         .agg(F.count("*").alias("copies"))
         .withColumn("documents", F.sum("copies").over(Window.partitionBy(by)))
     )
@@ -66,17 +71,45 @@ def vocabulary(
 def tfidf_weights(data: TrainingSet, terms: DataFrame, by: str = "symbol") -> DataFrame:
     """For each session, keyed by `by` and date, the `tf` and `weight` of its vocabulary `terms`.
 
-    Term frequency is sublinear, and a day's weights have unit length. Only the vocabulary's few
-    hundred terms are looked up in a day's text, in the task that already holds the session.
+    Term frequency is sublinear, and a day's weights have unit length. Texts first lose the terms
+    that no vocabulary has, so a session grows to little more than its rows in the result.
     """
+    terms = as_lookup(terms)
+    counts = data.per_day(term_counts(data).join(terms, "term", "left_semi"))
     raw = (1 + F.log("tf")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("date", by)))
-    return (
-        data.sessions.select(by, "date")
-        .join(terms, by)
-        .join(data.per_day(term_counts(data)), ["date", "term"])
-        .withColumn("weight", raw / length)
-    )
+    found = data.documents(by).join(counts, "date").join(terms, [by, "term"])
+    return found.withColumn("weight", raw / length)
+
+
+def symbol_vocabularies(split: TrainingSet, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+    """Each symbol's vocabulary of its `train` rows, worked out once per distinct set of days."""
+    sessions, shared = _by_day_set(split)
+    symbols = sessions.select("symbol", "day_set").distinct()
+    return symbols.join(_trained_terms(shared, setting), "day_set").drop("day_set")
+
+
+def symbol_weights(split: TrainingSet, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+    """Each session's weights under its symbol's vocabulary. Symbols are attached last."""
+    sessions, shared = _by_day_set(split)
+    weights = tfidf_weights(shared, _trained_terms(shared, setting), "day_set")
+    days = as_lookup(sessions.drop("split"))
+    return weights.join(days, ["day_set", "date"]).select("symbol", "date", "term", "tf", "weight")
+
+
+def _by_day_set(split: TrainingSet) -> tuple[DataFrame, TrainingSet]:
+    """The sessions with a hash of their symbol's training days, and the distinct ones by that."""
+    sessions = materialize(split.documents("symbol", "split"))
+    days = F.sort_array(F.collect_list(F.when(F.col("split") == "train", F.col("date"))))
+    day_sets = sessions.groupBy("symbol").agg(F.xxhash64(days).alias("day_set"))
+    sessions = sessions.join(as_lookup(day_sets), "symbol")
+    shared = spread_by(sessions.drop("symbol").distinct(), "day_set")
+    return sessions, replace(split, sessions=shared, text_day="date")
+
+
+def _trained_terms(shared: TrainingSet, setting: Setting) -> DataFrame:
+    training = shared.with_sessions(shared.sessions.where(F.col("split") == "train"))
+    return vocabulary(training, setting, "day_set")
 
 
 def mean_and_deviation(value: Column, over: WindowSpec | None = None) -> tuple[Column, Column]:

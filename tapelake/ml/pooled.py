@@ -60,7 +60,7 @@ def _with_feature_vector(
 ) -> DataFrame:
     """Add `features`: the day's TF-IDF weights, worked out once per day, and the z-scores."""
     indexed = terms.withColumn("index", F.array_position(F.lit(term_order), F.col("term")))
-    every_day = data.with_sessions(data.texts.select("date", F.lit(0).alias("pool")))
+    every_day = data.with_sessions(data.texts.selectExpr(f"date AS {data.text_day}", "0 AS pool"))
     weights = (
         tfidf_weights(every_day, indexed, by="pool")
         .groupBy("date")
@@ -70,5 +70,5 @@ def _with_feature_vector(
     in_order = F.transform(indexes, lambda index: F.coalesce(F.col("weights")[index], F.lit(0.0)))
     days = data.texts.join(weights, "date", "left").select("date", in_order.alias("text"))
     scaled = ((F.col(name) - totals[name][0]) / totals[name][1] for name in NUMERIC_FEATURES)
-    rows = data.sessions.join(as_lookup(days), "date")
+    rows = data.attach(data.sessions, as_lookup(days))
     return rows.withColumn("features", array_to_vector(F.concat("text", F.array(*scaled))))

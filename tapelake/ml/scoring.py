@@ -13,7 +13,7 @@ def score(models: DataFrame, data: TrainingSet) -> DataFrame:
     """Predict each session whose symbol has a model, under that model's vocabulary and scaling."""
     text_margins = (
         tfidf_weights(data, models.select("symbol", F.inline("terms")))
-        .groupBy(*SESSION_KEY)
+        .groupBy("symbol", F.col("date").alias(data.text_day))
         .agg(F.sum(F.col("weight") * F.col("coefficient")).alias("text_margin"))
     )
     margin = F.col("intercept") + F.zeroifnull("text_margin")
@@ -21,9 +21,9 @@ def score(models: DataFrame, data: TrainingSet) -> DataFrame:
         fitted = F.col("numerics")[index]
         margin += fitted["coefficient"] * (F.col(feature) - fitted["mean"]) / fitted["deviation"]
     return (
-        data.sessions.select(*SESSION_KEY, *NUMERIC_FEATURES)
+        data.sessions.select(*dict.fromkeys([*SESSION_KEY, data.text_day, *NUMERIC_FEATURES]))
         .join(models.select("symbol", "train_rows", "intercept", "numerics"), "symbol")
-        .join(text_margins, list(SESSION_KEY), "left")
+        .join(text_margins, ["symbol", data.text_day], "left")
         .withColumn("probability_up", 1 / (1 + F.exp(-margin)))
         .select(*SESSION_KEY, "train_rows", "probability_up", predicted_label())
     )

@@ -5,6 +5,7 @@ distributed fit. Instead many symbols are fitted side by side, and all the setti
 training window are solved together as the columns of one matrix.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_ITERATIONS = 3000
+TOLERANCE = 1e-7
 TERM_SEPARATOR = ","
 _TINY = 1e-300
 
@@ -32,7 +34,8 @@ DEFAULT_SETTING = Setting(max_features=300, min_df=3, c=0.1)
 class TermIndex:
     """Numbers the terms of the days that a task meets. Symbols share days, so each is read once."""
 
-    def __init__(self) -> None:
+    def __init__(self, text_day: str) -> None:
+        self.text_day = text_day
         self.terms = np.empty(0, object)
         self.alphabetical_rank = np.empty(0, int)
         self._ids: dict[str, int] = {}
@@ -40,7 +43,7 @@ class TermIndex:
 
     def entries(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows' joined `terms` as a sparse matrix: row numbers, term numbers and counts."""
-        days = rows["date"].cast(pa.int32()).to_numpy().tolist()
+        days = rows[self.text_day].cast(pa.int32()).to_numpy().tolist()
         for row, day in enumerate(days):
             if day not in self._days:
                 counts = Counter(filter(None, rows["terms"][row].as_py().split(TERM_SEPARATOR)))
@@ -97,12 +100,7 @@ class Design:
     """
 
     def __init__(
-        self,
-        history: History,
-        train_rows: int,
-        stop: int,
-        settings: Sequence[Setting],
-        precision: type = np.float64,
+        self, history: History, train_rows: int, stop: int, settings: Sequence[Setting]
     ) -> None:
         self.labels = history.labels[:train_rows]
         term_ids, doc_freq = history.ranked_terms(train_rows, min(s.min_df for s in settings))
@@ -120,8 +118,8 @@ class Design:
         self.chosen = np.column_stack([np.frombuffer(mask, bool) for mask, _ in distinct]) * 1.0
         self.c = np.array([c for _, c in distinct])
 
-        self.text = (history.log_counts(stop, term_ids[used]) * self.idf).astype(precision)
-        lengths = np.sqrt(_times(np.square(self.text), self.chosen))
+        self.text = history.log_counts(stop, term_ids[used]) * self.idf
+        lengths = np.sqrt(np.square(self.text) @ self.chosen)
         self.row_scale = 1 / np.where(lengths > 0, lengths, 1)
 
         numeric = history.numeric[:train_rows]
@@ -139,7 +137,7 @@ class Design:
     def margins(self, coefficients: np.ndarray, rows: slice) -> np.ndarray:
         """Log-odds under coefficients for the terms, the numeric features and the intercept."""
         of_terms, of_dense = coefficients[: len(self.terms)], coefficients[len(self.terms) :]
-        of_text = _times(self.text[rows], of_terms) * self.row_scale[rows]
+        of_text = self.text[rows] @ of_terms * self.row_scale[rows]
         return of_text + self.dense[rows] @ of_dense
 
     def _totals(self, per_row: np.ndarray, power: int = 1) -> np.ndarray:
@@ -148,12 +146,13 @@ class Design:
         text, row_scale, dense = (part[: len(per_row)] for part in parts)
         if power != 1:
             text, row_scale, dense = text**power, row_scale**power, dense**power
-        return np.vstack([_times(text.T, per_row * row_scale) * self.chosen, dense.T @ per_row])
+        return np.vstack([text.T @ (per_row * row_scale) * self.chosen, dense.T @ per_row])
 
-    def fit(self, tolerance: float = 1e-7) -> np.ndarray:
+    def fit(self) -> tuple[np.ndarray, bool]:
         """Minimise `c` times the class-balanced log-loss plus half the squared coefficients.
 
         This is conjugate gradient descent, preconditioned as if the inputs were standardised.
+        Returns the coefficients, and whether they converged within the iterations allowed.
         """
         count, labels = len(self.labels), self.labels[:, None]
         weight = np.outer(count / (2 * np.bincount(self.labels)[self.labels]), self.c)
@@ -167,8 +166,8 @@ class Design:
         for _ in range(MAX_ITERATIONS):
             gradient = self._totals(weight * (logistic(margins) - labels))
             gradient[:-1] += coefficients[:-1]
-            if _dot(gradient, gradient).max() < tolerance**2:
-                break
+            if _dot(gradient, gradient).max() < TOLERANCE**2:
+                return coefficients, True
             steepest = (gradient - centre * gradient[-1]) / diagonal
             steepest[-1] -= _dot(centre, steepest)
             momentum = np.maximum(_dot(steepest, gradient - last_gradient) / last_size, 0)
@@ -189,7 +188,8 @@ class Design:
                 margins += step * change
                 moved += step
             coefficients += moved * direction
-        return coefficients
+        logging.getLogger(__name__).warning("A fit of %d rows did not converge.", count)
+        return coefficients, False
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -199,8 +199,3 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", left, right)
-
-
-def _times(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """A matrix product in the precision of the large, left side."""
-    return matrix @ columns.astype(matrix.dtype, copy=False)

@@ -10,9 +10,6 @@ import pyarrow as pa
 
 from tapelake.ml.solver import Design, History, Setting, logistic
 
-# Only the side of 0.5 on which a probability falls matters when settings are compared.
-_SEARCH_TOLERANCE = 1e-4
-
 
 def fit_blocks(history: History, schema: pa.Schema, min_rows: int, refit_on_all: bool) -> pa.Table:
     """One model per block that can have one, and optionally one of all rows, without a block."""
@@ -31,7 +28,7 @@ def fit_blocks(history: History, schema: pa.Schema, min_rows: int, refit_on_all:
 
 
 def _fit(history: History, design: Design) -> dict:
-    solution = design.fit()
+    solution, converged = design.fit()
     of_terms, of_numerics, [intercept] = np.split(solution[:, 0], [len(design.terms), -1])
     probability = logistic(design.margins(solution, slice(None)))[:, 0]
     scores = _records(
@@ -50,6 +47,7 @@ def _fit(history: History, design: Design) -> dict:
             deviation=design.deviation,
             coefficient=of_numerics,
         ),
+        "converged": converged,
         "top_doc_freq": design.doc_freq.max(),
         "train_scores": scores[:train_rows],
         "block_scores": scores[train_rows:],
@@ -62,10 +60,10 @@ def validate_blocks(history: History, schema: pa.Schema, settings: Sequence[Sett
     setting_columns = dict(zip(Setting._fields, zip(*settings)))
     results = [schema.empty_table()]
     for block, start, stop in history.blocks():
-        design = Design(history, start, stop, settings, np.float32)
+        design = Design(history, start, stop, settings)
         predicted = np.tile(design.fittable(), (stop - start, 1))
         if predicted.any():
-            predicted &= design.margins(design.fit(_SEARCH_TOLERANCE), slice(start, stop)) > 0
+            predicted &= design.margins(design.fit()[0], slice(start, stop)) > 0
         predicted = predicted[:, design.column_of_setting]
         went_up = history.labels[start:stop, None] == 1
         counts = {

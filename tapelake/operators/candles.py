@@ -83,6 +83,12 @@ def delay_seconds() -> Column:
     return (F.unix_micros("received_at") - F.unix_micros("trade_time")) / 1e6
 
 
+def rejection(lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> Column:
+    """Why a watermark must not see a trade: it is `late`, or stamped `ahead` of its receipt."""
+    delay = delay_seconds()
+    return F.when(delay > lateness_seconds, "late").when(delay < -CLOCK_SKEW_SECONDS, "ahead")
+
+
 def with_labels(candles: DataFrame) -> DataFrame:
     """Add `adj_close` and, to intraday candles, their start on the exchange's clock."""
     labels = {"adj_close": F.col("close")}
@@ -139,10 +145,10 @@ def closed_candles(
 ) -> DataFrame:
     """Candles under a watermark, so that a stream emits each once, when it can no longer change.
 
-    Late trades are left out, and so are trades stamped well ahead of their receipt, which would
-    push the watermark past honest ones. The watermark itself then never has to drop a trade.
+    Trades with a `rejection` are left out; one from the future would push the watermark past
+    honest ones. The watermark itself then never has to drop a trade.
     """
-    timely = trades.where(delay_seconds().between(-CLOCK_SKEW_SECONDS, lateness_seconds))
+    timely = trades.where(rejection(lateness_seconds).isNull())
     marked = timely.withWatermark("trade_time", f"{lateness_seconds + CLOCK_SKEW_SECONDS} seconds")
     parts = single_trade_candles(marked, F.window("trade_time", f"{seconds} seconds"))
     candles = merge_candles(parts, ["symbol", "window"])

@@ -47,10 +47,15 @@ def spread_titles(rows: DataFrame, width: int = TITLES_PER_DAY) -> DataFrame:
     return rows.selectExpr("*", *columns).drop("titles")
 
 
-def labelled_sessions(bars: DataFrame, drop_unlabeled: bool = False) -> DataFrame:
-    """The next-open label of each symbol's first Bronze bar per day, whatever its quality."""
+def session_opens(bars: DataFrame) -> DataFrame:
+    """The open of each symbol's first Bronze bar per day, whatever its quality."""
     dated = bars.where(F.col("date").isNotNull()).select(*SESSION_KEY, *ARRIVAL_ORDER, "open")
-    sessions = spread_by(first_per_key(dated, SESSION_KEY, ARRIVAL_ORDER), "symbol")
+    return first_per_key(dated, SESSION_KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+
+
+def labelled_sessions(bars: DataFrame, drop_unlabeled: bool = False) -> DataFrame:
+    """The next-open label of each Bronze session."""
+    sessions = spread_by(session_opens(bars), "symbol")
     return with_next_open_label(sessions, drop_unlabeled).select(*SESSION_KEY, "label")
 
 
@@ -59,13 +64,19 @@ def label_digest(bars: DataFrame, headlines: DataFrame, limit: int = TITLES_PER_
 
     Labels come first, so the next session counts even if its day has no news.
     """
-    paired = labelled_sessions(bars).join(as_lookup(daily_titles(headlines, limit)), "date")
+    return with_titles(labelled_sessions(bars), headlines, limit)
+
+
+def with_titles(labels: DataFrame, headlines: DataFrame, limit: int = TITLES_PER_DAY) -> DataFrame:
+    """The labelled sessions whose day has Bronze news, with that day's titles."""
+    paired = labels.join(as_lookup(daily_titles(headlines, limit)), "date")
     return paired.select(*SESSION_KEY, "label", "titles")
 
 
 def titles_by_day(digest: DataFrame) -> DataFrame:
-    """A digest's titles, once per day instead of once per session."""
-    return digest.select("date", "titles").distinct()
+    """A digest's titles, once per day. All symbols share them, so the first symbol's will do."""
+    first_symbols = digest.groupBy("date").agg(F.min("symbol").alias("symbol"))
+    return digest.join(as_lookup(first_symbols), list(SESSION_KEY)).select("date", "titles")
 
 
 def clean_titles(days: DataFrame, finance_terms: Sequence[str] = FINANCE_TERMS) -> DataFrame:

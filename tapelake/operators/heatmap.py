@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapelake.errors import UnknownNameError
 from tapelake.operators import indicators
-from tapelake.operators.indicators import PERIODS, by_session, period_column
+from tapelake.operators.indicators import PERIODS, RSI_SESSIONS, by_session, period_column
 from tapelake.operators.joins import as_lookup
 
 LOOKBACK_DAYS = 400
@@ -47,6 +47,12 @@ class View:
             return "rsi"
         return period_column(MEASUREMENTS[self.measurement], self.period)
 
+    @property
+    def reach(self) -> int:
+        """How many sessions before the last one the indicator looks at."""
+        back = 0 if self.column == "rsi" else PERIODS[self.period]
+        return back + (RSI_SESSIONS if self.measurement == "rsi" else 0)
+
 
 def views_of(measurement: str | None = None, period: str | None = None) -> tuple[View, ...]:
     """The views with the given measurement and period; None stands for all of them."""
@@ -78,9 +84,7 @@ def symbol_metrics(panel: DataFrame, views: Sequence[View] = ALL_VIEWS) -> DataF
                 "is_last": F.lead("date").over(by_session()).isNull(),
             }
         )
-        .transform(indicators.with_performance)
-        .transform(indicators.with_rsi)
-        .transform(indicators.with_up_down_days)
+        .transform(_with_indicators)
         .where("is_last")
     )
     values = _per_view(views, [F.col(view.column) for view in views])
@@ -97,6 +101,57 @@ def symbol_metrics(panel: DataFrame, views: Sequence[View] = ALL_VIEWS) -> DataF
     )
 
 
+def past_metrics(
+    panel: DataFrame,
+    days: Sequence[date],
+    views: Sequence[View] = ALL_VIEWS,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per symbol, view and `as_of` day, the value that the lookback up to that day alone gives.
+
+    The indicators run over the history once, not once per day. A lookback then only decides
+    whether it holds enough sessions for a value, which its first and last session tell.
+    """
+    day, as_of = F.col("date"), F.col("as_of")
+
+    def is_edge(end: Column) -> Column:
+        def holds(session: Column) -> Column:
+            return F.coalesce(session.between(F.date_sub(end, lookback_days), end), F.lit(False))
+
+        return holds(day) & ~(holds(F.col("day_before")) & holds(F.col("day_after")))
+
+    def since_first(name: str) -> Column:
+        return F.col(name) - F.first(name).over(Window.partitionBy("symbol", as_of).orderBy(day))
+
+    def value(view: View) -> Column:
+        so_far = F.when(F.col("moves") > 0, F.col("net"))
+        complete = F.when(F.col("moves") >= view.reach, F.col(view.column))
+        return complete.otherwise(so_far) if view.measurement == "up_down_days" else complete
+
+    step = F.signum(F.col("close") - F.lag("close").over(by_session()))
+    places = {
+        "day_before": F.lag(day).over(by_session()),
+        "day_after": F.lead(day).over(by_session()),
+        "moves": F.row_number().over(by_session()),
+        "step": F.zeroifnull(step),
+    }
+    ends = F.lit(sorted(set(days))).cast("array<date>")
+    return (
+        _with_indicators(panel.withColumns(places))
+        .withColumn("net", F.sum("step").over(by_session()))
+        .withColumn("as_of", F.explode(F.filter(ends, is_edge)))
+        .withColumns({name: since_first(name) for name in ("moves", "net")})
+        .where(F.isnull("day_after") | (F.col("day_after") > as_of))
+        .select("symbol", as_of, day, "close", _per_view(views, [*map(value, views)]))
+        .withColumnsRenamed({"date": "last_date", "close": "last_close"})
+        .dropna(subset=["metric_value"])
+    )
+
+
+def _with_indicators(panel: DataFrame) -> DataFrame:
+    return indicators.with_up_down_days(indicators.with_rsi(indicators.with_performance(panel)))
+
+
 def _per_view(views: Sequence[View], values: Sequence[Column]) -> Column:
     """Generate the columns `measurement`, `period` and `metric_value`, one row per view."""
     cells = []
@@ -170,13 +225,34 @@ def _as_tiles(rows: DataFrame) -> DataFrame:
         "sector",
         "metric_value",
         "last_close",
-        F.lit(1.0).alias("size_equal"),
-        F.greatest("last_close", F.lit(MIN_PRICE_SIZE)).alias("size_price"),
-        F.greatest("market_cap_b", F.lit(MIN_MARKET_CAP_SIZE)).alias("size_market_cap"),
+        *(_tile_size(mode).alias(f"size_{mode}") for mode in SIZE_MODES),
         label.alias("label"),
     )
 
 
+def _tile_size(mode: str) -> Column:
+    if mode not in SIZE_MODES:
+        raise UnknownNameError(f"There is no size mode {mode!r} among {SIZE_MODES}.")
+    if mode == "price":
+        return F.greatest("last_close", F.lit(MIN_PRICE_SIZE))
+    return F.lit(1.0) if mode == "equal" else F.greatest("market_cap_b", F.lit(MIN_MARKET_CAP_SIZE))
+
+
+def sector_history(members: DataFrame, past: DataFrame, size_mode: str = "market_cap") -> DataFrame:
+    """From `past_metrics`, each sector's plain and size-weighted mean per day, group and view."""
+    size, value = _tile_size(size_mode), F.col("metric_value")
+    return (
+        members.join(past, "symbol")
+        .groupBy("as_of", "group_key", "measurement", "period", "sector")
+        .agg(
+            F.count("*").alias("symbol_count"),
+            F.max("last_date").alias("last_date"),
+            F.avg(value).alias("avg_metric"),
+            (F.sum(size * value) / F.sum(size)).alias("weighted_metric"),
+        )
+    )
+
+
 def sector_averages(tiles: DataFrame) -> DataFrame:
     """Rank the sectors of each group and view by the plain mean of their tiles' values."""
     view = ["group_key", "measurement", "period"]

@@ -105,6 +105,12 @@ def bars_from_warehouse(ohlcv: DataFrame) -> DataFrame:
     )
 
 
+def bars_from_legacy_cells(cells: DataFrame) -> DataFrame:
+    """The normalised bars of legacy files. Having no repeats, they need no order."""
+    origin = {"seq": F.lit(0), "position": F.lit(0), "file_name": F.lit(None).cast("string")}
+    return normalize_legacy_bars(cells).withColumns(origin)
+
+
 def _as_bars(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(
         *ARRIVAL_ORDER, "file_name", *SESSION_KEY, *OHLCV, F.col("close").alias("adj_close")

@@ -1,5 +1,8 @@
 """Facts about securities: names, dividends, earnings dates and option contracts."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +79,12 @@ def resolve_requests(
     return with_security_name(requests.withColumn("symbol", symbol), names)
 
 
+def normalize_requests(symbols: Iterable[str | None], default_symbol: str) -> list[str]:
+    """The distinct symbols that `resolve_requests` makes of a few, for use in a scan's filter."""
+    wanted = ((symbol or "").strip().upper() for symbol in symbols)
+    return sorted({s if re.fullmatch(REQUESTED_SYMBOL, s) else default_symbol for s in wanted})
+
+
 def symbol_overview(
     sessions: DataFrame,
     securities: DataFrame,

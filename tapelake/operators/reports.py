@@ -1,6 +1,6 @@
 """Monitoring reports: from JSON files to run lists, layer totals and health checks."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.operators.json_documents import DocumentSchema, with_document
@@ -125,6 +125,24 @@ def layer_health(
     )
 
 
+def run_history(reports: DataFrame, healthy_score: float = HEALTHY_SCORE) -> DataFrame:
+    """Per run and table: rows, their change since it was last measured, and layer health."""
+    runs = newest_first(reports).select("batch_id", F.col("position").alias("age"), "is_current")
+    table = ["layer", "table_name"]
+    measured = first_per_key(flatten_metrics(reports), ["batch_id", *table], ["position"])
+    earlier = F.lag("row_count").over(Window.partitionBy(*table).orderBy(F.desc("age")))
+    lowest = F.min("quality_score").over(Window.partitionBy("batch_id", "layer"))
+    return measured.join(runs, "batch_id").select(
+        "batch_id",
+        *table,
+        "row_count",
+        "quality_score",
+        (F.col("row_count") - earlier).alias("row_change"),
+        (lowest >= healthy_score).alias("layer_ok"),
+        "is_current",
+    )
+
+
 def compose_reports(metrics: DataFrame, generated_at: str) -> DataFrame:
     """Nest the table metrics of each batch, one per lake table, the way reports are stored."""
     entry = F.struct(

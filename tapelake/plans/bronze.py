@@ -1,15 +1,18 @@
 """Jobs that load Bronze: prices, news and the labelled digest, as they arrived, with lineage."""
 
+import dataclasses
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.errors import MissingInputError
+from tapelake.errors import ConfigurationError, MissingInputError
 from tapelake.operators import digest, news, posts, prices
+from tapelake.operators.indicators import with_next_open_label
 from tapelake.operators.ranking import union_all
-from tapelake.session import run_together
+from tapelake.plans.surroundings import with_surroundings
+from tapelake.session import materialize, run_together
 from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DAY_AGGS,
@@ -17,6 +20,7 @@ from tapelake.sources.tables import (
     BRONZE_FORUM_NEWS,
     BRONZE_NEWS,
     BRONZE_PRICES,
+    CATALOGUE,
     REJECTED_PAGES,
     Table,
 )
@@ -26,7 +30,20 @@ log = logging.getLogger(__name__)
 # The origins that the lineage column `source_file` records.
 FILES, PAGES, STORED = "files", "pages", "stored"
 ARCHIVE, WAREHOUSE, LAKEHOUSE = "archive", "warehouse", "lakehouse"
-MERGE, DIGEST = "merge", "digest"
+MERGE, DIGEST, LEGACY = "merge", "digest", "legacy"
+
+_MERGE_ORDER = ("source_table", "seq")
+_NO_REPEATS, _SEQ_UP_TO = "no-repeats", "seq-up-to-"
+
+
+def news_table(name: str) -> Table:
+    """The main news table, or one like it under another name."""
+    if name == BRONZE_NEWS.name:
+        return BRONZE_NEWS
+    table = dataclasses.replace(BRONZE_NEWS, name=name)
+    if not name.isidentifier() or str(table) in CATALOGUE:
+        raise ConfigurationError(f"{name!r} cannot name a news table.")
+    return table
 
 
 def restamp(lake: Lake, table: Table) -> None:
@@ -68,6 +85,11 @@ def load_prices_from_warehouse(lake: Lake, ohlcv: DataFrame) -> None:
     lake.replace(BRONZE_PRICES, prices.bars_from_warehouse(ohlcv), WAREHOUSE)
 
 
+def load_legacy_prices(lake: Lake, cells: DataFrame) -> None:
+    """Replace the prices with the first bar per symbol and day in legacy files."""
+    lake.replace(BRONZE_PRICES, prices.bars_from_legacy_cells(cells), LEGACY)
+
+
 def refresh_prices(lake: Lake, lines: DataFrame | None, pages: DataFrame | None) -> None:
     """Give each symbol the bars of its best source: vendor files, then pages, then the table."""
     sources = {}
@@ -83,8 +105,14 @@ def refresh_prices(lake: Lake, lines: DataFrame | None, pages: DataFrame | None)
     lake.replace(BRONZE_PRICES, best, F.col("source"), if_empty="no source holds a bar")
 
 
+def keep_latest_bars(lake: Lake) -> None:
+    """Reduce freshly loaded prices to each symbol's latest bar per day, without undated ones."""
+    _resolve_repeats(lake, BRONZE_PRICES, prices.latest_bars)
+
+
 def upsert_bars(lake: Lake, bars: DataFrame, source: str) -> list[str]:
-    """Let the latest incoming bar of each symbol and day win. Returns the periods touched."""
+    """Leave the latest bar per symbol and day; an incoming one wins. Returns their periods."""
+    keep_latest_bars(lake)
     return lake.upsert(BRONZE_PRICES, prices.latest_bars(bars), source)
 
 
@@ -109,34 +137,27 @@ def load_posts(lake: Lake, incoming: DataFrame) -> None:
     lake.replace(BRONZE_NEWS, rows, PAGES, if_empty="the pages hold no usable post")
 
 
-def append_posts(lake: Lake, incoming: DataFrame, drop_stored_repeats: bool = False) -> list[str]:
-    """Add the posts whose date and title are not stored yet. Returns the posts' periods.
+def append_posts(lake: Lake, incoming: DataFrame, table: Table = BRONZE_NEWS) -> list[str]:
+    """Leave one row per date and title, adding the posts not stored yet. Returns their periods.
 
-    Only those periods are compared and nothing is rewritten, unless `drop_stored_repeats` asks
-    for the whole table to be de-duplicated on the way.
+    Of stored repeats the first stays. Once those are gone, only the posts' periods are compared.
     """
-    rows = posts.as_news_rows(incoming, F.lit(BRONZE_NEWS.name), _last_seq(lake))
-    periods = lake.partitions_of(BRONZE_NEWS, rows)
-    if drop_stored_repeats:
-        stored = lake.read_or_empty(BRONZE_NEWS, lineage=True)
-        merged = stored.unionByName(lake.stamp(BRONZE_NEWS, rows, PAGES))
-        lake.replace(BRONZE_NEWS, news.distinct_headlines(merged))
-    else:
-        absent = news.absent_headlines(rows, lake.read_or_empty(BRONZE_NEWS, periods))
-        lake.append(BRONZE_NEWS, absent, PAGES)
+    _resolve_repeats(lake, table, news.distinct_headlines)
+    rows = _numbered(lake, table, incoming, F.lit(table.name))
+    periods = lake.partitions_of(table, rows)
+    lake.append(table, news.absent_headlines(rows, lake.read_or_empty(table, periods)), PAGES)
     return periods
 
 
 def resume_forums(lake: Lake, pages: DataFrame) -> None:
     """Extend each forum's own table from the day after its last. Earlier gaps are not refilled."""
-    stored = lake.read_or_empty(BRONZE_FORUM_NEWS)
-    due = posts.posts_after_stored(pages, stored)
-    rows = posts.as_news_rows(due, F.col("source_table"), _last_seq(lake))
+    due = posts.posts_after_stored(pages, lake.read_or_empty(BRONZE_FORUM_NEWS))
+    rows = _numbered(lake, BRONZE_FORUM_NEWS, due, F.col("source_table"))
     lake.append(BRONZE_FORUM_NEWS, rows, PAGES)
 
 
-def merge_news(lake: Lake, names: Sequence[str] | None = None) -> None:
-    """Replace the main news table with the distinct headlines of all, or the named, news tables.
+def merge_news(lake: Lake, names: Sequence[str] | None = None, target: Table = BRONZE_NEWS) -> None:
+    """Replace the target table with the distinct headlines of all, or the named, news tables.
 
     Of equal headlines, the one from the first table by name stays. `source_table` names it.
     """
@@ -150,17 +171,80 @@ def merge_news(lake: Lake, names: Sequence[str] | None = None) -> None:
     tables = [lake.read_or_empty(BRONZE_FORUM_NEWS, sorted(wanted))]
     if BRONZE_NEWS.name in wanted:
         tables.append(lake.read(BRONZE_NEWS).withColumn("source_table", F.lit(BRONZE_NEWS.name)))
-    merged = news.distinct_headlines(union_all(tables), ["source_table", "seq"])
-    lake.replace(BRONZE_NEWS, merged, MERGE)
+    lake.replace(target, news.distinct_headlines(union_all(tables), _MERGE_ORDER), MERGE)
+
 
+def load_legacy_news(lake: Lake, headlines: DataFrame, target: Table = BRONZE_NEWS) -> None:
+    """Replace one news table with old main and forum tables, merged as stored ones are."""
+    name = F.col("source_table")
+    is_news = (name == BRONZE_NEWS.name) | name.startswith(posts.FORUM_TABLE_PREFIX)
+    lake.replace(target, news.distinct_headlines(headlines.where(is_news), _MERGE_ORDER), LEGACY)
 
-def build_digest(lake: Lake) -> None:
+
+def build_digest(lake: Lake, news_source: Table = BRONZE_NEWS) -> None:
     """Replace the labelled digest with that of the stored prices and news."""
-    rows = digest.label_digest(lake.read(BRONZE_PRICES), lake.read(BRONZE_NEWS))
-    lake.replace(BRONZE_DIGEST, rows, DIGEST, if_empty="prices and news share no date")
+    inputs = (BRONZE_PRICES, news_source)
+    rows = digest.label_digest(*map(lake.read, inputs))
+    lake.replace(BRONZE_DIGEST, rows, DIGEST, "prices and news share no date", inputs)
+
 
+def refresh_digest(
+    lake: Lake, periods: Sequence[str], news_source: Table = BRONZE_NEWS
+) -> list[str]:
+    """Rebuild the digest in the periods where Bronze changed. Returns all that this may affect.
 
-def _last_seq(lake: Lake) -> int:
+    A bar also decides the label of the session before it, whose period is rewritten if it must be.
+    """
+    if not lake.is_built_from(BRONZE_DIGEST, (BRONZE_PRICES, news_source)):
+        build_digest(lake, news_source)
+        return lake.stored_partitions(BRONZE_DIGEST)
+    if not periods:
+        return []
+
+    def opens(names: Sequence[str]) -> DataFrame:
+        return digest.session_opens(lake.read(BRONZE_PRICES, names))
+
+    key, symbols = list(prices.SESSION_KEY), opens(periods).select("symbol").distinct()
+    sessions = with_surroundings(opens, lake.stored_partitions(BRONZE_PRICES), periods, symbols, 1)
+    labels = materialize(with_next_open_label(sessions).where("has_future").select(*key, "label"))
+    earlier = sorted(set(lake.partitions_of(BRONZE_DIGEST, labels)) - set(periods))
+    opposite = labels.withColumn("label", 1 - F.col("label"))
+    wrong = lake.read(BRONZE_DIGEST, earlier).join(opposite, labels.columns, "left_semi")
+    rewritten = [*periods, *lake.partitions_of(BRONZE_DIGEST, wrong)]
+    kept = lake.read(BRONZE_DIGEST, rewritten, lineage=True).join(labels, key, "left_anti")
+    rows = digest.with_titles(labels, lake.read(news_source, rewritten)).unionByName(kept, True)
+    lake.replace_partitions(BRONZE_DIGEST, rows, DIGEST, expected=rewritten)
+    return sorted({*periods, *earlier})
+
+
+def _resolve_repeats(lake: Lake, table: Table, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Loads keep repeated keys and merges do not, so the first merge after a load removes them."""
+    if not lake.exists(table) or _NO_REPEATS in lake.notes(table):
+        return
+    stored = lake.read(table, lineage=True)
+    if resolve(stored).count() < stored.count():
+        lake.replace(table, resolve(stored))
+    lake.add_note(table, _NO_REPEATS)
+
+
+def _numbered(lake: Lake, table: Table, incoming: DataFrame, source_table: Column) -> DataFrame:
+    """Posts as rows for a news table, whose noted highest number is raised before they go in."""
+    last = _last_seq(lake, table)
+    rows = posts.as_news_rows(incoming, source_table, last)
+    if lake.exists(table):
+        lake.add_note(table, f"{_SEQ_UP_TO}{last + rows.count()}")
+    return rows
+
+
+def _last_seq(lake: Lake, target: Table = BRONZE_NEWS) -> int:
     """The highest arrival number in any news table, so that merging them keeps `seq` unique."""
-    stored = union_all(map(lake.read_or_empty, (BRONZE_NEWS, BRONZE_FORUM_NEWS)))
-    return stored.agg(F.max("seq")).first()[0] or 0
+
+    def highest(table: Table) -> int:
+        noted = [note for note in lake.notes(table) if note.startswith(_SEQ_UP_TO)]
+        if not noted:
+            noted = [f"{_SEQ_UP_TO}{lake.read(table).agg(F.max('seq')).first()[0] or 0}"]
+            lake.add_note(table, noted[0])
+        return max(int(note.removeprefix(_SEQ_UP_TO)) for note in noted)
+
+    stored = filter(lake.exists, {BRONZE_NEWS, BRONZE_FORUM_NEWS, target})
+    return max(map(highest, stored), default=0)

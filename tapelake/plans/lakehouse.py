@@ -11,6 +11,8 @@ from tapelake.ml.validation import HOLDOUT_YEAR
 from tapelake.operators.posts import history_posts, requested_pages
 from tapelake.plans import bronze, gold, monitoring, silver, training, warehousing
 from tapelake.plans.monitoring import Latencies
+from tapelake.session import run_together
+from tapelake.sources.csv_files import read_legacy_news, read_legacy_prices
 from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
@@ -22,6 +24,7 @@ from tapelake.sources.tables import (
     SILVER_DIGEST,
     SILVER_NEWS,
     SILVER_PRICES,
+    Table,
 )
 from tapelake.sources.warehouse import Warehouse
 
@@ -73,13 +76,13 @@ def build_bronze(
     }
 
 
-def build_silver(lake: Lake) -> Latencies:
+def build_silver(lake: Lake, news: Table = BRONZE_NEWS) -> Latencies:
     """Build the three Silver tables side by side, once all their inputs are known to exist."""
-    for table in (BRONZE_PRICES, BRONZE_NEWS, BRONZE_DIGEST):
+    for table in (BRONZE_PRICES, news, BRONZE_DIGEST):
         lake.required_folder(table)
     builds = {
         SILVER_PRICES: lambda: silver.build_prices(lake),
-        SILVER_NEWS: lambda: silver.build_news(lake),
+        SILVER_NEWS: lambda: silver.build_news(lake, source=news),
         SILVER_DIGEST: lambda: silver.build_digest(lake),
     }
     return monitoring.build_timed(lake, builds)
@@ -97,6 +100,53 @@ def build_layers(
     return {**build_bronze(lake, landing, options), **build_silver(lake), **build_gold(lake)}
 
 
+def prices_to_silver(lake: Lake, landing: Landing) -> None:
+    """Load the vendor's files and score their bars."""
+    bronze.load_prices_from_files(lake, landing.read("day_aggs"))
+    silver.build_prices(lake)
+
+
+def news_to_silver(lake: Lake, landing: Landing) -> None:
+    """Load the news archive and clean it."""
+    bronze.load_news_archive(lake, landing.read("headlines"))
+    silver.build_news(lake)
+
+
+def build_through_gold(lake: Lake, landing: Landing) -> None:
+    """Fill an empty lake as `build_layers` does, but for the digests, which Gold does not need."""
+    run_together(
+        lake.spark, lambda: prices_to_silver(lake, landing), lambda: news_to_silver(lake, landing)
+    )
+    gold.build_kpis(lake)
+
+
+def migrate_legacy(
+    lake: Lake,
+    price_files: str,
+    news_files: str,
+    news_target: str = BRONZE_NEWS.name,
+    symbol: str | None = None,
+) -> Latencies:
+    """Load folders of legacy CSV files into Bronze, and build every later layer from them.
+
+    The news goes to the Bronze table `news_target`, and no other news table is touched. `symbol`
+    is that of price files that name none. Prices and news must share a date.
+    """
+    news = bronze.news_table(news_target)
+    cells = read_legacy_prices(lake.spark, price_files, symbol)
+    headlines = read_legacy_news(lake.spark, news_files)
+    loads = {
+        BRONZE_PRICES: lambda: bronze.load_legacy_prices(lake, cells),
+        news: lambda: bronze.load_legacy_news(lake, headlines, news),
+    }
+    return {
+        **monitoring.build_timed(lake, loads),
+        **monitoring.build_timed(lake, {BRONZE_DIGEST: lambda: bronze.build_digest(lake, news)}),
+        **build_silver(lake, news),
+        **build_gold(lake),
+    }
+
+
 def bronze_stage(lake: Lake, landing: Landing, options: BronzeOptions = BronzeOptions()) -> None:
     """Bronze as a task of its own, which leaves its metrics for the report."""
     monitoring.record_metrics(lake, build_bronze(lake, landing, options))
@@ -118,9 +168,10 @@ def full_run(
     options: BronzeOptions = BronzeOptions(),
     year: int = HOLDOUT_YEAR,
     warehouse: Warehouse | None = None,
+    rows: training.RowOptions = training.RowOptions(),
 ) -> None:
     """Run Bronze, Silver, Gold, training, publishing and the report under one batch id."""
     monitoring.record_metrics(lake, build_layers(lake, landing, options))
-    training.train_listed(lake, landing, year=year)
+    training.train_listed(lake, landing, year=year, options=rows)
     warehousing.publish(lake, warehouse)
     monitoring.write_report(lake)

@@ -1,16 +1,21 @@
 """The views of the warehouse's market tables that most analytics start from."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.functions.dates import in_range
 from tapelake.operators import splits, universe
-from tapelake.operators.prices import warehouse_sessions
+from tapelake.operators.prices import SESSION_KEY, warehouse_sessions
+from tapelake.operators.ranking import top_per_key
 from tapelake.sources.landing import Landing
 
 
-def split_events(landing: Landing) -> DataFrame:
+def split_events(landing: Landing, max_gap_days: int | None = None) -> DataFrame:
     """Every symbol's splits, including those filed under its other share class."""
-    return splits.split_events(landing.read("stock_splits"), landing.read("securities"))
+    announced, securities = landing.read("stock_splits"), landing.read("securities")
+    return landing.wanted(splits.split_events(announced, securities, max_gap_days))
 
 
 def listed_symbols(landing: Landing, group: str | None = None) -> DataFrame:
@@ -18,13 +23,34 @@ def listed_symbols(landing: Landing, group: str | None = None) -> DataFrame:
     entries = landing.read("universe")
     if group is not None:
         entries = entries.where(F.col("group_key") == group)
-    return universe.listed_symbols(entries)
-
-
-def adjusted_sessions(landing: Landing, symbols: DataFrame | None = None) -> DataFrame:
-    """The split-adjusted history of all symbols, or of some."""
-    sessions = warehouse_sessions(landing.read("ohlcv"))
+    return landing.wanted(universe.listed_symbols(entries))
+
+
+def adjusted_sessions(
+    landing: Landing,
+    symbols: DataFrame | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    max_gap_days: int | None = None,
+) -> DataFrame:
+    """The split-adjusted sessions of all symbols or of some, in an inclusive range.
+
+    The range reaches the scan. Beyond it, only closes of symbols with splits are read, of which
+    the nearest two on either side date a split as the whole history would.
+    """
+    bars, events, day = landing.read("ohlcv"), split_events(landing, max_gap_days), F.col("date")
+
+    def nearest_closes(beyond: Column, order: Column) -> DataFrame:
+        with_splits = bars.where(beyond).join(events, bars.act_symbol == events.symbol, "left_semi")
+        closes = warehouse_sessions(with_splits).select(*SESSION_KEY, "close").dropna()
+        return top_per_key(closes, ["symbol"], [order], 2).drop("rank")
+
+    sessions = warehouse_sessions(bars.where(in_range(day, start, end)))
+    if start is not None:
+        sessions = sessions.unionByName(nearest_closes(day < start, day.desc()), True)
+    if end is not None:
+        sessions = sessions.unionByName(nearest_closes(day > end, day.asc()), True)
     if symbols is not None:
         # Spark applies a short list at the scan, and a long one once hot symbols are reduced.
         sessions = sessions.join(symbols, "symbol", "left_semi")
-    return splits.adjust_for_splits(sessions, split_events(landing))
+    return splits.adjust_for_splits(sessions, events).where(in_range(day, start, end))

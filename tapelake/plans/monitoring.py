@@ -87,6 +87,17 @@ def write_report(lake: Lake) -> None:
     append_history(lake, batch_report(lake))
 
 
+def report_run(lake: Lake, latencies: Latencies) -> None:
+    """Measure the tables that a run has built or updated, each whole, and write its report."""
+    record_metrics(lake, latencies)
+    write_report(lake)
+
+
+def run_history(lake: Lake) -> DataFrame:
+    """Every table of every run with its change, from the lake's readable reports alone."""
+    return reports.run_history(reports.one_per_batch(reports.parse_reports(report_files(lake))))
+
+
 def report_files(lake: Lake) -> DataFrame:
     """The path and text of every report in the lake."""
     return read_documents(lake.spark, lake.required_folder(RUN_REPORTS))

@@ -5,47 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tapelake.operators.posts import history_posts
-from tapelake.operators.prices import bars_from_pages, bars_from_vendor_lines, latest_bars
+from tapelake.operators.prices import bars_from_pages
 from tapelake.plans import bronze, gold, silver
-from tapelake.session import run_together
+from tapelake.plans.monitoring import Latencies, build_timed
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BRONZE_DIGEST, BRONZE_PRICES
-
-
-def load_history(lake: Lake, vendor_lines: DataFrame, headlines: DataFrame) -> None:
-    """Start Bronze for later updates: one bar per symbol and day, the latest, and all news."""
-    bars = latest_bars(bars_from_vendor_lines(vendor_lines))
-    run_together(
-        lake.spark,
-        lambda: lake.replace(BRONZE_PRICES, bars, bronze.FILES),
-        lambda: bronze.load_news_archive(lake, headlines),
-    )
-
-
-def daily_update(lake: Lake, pages: DataFrame) -> None:
+from tapelake.sources.tables import (
+    BRONZE_DIGEST,
+    BRONZE_NEWS,
+    BRONZE_PRICES,
+    GOLD_KPIS,
+    SILVER_DIGEST,
+    SILVER_NEWS,
+    SILVER_PRICES,
+    Table,
+)
+
+
+def daily_update(lake: Lake, pages: DataFrame, news: Table = BRONZE_NEWS) -> Latencies:
     """Merge newly fetched bars and posts into Bronze, then bring Silver and Gold up to date.
 
     The periods to rebuild follow from the pages, not from what was new to Bronze. So an update
-    that stopped halfway is completed by running it again.
+    that stopped halfway is completed by running it again. The first update after a load also
+    resolves the repeats that were loaded, and if there were any, rebuilds what follows from them.
     """
-    price_periods, news_periods = run_together(
-        lake.spark,
-        lambda: bronze.upsert_bars(lake, bars_from_pages(pages), bronze.PAGES),
-        lambda: bronze.append_posts(lake, history_posts(pages)),
-    )
-    refresh_downstream(lake, price_periods, news_periods)
-    if lake.exists(BRONZE_DIGEST):
-        bronze.build_digest(lake)
-        silver.build_digest(lake)
+    repriced, reported = [], []
+    bars, posts = bars_from_pages(pages), history_posts(pages)
+    merges = {
+        BRONZE_PRICES: lambda: repriced.extend(bronze.upsert_bars(lake, bars, bronze.PAGES)),
+        news: lambda: reported.extend(bronze.append_posts(lake, posts, news)),
+    }
+    return {**build_timed(lake, merges), **refresh_downstream(lake, repriced, reported, news)}
 
 
 def refresh_downstream(
-    lake: Lake, price_periods: Sequence[str] = (), news_periods: Sequence[str] = ()
-) -> None:
-    """Carry changes in some periods of Bronze through Silver to Gold. Missing tables are built."""
-    run_together(
-        lake.spark,
-        lambda: silver.build_prices(lake, price_periods),
-        lambda: silver.build_news(lake, news_periods),
-    )
-    gold.refresh_kpis(lake, price_periods, news_periods)
+    lake: Lake,
+    price_periods: Sequence[str] = (),
+    news_periods: Sequence[str] = (),
+    news: Table = BRONZE_NEWS,
+) -> Latencies:
+    """Carry changes in some periods of Bronze to Silver, Gold and the digests, if there are any.
+
+    A table is built whole if it is missing or one of its inputs was replaced.
+    """
+    first = {
+        SILVER_PRICES: lambda: silver.build_prices(lake, price_periods),
+        SILVER_NEWS: lambda: silver.build_news(lake, news_periods, news),
+    }
+    second = {GOLD_KPIS: lambda: gold.refresh_kpis(lake, price_periods, news_periods)}
+    if lake.exists(BRONZE_DIGEST):
+        changed, relabelled = sorted({*price_periods, *news_periods}), []
+        first[BRONZE_DIGEST] = lambda: relabelled.extend(bronze.refresh_digest(lake, changed, news))
+        second[SILVER_DIGEST] = lambda: silver.build_digest(lake, relabelled)
+    return {**build_timed(lake, first), **build_timed(lake, second)}

@@ -8,6 +8,7 @@ from tapelake.operators.digest import clean_digest
 from tapelake.operators.news import clean_headlines
 from tapelake.operators.prices import score_bars
 from tapelake.sources.lake import Lake
+from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
     BRONZE_DIGEST,
     BRONZE_NEWS,
@@ -24,14 +25,24 @@ def build_prices(lake: Lake, periods: Sequence[str] | None = None) -> None:
     _rebuild(lake, BRONZE_PRICES, score_bars, SILVER_PRICES, periods)
 
 
-def build_news(lake: Lake, periods: Sequence[str] | None = None) -> None:
+def build_news(
+    lake: Lake, periods: Sequence[str] | None = None, source: Table = BRONZE_NEWS
+) -> None:
     """Rebuild the Silver news, whole or for the periods in which Bronze changed."""
-    _rebuild(lake, BRONZE_NEWS, clean_headlines, SILVER_NEWS, periods)
+    _rebuild(lake, source, clean_headlines, SILVER_NEWS, periods)
+
+
+def build_digest(lake: Lake, periods: Sequence[str] | None = None) -> None:
+    """Rebuild the Silver digest, whole or for the periods in which Bronze changed."""
+    _rebuild(lake, BRONZE_DIGEST, clean_digest, SILVER_DIGEST, periods)
 
 
-def build_digest(lake: Lake) -> None:
-    """Rebuild the Silver digest."""
-    _rebuild(lake, BRONZE_DIGEST, clean_digest, SILVER_DIGEST, None)
+def best_news(lake: Lake | None, landing: Landing | None = None) -> DataFrame:
+    """Cleaned news from the most refined place that has any: Silver, Bronze or the archive."""
+    if lake is not None and lake.exists(SILVER_NEWS):
+        return lake.read(SILVER_NEWS)
+    is_stored = landing is None or (lake is not None and lake.exists(BRONZE_NEWS))
+    return clean_headlines(lake.read(BRONZE_NEWS) if is_stored else landing.read("headlines"))
 
 
 def _rebuild(
@@ -42,7 +53,7 @@ def _rebuild(
     periods: Sequence[str] | None,
 ) -> None:
     """Cleaning never looks beyond a row's own day, so a period can be rebuilt by itself."""
-    if periods is None or not lake.exists(target):
-        lake.replace(target, clean(lake.read(source)))
+    if periods is None or not lake.is_built_from(target, [source]):
+        lake.replace(target, clean(lake.read(source)), inputs=[source])
     elif periods:
-        lake.replace_partitions(target, clean(lake.read(source, periods)))
+        lake.replace_partitions(target, clean(lake.read(source, periods)), expected=periods)

@@ -1,36 +1,46 @@
 """Jobs that train, evaluate, save and apply one direction model per symbol."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.errors import ConfigurationError
+from tapelake.functions.lexicons import FINANCE_TERMS, STOP_WORDS
+from tapelake.functions.text import contains_any
 from tapelake.ml import datasets, evaluation, per_symbol, scoring
 from tapelake.ml.datasets import TrainingSet
 from tapelake.ml.evaluation import SCORE_NAMES
 from tapelake.ml.solver import DEFAULT_SETTING, Setting
 from tapelake.ml.validation import HOLDOUT_YEAR, MIN_TRAIN_ROWS, MIN_TUNING_ROWS, with_split
 from tapelake.operators.digest import titles_by_day
-from tapelake.operators.news import clean_headlines
 from tapelake.operators.ranking import last_per_key
-from tapelake.plans import market
+from tapelake.plans import market, silver
 from tapelake.session import materialize, run_together
 from tapelake.sources.lake import Lake
 from tapelake.sources.landing import Landing
-from tapelake.sources.tables import (
-    BRONZE_NEWS,
-    GOLD_KPIS,
-    ML_METRICS,
-    ML_MODELS,
-    ML_PREDICTIONS,
-    SILVER_DIGEST,
-    SILVER_NEWS,
-)
+from tapelake.sources.tables import GOLD_KPIS, ML_METRICS, ML_MODELS, ML_PREDICTIONS, SILVER_DIGEST
 
 # The symbol group that is trained when no list is given.
 TRAINING_GROUP = "popular"
 
 
+@dataclass(frozen=True)
+class RowOptions:
+    """How model rows are built. A saved model must be applied to rows built the same way.
+
+    `stop_words` may be `"english"`. With a `feature_lag`, a row sees an earlier row's text and
+    features. `whole_word` keeps finance terms from matching inside words, and `max_gap_days` keeps
+    splits of one ratio apart. Gold has settled those two, so they do not apply to its rows.
+    """
+
+    stop_words: str | Sequence[str] = STOP_WORDS
+    feature_lag: int = 0
+    whole_word: bool = False
+    max_gap_days: int | None = None
+
+
 def train_listed(
     lake: Lake,
     landing: Landing,
@@ -38,20 +48,26 @@ def train_listed(
     year: int = HOLDOUT_YEAR,
     tune: bool = True,
     refit_on_all: bool = True,
+    options: RowOptions = RowOptions(),
 ) -> None:
     """Train the named symbols, or the training group, on split-adjusted warehouse bars."""
     if names is None:
         symbols = market.listed_symbols(landing, TRAINING_GROUP)
     else:
         symbols = lake.spark.createDataFrame([(name.upper(),) for name in names], "symbol string")
-    train_models(lake, warehouse_rows(lake, landing, symbols), symbols, year, tune, refit_on_all)
+    data = warehouse_rows(lake, landing, symbols, options)
+    train_models(lake, data, symbols, year, tune, refit_on_all)
 
 
 def train_from_gold(
-    lake: Lake, year: int = HOLDOUT_YEAR, tune: bool = False, refit_on_all: bool = True
+    lake: Lake,
+    year: int = HOLDOUT_YEAR,
+    tune: bool = False,
+    refit_on_all: bool = True,
+    options: RowOptions = RowOptions(),
 ) -> None:
     """Train every symbol on the lake's own Gold table and Silver digest."""
-    train_models(lake, gold_rows(lake), None, year, tune, refit_on_all)
+    train_models(lake, gold_rows(lake, options), None, year, tune, refit_on_all)
 
 
 def train_models(
@@ -98,23 +114,28 @@ def score_latest(lake: Lake, data: TrainingSet) -> DataFrame:
     return scoring.score(lake.read(ML_MODELS), data.with_sessions(latest))
 
 
-def warehouse_rows(lake: Lake, landing: Landing, symbols: DataFrame) -> TrainingSet:
-    """The model rows of some symbols, from the warehouse's bars and the lake's news."""
-    return datasets.from_warehouse(market.adjusted_sessions(landing, symbols), _news(lake, landing))
-
-
-def gold_rows(lake: Lake) -> TrainingSet:
+def warehouse_rows(
+    lake: Lake | None,
+    landing: Landing,
+    symbols: DataFrame | None = None,
+    options: RowOptions = RowOptions(),
+) -> TrainingSet:
+    """The model rows of all symbols or of some, from the warehouse's bars and the best news."""
+    news = silver.best_news(lake, landing)
+    if options.whole_word:
+        news = news.withColumn("has_finance_keyword", contains_any("news", FINANCE_TERMS, True))
+    adjusted = market.adjusted_sessions(landing, symbols, max_gap_days=options.max_gap_days)
+    data = datasets.from_warehouse(adjusted, news)
+    return data.with_stop_words(options.stop_words).lagged(options.feature_lag)
+
+
+def gold_rows(lake: Lake, options: RowOptions = RowOptions()) -> TrainingSet:
     """The model rows of all symbols, from the stored Gold table and Silver digest."""
+    if options.whole_word or options.max_gap_days is not None:
+        raise ConfigurationError("Gold's rows take no options for finance terms or splits.")
     gold, digest = lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST)
-    return datasets.from_gold(gold, digest, titles_by_day(digest))
-
-
-def _news(lake: Lake, landing: Landing) -> DataFrame:
-    """Cleaned news from the most refined place that has any."""
-    if lake.exists(SILVER_NEWS):
-        return lake.read(SILVER_NEWS)
-    stored = lake.exists(BRONZE_NEWS)
-    return clean_headlines(lake.read(BRONZE_NEWS) if stored else landing.read("headlines"))
+    data = datasets.from_gold(gold, digest, titles_by_day(digest))
+    return data.with_stop_words(options.stop_words).lagged(options.feature_lag)
 
 
 def _summarize(
@@ -139,7 +160,10 @@ def _summarize(
             *(score_on("train", name).alias(f"train_{name}") for name in SCORE_NAMES),
         )
     )
-    years = models.groupBy("symbol").agg(F.sort_array(F.collect_set("block")).alias("years"))
+    years = models.groupBy("symbol").agg(
+        F.sort_array(F.collect_set("block")).alias("years"),
+        F.bool_and("converged").alias("converged"),
+    )
     is_trained = F.col("accuracy").isNotNull()
     status = (
         F.when(F.col("total_rows") == 0, "no_data")

@@ -1,4 +1,7 @@
-"""Ready-made queries over a landing folder, each a function `(spark, folder) -> DataFrame`.
+"""Ready-made queries, each a function `(spark, inputs) -> DataFrame`.
+
+The inputs are the path of a landing folder, or a `Landing`, which can also name a stored lake to
+read the layers, models and reports from, and the symbols to keep to.
 
 Analytics return a lazy plan. Queries that stand for a job run that job for real, into a new
 scratch lake under `spark.checkpoint.dir`, and return what it stored. To keep a lake between runs,

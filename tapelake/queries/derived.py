@@ -1,24 +1,41 @@
-"""The layers' contents as lazy plans over landed inputs, for analytics that need no stored lake."""
+"""The layers' contents: as stored if the inputs have a lake, else as lazy plans over raw inputs."""
 
 from pyspark.sql import DataFrame
 
-from tapelake.operators import digest, kpis, news, prices
+from tapelake.operators import digest, kpis, mentions, prices
+from tapelake.plans import silver
 from tapelake.sources.landing import Landing
+from tapelake.sources.tables import BRONZE_NEWS, BRONZE_PRICES, GOLD_KPIS, SILVER_PRICES
 
 
 def vendor_bars(landing: Landing) -> DataFrame:
     """The rows of Bronze prices."""
+    if landing.lake:
+        return landing.stored(BRONZE_PRICES)
     return prices.bars_from_vendor_lines(landing.read("day_aggs"))
 
 
 def scored_bars(landing: Landing) -> DataFrame:
     """The rows of Silver prices."""
+    if landing.lake:
+        return landing.stored(SILVER_PRICES)
     return prices.score_bars(vendor_bars(landing))
 
 
+def raw_news(landing: Landing) -> DataFrame:
+    """The rows of Bronze news."""
+    return landing.stored(BRONZE_NEWS) if landing.lake else landing.read("headlines")
+
+
 def clean_news(landing: Landing) -> DataFrame:
     """The rows of Silver news."""
-    return news.clean_headlines(landing.read("headlines"))
+    return silver.best_news(landing.lake, landing)
+
+
+def symbol_headlines(landing: Landing, news: DataFrame) -> DataFrame:
+    """The `news` once for each wanted symbol that it concerns."""
+    linked = mentions.symbol_headlines(news, landing.read("securities"), landing.default_symbol)
+    return landing.wanted(linked)
 
 
 def digest_labels(landing: Landing) -> DataFrame:
@@ -28,9 +45,11 @@ def digest_labels(landing: Landing) -> DataFrame:
 
 def digest_titles(landing: Landing) -> DataFrame:
     """The Silver digest's titles, once per day."""
-    return digest.clean_titles(digest.daily_titles(landing.read("headlines")))
+    return digest.clean_titles(digest.daily_titles(raw_news(landing)))
 
 
 def market_kpis(landing: Landing) -> DataFrame:
     """The rows of Gold."""
+    if landing.lake:
+        return landing.stored(GOLD_KPIS)
     return kpis.daily_market_kpis(scored_bars(landing), clean_news(landing))

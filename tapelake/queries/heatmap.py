@@ -3,108 +3,133 @@
 `group`, `measurement` and `period` each pick one, or all for None. An unknown one is an error.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapelake.functions.dates import month_ends
 from tapelake.operators import heatmap, summaries, universe
 from tapelake.operators.heatmap import LOOKBACK_DAYS, views_of
+from tapelake.operators.ranking import union_all
 from tapelake.plans import market
 from tapelake.session import materialize
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 
 AS_OF = date(2026, 7, 1)
+REPLAYED_DAYS = month_ends(date(2023, 10, 1), date(2026, 6, 30))
 
 
-def universe_load(spark: SparkSession, folder: str, group: str | None = None) -> DataFrame:
+def universe_load(spark: SparkSession, inputs: Inputs, group: str | None = None) -> DataFrame:
     """The validated symbol lists, with defaults filled in, numbered by sector and symbol."""
-    return universe.ordered_members(_entries(spark, folder, group))
+    return universe.ordered_members(_entries(spark, inputs, group))
 
 
 def lookback_panel(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     group: str | None = None,
     as_of: date = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """The listed symbols' recent split-adjusted closes and volume."""
-    symbols = universe.listed_symbols(_entries(spark, folder, group))
-    adjusted = market.adjusted_sessions(Landing(spark, folder), symbols)
+    symbols = universe.listed_symbols(_entries(spark, inputs, group))
+    start = as_of - timedelta(days=lookback_days)
+    adjusted = market.adjusted_sessions(Landing.of(spark, inputs), symbols, start)
     return heatmap.lookback_panel(adjusted, as_of, lookback_days)
 
 
 def symbol_metrics(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     group: str | None = None,
     measurement: str | None = None,
     period: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Each listed symbol's latest performance, RSI and balance of up and down days."""
-    panel = lookback_panel(spark, folder, group, as_of)
+    panel = lookback_panel(spark, inputs, group, as_of)
     return heatmap.symbol_metrics(panel, views_of(measurement, period))
 
 
-def metric_bands(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def metric_bands(spark: SparkSession, inputs: Inputs, as_of: date = AS_OF) -> DataFrame:
     """Every heat-map value with its colour band and the bounds of its colour scale."""
-    return heatmap.metric_bands(symbol_metrics(spark, folder, as_of=as_of))
+    return heatmap.metric_bands(symbol_metrics(spark, inputs, as_of=as_of))
 
 
 def market_carpet(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     group: str | None = None,
     measurement: str | None = None,
     period: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The heat map: one sized and labelled tile per group member and view."""
-    members = universe.members(_entries(spark, folder, group))
-    metrics = materialize(symbol_metrics(spark, folder, group, measurement, period, as_of))
+    members = universe.members(_entries(spark, inputs, group))
+    metrics = materialize(symbol_metrics(spark, inputs, group, measurement, period, as_of))
     return heatmap.all_tiles(members, metrics, views_of(measurement, period))
 
 
 def sector_average(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     group: str | None = None,
     measurement: str | None = None,
     period: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The sectors of each group and view, ranked by their mean value."""
-    members = universe.members(_entries(spark, folder, group))
-    metrics = symbol_metrics(spark, folder, group, measurement, period, as_of)
+    members = universe.members(_entries(spark, inputs, group))
+    metrics = symbol_metrics(spark, inputs, group, measurement, period, as_of)
     return heatmap.sector_averages(heatmap.measured_tiles(members, metrics))
 
 
 def sector_hierarchy(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     group: str | None = None,
     measurement: str = "performance",
     period: str = "1D",
     as_of: date = AS_OF,
 ) -> DataFrame:
     """One view's treemap nodes: symbols under sectors, for each way of sizing them."""
-    members = universe.members(_entries(spark, folder, group))
-    metrics = symbol_metrics(spark, folder, group, measurement, period, as_of)
+    members = universe.members(_entries(spark, inputs, group))
+    metrics = symbol_metrics(spark, inputs, group, measurement, period, as_of)
     return heatmap.sector_hierarchy(heatmap.measured_tiles(members, metrics))
 
 
-def carpet_coverage(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def sector_heatmap_history(
+    spark: SparkSession,
+    inputs: Inputs,
+    as_of: Sequence[date] = REPLAYED_DAYS,
+    groups: Sequence[str] | None = None,
+    measurement: str | None = None,
+    period: str | None = None,
+    size_mode: str = "market_cap",
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Each sector's plain and size-weighted mean value, as the heat map showed it on past days."""
+    entries = union_all(_entries(spark, inputs, group) for group in dict.fromkeys(groups or [None]))
+    start, end = min(as_of, default=AS_OF) - timedelta(lookback_days), max(as_of, default=AS_OF)
+    symbols = universe.listed_symbols(entries)
+    sessions = market.adjusted_sessions(Landing.of(spark, inputs), symbols, start, end)
+    panel = sessions.select("symbol", "date", "close").dropna()
+    past = heatmap.past_metrics(panel, as_of, views_of(measurement, period), lookback_days)
+    return heatmap.sector_history(universe.members(entries), past, size_mode)
+
+
+def carpet_coverage(spark: SparkSession, inputs: Inputs, as_of: date = AS_OF) -> DataFrame:
     """Every group, with how many of its members have recent prices."""
-    entries = _entries(spark, folder, None)
-    panel = lookback_panel(spark, folder, as_of=as_of)
+    entries = _entries(spark, inputs, None)
+    panel = lookback_panel(spark, inputs, as_of=as_of)
     return heatmap.group_coverage(universe.group_labels(entries), universe.members(entries), panel)
 
 
-def trailing_trend(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def trailing_trend(spark: SparkSession, inputs: Inputs, as_of: date = AS_OF) -> DataFrame:
     """Whether each listed symbol rose over the twelve months up to its own last session."""
-    return summaries.trailing_trend(lookback_panel(spark, folder, as_of=as_of))
+    return summaries.trailing_trend(lookback_panel(spark, inputs, as_of=as_of))
 
 
-def _entries(spark: SparkSession, folder: str, group: str | None) -> DataFrame:
-    return universe.entries_of(Landing(spark, folder).read("universe"), group)
+def _entries(spark: SparkSession, inputs: Inputs, group: str | None) -> DataFrame:
+    return universe.entries_of(Landing.of(spark, inputs).read("universe"), group)

@@ -16,7 +16,7 @@ from tapelake.queries import derived
 from tapelake.queries.scratch import scratch_run
 from tapelake.session import scratch_folder
 from tapelake.sources.csv_files import csv_writer, read_csv
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 from tapelake.sources.tables import (
     BRONZE_DAY_AGGS,
     BRONZE_DIGEST,
@@ -26,118 +26,115 @@ from tapelake.sources.tables import (
 )
 
 
-def bronze_prices(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bronze prices from the vendor's files: the first line per file and upper-case ticker."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_prices_from_files(lake, landing.read("day_aggs"))
     return lake.read(BRONZE_PRICES).drop("position")
 
 
-def bronze_prices_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_prices_from_pages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bronze prices from the price service's pages: every complete bar on an accepted page."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_prices_from_pages(lake, landing.read("api_pages"))
     return lake.read(BRONZE_PRICES).drop("file_name")
 
 
-def rejected_bar_pages(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_bar_pages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The price service's pages that must be fetched again, for a bad status or body."""
-    return prices.rejected_bar_pages(Landing(spark, folder).read("api_pages"))
+    return prices.rejected_bar_pages(Landing.of(spark, inputs).read("api_pages"))
 
 
-def bronze_prices_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_prices_fallback(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bronze prices that began as warehouse bars, refreshed from each symbol's best `source`."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_prices_from_warehouse(lake, landing.read("ohlcv"))
     bronze.refresh_prices(lake.new_run(), landing.read("day_aggs"), landing.read("api_pages"))
     stored = lake.read(BRONZE_PRICES, lineage=True)
     return stored.select(*SESSION_KEY, *OHLCV, F.col("source_file").alias("source"))
 
 
-def bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def bars_upsert(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bronze prices from vendor files after the pages' bars were upserted over them."""
-    lake, landing = scratch_run(spark, folder)
-    bronze.upsert_bars(lake, derived.vendor_bars(landing), bronze.FILES)
+    lake, landing = scratch_run(spark, inputs)
+    lake.replace(BRONZE_PRICES, derived.vendor_bars(landing), bronze.FILES)
     incoming = prices.bars_from_pages(landing.read("api_pages"))
     bronze.upsert_bars(lake.new_run(), incoming, bronze.PAGES)
-    stored = lake.read_or_empty(BRONZE_PRICES, lineage=True)
+    stored = lake.read(BRONZE_PRICES, lineage=True)
     return _with_origin(stored).select(*SESSION_KEY, *OHLCV, "adj_close", "origin")
 
 
 def bronze_restamp(
-    spark: SparkSession, folder: str, first_batch: str = "run-1", second_batch: str = "run-2"
+    spark: SparkSession, inputs: Inputs, first_batch: str = "run-1", second_batch: str = "run-2"
 ) -> DataFrame:
     """Bronze news that one run loaded and the next reused: the same rows, with new lineage."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_news_archive(lake.new_run(first_batch), landing.read("headlines"))
     bronze.restamp(lake.new_run(second_batch), BRONZE_NEWS)
     stored = lake.read(BRONZE_NEWS, lineage=True)
     return stored.select(*BRONZE_NEWS.columns, "batch_id", "source_file", "layer", "ingestion_ts")
 
 
-def bronze_digest(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_digest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Bronze digest: each session's next-open label beside its day's first 25 titles."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     lakehouse.build_bronze(lake, landing)
     return lake.read(BRONZE_DIGEST)
 
 
-def bronze_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_refresh_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Refresh all of Bronze in a lake that began with warehouse bars, and size up each table."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_prices_from_warehouse(lake, landing.read("ohlcv"))
     options = lakehouse.BronzeOptions(refresh=True, keep_vendor_lines=True)
-    lakehouse.build_bronze(lake.new_run(), landing, options)
+    refreshing = lake.new_run()
+    lakehouse.build_bronze(refreshing, landing, options)
     day_of_row = {
         BRONZE_DAY_AGGS: utc_day("bar_time"),
         BRONZE_PRICES: F.col("date"),
         BRONZE_NEWS: parse_day("date"),
         BRONZE_DIGEST: F.col("date"),
     }
-    rows = union_all(
-        lake.read(table, lineage=True).select(
-            F.lit(table.name).alias("table_name"), day.alias("date"), "batch_id"
-        )
+    batch_id = F.coalesce(F.max("batch_id"), F.lit(refreshing.batch_id)).alias("batch_id")
+    return union_all(
+        lake.read(table, lineage=True)
+        .withColumn("date", day)
+        .agg(F.lit(table.name).alias("table_name"), *inventory.date_extent(), batch_id)
         for table, day in day_of_row.items()
     )
-    return (
-        rows.groupBy("table_name", "batch_id")
-        .agg(*inventory.date_extent())
-        .select("table_name", "row_count", "first_date", "last_date", "batch_id")
-    )
 
 
-def news_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def news_history_ingest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bronze news from archived pages: the valid posts of the requested days, without repeats."""
-    return _ingest_posts(spark, folder, posts.history_posts)
+    return _ingest_posts(spark, inputs, posts.history_posts)
 
 
-def news_recent_ingest(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+def news_recent_ingest(spark: SparkSession, inputs: Inputs, limit: int = 1000) -> DataFrame:
     """Bronze news from each forum's newest posts alone."""
-    return _ingest_posts(spark, folder, partial(posts.recent_posts, limit=limit)).drop("forum")
+    return _ingest_posts(spark, inputs, partial(posts.recent_posts, limit=limit)).drop("forum")
 
 
 def news_capped_ingest(
-    spark: SparkSession, folder: str, max_per_day: int = 25, max_total: int = 1500
+    spark: SparkSession, inputs: Inputs, max_per_day: int = 25, max_total: int = 1500
 ) -> DataFrame:
     """Bronze news from archived pages, under a cap per forum and day and a cap on the total."""
     capped = partial(posts.history_posts, max_per_day=max_per_day, max_total=max_total)
-    return _ingest_posts(spark, folder, capped)
+    return _ingest_posts(spark, inputs, capped)
 
 
-def news_append(spark: SparkSession, folder: str) -> DataFrame:
+def news_append(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Archived Bronze news plus the fetched posts that it lacked, once per date and title."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_news_archive(lake, landing.read("headlines"))
     fetched = posts.history_posts(landing.read("api_pages"))
-    bronze.append_posts(lake.new_run(), fetched, drop_stored_repeats=True)
+    bronze.append_posts(lake.new_run(), fetched)
     stored = lake.read(BRONZE_NEWS, lineage=True)
     return _with_origin(stored).select("date", "news", "forum", "origin")
 
 
-def news_resume(spark: SparkSession, folder: str) -> DataFrame:
+def news_resume(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The posts that resuming adds to each forum's table, after the last day that it held."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_forum_archive(lake, landing.read("headlines"))
     resumed = lake.new_run()
     bronze.resume_forums(resumed, landing.read("api_pages"))
@@ -145,34 +142,34 @@ def news_resume(spark: SparkSession, folder: str) -> DataFrame:
     return added.select("source_table", parse_day("date").alias("date"), "news", "forum")
 
 
-def news_merge(spark: SparkSession, folder: str) -> DataFrame:
+def news_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The main Bronze news table after the forums' tables were merged into it."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_forum_archive(lake, landing.read("headlines"))
     bronze.merge_news(lake.new_run())
     return lake.read(BRONZE_NEWS).select("seq", "date", "news", "forum", "source_table")
 
 
-def news_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def news_csv_roundtrip(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """De-duplicated news as it comes back from a CSV backup: unchanged, but empty text is null."""
-    headlines = Landing(spark, folder).read("headlines").drop("source_table")
+    headlines = Landing.of(spark, inputs).read("headlines").drop("source_table")
     backup = scratch_folder(spark, "news-backup")
     csv_writer(distinct_headlines(headlines)).save(backup)
     return read_csv(spark, backup, dict(headlines.dtypes))
 
 
-def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def missing_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What a backfill must fetch: the weekdays in the news' date range without a vendor file."""
-    landing = Landing(spark, folder)
+    landing = Landing.of(spark, inputs)
     news_days = landing.read("headlines").select(parse_day("date").alias("date"))
     days = inventory.date_range(news_days, derived.vendor_bars(landing))
     return inventory.missing_vendor_files(landing.read("day_aggs"), days)
 
 
 def _ingest_posts(
-    spark: SparkSession, folder: str, choose_posts: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, inputs: Inputs, choose_posts: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze.load_posts(lake, choose_posts(landing.read("api_pages")))
     return lake.read(BRONZE_NEWS).select(parse_day("date").alias("date"), "news", "forum")
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tapelake.operators.ranking import union_all
 from tapelake.operators.reports import flatten_metrics
-from tapelake.plans import bronze, gold, lakehouse, monitoring, refresh, silver
+from tapelake.plans import lakehouse, monitoring, refresh, silver
 from tapelake.queries import derived
 from tapelake.queries.scratch import scratch_run
-from tapelake.session import run_together
-from tapelake.sources.lake import Lake
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 from tapelake.sources.tables import (
     BRONZE_PRICES,
     GOLD_KPIS,
@@ -37,81 +35,84 @@ OVERVIEW_STATEMENT = " UNION ALL ".join(
 )
 
 
-def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
+def silver_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Silver prices: the first bar per symbol and day, flagged where its prices make no sense."""
-    lake, landing = scratch_run(spark, folder)
-    _prices_to_silver(lake, landing)
+    lake, landing = scratch_run(spark, inputs)
+    lakehouse.prices_to_silver(lake, landing)
     return lake.read(SILVER_PRICES)
 
 
-def silver_news(spark: SparkSession, folder: str) -> DataFrame:
+def silver_news(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Silver news: cleaned, once per day and title, with text features and a quality score."""
-    lake, landing = scratch_run(spark, folder)
-    _news_to_silver(lake, landing)
+    lake, landing = scratch_run(spark, inputs)
+    lakehouse.news_to_silver(lake, landing)
     return lake.read(SILVER_NEWS)
 
 
-def silver_digest(spark: SparkSession, folder: str) -> DataFrame:
+def silver_digest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Silver digest: titles without legacy wrappers, with their count, length and topic."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     lakehouse.build_bronze(lake, landing)
     silver.build_digest(lake)
     return lake.read(SILVER_DIGEST)
 
 
-def gold_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def gold_daily_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Gold: each session's return, volatility and direction beside that day's news figures."""
-    lake, landing = scratch_run(spark, folder)
-    _build_through_gold(lake, landing)
+    lake, landing = scratch_run(spark, inputs)
+    lakehouse.build_through_gold(lake, landing)
     return lake.read(GOLD_KPIS)
 
 
-def gold_preview(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+def gold_preview(spark: SparkSession, inputs: Inputs, limit: int = 100) -> DataFrame:
     """The newest rows of Gold in the order they are shown: by date descending, then by symbol."""
-    kpis = derived.market_kpis(Landing(spark, folder))
+    kpis = derived.market_kpis(Landing.of(spark, inputs))
     return kpis.orderBy(F.desc("date"), "symbol").limit(limit)
 
 
-def daily_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def daily_gold_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Gold after the daily update merged the fetched pages into an existing lake."""
-    lake, landing = scratch_run(spark, folder)
-    refresh.load_history(lake, landing.read("day_aggs"), landing.read("headlines"))
-    refresh.refresh_downstream(lake)
+    lake, landing = scratch_run(spark, inputs)
+    lakehouse.build_through_gold(lake, landing)
     refresh.daily_update(lake.new_run(), landing.read("api_pages"))
     return lake.read(GOLD_KPIS)
 
 
 def sql_over_layers(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     statement: str = OVERVIEW_STATEMENT,
     tables: Mapping[str, Table] = OVERVIEW_TABLES,
 ) -> DataFrame:
     """Any SQL over stored tables under aliases; by default each one's rows and date range."""
-    lake, landing = scratch_run(spark, folder)
-    _build_through_gold(lake, landing)
-    return run_sql(spark, statement, {alias: lake.read(table) for alias, table in tables.items()})
+    lake = Landing.of(spark, inputs).lake
+    if lake is None:
+        lake, landing = scratch_run(spark, inputs)
+        lakehouse.build_through_gold(lake, landing)
+    return run_sql(spark, statement, {alias: lake.view(table) for alias, table in tables.items()})
 
 
-def lakehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
+def lakehouse_full_run(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run every stage into an empty lake, and return the tables' figures from the saved report.
 
     Like any full run, it publishes to the warehouse database if the session names one.
     """
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     lakehouse.full_run(lake, landing, warehouse=Warehouse.configured(spark))
     return flatten_metrics(monitoring.batch_report(lake)).select(
         "layer", "table_name", "data_type", "row_count", "quality_score", "batch_id"
     )
 
 
-def lakehouse_staged_run(spark: SparkSession, folder: str, batch_id: str = "staged-1") -> DataFrame:
+def lakehouse_staged_run(
+    spark: SparkSession, inputs: Inputs, batch_id: str = "staged-1"
+) -> DataFrame:
     """A restart drill that reconciles each symbol's row counts across the layers.
 
     The stages run as separate tasks. Silver gets no further than its price table the first time
     and is started again, which must neither lose nor double a row.
     """
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     lakehouse.bronze_stage(lake.new_run(batch_id), landing)
     silver.build_prices(lake.new_run(batch_id))
     lakehouse.silver_stage(lake.new_run(batch_id))
@@ -129,20 +130,3 @@ def lakehouse_staged_run(spark: SparkSession, folder: str, batch_id: str = "stag
     )
     counts = (F.count_if(F.col("counter") == name).alias(name) for name in counted)
     return rows.groupBy("symbol", "batch_id").agg(*counts).select("symbol", *counted, "batch_id")
-
-
-def _prices_to_silver(lake: Lake, landing: Landing) -> None:
-    bronze.load_prices_from_files(lake, landing.read("day_aggs"))
-    silver.build_prices(lake)
-
-
-def _news_to_silver(lake: Lake, landing: Landing) -> None:
-    bronze.load_news_archive(lake, landing.read("headlines"))
-    silver.build_news(lake)
-
-
-def _build_through_gold(lake: Lake, landing: Landing) -> None:
-    run_together(
-        lake.spark, lambda: _prices_to_silver(lake, landing), lambda: _news_to_silver(lake, landing)
-    )
-    gold.build_kpis(lake)

@@ -1,122 +1,159 @@
 """Models of the next open's direction, from training rows to saved models and their signals."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapelake.functions.lexicons import STOP_WORDS
 from tapelake.ml import datasets, evaluation, features, per_symbol, pooled, validation
 from tapelake.ml.datasets import TrainingSet
 from tapelake.ml.evaluation import SCORE_NAMES
 from tapelake.ml.solver import Setting
 from tapelake.ml.validation import HOLDOUT_YEAR
-from tapelake.plans import lakehouse, market, training
+from tapelake.operators.ranking import union_all
+from tapelake.plans import lakehouse, training
 from tapelake.queries import derived
 from tapelake.queries.scratch import scratch_run
 from tapelake.session import materialize
-from tapelake.sources.landing import Landing
-from tapelake.sources.tables import ML_METRICS, ML_PREDICTIONS
+from tapelake.sources.landing import Inputs, Landing
+from tapelake.sources.tables import ML_METRICS, ML_MODELS, ML_PREDICTIONS
 
 _TRAINING_STATUS = ("symbol", "status", "holdout_year", "train_rows", "holdout_rows")
 
 
-def training_set_symbol(spark: SparkSession, folder: str) -> DataFrame:
+def training_set_symbol(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every symbol's labelled rows, from adjusted warehouse bars and each day's headlines."""
-    return _training_set(spark, folder).rows()
+    return _training_set(spark, inputs).rows()
 
 
-def training_set_gold(spark: SparkSession, folder: str) -> DataFrame:
+def training_set_gold(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Labelled rows from Gold and the Silver digest, whose prices are not adjusted for splits."""
-    landing = Landing(spark, folder)
+    landing = Landing.of(spark, inputs)
     labels, titles = derived.digest_labels(landing), derived.digest_titles(landing)
     return datasets.from_gold(derived.market_kpis(landing), labels, titles).rows()
 
 
-def temporal_split(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def temporal_split(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Each symbol's rows, divided into earlier training years and one holdout year."""
-    return validation.temporal_split(_training_set(spark, folder).sessions, year).select(
+    return validation.temporal_split(_training_set(spark, inputs).sessions, year).select(
         "symbol", "date", "label", "split", "holdout_year", "train_rows", "eligible"
     )
 
 
-def time_series_folds(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def time_series_folds(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Each symbol's five expanding validation folds, none of which trains on its future."""
-    split = validation.with_split(_training_set(spark, folder).sessions, year)
+    split = validation.with_split(_training_set(spark, inputs).sessions, year)
     return validation.fold_bounds(validation.with_folds(split))
 
 
-def tfidf_vocabulary(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def tfidf_vocabulary(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The 300 most frequent words and word pairs in each eligible symbol's training rows."""
-    return _vocabulary(_eligible(spark, folder, year))
+    return features.symbol_vocabularies(_eligible(spark, inputs, year))
 
 
-def tfidf_weights(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def tfidf_weights(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Each day's headlines as unit-length TF-IDF weights under each symbol's vocabulary."""
-    data = _eligible(spark, folder, year)
-    weights = features.tfidf_weights(data, _vocabulary(data))
-    return weights.select("symbol", "date", "term", "tf", "weight")
+    return features.symbol_weights(_eligible(spark, inputs, year))
 
 
-def numeric_scaling(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def numeric_scaling(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The four market features, standardised by each symbol's training mean and deviation."""
-    scaled = features.with_scaled_features(_eligible(spark, folder, year).sessions)
+    scaled = features.with_scaled_features(_eligible(spark, inputs, year).sessions)
     return scaled.select("symbol", "date", "split", *features.SCALED_NAMES.values())
 
 
-def direction_model(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def direction_model(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The coefficients of each symbol's class-balanced logistic model of its training years."""
-    return evaluation.coefficients(per_symbol.holdout_models(_training_set(spark, folder), year))
+    return evaluation.coefficients(per_symbol.holdout_models(_training_set(spark, inputs), year))
 
 
-def grid_search(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def grid_search(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Sixty settings per symbol, scored by time-ordered cross-validation, with the best marked."""
-    return per_symbol.grid_search(_training_set(spark, folder), year)
+    return per_symbol.grid_search(_training_set(spark, inputs), year)
 
 
-def classification_metrics(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def classification_metrics(
+    spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """Each model's confusion counts and scores on its training rows and on its holdout year."""
-    return evaluation.split_metrics(per_symbol.holdout_models(_training_set(spark, folder), year))
+    return evaluation.split_metrics(per_symbol.holdout_models(_training_set(spark, inputs), year))
 
 
-def feature_importance(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
-    """What drives each model: all headline terms together against each market feature."""
-    models = per_symbol.holdout_models(_training_set(spark, folder), year)
+def feature_importance(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
+    """What drives each model, or a lake's saved one: all terms against each market feature."""
+    landing = Landing.of(spark, inputs)
+    if landing.lake:
+        return evaluation.feature_importance(landing.stored(ML_MODELS))
+    models = per_symbol.holdout_models(_training_set(spark, inputs), year)
     return evaluation.feature_importance(models)
 
 
-def holdout_predictions(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def holdout_predictions(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The stored predictions for each symbol's holdout year, by a model of the years before."""
-    models = per_symbol.holdout_models(_training_set(spark, folder), year)
-    return _stored_predictions(models, folder).drop("train_rows")
+    models = per_symbol.holdout_models(_training_set(spark, inputs), year)
+    return _stored_predictions(models, inputs).drop("train_rows")
 
 
-def walk_forward_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def walk_forward_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored back-test: every year of every symbol, predicted by a model of all before it."""
-    return _stored_predictions(per_symbol.yearly_models(_training_set(spark, folder)), folder)
+    landing = Landing.of(spark, inputs)
+    if landing.lake:
+        return landing.stored(ML_PREDICTIONS)
+    return _stored_predictions(per_symbol.yearly_models(_training_set(spark, inputs)), inputs)
 
 
 def prediction_slice(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     year: int | None = HOLDOUT_YEAR,
     start: date | None = date(2026, 2, 2),
     end: date | None = date(2026, 4, 30),
 ) -> DataFrame:
     """One year and date range of the stored back-test, with the years that each symbol has."""
-    return evaluation.prediction_slice(walk_forward_predictions(spark, folder), year, start, end)
+    return evaluation.prediction_slice(walk_forward_predictions(spark, inputs), year, start, end)
 
 
-def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
+def signal_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many up signals the back-tested models give at each confidence threshold."""
-    models = per_symbol.yearly_models(_training_set(spark, folder))
-    return evaluation.signal_counts(evaluation.predictions(models))
+    return evaluation.signal_counts(walk_forward_predictions(spark, inputs))
+
+
+def lookahead_audit(
+    spark: SparkSession,
+    inputs: Inputs,
+    symbols: Sequence[str] | None = None,
+    feature_lags: Sequence[int] = (0, 1),
+    stop_words: Sequence[str] = STOP_WORDS,
+    max_gap_days: int | None = None,
+) -> DataFrame:
+    """Each symbol's yearly back-test scores under several lags of its features.
+
+    Lag 0 sees the close that lies inside its label's span, and lag 1 only what was known before
+    the open, so the gap between them is skill that could not be traded on. `stop_words` may be
+    `"english"`. Splits of one ratio more than `max_gap_days` apart stay separate.
+    """
+    landing = Landing.of(spark, inputs)
+    if symbols is not None:
+        landing = replace(landing, symbols=[symbol.upper() for symbol in symbols])
+    options = training.RowOptions(stop_words, max_gap_days=max_gap_days)
+    data = training.warehouse_rows(landing.lake, landing, options=options)
+    data = data.with_sessions(materialize(data.sessions))
 
+    def skill(lag: int) -> DataFrame:
+        predicted = evaluation.predictions(per_symbol.yearly_models(data.lagged(lag)))
+        scores = evaluation.yearly_skill(predicted)
+        return scores.select("symbol", F.lit(lag).alias("feature_lag"), *scores.columns[1:])
 
-def saved_model_scoring(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+    return union_all(map(skill, sorted(set(feature_lags))))
+
+
+def saved_model_scoring(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Save each symbol's model of all its rows, load it again and predict its next open."""
-    lake, _ = scratch_run(spark, folder)
-    data = _training_set(spark, folder)
+    lake, _ = scratch_run(spark, inputs)
+    data = _training_set(spark, inputs)
     data = data.with_sessions(materialize(data.sessions))
     training.save_production_models(lake, data, year)
     return training.score_latest(lake.new_run(), data).withColumnRenamed(
@@ -124,45 +161,46 @@ def saved_model_scoring(spark: SparkSession, folder: str, year: int = HOLDOUT_YE
     )
 
 
-def pooled_direction_model(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def pooled_direction_model(
+    spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR
+) -> DataFrame:
     """A year's predictions by one model of all symbols, which also serves newly listed ones."""
-    return pooled.pooled_predictions(_training_set(spark, folder), year)
+    return pooled.pooled_predictions(_training_set(spark, inputs), year)
 
 
 def train_listed_symbols(
-    spark: SparkSession, folder: str, symbols: Sequence[str] | None = None, year: int = HOLDOUT_YEAR
+    spark: SparkSession,
+    inputs: Inputs,
+    symbols: Sequence[str] | None = None,
+    year: int = HOLDOUT_YEAR,
 ) -> DataFrame:
     """Tune, evaluate and save a model for each given symbol, or each one on the training list."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     training.train_listed(lake, landing, symbols, year)
     return lake.read(ML_METRICS).select(
         *_TRAINING_STATUS, "tuned", *Setting._fields, *SCORE_NAMES, "train_accuracy"
     )
 
 
-def train_gold_models(spark: SparkSession, folder: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+def train_gold_models(spark: SparkSession, inputs: Inputs, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Build the layers, then train and save untuned models from them without the warehouse."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     lakehouse.build_layers(lake, landing)
     training.train_from_gold(lake, year)
     return lake.read(ML_METRICS).select(*_TRAINING_STATUS, *SCORE_NAMES, "train_accuracy")
 
 
-def _training_set(spark: SparkSession, folder: str) -> TrainingSet:
-    landing = Landing(spark, folder)
-    return datasets.from_warehouse(market.adjusted_sessions(landing), derived.clean_news(landing))
+def _training_set(spark: SparkSession, inputs: Inputs) -> TrainingSet:
+    landing = Landing.of(spark, inputs)
+    return training.warehouse_rows(landing.lake, landing)
 
 
-def _eligible(spark: SparkSession, folder: str, year: int) -> TrainingSet:
-    data = _training_set(spark, folder)
+def _eligible(spark: SparkSession, inputs: Inputs, year: int) -> TrainingSet:
+    data = _training_set(spark, inputs)
     return data.with_sessions(validation.temporal_split(data.sessions, year).where("eligible"))
 
 
-def _vocabulary(data: TrainingSet) -> DataFrame:
-    return features.vocabulary(data.with_sessions(data.sessions.where(F.col("split") == "train")))
-
-
-def _stored_predictions(models: DataFrame, folder: str) -> DataFrame:
-    lake, _ = scratch_run(models.sparkSession, folder)
+def _stored_predictions(models: DataFrame, inputs: Inputs) -> DataFrame:
+    lake, _ = scratch_run(models.sparkSession, inputs)
     lake.replace(ML_PREDICTIONS, evaluation.predictions(models))
     return lake.read(ML_PREDICTIONS)

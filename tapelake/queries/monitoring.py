@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapelake.operators import reports
 from tapelake.plans import bronze, lakehouse, monitoring, silver
 from tapelake.queries.scratch import scratch_run
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 from tapelake.sources.tables import (
     BRONZE_NEWS,
     BRONZE_PRICES,
@@ -15,9 +15,9 @@ from tapelake.sources.tables import (
 )
 
 
-def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def table_metrics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build prices and news through to Gold, measure each stored table and write the report."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     bronze_builds = {
         BRONZE_PRICES: lambda: bronze.load_prices_from_files(lake, landing.read("day_aggs")),
         BRONZE_NEWS: lambda: bronze.load_news_archive(lake, landing.read("headlines")),
@@ -46,28 +46,30 @@ def table_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+def latest_reports(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readable reports, one per batch, newest first."""
-    return reports.newest_first(reports.one_per_batch(_reports(spark, folder)))
+    return reports.newest_first(reports.one_per_batch(_reports(spark, inputs)))
 
 
-def metrics_history(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history table after every table measurement of every report was appended to it."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     monitoring.append_history(lake, reports.parse_reports(landing.read("run_reports")))
     return lake.read(METRICS_HISTORY, lineage=True)
 
 
-def layer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def layer_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each run's total latency, storage and cost per layer, with its mean quality."""
-    chosen = reports.one_per_batch(_reports(spark, folder))
+    chosen = reports.one_per_batch(_reports(spark, inputs))
     return reports.layer_totals(reports.flatten_metrics(chosen))
 
 
-def layer_health(spark: SparkSession, folder: str, gold_table_exists: bool = True) -> DataFrame:
+def layer_health(spark: SparkSession, inputs: Inputs, gold_table_exists: bool = True) -> DataFrame:
     """Whether each run's Bronze, Silver and Gold were healthy, with its main row counts."""
-    return reports.layer_health(reports.one_per_batch(_reports(spark, folder)), gold_table_exists)
+    return reports.layer_health(reports.one_per_batch(_reports(spark, inputs)), gold_table_exists)
 
 
-def _reports(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.parse_reports(Landing(spark, folder).read("run_reports"))
+def _reports(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    landing = Landing.of(spark, inputs)
+    files = monitoring.report_files(landing.lake) if landing.lake else landing.read("run_reports")
+    return reports.parse_reports(files)

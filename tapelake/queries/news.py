@@ -6,84 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.operators import digest, mentions, sentiment
-from tapelake.operators.mentions import DEFAULT_SYMBOL
 from tapelake.operators.news import daily_news_figures
 from tapelake.plans import market
 from tapelake.queries import derived
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 
 
-def daily_top_headlines(spark: SparkSession, folder: str) -> DataFrame:
+def daily_top_headlines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each day's first 25 distinct titles as one wide row."""
-    return digest.spread_titles(digest.daily_titles(Landing(spark, folder).read("headlines")))
+    return digest.spread_titles(digest.daily_titles(derived.raw_news(Landing.of(spark, inputs))))
 
 
-def daily_news_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def daily_news_kpis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each calendar day's news count, mean title length and finance share, weekends included."""
-    return daily_news_figures(derived.clean_news(Landing(spark, folder)))
+    return daily_news_figures(derived.clean_news(Landing.of(spark, inputs)))
 
 
-def headline_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def headline_sentiment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every cleaned headline classed as positive, negative or neutral by keyword."""
-    news = derived.clean_news(Landing(spark, folder))
+    news = derived.clean_news(Landing.of(spark, inputs))
     return sentiment.with_sentiment(news).select("seq", "date", "sentiment")
 
 
-def symbol_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_mentions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each symbol with the headlines that contain it. The default symbol takes all of them."""
-    landing = Landing(spark, folder)
-    linked = mentions.symbol_headlines(derived.clean_news(landing), landing.read("securities"))
+    landing = Landing.of(spark, inputs)
+    linked = derived.symbol_headlines(landing, derived.clean_news(landing))
     return linked.select("symbol", "seq", "date")
 
 
-def symbol_word_mentions(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_word_mentions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each symbol with the headlines that name it as a whole word."""
-    landing = Landing(spark, folder)
+    landing = Landing.of(spark, inputs)
     symbols = mentions.known_symbols(landing.read("securities"))
     linked = mentions.word_mentions(derived.clean_news(landing), symbols)
     return linked.select("symbol", "seq", "date")
 
 
-def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The positive, neutral and negative headlines about each symbol, counted exactly."""
-    return sentiment.sentiment_distribution(_classed_mentions(Landing(spark, folder)))
+    landing = Landing.of(spark, inputs)
+    # Headlines are classed before they are linked, so that no text travels with a mention.
+    classed = sentiment.with_sentiment(derived.clean_news(landing))
+    return sentiment.sentiment_distribution(derived.symbol_headlines(landing, classed))
 
 
 def sentiment_share_estimate(
-    spark: SparkSession, folder: str, sample_size: int = sentiment.SAMPLE_SIZE
+    spark: SparkSession, inputs: Inputs, sample_size: int = sentiment.SAMPLE_SIZE
 ) -> DataFrame:
-    """Each symbol's sentiment mix, estimated from a uniform sample of its headlines."""
-    sample = sentiment.sample_mentions(_classed_mentions(Landing(spark, folder)), sample_size)
-    return sentiment.sentiment_shares(sample)
+    """Each symbol's sentiment mix, from classing only a uniform sample of its headlines."""
+    landing = Landing.of(spark, inputs)
+    linked = derived.symbol_headlines(landing, derived.clean_news(landing))
+    sample = sentiment.sample_mentions(linked.select("symbol", "seq", "news"), sample_size)
+    return sentiment.sentiment_shares(sentiment.with_sentiment(sample))
 
 
 def mention_intensity(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     start: date | None = date(2025, 1, 1),
     end: date | None = date(2026, 6, 30),
 ) -> DataFrame:
     """Each company's daily mentions as a share of its busiest day ever."""
-    landing = Landing(spark, folder)
+    landing = Landing.of(spark, inputs)
     linked = mentions.company_mentions(derived.clean_news(landing), landing.read("securities"))
     return sentiment.mention_intensity(linked, start, end)
 
 
-def sentiment_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_vs_market(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each company's smoothed news attention beside its adjusted return, as two chart series."""
-    sessions = market.adjusted_sessions(Landing(spark, folder))
-    intensity = mention_intensity(spark, folder, start=None, end=None)
-    companies = sessions.where(F.col("symbol") != DEFAULT_SYMBOL)
+    landing = Landing.of(spark, inputs)
+    sessions = market.adjusted_sessions(landing)
+    intensity = mention_intensity(spark, inputs, start=None, end=None)
+    companies = sessions.where(F.col("symbol") != landing.default_symbol)
     return sentiment.attention_vs_returns(companies, intensity)
 
 
-def gold_sentiment_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+def gold_sentiment_vs_market(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The smoothed finance share of all news beside each Gold return, as two chart series."""
-    return sentiment.finance_share_vs_returns(derived.market_kpis(Landing(spark, folder)))
-
-
-def _classed_mentions(landing: Landing) -> DataFrame:
-    """Headlines are classed before they are linked, so that no text travels with a mention."""
-    classed = sentiment.with_sentiment(derived.clean_news(landing))
-    linked = mentions.symbol_headlines(classed, landing.read("securities"))
-    return linked.select("symbol", "seq", "sentiment")
+    return sentiment.finance_share_vs_returns(derived.market_kpis(Landing.of(spark, inputs)))

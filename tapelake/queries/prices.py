@@ -8,75 +8,82 @@ from pyspark.sql import functions as F
 from tapelake.operators import indicators, splits, summaries
 from tapelake.operators.prices import SESSION_KEY, warehouse_sessions
 from tapelake.plans import market
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 
 RANGE_START, RANGE_END = date(2025, 1, 2), date(2025, 12, 31)
 
 
-def splits_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def splits_dedupe(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One split per symbol and ratio, including those filed under its other share class."""
-    return market.split_events(Landing(spark, folder))
+    return market.split_events(Landing.of(spark, inputs))
 
 
-def split_effective_dates(spark: SparkSession, folder: str) -> DataFrame:
+def split_effective_dates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each split, the first session that trades at the new price."""
-    landing = Landing(spark, folder)
+    landing = Landing.of(spark, inputs)
     sessions = warehouse_sessions(landing.read("ohlcv"))
     return splits.effective_dates(sessions, market.split_events(landing))
 
 
-def split_adjusted_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
+def split_adjusted_ohlcv(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every session with its prices and volume restated for all later splits."""
-    return market.adjusted_sessions(Landing(spark, folder))
+    return market.adjusted_sessions(Landing.of(spark, inputs))
 
 
 def price_history(
-    spark: SparkSession, folder: str, start: date | None = RANGE_START, end: date | None = RANGE_END
+    spark: SparkSession,
+    inputs: Inputs,
+    start: date | None = RANGE_START,
+    end: date | None = RANGE_END,
 ) -> DataFrame:
     """Adjusted bars and daily returns in an inclusive range. Splits after it still apply."""
-    return summaries.price_history(split_adjusted_ohlcv(spark, folder).drop("factor"), start, end)
+    sessions = market.adjusted_sessions(Landing.of(spark, inputs), start=start, end=end)
+    return summaries.price_history(sessions.drop("factor"), start, end)
 
 
 def period_summary(
-    spark: SparkSession, folder: str, start: date | None = RANGE_START, end: date | None = RANGE_END
+    spark: SparkSession,
+    inputs: Inputs,
+    start: date | None = RANGE_START,
+    end: date | None = RANGE_END,
 ) -> DataFrame:
     """Each symbol's last adjusted close, change and sessions within an inclusive range."""
-    return summaries.period_summary(price_history(spark, folder, start, end))
+    return summaries.period_summary(price_history(spark, inputs, start, end))
 
 
-def return_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def return_volatility(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Adjusted daily returns and their deviation over five sessions."""
-    return indicators.with_return_volatility(_closes(spark, folder)).drop("close")
+    return indicators.with_return_volatility(_closes(spark, inputs)).drop("close")
 
 
-def period_performance(spark: SparkSession, folder: str) -> DataFrame:
+def period_performance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every priced session's performance over one day up to one year."""
-    return indicators.with_performance(_priced_closes(spark, folder)).drop("close")
+    return indicators.with_performance(_priced_closes(spark, inputs)).drop("close")
 
 
-def rsi_series(spark: SparkSession, folder: str) -> DataFrame:
+def rsi_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every priced session's 14-session relative strength index and its changes."""
-    return indicators.with_rsi(_priced_closes(spark, folder)).drop("close")
+    return indicators.with_rsi(_priced_closes(spark, inputs)).drop("close")
 
 
-def up_down_days(spark: SparkSession, folder: str) -> DataFrame:
+def up_down_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every priced session's balance of rising and falling sessions over six periods."""
-    return indicators.with_up_down_days(_priced_closes(spark, folder)).drop("close")
+    return indicators.with_up_down_days(_priced_closes(spark, inputs)).drop("close")
 
 
-def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each symbol's calendar years: change, extremes, mean volume and sessions."""
-    return summaries.yearly_summary(split_adjusted_ohlcv(spark, folder))
+    return summaries.yearly_summary(split_adjusted_ohlcv(spark, inputs))
 
 
-def monthly_resample(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_resample(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each symbol's month-end closes and monthly volume, with a year's empty months kept."""
-    return summaries.monthly_resample(split_adjusted_ohlcv(spark, folder))
+    return summaries.monthly_resample(split_adjusted_ohlcv(spark, inputs))
 
 
-def _closes(spark: SparkSession, folder: str) -> DataFrame:
-    return split_adjusted_ohlcv(spark, folder).select(*SESSION_KEY, "close")
+def _closes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return split_adjusted_ohlcv(spark, inputs).select(*SESSION_KEY, "close")
 
 
-def _priced_closes(spark: SparkSession, folder: str) -> DataFrame:
-    return _closes(spark, folder).where(F.col("close").isNotNull())
+def _priced_closes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return _closes(spark, inputs).where(F.col("close").isNotNull())

@@ -2,14 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+from tapelake.errors import ConfigurationError
 from tapelake.session import scratch_folder
-from tapelake.sources import filesystem
 from tapelake.sources.lake import Lake
-from tapelake.sources.landing import Landing
+from tapelake.sources.landing import Inputs, Landing
 from tapelake.sources.tables import Grain
 
+GRAIN_SETTING = "spark.tapelake.grain"
 
-def scratch_run(spark: SparkSession, folder: str) -> tuple[Lake, Landing]:
-    """A new, empty lake in the cluster's shared folder, and the inputs that it is sized for."""
-    grain = Grain.for_size(filesystem.size_in_bytes(spark, str(folder)))
-    return Lake(spark, scratch_folder(spark, "lake"), grain=grain), Landing(spark, folder)
+
+def scratch_run(spark: SparkSession, inputs: Inputs) -> tuple[Lake, Landing]:
+    """A new, empty lake in the cluster's shared folder, and the inputs to fill it from.
+
+    It is partitioned by month, unless `spark.tapelake.grain` says `year` or `day`.
+    """
+    landing = Landing.of(spark, inputs)
+    if landing.lake is not None:
+        raise ConfigurationError("This query builds a lake of its own and reads no stored one.")
+    grain = Grain[spark.conf.get(GRAIN_SETTING, Grain.MONTH.name).upper()]
+    return Lake(spark, scratch_folder(spark, "lake"), grain=grain), landing

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tapelake.operators.candles import DAYS, Buckets, with_late_counts
 from tapelake.operators.prices import OHLCV, SESSION_KEY
 from tapelake.operators.ranking import last_per_key, union_all
-from tapelake.plans import refresh
+from tapelake.plans import bronze
+from tapelake.queries import derived
 from tapelake.queries.scratch import scratch_run
-from tapelake.sources.tables import BRONZE_ARRIVAL_CANDLES, GOLD_KPIS, GOLD_NEWS_KPIS
+from tapelake.session import run_together
+from tapelake.sources.landing import Inputs
+from tapelake.sources.tables import BRONZE_ARRIVAL_CANDLES, BRONZE_PRICES, GOLD_KPIS, GOLD_NEWS_KPIS
 from tapelake.streaming.arrival import ArrivalLogJob, ArrivalTableJob, RunningCandleJob
 from tapelake.streaming.candles import CandleJob, LiveGoldJob, OnTimeCandleJob
 from tapelake.streaming.news import NewsKpiJob
@@ -16,35 +19,35 @@ from tapelake.streaming.replay import replay
 from tapelake.streaming.trades import ClosedCandleJob, TradeJob
 
 
-def trades_decode(spark: SparkSession, folder: str) -> DataFrame:
+def trades_decode(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The single trades in the feed's JSON frames. Unreadable frames do not stop the stream."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = TradeJob(lake)
     replay(landing.read("trade_messages"), job)
     return job.result().drop("received_at")
 
 
-def minute_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+def minute_candles_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Bronze minute table, by event time. Every trade counts, however late it came."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = CandleJob(lake, "minute_candles")
     replay(landing.read("trade_messages"), job)
     return job.stored_candles().select("symbol", "bucket_start", "local_time", *OHLCV, "adj_close")
 
 
-def daily_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_candles_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Bronze table of New York day candles, the running day included."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = CandleJob(lake, "daily_candles", DAYS)
     replay(landing.read("trade_messages"), job)
     return job.stored_candles().select(*SESSION_KEY, *OHLCV, "adj_close")
 
 
 def candle_fanout_stream(
-    spark: SparkSession, folder: str, mode: str = "minute", seconds: int = 300
+    spark: SparkSession, inputs: Inputs, mode: str = "minute", seconds: int = 300
 ) -> DataFrame:
     """One stream's candles as read back from both of its sinks, the Bronze table and CSV files."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = CandleJob(lake, "fanout", Buckets.of_mode(mode, seconds), to_csv=True)
     replay(landing.read("trade_messages"), job)
     sinks = {
@@ -57,65 +60,70 @@ def candle_fanout_stream(
     )
 
 
-def on_time_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+def on_time_candles_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Minute candles of the trades that came within 15 minutes, with a count of those set aside."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = OnTimeCandleJob(lake, "on_time_candles")
     replay(landing.read("trade_messages"), job, order=F.unix_micros("received_at"))
     counted = with_late_counts(job.stored_candles(), job.late_trades.read(), job.buckets)
     return counted.select("symbol", "bucket_start", *OHLCV, "trade_count", "late_count")
 
 
-def closed_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The minute candles that a watermark has closed for good. The newest ones are still open."""
-    lake, landing = scratch_run(spark, folder)
+def closed_candles_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Minute candles as a watermark closed them, each with a count of its rejected trades."""
+    lake, landing = scratch_run(spark, inputs)
     job = ClosedCandleJob(lake)
     replay(landing.read("trade_messages"), job, order=F.unix_micros("received_at"))
-    return job.result()
+    counted = with_late_counts(job.candles(), job.rejected_trades(), Buckets(job.seconds))
+    return counted.withColumnRenamed("late_count", "rejected_count")
 
 
-def arrival_order_candles(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_order_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Minute candles in order of arrival, with each symbol's open one emitted at shutdown."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = ArrivalLogJob(lake, "arrival_candles")
     replay(landing.read("trade_messages"), job)
     return job.log.read().drop("batch_no")
 
 
-def first_candles_stream(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+def first_candles_stream(spark: SparkSession, inputs: Inputs, limit: int = 10) -> DataFrame:
     """Each symbol's first candles in order of arrival, after which its frames are ignored."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = ArrivalLogJob(lake, "first_candles", limit=limit)
     replay(landing.read("trade_messages"), job)
     return job.log.read().drop("is_partial", "batch_no")
 
 
-def arrival_order_candle_table(spark: SparkSession, folder: str) -> DataFrame:
+def arrival_order_candle_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The Bronze table of arrival-order candles, in which the last one per local minute wins."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     replay(landing.read("trade_messages"), ArrivalTableJob(lake, "arrival_table"))
     return lake.read_or_empty(BRONZE_ARRIVAL_CANDLES)
 
 
-def running_day_candles(spark: SparkSession, folder: str) -> DataFrame:
+def running_day_candles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The CSV log that shows each symbol's day candle after every trade."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     job = RunningCandleJob(lake, "running_day")
     replay(landing.read("trade_messages"), job)
     return job.log.read().drop("batch_no")
 
 
-def news_kpis_stream(spark: SparkSession, folder: str) -> DataFrame:
+def news_kpis_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The daily news figures that were kept up to date as headlines arrived."""
-    lake, landing = scratch_run(spark, folder)
+    lake, landing = scratch_run(spark, inputs)
     replay(landing.read("headlines"), NewsKpiJob(lake))
     return lake.read_or_empty(GOLD_NEWS_KPIS)
 
 
-def live_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def live_gold_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Gold over stored history that live day candles extended. `is_live` marks their rows."""
-    lake, landing = scratch_run(spark, folder)
-    refresh.load_history(lake, landing.read("day_aggs"), landing.read("headlines"))
+    lake, landing = scratch_run(spark, inputs)
+    run_together(
+        spark,
+        lambda: lake.replace(BRONZE_PRICES, derived.vendor_bars(landing), bronze.FILES),
+        lambda: bronze.load_news_archive(lake, landing.read("headlines")),
+    )
     job = LiveGoldJob(lake.new_run())
     replay(landing.read("trade_messages"), job)
     live = job.stored_candles().select(*SESSION_KEY, F.lit(True).alias("is_live"))

@@ -2,26 +2,27 @@
 
 A table lives in `<root>/<layer>/<name>/v<number>`. Replacing it writes the next version and then
 marks it complete. Readers take the newest complete one, so a job can replace the table that it
-reads, and a job that fails leaves the old table in use. Appends and upserts go into the current
-version and touch only the partitions that change. A table has one writer at a time.
+reads, and a job that fails leaves the old table in use. Appends and upserts are staged, and then
+touch only the partitions of the current version that change. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.errors import EmptyResultError, MissingInputError
-from tapelake.session import cached, task_count
-from tapelake.sources import filesystem
-from tapelake.sources.tables import Grain, Table, ddl
+from tapelake.functions.dates import in_range
+from tapelake.session import cached
+from tapelake.sources import filesystem, staging
+from tapelake.sources.tables import BY_DATE, Grain, Table, ddl
 
 _VERSION_NAME = re.compile(r"v\d{8}")
-_COMPLETE_MARKER = "_COMPLETE"
+_COMPLETE_MARKER, _NOTES, _CHANGES = "_COMPLETE", "_NOTES", "changes"
 _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 Source = str | Column | None
@@ -53,8 +54,16 @@ class Lake:
         """The same lake as a run that starts now sees it, under the given or a new batch id."""
         return Lake(self.spark, self.root, batch_id, grain=self.grain)
 
+    def home(self, table: Table) -> str:
+        """The folder that holds all the versions of a table."""
+        return f"{self.root}/{table.layer}/{table.name}"
+
     def folder(self, table: Table) -> str | None:
-        """The folder of the table's current version, or None if it was never completed."""
+        """The folder of the table's current version, or None if it was never completed.
+
+        A change that a crash interrupted is finished first.
+        """
+        staging.finish(self.spark, self.home(table))
         for version in reversed(self._versions(table)):
             if filesystem.exists(self.spark, f"{version}/{_COMPLETE_MARKER}"):
                 return version
@@ -71,21 +80,30 @@ class Lake:
         return self.folder(table) is not None
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The versions before the current one, which stay until the lake's owner expires them."""
-        current = self.folder(table) or ""
-        return [version for version in self._versions(table) if version < current]
+        """Earlier versions and replaced files, which stay until the lake's owner expires them."""
+        current, changes = self.folder(table) or "", f"{self.home(table)}/{_CHANGES}"
+        replaced = [f"{changes}/{name}" for name in filesystem.list_names(self.spark, changes)]
+        return [version for version in self._versions(table) if version < current] + replaced
+
+    def notes(self, table: Table) -> list[str]:
+        """What jobs have noted about the table's current version, to spare later ones a scan."""
+        folder = self.folder(table)
+        return filesystem.list_names(self.spark, f"{folder}/{_NOTES}") if folder else []
+
+    def add_note(self, table: Table, note: str) -> None:
+        """Note something that holds until the table is replaced."""
+        filesystem.mark(self.spark, f"{self.required_folder(table)}/{_NOTES}/{note}")
+
+    def is_built_from(self, table: Table, inputs: Sequence[Table]) -> bool:
+        """Whether the table exists and none of its `inputs` was replaced since it was built."""
+        return set(self._input_notes(inputs)) <= set(self.notes(table))
 
     def read(
         self, table: Table, partitions: Sequence[str] | None = None, lineage: bool = False
     ) -> DataFrame:
         """The table's rows, or those of some partitions. A missing table is an error."""
-        folder = self.required_folder(table)
-        if partitions is None:
-            return self._scan(table, [folder], lineage)
-        # Naming the partitions' folders spares Spark from listing the files of all the others.
-        wanted = (partition_folder(table, folder, name) for name in sorted(set(partitions)))
-        present = [path for path in wanted if filesystem.exists(self.spark, path)]
-        return self._scan(table, present, lineage)
+        rows = self._scan(table, self.required_folder(table), _columns(table, lineage), partitions)
+        return rows.drop(table.partitioning.column) if table.partitioning else rows
 
     def read_or_empty(
         self, table: Table, partitions: Sequence[str] | None = None, lineage: bool = False
@@ -93,13 +111,27 @@ class Lake:
         """Like `read`, but a missing table has no rows."""
         if self.exists(table):
             return self.read(table, partitions, lineage)
-        return self._scan(table, [], lineage)
+        return empty_rows(self.spark, _columns(table, lineage))
+
+    def view(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+        """A table for ad hoc queries, with its lineage and its partition column.
+
+        If it is partitioned by `date`, only the days from `start` to `end` are returned and only
+        their partitions are opened. A later filter for a single day opens one partition.
+        """
+        rows = self._scan(table, self.required_folder(table), _columns(table, lineage=True))
+        if table.partitioning is not BY_DATE:
+            return rows
+        period = F.col(BY_DATE.column)
+        first, last = (day and day.isoformat()[: self.grain] for day in (start, end))
+        rows = rows.where(in_range(period, first, last) & in_range(F.col("date"), start, end))
+        # Always true, but it lets the optimiser work out the period of a day that is asked for.
+        return rows.where(period == self.partition_name(table))
 
     def stored_partitions(self, table: Table) -> list[str]:
         """The partitions that the table has now."""
-        folder, prefix = self.folder(table), f"{table.partitioning.column}="
-        names = filesystem.list_names(self.spark, folder) if folder else []
-        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        folder = self.folder(table)
+        return self._partitions_in(table, folder) if folder else []
 
     def partition_name(self, table: Table) -> Column:
         """The partition of the table that a row belongs in."""
@@ -111,49 +143,40 @@ class Lake:
         return sorted(name for (name,) in names.collect())
 
     def replace(
-        self, table: Table, rows: DataFrame, source: Source = None, if_empty: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        source: Source = None,
+        if_empty: str | None = None,
+        inputs: Sequence[Table] = (),
     ) -> None:
-        """Make `rows` the whole table. With `if_empty`, having no rows fails with that message."""
+        """Make `rows`, which stem from the stored `inputs`, the whole table.
+
+        With `if_empty`, having no rows fails with that message.
+        """
         versions = self._versions(table)
         number = int(versions[-1][-8:]) + 1 if versions else 1
-        folder = f"{self._home(table)}/v{number:08d}"
+        folder = f"{self.home(table)}/v{number:08d}"
         filesystem.mark(self.spark, self._marker(self.grain))
         self._writer(table, rows, source).save(folder)
-        if if_empty is not None and self._scan(table, [folder]).isEmpty():
+        if if_empty is not None and self._scan(table, folder, table.columns).isEmpty():
             raise EmptyResultError(f"{table} was not replaced: {if_empty}.")
+        for note in self._input_notes(inputs):
+            filesystem.mark(self.spark, f"{folder}/{_NOTES}/{note}")
         filesystem.mark(self.spark, f"{folder}/{_COMPLETE_MARKER}")
 
     def append(self, table: Table, rows: DataFrame, source: Source = None) -> None:
-        """Add rows to the table, creating it if it is missing."""
-        folder = self.folder(table)
-        if folder is None:
-            self.replace(table, rows, source)
-        else:
-            self._writer(table, rows, source).mode("append").save(folder)
+        """Add all the rows to the table or none, creating it if it is missing."""
+        self._change(table, rows, source, replacing=None)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, source: Source = None, expected: Sequence[str] = ()
     ) -> None:
         """Replace the partitions that `rows` fall into, and empty the other `expected` ones.
 
-        Spark swaps the partitions in once every task has finished, so `rows` may read the table.
+        All of them change or none, and only once `rows` are written, so those may read the table.
         """
-        folder = self.folder(table)
-        if folder is None:
-            self.replace(table, rows, source)
-            return
-
-        def files_of(name: str) -> list[str]:
-            return filesystem.list_names(self.spark, partition_folder(table, folder, name))
-
-        before = {name: files_of(name) for name in expected}
-        writer = self._writer(table, rows, source).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(folder)
-        # A partition that got no rows keeps its old files, and only a new version can drop it.
-        emptied = {name for name, files in before.items() if files and files == files_of(name)}
-        if emptied:
-            kept = [name for name in self.stored_partitions(table) if name not in emptied]
-            self.replace(table, self.read(table, kept, lineage=True))
+        self._change(table, rows, source, [_partition_entry(table, name) for name in expected])
 
     def upsert(self, table: Table, rows: DataFrame, source: Source = None) -> list[str]:
         """Let `rows` replace the stored rows with the same key, and return the partitions touched.
@@ -191,43 +214,81 @@ class Lake:
     def _marker(self, grain: Grain) -> str:
         return f"{self.root}/_PARTITIONED_BY_{grain.name}"
 
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
-
     def _versions(self, table: Table) -> list[str]:
-        home = self._home(table)
+        home = self.home(table)
         names = filesystem.list_names(self.spark, home)
         return [f"{home}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]
 
-    def _scan(self, table: Table, folders: list[str], lineage: bool = False) -> DataFrame:
-        columns = {**table.columns, **(table.lineage if lineage else {})}
-        if not folders:
+    def _input_notes(self, inputs: Sequence[Table]) -> list[str]:
+        return [f"from-{table}-{_last_name(self.required_folder(table))}" for table in inputs]
+
+    def _partitions_in(self, table: Table, folder: str) -> list[str]:
+        names, prefix = filesystem.list_names(self.spark, folder), _partition_entry(table, "")
+        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+    def _scan(
+        self,
+        table: Table,
+        folder: str,
+        columns: Mapping[str, str],
+        partitions: Sequence[str] | None = None,
+    ) -> DataFrame:
+        paths = [folder]
+        if table.partitioning is not None:
+            columns = {**columns, table.partitioning.column: "string"}
+        if partitions is not None:
+            # Naming the partitions' folders spares Spark from listing the files of all the others.
+            present = sorted(set(partitions) & set(self._partitions_in(table, folder)))
+            paths = [partition_folder(table, folder, name) for name in present]
+        if not paths:
             return empty_rows(self.spark, columns)
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return reader.load(folders, table.file_format, ddl(columns))
+        return self.spark.read.load(paths, table.file_format, ddl(columns), basePath=folder)
+
+    def _change(
+        self, table: Table, rows: DataFrame, source: Source, replacing: Sequence[str] | None
+    ) -> None:
+        folder = self.folder(table)
+        if folder is None:
+            self.replace(table, rows, source)
+            return
+        home, staged = self.home(table), f"{_CHANGES}/{uuid.uuid4().hex}"
+        self._writer(table, rows, source).save(f"{home}/{staged}")
+        staging.publish(self.spark, home, staged, _last_name(folder), replacing)
 
     def _writer(self, table: Table, rows: DataFrame, source: Source) -> DataFrameWriter:
         rows = self.stamp(table, rows, source)
         if table.partitioning is None:
             return rows.write.format(table.file_format)
+        # Rebalancing gives each partition few files, yet still splits a large one over many tasks.
         column = table.partitioning.column
-        rows = rows.withColumn(column, self.partition_name(table))
-        if self.grain is Grain.YEAR:
-            rows = rows.coalesce(2 * task_count(self.spark))
-        else:
-            # With many partitions, a file per task and partition would be too many. Rebalancing
-            # gives each partition few files, yet still splits a large one over many tasks.
-            rows = rows.hint("rebalance", column)
-        return rows.write.format(table.file_format).partitionBy(column)
+        return (
+            rows.withColumn(column, self.partition_name(table))
+            .hint("rebalance", column)
+            .sortWithinPartitions(column, *table.file_order)
+            .write.format(table.file_format)
+            .partitionBy(column)
+        )
 
 
 def partition_folder(table: Table, folder: str, name: str) -> str:
     """Where Spark puts a partition within a version's folder."""
-    escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", name)
-    return f"{folder}/{table.partitioning.column}={escaped}"
+    return f"{folder}/{_partition_entry(table, name)}"
 
 
 def empty_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame with the given columns that Spark knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
     return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _partition_entry(table: Table, name: str) -> str:
+    escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    return f"{table.partitioning.column}={escaped}"
+
+
+def _columns(table: Table, lineage: bool) -> dict[str, str]:
+    return {**table.columns, **(table.lineage if lineage else {})}
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -1,16 +1,19 @@
 """The landing zone: raw inputs as the fetchers left them."""
 
+from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapelake.errors import MissingInputError
+from tapelake.operators.mentions import DEFAULT_SYMBOL
 from tapelake.sources import filesystem
 from tapelake.sources.csv_files import VENDOR_CELLS, read_vendor_files
 from tapelake.sources.json_files import read_documents, read_symbol_lists
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import BRONZE_NEWS, WAREHOUSE_TABLES, ddl
+from tapelake.sources.tables import BRONZE_NEWS, WAREHOUSE_TABLES, Table, ddl
 from tapelake.sources.warehouse import Warehouse
 
 # Wherever there is a `seq`, it is unique and gives the order of arrival.
@@ -44,10 +47,14 @@ INPUTS = {
     **{table.name: table.columns for table in WAREHOUSE_TABLES},
 }
 
-# These inputs cost much to parse per stored byte. At a size that Spark would still read in very
-# few tasks, they are spread over all cores first. Larger ones are split by the scan itself.
-_TEXT_INPUTS = ("day_aggs", "api_pages", "headlines", "run_reports")
-_SPREAD_BYTES = range(2**18, 2**25)
+# The most files, by size, that one micro-batch takes. The rest wait for the next.
+BATCH_BYTES = 2**30
+
+# Where an input names its symbol. Splits are left out, since they also apply to an alias.
+_SYMBOL_COLUMNS = {
+    "day_aggs": "ticker",
+    **{table.name: "act_symbol" for table in WAREHOUSE_TABLES if table.name != "stock_splits"},
+}
 
 # Inputs that may also land in the form they are delivered in: the name of that, and its reader.
 _DELIVERIES = {
@@ -63,50 +70,73 @@ _MARKET_TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 class Landing:
     """A folder that holds each of the `INPUTS` as `<name>.parquet`, a file or a folder.
 
-    With a `warehouse`, be it a database or a lake, the market tables are read from there.
+    With a `warehouse`, be it a database or a lake, the market tables are read from there. With a
+    `lake`, queries read its stored tables instead of deriving them. With `symbols`, only their
+    rows are read. The `default_symbol` stands for the whole market.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
     warehouse: Warehouse | Lake | None = None
+    lake: Lake | None = None
+    symbols: Sequence[str] | None = None
+    default_symbol: str = DEFAULT_SYMBOL
+
+    @classmethod
+    def of(cls, spark: SparkSession, inputs: "Inputs") -> "Landing":
+        """What a query reads: a landing folder, or inputs that the caller has put together."""
+        return inputs if isinstance(inputs, cls) else cls(spark, inputs)
+
+    def for_all_symbols(self) -> "Landing":
+        """The same inputs, not confined to some symbols."""
+        return replace(self, symbols=None)
 
     def read(self, name: str) -> DataFrame:
         """All rows of an input, which must exist."""
         rows = self.read_if_present(name)
         if rows is None:
-            raise MissingInputError(f"The input {name} has not landed in {self.folder}.")
+            place = self.folder or "a landing folder, since none was given"
+            raise MissingInputError(f"The input {name} has not landed in {place}.")
         return rows
 
     def read_if_present(self, name: str) -> DataFrame | None:
         """All rows of an input, or None if it has not landed."""
+        rows = self._find(name)
+        if rows is None or name not in _SYMBOL_COLUMNS:
+            return rows
+        return self.wanted(rows, _SYMBOL_COLUMNS[name])
+
+    def stored(self, table: Table) -> DataFrame:
+        """A table of the lake."""
+        rows = self.lake.read(table)
+        return self.wanted(rows) if "symbol" in table.columns else rows
+
+    def wanted(self, rows: DataFrame, symbol: str = "symbol") -> DataFrame:
+        """The rows of the symbols that these inputs are confined to."""
+        return rows if self.symbols is None else rows.where(F.col(symbol).isin(list(self.symbols)))
+
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The Parquet files that land in an input folder, oldest first, `batch_bytes` at a time."""
+        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self._path(name, ".parquet"))
+
+    def _find(self, name: str) -> DataFrame | None:
         if self.warehouse is not None and name in _MARKET_TABLES:
             return self.warehouse.read(_MARKET_TABLES[name])
-        if filesystem.exists(self.spark, self._path(f"{name}.parquet")):
-            return self._read_parquet(name)
+        if self.folder is None:
+            return None
+        if filesystem.exists(self.spark, path := self._path(name, ".parquet")):
+            return self.spark.read.schema(ddl(INPUTS[name])).parquet(path)
         if name in _DELIVERIES:
             entry, read = _DELIVERIES[name]
             with suppress(MissingInputError):
                 return read(self.spark, self._path(entry))
         return None
 
-    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        """The Parquet files that land in an input folder, oldest first, `max_files` per batch."""
-        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self._path(f"{name}.parquet"))
-
-    def _read_parquet(self, name: str) -> DataFrame:
-        path = self._path(f"{name}.parquet")
-        rows = self.spark.read.schema(ddl(INPUTS[name])).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if (
-            name in _TEXT_INPUTS
-            and filesystem.size_in_bytes(self.spark, path) in _SPREAD_BYTES
-            and len(rows.inputFiles()) < cores
-        ):
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+    def _path(self, entry: str, suffix: str = "") -> str:
+        return f"{str(self.folder).rstrip('/')}/{entry}{suffix}"
+
 
-    def _path(self, entry: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{entry}"
+Inputs = str | Landing
+"""What a query reads: the path of a landing folder, or a `Landing`."""

@@ -32,7 +32,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 class Grain(IntEnum):
-    """How much time one partition of a daily table covers. Intraday tables go one step finer.
+    """How much time one partition of a daily table covers. Intraday tables go by the hour.
 
     A period is named by the start of its ISO date, like `2026-03`, and the value is that length.
     """
@@ -41,13 +41,6 @@ class Grain(IntEnum):
     MONTH = 7
     DAY = 10
 
-    @classmethod
-    def for_size(cls, size_in_bytes: int) -> "Grain":
-        """Small lakes suffer from tiny files, and large ones from rewriting long periods."""
-        if size_in_bytes < 8 * 2**30:
-            return cls.YEAR
-        return cls.MONTH if size_in_bytes < 256 * 2**30 else cls.DAY
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -58,6 +51,7 @@ class Partitioning:
 
 
 UNDATED = "undated"
+SYMBOL_BUCKETS = 32
 
 
 def _by_day(day: Callable[[], Column]) -> Partitioning:
@@ -67,20 +61,23 @@ def _by_day(day: Callable[[], Column]) -> Partitioning:
     )
 
 
-def _by_clock(clock: Callable[[], Column]) -> Partitioning:
+def _by_hour(clock: Callable[[], Column]) -> Partitioning:
+    """A live job rewrites the partitions that a batch touches, so these are kept short."""
     return Partitioning(
-        "period",
-        lambda grain: F.translate(clock().cast("string").substr(1, grain.value + 3), " ", "T"),
+        "period", lambda _: F.translate(F.substring_index(clock().cast("string"), ":", 1), " ", "T")
     )
 
 
 BY_DATE = _by_day(lambda: F.col("date"))
 BY_DATE_TEXT = _by_day(lambda: parse_day("date"))
-BY_BUCKET_START = _by_clock(lambda: wall_clock("bucket_start", "UTC"))
-BY_LOCAL_TIME = _by_clock(lambda: F.col("local_time"))
+BY_BUCKET_START = _by_hour(lambda: wall_clock("bucket_start", "UTC"))
+BY_LOCAL_TIME = _by_hour(lambda: F.col("local_time"))
 BY_YEAR = Partitioning("period", lambda _: BY_DATE.value(Grain.YEAR))
 BY_SOURCE_TABLE = Partitioning("table", lambda _: F.col("source_table"))
 BY_BATCH = Partitioning("batch", lambda _: F.col("batch_id"))
+BY_SYMBOL = Partitioning(
+    "bucket", lambda _: F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS)).cast("string")
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,6 +96,11 @@ class Table:
     def lineage(self) -> Mapping[str, str]:
         return LINEAGE.get(self.layer, {})
 
+    @property
+    def file_order(self) -> list[str]:
+        """What a partition's files are sorted by, so that filters on it skip most row groups."""
+        return [name for name in ("symbol", "date", "local_time") if name in self.columns]
+
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
@@ -150,7 +152,7 @@ BRONZE_PRICES = Table(
 BRONZE_NEWS = Table(BRONZE, "news", _NEWS, (), BY_DATE_TEXT, "unstructured")
 # The forums' own tables, `news_<forum>`. Each is one partition, so one job serves them all.
 BRONZE_FORUM_NEWS = Table(BRONZE, "forum_news", _NEWS, (), BY_SOURCE_TABLE, "unstructured")
-BRONZE_DIGEST = Table(BRONZE, "news_combined", _DIGEST, data_type="hybrid")
+BRONZE_DIGEST = Table(BRONZE, "news_combined", _DIGEST, _SESSION_KEY, BY_DATE, "hybrid")
 BRONZE_INTRADAY_CANDLES = Table(
     BRONZE,
     "intraday_candles",
@@ -224,7 +226,9 @@ SILVER_DIGEST = Table(
         "finance_ratio": "double",
         "quality_score": "double",
     },
-    data_type="hybrid",
+    _SESSION_KEY,
+    BY_DATE,
+    "hybrid",
 )
 
 GOLD_KPIS = Table(
@@ -286,6 +290,7 @@ ML_PREDICTIONS = Table(
         "train_rows": "bigint",
     },
     ("symbol",),
+    BY_SYMBOL,
 )
 ML_METRICS = Table(
     ML,
@@ -302,6 +307,7 @@ ML_METRICS = Table(
         "total_period": _PERIOD,
         "prediction_years": "array<int>",
         "tuned": "boolean",
+        "converged": "boolean",
         **_SETTING,
         **{score: "double" for score in _SCORES},
         **{f"train_{score}": "double" for score in _SCORES},

@@ -9,21 +9,19 @@ import dataclasses
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.errors import ConfigurationError
 from tapelake.functions.numbers import whole_part
 from tapelake.operators import candles
 from tapelake.operators.candles import ALLOWED_LATENESS_SECONDS, DAYS, MINUTES, Buckets
 from tapelake.operators.prices import OHLCV
+from tapelake.plans import bronze
 from tapelake.plans.refresh import refresh_downstream
 from tapelake.session import cached, run_together
+from tapelake.sources import filesystem
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import (
-    BRONZE_DAILY_CANDLES,
-    BRONZE_INTRADAY_CANDLES,
-    BRONZE_PRICES,
-    Table,
-)
+from tapelake.sources.tables import BRONZE_DAILY_CANDLES, BRONZE_INTRADAY_CANDLES, Table
 from tapelake.streaming.batch_log import BatchLog
 from tapelake.streaming.jobs import MicroBatchJob
 
@@ -78,6 +76,17 @@ class CandleJob(MicroBatchJob):
             return lake
         return Lake(lake.spark, self.folder, lake.batch_id, lake.run_time, lake.grain)
 
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start unless the table belongs to another checkpoint, whose trades would count twice."""
+        spark, owners = self.lake.spark, f"{self.store.home(self.table)}/_FED_BY"
+        proof = f"{self.checkpoint}/_FEEDS_{self.table}"
+        known = filesystem.list_names(spark, owners)
+        if known and not (known == [self.name] and filesystem.exists(spark, proof)):
+            raise ConfigurationError(f"{self.table} is fed from the checkpoint of {known[0]!r}.")
+        filesystem.mark(spark, proof)
+        filesystem.mark(spark, f"{owners}/{self.name}")
+        return super().start(source, every)
+
     def process(self, rows: DataFrame, batch_no: int) -> None:
         self.merge(candles.decode_trades(rows), batch_no)
 
@@ -147,13 +156,13 @@ class LiveGoldJob(CandleJob):
             {
                 "seq": F.col("last_trade.seq"),
                 "position": F.col("last_trade.position"),
-                "file_name": F.lit(None),
+                "file_name": F.lit(None).cast("string"),
                 "volume": whole_part(F.col("volume")),
             }
         )
-        periods = self.lake.upsert(BRONZE_PRICES, bars, TRADE_FEED)
-        refresh_downstream(self.lake, periods)
+        refresh_downstream(self.lake, bronze.upsert_bars(self.lake, bars, TRADE_FEED))
 
     def shutdown(self) -> None:
         """Make sure that Silver and Gold exist even if the feed brought no trade."""
+        bronze.keep_latest_bars(self.lake)
         refresh_downstream(self.lake)

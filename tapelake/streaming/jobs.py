@@ -19,6 +19,7 @@ class StreamJob(ABC):
         self.lake = lake
         self.name = name
         self.folder = f"{lake.root}/streams/{name}"
+        self.checkpoint = f"{self.folder}/checkpoint"
         self._stop_requested = False
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -27,7 +28,7 @@ class StreamJob(ABC):
         The interval is also how long results are buffered before they are written.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(source).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).start()
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
@@ -46,6 +47,10 @@ class StreamJob(ABC):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         """The stream's transformations and sink."""
 
+    def with_end_of_feed(self, recorded: DataFrame) -> DataFrame:
+        """A whole recording, and whatever the job needs to be told that no more will come."""
+        return recorded
+
     def shutdown(self) -> None:
         """Emit whatever the stopped job still holds back. Most jobs hold back nothing."""
 

@@ -1,55 +1,66 @@
 """Feeding a recorded feed through a live job, to backfill it or to reproduce what it did."""
 
-import math
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tapelake.operators.ranking import quantile_cuts
+from tapelake.session import task_count
 from tapelake.sources import filesystem
+from tapelake.sources.landing import BATCH_BYTES
 from tapelake.streaming.jobs import StreamJob
 
-_MIN_ROWS_PER_FILE = 8192
-_BATCH_PREFIX = "batch="
+_ROWS_PER_FILE = 100_000
+_TASK_AND_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
 def replay(
-    recorded: DataFrame, job: StreamJob, batches: int = 3, order: Column | None = None
+    recorded: DataFrame,
+    job: StreamJob,
+    batches: int = 3,
+    order: Column | str = "seq",
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Deliver the rows in about equal batches by `order`, or by `seq`, and shut the job down.
+    """Deliver all rows by `order`, end the feed and shut the job down.
 
-    A batch can be any number of files. It is moved into the job's inbox while the stream is
-    stopped, so the job never sees a part of one, and resumes from its checkpoint every time.
-    A job's name stands for one recording: replaying it again only finishes what is left of it.
+    They come in about `batches` equal batches, or in as many more as keep each within `batch_bytes`
+    of files. A batch is moved into the job's inbox while the stream is stopped, so the job resumes
+    from its checkpoint every time. A job's name stands for one recording: replaying it again only
+    finishes what is left of it.
     """
     spark = recorded.sparkSession
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     if not filesystem.exists(spark, inbox):
-        _cut_into_batches(recorded, waiting, batches, F.col("seq") if order is None else order)
+        (
+            job.with_end_of_feed(recorded)
+            .repartitionByRange(batches * task_count(spark), order)
+            .sortWithinPartitions(order)
+            .write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            .parquet(waiting, mode="overwrite")
+        )
         filesystem.mark(spark, inbox)
 
     def drain_inbox() -> None:
-        arrivals = spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
-        job.start(arrivals.parquet(inbox)).awaitTermination()
+        job.start(spark.readStream.schema(recorded.schema).parquet(inbox)).awaitTermination()
 
-    if filesystem.list_names(spark, inbox):
+    delivered, due = filesystem.data_files(spark, inbox), filesystem.data_files(spark, waiting)
+    if delivered:
+        drain_inbox()
+    for batch in _batches(due, -(-(len(delivered) + len(due)) // batches), batch_bytes):
+        for name in batch:
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         drain_inbox()
-    for name in filesystem.list_names(spark, waiting):
-        if name.startswith(_BATCH_PREFIX):
-            number = name.removeprefix(_BATCH_PREFIX)
-            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
-            drain_inbox()
     job.shutdown()
 
 
-def _cut_into_batches(recorded: DataFrame, folder: str, batches: int, order: Column) -> None:
-    cuts = quantile_cuts(recorded, order, batches)
-    number = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    # However the recording is laid out, each batch gets enough files to keep all cores busy.
-    files = batches * recorded.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(recorded.count() / files))
-    (
-        recorded.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
-        .write.option("maxRecordsPerFile", rows_per_file)
-        .parquet(folder, mode="overwrite", partitionBy="batch")
-    )
+def _batches(sizes: dict[str, int], most_files: int, most_bytes: int) -> Iterator[list[str]]:
+    """The files in the order in which they were written, in groups of at least one."""
+    batch, held = [], 0
+    for name in sorted(sizes, key=lambda name: [*map(int, _TASK_AND_FILE.match(name).groups())]):
+        if batch and (len(batch) == most_files or held + sizes[name] > most_bytes):
+            yield batch
+            batch, held = [], 0
+        batch.append(name)
+        held += sizes[name]
+    if batch:
+        yield batch

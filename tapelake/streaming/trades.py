@@ -1,26 +1,35 @@
 """Streams that Spark's own file sink writes exactly once."""
 
+import json
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapelake.operators.candles import closed_candles, decode_trades
+from tapelake.operators.candles import closed_candles, decode_trades, rejection
+from tapelake.operators.prices import OHLCV
 from tapelake.sources import filesystem
 from tapelake.sources.lake import Lake, empty_rows
 from tapelake.sources.landing import INPUTS
 from tapelake.streaming.jobs import StreamJob
 
+# Noon on the last day of the year 9999, in milliseconds since 1970.
+_END_OF_TIME = 253_402_257_600_000
+
 
 class AppendJob(StreamJob):
     """Turns trade frames into rows that never change again, and appends them as Parquet."""
 
+    folder_columns: tuple[str, ...] = ()
+
     @abstractmethod
     def transform(self, frames: DataFrame) -> DataFrame:
         """The rows to append."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self.transform(source).writeStream.format("parquet").option("path", self._output)
+        sink = self.transform(source).writeStream.format("parquet").option("path", self._output)
+        return sink.partitionBy(*self.folder_columns)
 
     def result(self) -> DataFrame:
         """All rows appended so far."""
@@ -48,12 +57,39 @@ class TradeJob(AppendJob):
 class ClosedCandleJob(AppendJob):
     """Appends each candle once the watermark has passed it, for readers that cannot take updates.
 
-    Nothing is ever rewritten, and the state holds only the candles that are still open.
+    Nothing is ever rewritten, and the state holds only the candles that are still open. Trades
+    that cannot be counted go to folders of their own, by their `outcome`, under the same commit.
     """
 
+    folder_columns = ("outcome",)
+
     def __init__(self, lake: Lake, name: str = "closed_candles", seconds: int = 60) -> None:
         super().__init__(lake, name)
         self.seconds = seconds
 
     def transform(self, frames: DataFrame) -> DataFrame:
-        return closed_candles(decode_trades(frames), self.seconds)
+        trades = decode_trades(frames)
+        counted = closed_candles(trades, self.seconds).withColumn("outcome", F.lit("candle"))
+        rejected = trades.withColumn("outcome", rejection()).dropna(subset=["outcome"])
+        return counted.unionByName(rejected, allowMissingColumns=True)
+
+    def with_end_of_feed(self, recorded: DataFrame) -> DataFrame:
+        """A last frame moves the watermark past every real candle. Its own never closes."""
+        payload = json.dumps({"type": "trade", "data": [{"p": 0, "t": _END_OF_TIME}]})
+        last_frame = recorded.sparkSession.range(1, numPartitions=1).select(
+            F.lit(2**63 - 1).alias("seq"),
+            F.lit("").alias("symbol"),
+            F.timestamp_millis(F.lit(_END_OF_TIME)).alias("received_at"),
+            F.lit(payload).alias("payload"),
+        )
+        return recorded.unionByName(last_frame)
+
+    def candles(self) -> DataFrame:
+        """The candles closed so far."""
+        closed = self.result().where("outcome = 'candle'")
+        return closed.select("symbol", "bucket_start", *OHLCV, "trade_count")
+
+    def rejected_trades(self) -> DataFrame:
+        """The trades that are in no candle, with the reason as their `outcome`."""
+        rejected = self.result().where("outcome != 'candle'")
+        return rejected.drop("bucket_start", *OHLCV, "trade_count")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tapelake.plans import bronze
+from tapelake.sources.lake import Lake
 from tapelake.sources.landing import INPUTS
 from tapelake.sources.tables import ddl
 
@@ -62,6 +64,12 @@ def headlines(*dated_titles) -> DataFrame:
     return landed("headlines", [("news", on, title, "porch") for on, title in dated_titles])
 
 
+def load_bronze(lake: Lake, vendor_lines: list[tuple], archive: DataFrame) -> None:
+    """Load prices and news as the Bronze stage does."""
+    bronze.load_prices_from_files(lake, landed("day_aggs", vendor_lines))
+    bronze.load_news_archive(lake, archive)
+
+
 def bar_page(subject: str, closes: dict, **fields) -> tuple:
     results = [
         {"t": millis(f"{on} 04:00"), "o": close, "h": close, "l": close, "c": close, "v": 7.9}

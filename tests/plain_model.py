@@ -25,6 +25,11 @@ def split_by_year(rows: list[dict], year: int = 2026) -> tuple[list[dict], list[
     return earlier, [row for row in rows if row["date"].year == year]
 
 
+def lagged(rows: list[dict], lag: int) -> list[dict]:
+    pairs = zip(rows, rows[lag:])
+    return [{**earlier, "date": row["date"], "label": row["label"]} for earlier, row in pairs]
+
+
 @cache
 def terms_of(text: str) -> Counter:
     words = [word for word in re.findall(r"\w\w+", text.lower()) if word not in STOP_WORDS]

@@ -5,6 +5,7 @@ import pytest
 from tapelake.errors import EmptyResultError, MissingInputError
 from tapelake.operators import inventory, posts, prices
 from tapelake.plans import bronze
+from tapelake.queries import ingest
 from tapelake.sources.tables import (
     BRONZE_DIGEST,
     BRONZE_FORUM_NEWS,
@@ -13,6 +14,7 @@ from tapelake.sources.tables import (
     REJECTED_PAGES,
 )
 from tests.builders import bar_page, day, headlines, landed, post_page, table, values, vendor_line
+from tests.faults import crash_while_publishing, rewritten_partitions
 
 
 def test_a_files_first_line_for_an_upper_case_ticker_is_its_bar(lake):
@@ -100,16 +102,34 @@ def test_caps_apply_before_equal_titles_are_merged(spark):
     assert values(posts.history_posts(second_day), "news") == ["Fifth", "Fourth"]
 
 
-@pytest.mark.parametrize("drop_stored_repeats", [False, True])
-def test_appending_adds_only_absent_posts_after_the_stored_ones(lake, drop_stored_repeats):
+def test_appending_adds_only_absent_posts_after_the_stored_ones(lake):
     bronze.load_news_archive(lake, headlines(("2026-06-01", "Known"), (None, None), (None, None)))
     page = post_page("a", "2026-06-01", ("1", "New", 1), ("2", "Known", 2))
     for _ in range(2):
         fetched = posts.history_posts(landed("api_pages", [page]))
-        bronze.append_posts(lake, fetched, drop_stored_repeats)
+        bronze.append_posts(lake, fetched)
         stored = [row[1:] for row in values(lake.read(BRONZE_NEWS), "seq", "news", "forum")]
-        blanks = [(None, "porch")] * (1 if drop_stored_repeats else 2)
-        assert stored == [("Known", "porch"), *blanks, ("New", "a")]
+        assert stored == [("Known", "porch"), (None, "porch"), ("New", "a")]
+
+
+def test_only_the_first_merge_after_a_load_looks_beyond_its_own_periods(lake):
+    lines = [vendor_line("A", "2026-01-02", 1), vendor_line("A", "2026-01-02", 2, "again.csv.gz")]
+    undated = vendor_line("B", "2026-01-02", 3, window_start="unknown")
+    bronze.load_prices_from_files(lake, landed("day_aggs", [*lines, undated]))
+    fetched = prices.bars_from_pages(landed("api_pages", [bar_page("A", {"2026-06-01": 4})]))
+    bronze.upsert_bars(lake, fetched, bronze.PAGES)
+    with rewritten_partitions(lake, BRONZE_PRICES) as rewritten:
+        bronze.upsert_bars(lake, fetched, bronze.PAGES)
+    assert rewritten == {"2026-06"} and values(lake.read(BRONZE_PRICES), "close") == [2, 4]
+
+
+def test_a_refresh_without_vendor_lines_still_reports_their_table(spark, tmp_path):
+    pages = [bar_page("A", {"2026-06-01": 4}), post_page("a", "2026-06-01", ("1", "New", 1))]
+    for name, rows in {"day_aggs": [], "ohlcv": [], "api_pages": pages}.items():
+        landed(name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert values(ingest.bronze_refresh_run(spark, str(tmp_path)), "table_name", "row_count") == [
+        ("day_aggs", 0), ("news", 1), ("news_combined", 1), ("stock_prices", 1)
+    ]
 
 
 def test_appending_creates_a_missing_table(lake):
@@ -126,6 +146,8 @@ def test_each_forum_resumes_after_its_own_last_day(lake):
         post_page(forum, f"2026-06-0{number}", (str(number), f"Day {number}", 1))
         for forum, number in [("A", 1), ("A", 2), ("A", 3), ("b/c", 1)]
     ]
+    with crash_while_publishing(2), pytest.raises(OSError, match="died"):
+        bronze.resume_forums(lake, landed("api_pages", pages))
     for _ in range(2):
         bronze.resume_forums(lake, landed("api_pages", pages))
         assert values(lake.read(BRONZE_FORUM_NEWS), "source_table", "news") == [
@@ -149,6 +171,9 @@ def test_merging_prefers_the_first_table_by_name(lake):
         assert values(lake.read(BRONZE_NEWS), "forum") == ["a", "main"]
     with pytest.raises(MissingInputError, match="news_c"):
         bronze.merge_news(lake, ["news_c"])
+    bronze.merge_news(lake, ["news_a"], bronze.news_table("only_a"))
+    assert values(lake.read(bronze.news_table("only_a")), "forum") == ["a"]
+    assert values(lake.read(BRONZE_NEWS), "forum") == ["a", "main"]
     bronze.merge_news(lake, ["news_b"])
     assert values(lake.read(BRONZE_NEWS), "forum") == ["b", "b"]
 

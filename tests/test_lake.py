@@ -9,6 +9,7 @@ from tapelake.sources.lake import Lake
 from tapelake.sources.tables import BRONZE, BY_DATE, Grain, Table
 from tapelake.sources.views import run_sql
 from tests.builders import day, instant, table, values
+from tests.faults import crash_while_publishing
 
 QUOTES = Table(BRONZE, "quotes", {"date": "date", "close": "double"}, ("date",), BY_DATE)
 
@@ -88,8 +89,24 @@ def test_a_lake_keeps_the_grain_it_was_created_with(spark, tmp_path):
     assert values(reopened.read(QUOTES), "close") == [2.0]
 
 
-def test_the_grain_gets_finer_as_the_data_grows():
-    assert [Grain.for_size(10**power) for power in (6, 11, 14)] == list(Grain)
+@pytest.mark.parametrize("moves_before_crash", [0, 1, 3, 5])
+def test_a_crash_while_publishing_leaves_all_of_a_change_or_none(lake, moves_before_crash):
+    lake.replace(QUOTES, quotes(("2026-01-02", 1.0), ("2026-01-05", 2.0), ("2026-02-02", 3.0)))
+    with crash_while_publishing(moves_before_crash), pytest.raises(OSError, match="died"):
+        lake.upsert(QUOTES, quotes(("2026-01-02", 10.0), ("2026-02-02", 30.0)))
+    expected = [2.0, 10.0, 30.0] if moves_before_crash else [1.0, 2.0, 3.0]
+    assert values(lake.new_run().read(QUOTES), "close") == expected
+
+
+def test_a_day_or_a_range_opens_only_its_own_partitions(spark, lake):
+    lake.replace(QUOTES, quotes(*((f"2026-0{month}-02", float(month)) for month in range(1, 5))))
+    for file in data_files(lake):
+        if file.parent.name != "period=2026-02":
+            file.write_text("Made unreadable for the test.")
+    statement = "SELECT close FROM quotes WHERE date = '2026-02-02'"
+    assert values(run_sql(spark, statement, {"quotes": lake.view(QUOTES)})) == [2.0]
+    assert values(lake.view(QUOTES, day("2026-02-01"), day("2026-02-28")), "close") == [2.0]
+    assert values(lake.view(QUOTES, day("2026-02-03"), day("2026-02-28"))) == []
 
 
 def test_sql_aliases_and_parameters_leave_nothing_behind(spark, lake):

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -6,8 +7,19 @@ from tapelake.errors import MissingInputError
 from tapelake.operators import digest, kpis, news, prices
 from tapelake.plans import bronze, gold, lakehouse, refresh, silver
 from tapelake.sources.lake import Lake
-from tapelake.sources.tables import GOLD_KPIS, Grain
-from tests.builders import bar_page, day, headlines, landed, post_page, table, values, vendor_line
+from tapelake.sources.tables import BRONZE_DIGEST, GOLD_KPIS, SILVER_DIGEST, Grain
+from tests.builders import (
+    bar_page,
+    day,
+    headlines,
+    landed,
+    load_bronze,
+    post_page,
+    table,
+    values,
+    vendor_line,
+)
+from tests.faults import rewritten_partitions
 
 
 def scored(*lines):
@@ -106,7 +118,7 @@ def test_an_update_equals_a_full_rebuild_but_rewrites_less(spark, tmp_path, grai
     days = [f"2026-{month:02d}-{number:02d}" for month in (1, 2, 3, 4) for number in (5, 6, 7)]
     lines = [vendor_line("A", on, 10 + index**2) for index, on in enumerate(days)]
     lines += [vendor_line("HALTED", on, 5 + index) for index, on in enumerate(days[:3] + days[-1:])]
-    refresh.load_history(lake, landed("day_aggs", lines), headlines(("2026-04-06", "Old stock")))
+    load_bronze(lake, lines, headlines(("2026-04-06", "Old stock")))
     refresh.refresh_downstream(lake)
     before = values(lake.read(GOLD_KPIS))
     files_before = set(Path(lake.folder(GOLD_KPIS)).rglob("*.parquet"))
@@ -130,9 +142,56 @@ def test_an_update_equals_a_full_rebuild_but_rewrites_less(spark, tmp_path, grai
 
 def test_a_bar_that_is_revised_into_a_bad_one_leaves_gold(lake):
     lines = [vendor_line("A", f"2026-0{month}-05", 10 * month) for month in (1, 2, 3)]
-    refresh.load_history(lake, landed("day_aggs", lines), headlines())
+    load_bronze(lake, lines, headlines())
     refresh.refresh_downstream(lake)
     spoiled = landed("day_aggs", [vendor_line("A", "2026-02-05", "nan")])
     periods = bronze.upsert_bars(lake, prices.bars_from_vendor_lines(spoiled), bronze.FILES)
     refresh.refresh_downstream(lake, periods)
     assert values(lake.read(GOLD_KPIS), "close", "daily_return_pct") == [(10, None), (30, 200)]
+
+
+def rebuild_from_bronze(lake) -> None:
+    bronze.build_digest(lake)
+    lakehouse.build_silver(lake)
+    lakehouse.build_gold(lake)
+
+
+def derived_rows(lake) -> list:
+    return [values(lake.read(stored)) for stored in (GOLD_KPIS, BRONZE_DIGEST, SILVER_DIGEST)]
+
+
+def test_one_old_bar_rewrites_only_the_periods_of_the_rows_that_it_changes(lake):
+    days = [f"2025-{month:02d}-{number:02d}" for month in range(1, 13) for number in (5, 6, 7)]
+    traded = [on for on in days if not "2025-04" < on < "2025-08"]
+    lines = [vendor_line("HALTED", on, 10 + index**2) for index, on in enumerate(traded)]
+    lines += [vendor_line("OTHER", on, 5) for on in days]
+    load_bronze(lake, lines, headlines(*((on, "Title") for on in days)))
+    rebuild_from_bronze(lake)
+    with (
+        rewritten_partitions(lake, GOLD_KPIS) as in_gold,
+        rewritten_partitions(lake, BRONZE_DIGEST) as in_digest,
+    ):
+        refresh.daily_update(lake, landed("api_pages", [bar_page("HALTED", {"2025-03-05": 1})]))
+    assert in_gold == {"2025-03", "2025-08"} and in_digest == {"2025-02", "2025-03"}
+    updated = derived_rows(lake)
+    rebuild_from_bronze(lake)
+    assert updated == derived_rows(lake)
+
+
+def test_scattered_updates_of_sparse_histories_equal_a_full_rebuild(lake):
+    chance = random.Random(1)
+    days = [f"2025-{month:02d}-{number:02d}" for month in range(1, 13) for number in (5, 6)]
+    lines = [
+        vendor_line(f"S{symbol}", on, chance.choice(["nan", *range(1, 9)]))
+        for symbol in range(20)
+        for on in chance.sample(days, symbol + 1)
+    ]
+    load_bronze(lake, lines, headlines(*((on, "Stock") for on in chance.sample(days, 16))))
+    rebuild_from_bronze(lake)
+    for revised in (days[2:4] + days[10:12] + days[16:17], days[:1] + days[-3:] + ["2026-02-05"]):
+        pages = [bar_page(f"S{n}", {chance.choice(revised): 4.5}) for n in range(0, 24, 2)]
+        pages.append(post_page("porch", chance.choice(days), ("1", "Rain", 1)))
+        refresh.daily_update(lake, landed("api_pages", pages))
+    updated = derived_rows(lake)
+    rebuild_from_bronze(lake)
+    assert updated == derived_rows(lake)

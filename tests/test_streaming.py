@@ -13,7 +13,6 @@ from tapelake.errors import ConfigurationError
 from tapelake.operators import candles
 from tapelake.operators.candles import DAYS, Buckets
 from tapelake.operators.prices import OHLCV
-from tapelake.plans.refresh import load_history
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import (
     BRONZE_ARRIVAL_CANDLES,
@@ -27,7 +26,8 @@ from tapelake.streaming.candles import CandleJob, LiveGoldJob, OnTimeCandleJob,
 from tapelake.streaming.news import NewsKpiJob
 from tapelake.streaming.replay import replay
 from tapelake.streaming.trades import ClosedCandleJob, TradeJob
-from tests.builders import day, frame, headlines, instant, landed, values, vendor_line
+from tests.builders import day, frame, headlines, instant, landed, load_bronze, values, vendor_line
+from tests.faults import crash_while_publishing, rewritten_partitions
 
 
 def minute_of(at: str):
@@ -123,6 +123,44 @@ def test_an_interrupted_replay_resumes_and_a_finished_one_adds_nothing(lake, fee
         assert counted == sum(len(trades) for _, trades in feed)
 
 
+def test_a_crash_while_candles_are_published_loses_no_earlier_trade(lake, feed):
+    recorded, job = landed("trade_messages", as_rows(feed)), CandleJob(lake, "candles")
+    with crash_while_publishing(2), pytest.raises(StreamingQueryException, match="died"):
+        replay(recorded, job, batches=2)
+    replay(recorded, job, batches=2)
+    unbroken = candles.event_time_candles(candles.decode_trades(recorded))
+    assert values(job.stored_candles(), *unbroken.columns) == values(unbroken)
+
+
+def test_a_second_stream_cannot_add_the_same_trades_to_a_table(lake):
+    recorded = landed("trade_messages", [frame("A", "2026-01-02", ("2026-01-02", 1, 7))])
+    replay(recorded, CandleJob(lake, "first"))
+    restarted = CandleJob(lake, "first")
+    restarted.checkpoint += "-new"
+    for other in (CandleJob(lake, "second"), OnTimeCandleJob(lake, "on_time"), restarted):
+        with pytest.raises(ConfigurationError, match="'first'"):
+            replay(recorded, other)
+    assert values(lake.read(BRONZE_INTRADAY_CANDLES), "volume") == [7]
+
+
+def test_batches_stay_within_their_bytes_and_rewrite_only_their_hour(spark, lake, tmp_path):
+    times = [f"2026-01-02 1{hour}:00" for hour in range(4)]
+    rows = [frame("A", at, (at, 1, 1)) for at in times]
+    job = CandleJob(lake, "replayed", to_table=False, to_csv=True)
+    replay(landed("trade_messages", rows), job, batches=1, batch_bytes=1)
+    assert values(job.csv.read(), "batch_no") == [0, 1, 2, 3]
+
+    def deliver(frames: list[tuple]) -> None:
+        inbox = f"{tmp_path}/trade_messages.parquet"
+        landed("trade_messages", frames).write.parquet(inbox, "append")
+        CandleJob(lake, "live").run(Landing(spark, str(tmp_path)).stream("trade_messages"))
+
+    deliver(rows)
+    with rewritten_partitions(lake, BRONZE_INTRADAY_CANDLES) as rewritten:
+        deliver(rows[-1:])
+    assert rewritten == {"2026-01-02T13"}
+
+
 def test_arrival_candles_survive_batch_borders_and_restarts(lake, feed, tmp_path):
     job = ArrivalLogJob(lake, "arrival")
     deliver_with_a_crash(job, as_rows(feed), tmp_path)
@@ -193,21 +231,28 @@ def test_late_trades_are_set_aside_once(lake, tmp_path):
     assert [row[1:] for row in figures] == [(None, None, 0, 1), (1, 4, 2, 1), (5, 5, 1, 0)]
 
 
-def test_a_trade_from_the_future_cannot_close_candles_early(lake):
+def test_a_trade_from_the_future_cannot_close_candles_early(spark, lake, tmp_path):
     rows = [
         frame("A", "2026-01-02 15:00:10", ("2026-01-02 15:00", 1, 1), ("2036-01-02 15:00", 9, 1)),
         frame("A", "2026-01-02 15:05", ("2026-01-02 15:05", 7, 1)),
         frame("A", "2026-01-02 15:14", ("2026-01-02 15:00:30", 2, 1)),
-        frame("A", "2026-01-02 15:17", ("2026-01-02 15:17", 3, 1)),
+        frame("A", "2026-01-02 15:17", ("2026-01-02 15:17", 3, 1), ("2026-01-02 15:01", 4, 1)),
     ]
-    job = ClosedCandleJob(lake)
-    replay(landed("trade_messages", rows), job, batches=4)
-    assert values(job.result()) == [("A", instant("2026-01-02 15:00"), 1, 2, 1, 2, 2, 2)]
+    live, recorded = ClosedCandleJob(lake, "live"), ClosedCandleJob(lake, "recorded")
+    frames = landed("trade_messages", rows)
+    for seq in values(frames, "seq"):
+        frames.where(f"seq = {seq}").write.parquet(f"{tmp_path}/trade_messages.parquet", "append")
+        live.run(Landing(spark, str(tmp_path)).stream("trade_messages"))
+    assert values(live.candles()) == [("A", instant("2026-01-02 15:00"), 1, 2, 1, 2, 2, 2)]
+
+    replay(frames, recorded, batches=4)
+    assert values(recorded.candles(), "close", "trade_count") == [(2, 2), (3, 1), (7, 1)]
+    assert values(recorded.rejected_trades(), "price", "outcome") == [(4, "late"), (9, "ahead")]
 
 
 def test_live_candles_replace_and_extend_stored_bars_through_a_crash(lake, tmp_path):
     history = [vendor_line("A", "2026-05-29", 10), vendor_line("A", "2026-06-01", 99)]
-    load_history(lake, landed("day_aggs", history), headlines(("2026-06-02", "Merger")))
+    load_bronze(lake, history, headlines(("2026-06-02", "Merger")))
     trades = [("A", "06-01 15:00", 11), ("A", "06-02 15:00", 30), ("A", "06-01 19:00", 20)]
     rows = [frame(symbol, "2026-06-02", (f"2026-{at}", price, 0.5)) for symbol, at, price in trades]
     deliver_with_a_crash(LiveGoldJob(lake), rows, tmp_path)

@@ -10,14 +10,15 @@ import pytest
 from pytest import approx
 
 from tapelake.errors import MissingInputError
-from tapelake.ml import datasets, evaluation, features, per_symbol, pooled, validation
+from tapelake.ml import datasets, evaluation, features, per_symbol, pooled, solver, validation
 from tapelake.ml.datasets import NUMERIC_FEATURES, TrainingSet
 from tapelake.ml.solver import Setting
 from tapelake.operators.news import clean_headlines
 from tapelake.plans import training
 from tapelake.sources.tables import ML_METRICS, ML_MODELS, ML_PREDICTIONS
 from tests.builders import closes, day, headlines, table, values
-from tests.plain_model import PlainModel, by_symbol, mean_fold_f1, split_by_year
+from tests.faults import rewritten_partitions
+from tests.plain_model import PlainModel, by_symbol, lagged, mean_fold_f1, split_by_year
 
 NEW_YEAR = day("2026-01-01")
 
@@ -147,11 +148,46 @@ def test_retraining_one_symbol_keeps_the_models_of_the_others(lake, rows):
     training.save_production_models(lake, training_set(histories["ROWS50"] + histories["ROWS80"]))
     only_one = training_set(histories["ROWS80"])
     training.train_models(lake.new_run("second"), only_one, tune=False, refit_on_all=False)
+    assert values(lake.read(ML_METRICS), "converged") == [True]
     assert values(lake.read(ML_MODELS, lineage=True), "symbol", "train_rows", "batch_id") == [
         ("ROWS50", 55, "first"), ("ROWS80", 80, "second")
     ]
 
 
+def test_retraining_one_symbol_rewrites_one_bucket_of_predictions(lake, rows):
+    training.train_models(lake, training_set(rows), tune=False)
+    with rewritten_partitions(lake, ML_PREDICTIONS) as rewritten:
+        training.train_models(lake, training_set(by_symbol(rows)["ROWS80"]), tune=False)
+    assert len(rewritten) == 1 < len(lake.stored_partitions(ML_PREDICTIONS))
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, rows, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_ITERATIONS", 1)
+    models = per_symbol.holdout_models(training_set(by_symbol(rows)["SIGNAL"]))
+    assert values(models, "converged") == [False]
+
+
+def test_symbols_with_the_same_training_days_share_their_term_work(spark):
+    rows = [row for name in "ABCD" for row in history(name, range(-70 if name == "D" else -60, 3))]
+    data = training_set(rows)
+    split = data.with_sessions(validation.temporal_split(data.sessions))
+    assert features._by_day_set(split)[1].sessions.count() == 63 + 73
+    terms = values(features.symbol_vocabularies(split), "symbol", "term")
+    assert terms == sorted(
+        (symbol, term)
+        for symbol, own in by_symbol(rows).items()
+        for term in PlainModel(split_by_year(own)[0]).terms
+    )
+
+
+def test_a_model_of_lagged_rows_is_applied_to_lagged_rows(lake, rows):
+    own = by_symbol(rows)["SIGNAL"]
+    data, shifted = training_set(own).lagged(1), lagged(own, 1)
+    training.save_production_models(lake, data)
+    expected = PlainModel(shifted).probabilities(shifted[-1:])
+    assert values(training.score_latest(lake, data), "probability_up") == approx(expected)
+
+
 def test_training_from_gold_needs_the_stored_tables(lake):
     with pytest.raises(MissingInputError, match="gold.daily_market_kpis"):
         training.train_from_gold(lake)
@@ -175,6 +211,7 @@ def test_pairs_form_after_stop_words_and_short_tokens_are_gone(spark):
     data = TrainingSet(closes(), texts)
     other_stop_words = replace(data, stop_words=["café", "café_2", "市场"])
     assert values(features.term_counts(other_stop_words), "term") == ["of", "of the", "the"]
+    assert {"the", "because", "themselves"} < set(data.with_stop_words("english").stop_words)
     assert dict(values(features.term_counts(data), "term", "tf")) == {
         "café": 2, "市场": 1, "café_2": 1, "café 市场": 1, "市场 café_2": 1, "café_2 café": 1
     }
@@ -183,14 +220,16 @@ def test_pairs_form_after_stop_words_and_short_tokens_are_gone(spark):
 def test_features_can_be_lagged_and_large_text_is_not_broadcast(spark, monkeypatch):
     sessions = closes("2026-01-01", A=[100, 110, 99]).selectExpr("*", "close AS open")
     titles = [("2026-01-03", title) for title in ("Rain", "NaN", "Stock")]
-    news = clean_headlines(headlines(*titles))
+    news = clean_headlines(headlines(("2026-01-02", "Sun"), *titles))
     data = datasets.from_warehouse(sessions, news)
     monkeypatch.setattr(datasets, "BROADCAST_TEXT_BYTES", 10)
-    lagged = datasets.from_warehouse(sessions, news, feature_lag=1)
+    lagged = datasets.from_warehouse(sessions, news).lagged(1)
     assert data.texts_fit_broadcast and not lagged.texts_fit_broadcast
-    shown = ("headline_text", "news_count", "daily_return_pct")
-    assert values(data.rows(), *shown) == [("Rain Stock", 3, -10.0)]
-    assert values(lagged.rows(), *shown) == [("Rain Stock", 3, 10.0)]
+    shown = ("date", "headline_text", "news_count", "daily_return_pct")
+    assert values(data.rows(), *shown) == [
+        (day("2026-01-02"), "Sun", 1, 10.0), (day("2026-01-03"), "Rain Stock", 3, -10.0)
+    ]
+    assert values(lagged.rows(), *shown) == [(day("2026-01-03"), "Sun", 1, 10.0)]
 
 
 def test_predictions_without_a_holdout_year_go_by_the_calendar(spark):

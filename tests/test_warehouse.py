@@ -1,14 +1,17 @@
 """The warehouse jobs, against a database that lives inside the test's own JVM."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tapelake.errors import ConfigurationError, UnknownNameError
 from tapelake.operators import inventory, profiles
 from tapelake.plans import bronze, lakehouse, warehousing
+from tapelake.queries.warehouse import warehouse_publish
 from tapelake.sources.landing import Landing
 from tapelake.sources.tables import SILVER_DIGEST, SILVER_NEWS, WAREHOUSE_OHLCV, Table
-from tapelake.sources.warehouse import Warehouse
+from tapelake.sources.warehouse import SETTINGS_PREFIX, Warehouse
 from tests.builders import day, headlines, landed, table, values, vendor_line
 
 
@@ -57,6 +60,25 @@ def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
     assert not repeats and warehouse.row_count(WAREHOUSE_OHLCV) == 3
 
 
+def test_a_load_that_fails_leaves_the_old_table(spark):
+    warehouse, bars = Warehouse.embedded(spark), landed("ohlcv", [(None,) * 7] * 3)
+    warehouse.replace(WAREHOUSE_OHLCV, bars)
+    broken = bars.repartition(2).withColumn("close", F.raise_error("lost task").cast("double"))
+    with pytest.raises(PySparkException, match="lost task"):
+        warehouse.replace(WAREHOUSE_OHLCV, broken)
+    assert warehouse.row_count(WAREHOUSE_OHLCV) == 3
+
+
+def test_the_publishing_query_uses_the_configured_database(spark, small_data):
+    url = Warehouse.embedded(spark).url
+    spark.conf.set(f"{SETTINGS_PREFIX}url", url)
+    try:
+        published = dict(values(warehouse_publish(spark, small_data), "table_name", "row_count"))
+    finally:
+        spark.conf.unset(f"{SETTINGS_PREFIX}url")
+    assert Warehouse(spark, url).row_count(SILVER_NEWS) == published["silver_news"] > 0
+
+
 def test_publishing_replaces_tables_and_keeps_text_whole(spark, lake):
     title = "Long é市🚀 " * 5000 + "end"
     bronze.load_prices_from_files(lake, landed("day_aggs", [vendor_line("A", "2026-01-02", 1)]))
