@@ -69,7 +69,8 @@ def mention_intensity(
 ) -> DataFrame:
     """Each company's daily mentions as a share of its busiest day ever."""
     landing = Landing.of(spark, inputs)
-    linked = mentions.company_mentions(derived.clean_news(landing), landing.read("securities"))
+    news, securities = derived.clean_news(landing), landing.read("securities")
+    linked = mentions.company_mentions(news, securities, landing.default_symbol)
     return sentiment.mention_intensity(linked, start, end)
 
 
