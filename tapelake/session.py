@@ -41,7 +41,11 @@ def build_session(
     """Start a session. `settings` override those above, which override spark-submit's."""
     builder = SparkSession.builder.appName("tapelake")
     builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        # One machine lists a table's partitions faster by itself than with a task for each.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2**30)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

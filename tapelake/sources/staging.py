@@ -7,6 +7,7 @@ opens the table next can finish the change. Replaced files take the place of the
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,10 @@ def publish(
     files = filesystem.data_files(spark, f"{home}/{staged}")
     moves = [(f"{staged}/{file}", f"{live}/{file}") for file in files]
     if replacing is not None:
-        for part in sorted({*replacing, *(file.rpartition("/")[0] for file in files)}):
-            old = filesystem.data_files(spark, f"{home}/{live}/{part}")
+        parts = sorted({*replacing, *(file.rpartition("/")[0] for file in files)})
+        folders = [f"{home}/{live}/{part}" for part in parts]
+        listed = filesystem.for_each(partial(filesystem.data_files, spark), folders)
+        for part, old in zip(parts, listed):
             moves += [(f"{live}/{part}/{file}", f"{staged}/{part}/{file}") for file in old]
     record = f"{staged}/_MOVES"
     filesystem.write_bytes(spark, f"{home}/{record}", json.dumps([record, moves]).encode())

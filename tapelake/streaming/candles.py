@@ -6,6 +6,7 @@ an unfinished candle is always stored, and memory does not grow with the age of
 """
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,12 +106,12 @@ class CandleJob(MicroBatchJob):
             stamped = store.stamp(table, changed.withColumn("micro_batch", F.lit(tag)), TRADE_FEED)
             unchanged = stored.join(keys, key, "left_anti")
             store.replace_partitions(table, unchanged.unionByName(stamped))
-        self.deliver(store.read(table, touched).where(has_tag), batch_no)
+        self.deliver(lambda: store.read(table, touched).where(has_tag), batch_no)
 
-    def deliver(self, changed: DataFrame, batch_no: int) -> None:
+    def deliver(self, read_changed: Callable[[], DataFrame], batch_no: int) -> None:
         """Pass on the candles that this batch changed."""
         if self.to_csv:
-            self.csv.write(changed, batch_no)
+            self.csv.write(read_changed(), batch_no)
 
     def stored_candles(self) -> DataFrame:
         """All candles so far, the unfinished ones included."""
@@ -151,8 +152,8 @@ class LiveGoldJob(CandleJob):
     def __init__(self, lake: Lake, name: str = "live_gold") -> None:
         super().__init__(lake, name, DAYS)
 
-    def deliver(self, changed: DataFrame, batch_no: int) -> None:
-        bars = changed.withColumns(
+    def deliver(self, read_changed: Callable[[], DataFrame], batch_no: int) -> None:
+        bars = read_changed().withColumns(
             {
                 "seq": F.col("last_trade.seq"),
                 "position": F.col("last_trade.position"),
