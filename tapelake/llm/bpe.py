@@ -150,7 +150,8 @@ class Tokenizer:
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """Read a byte-level BPE file of the `tokenizers` library, by default from `$TOKENIZER_DIR`.
 
-    A file with settings that this module would not reproduce exactly is refused.
+    A file with settings that this module would not reproduce is refused. Characters are classed by
+    Python's Unicode tables, which may differ from that library's for the newest ones.
     """
     folder = folder or os.environ.get(FOLDER_VARIABLE)
     if not folder:

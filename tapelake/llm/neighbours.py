@@ -30,6 +30,7 @@ LEAF_ROWS = 64
 
 # Allowances for rounding, in a cosine from a matrix product and in a distance derived from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-6
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class Vectors(NamedTuple):
@@ -138,7 +139,7 @@ class Nearest:
         """One row per query and neighbour."""
         found = np.isfinite(self.scores)
         asker = np.repeat(self.queries.ids, found.sum(axis=1))
-        return pa.table({"query_id": asker, "vec_id": self.ids[found], "score": self.scores[found]})
+        return pa.table([asker, self.ids[found], self.scores[found]], schema=_FOUND)
 
 
 def nearest_neighbours(
@@ -175,8 +176,10 @@ def nearest_neighbours(
         return dealt.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(shard) and len(block)):
+            return _FOUND.empty_table()
         tree = VantagePointTree(_without_spare_copies(read_vectors(shard), k + 1))
-        return tree.search(read_vectors(block if len(shard) else shard), k, relaxation).to_table()
+        return tree.search(read_vectors(block), k, relaxation).to_table()
 
     found = (
         cells(stored, own(shards), every(blocks))
@@ -198,7 +201,7 @@ def read_vectors(table: pa.Table) -> Vectors:
     """One row per id. Each is scaled by a power of two, which spares the cosine any overflow."""
     ids = table["vec_id"].to_numpy()
     flat = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    values = flat.reshape(len(ids), -1 if len(ids) else 1)
+    values = flat.reshape(len(ids), -1)
     distinct, rows = np.unique(ids, return_index=True)
     if len(distinct) < len(ids):
         order = np.lexsort((*values.T[::-1], ids))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tapelake.llm.batches import map_texts
 
@@ -208,14 +209,14 @@ def find_spans(text: Column | str, scanner: Scanner | None = None) -> Column:
 
 
 def redact(text: Column | str, scanner: Scanner | None = None) -> Column:
-    """The text with every finding replaced by its kind, such as `<EMAIL>`; empty for a null."""
+    """The text with every finding replaced by its kind, such as `<EMAIL>`. A null stays null."""
     scanner = scanner or Scanner()
 
     def mask(texts: list[bytes]) -> pa.Array:
         masked = [scanner.mask(each.decode(errors="replace")) for each in texts]
         return pa.array(masked, pa.string())
 
-    return map_texts(text, mask, "string")
+    return F.when(F.isnotnull(text), map_texts(text, mask, "string"))
 
 
 def _words_near(text: str, start: int, end: int) -> set[str]:

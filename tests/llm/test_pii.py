@@ -91,7 +91,7 @@ def test_long_runs_that_nearly_match_take_linear_time():
 
 def test_redaction_masks_overlapping_spans_once(spark):
     docs = documents("🚀 10.0.0.1@mail.test or +1 (202) 555-0143.", "Clean", None)
-    assert values(docs.select(pii.redact("text"))) == ["", "Clean", "🚀 <EMAIL> or <PHONE>."]
+    assert values(docs.select(pii.redact("text"))) == [None, "Clean", "🚀 <EMAIL> or <PHONE>."]
     assert documents().select(pii.find_spans("text")).isEmpty()
 
 
