@@ -27,13 +27,14 @@ from tapelake.llm.documents import attach, document_key
 from tapelake.operators.ranking import union_all
 from tapelake.session import materialize
 
-# The text of the items that are searched for in one pass over the documents.
-BLOCK_BYTES = 2**24
+# The texts and signatures of the items that are searched for in one pass over the documents.
+BLOCK_BYTES = 2**25
+_SIGNATURE_BYTES = 512
 # The chance of overlooking an item that is only just contained, and scattered over the document.
 MISS_PROBABILITY = 1e-6
 
 _WORD = re.compile(r"[^\W_]+")
-_FILTER_SLOTS = 2**22
+_MAX_FILTER_BITS = 24
 _MATCH_TYPE = "struct<item_id: long, containment: double>"
 
 
@@ -83,8 +84,8 @@ class SizePartition:
         order = np.argsort(keys)
         self.keys, self.items = keys[order], np.tile(rows.astype(np.int32), functions)[order]
         # Nearly every lookup fails, and this table says so without a search.
-        self.maybe = np.zeros(_FILTER_SLOTS, bool)
-        self.maybe[keys & (_FILTER_SLOTS - 1)] = True
+        self.maybe = np.zeros(2 ** min(len(keys).bit_length() + 8, _MAX_FILTER_BITS), bool)
+        self.maybe[keys & (len(self.maybe) - 1)] = True
 
     def _minima(self, tiles: np.ndarray) -> Iterator[np.ndarray]:
         permuted = np.empty_like(tiles)
@@ -98,7 +99,7 @@ class SizePartition:
         for function, of_tile in enumerate(self._minima(tiles)):
             of_window = np.minimum(of_tile, np.append(of_tile[1:], of_tile[-1:]))
             of_window[last_tiles] = of_tile[last_tiles]
-            at = np.flatnonzero(self.maybe.take(of_window & (_FILTER_SLOTS - 1)))
+            at = np.flatnonzero(self.maybe.take(of_window & (len(self.maybe) - 1)))
             keys = function << 32 | of_window[at].astype(np.int64)
             start, stop = np.searchsorted(self.keys, [keys, keys + 1])
             hits.append(np.stack([owner[at], start, stop])[:, start < stop])
@@ -174,7 +175,7 @@ def _leaks(
         raise ConfigurationError("Shingles need a word, and the threshold must be in (0, 1].")
     wanted = items.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     wanted = wanted.where(F.isnotnull("text")).distinct()
-    size = wanted.agg(F.sum(F.length("text") + 8)).first()[0] or 0
+    size = wanted.agg(F.sum(F.length("text") + _SIGNATURE_BYTES)).first()[0] or 0
     blocks, found = max(1, math.ceil(size / block_bytes)), []
     for block in range(blocks):
         own = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
