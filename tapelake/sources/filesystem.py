@@ -1,5 +1,6 @@
 """The little that the lake asks of a file system, for any URI that Hadoop can open."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -92,11 +93,16 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a path that is not in use. Repeating a finished move does nothing."""
+    """Move a file to a path that only it may take. Repeating the move does no harm.
+
+    Object stores copy and then delete, so a crash can leave both. The spare gets a hidden name.
+    """
     file_system, origin = _open(spark, source)
     _, destination = _open(spark, target)
-    if file_system.exists(destination) and not file_system.exists(origin):
-        return
+    if file_system.exists(destination):
+        if not file_system.exists(origin):
+            return
+        _, destination = _open(spark, f"{target.rpartition('/')[0]}/_spare-{uuid.uuid4().hex}")
     file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(origin, destination):
+    if not file_system.rename(origin, destination):
         raise OSError(f"Cannot move {source} to {target}.")

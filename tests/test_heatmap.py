@@ -1,10 +1,13 @@
+from datetime import timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from tapelake.errors import UnknownNameError
 from tapelake.operators import heatmap, universe
 from tapelake.operators.heatmap import views_of
 from tapelake.queries import heatmap as queries
-from tests.builders import closes, landed, table, values
+from tests.builders import closes, day, landed, table, values
 
 
 def entries(*rows):
@@ -81,3 +84,21 @@ def test_an_rsi_within_rounding_of_a_limit_counts_as_on_it(spark):
     )
     bands = values(heatmap.metric_bands(metrics), "symbol", "band", "scale_min", "scale_max")
     assert bands == [("A", "high", 30, 70), ("B", "middle", 30, 70), ("C", "low", 30, 70)]
+
+
+def test_a_replayed_day_sees_only_its_own_lookback(spark):
+    series = [10.0 + (step * step) % 7 for step in range(70)]
+    panel = closes("2024-01-01", A=series, B=series[:12])
+    days = [day("2024-02-01"), day("2024-03-05")]
+    shown = ("symbol", "measurement", "period", "last_date", "metric_value")
+    past = heatmap.past_metrics(panel, days, lookback_days=20)
+    for as_of in days:
+        alone = panel.where(F.col("date").between(as_of - timedelta(20), as_of))
+        expected = heatmap.symbol_metrics(alone).dropna(subset=["metric_value"])
+        assert values(past.where(F.col("as_of") == as_of), *shown) == values(expected, *shown)
+
+
+def test_a_replay_refuses_an_unknown_group_or_size_mode(spark, small_data):
+    for options in ({"groups": ["broad", "unheard_of"]}, {"size_mode": "volume"}):
+        with pytest.raises(UnknownNameError):
+            queries.sector_heatmap_history(spark, small_data, **options)

@@ -98,6 +98,16 @@ def test_a_crash_while_publishing_leaves_all_of_a_change_or_none(lake, moves_bef
     assert values(lake.new_run().read(QUOTES), "close") == expected
 
 
+def test_a_move_that_was_copied_but_not_finished_doubles_nothing(lake):
+    lake.replace(QUOTES, quotes(("2026-01-02", 1.0)))
+    live = Path(lake.folder(QUOTES), "period=2026-01")
+    with crash_while_publishing(1), pytest.raises(OSError, match="died"):
+        lake.append(QUOTES, quotes(("2026-01-05", 2.0)))
+    [staged] = Path(lake.home(QUOTES), "changes").rglob("*.parquet")
+    (live / staged.name).write_bytes(staged.read_bytes())
+    assert values(lake.read(QUOTES), "close") == [1.0, 2.0]
+
+
 def test_a_day_or_a_range_opens_only_its_own_partitions(spark, lake):
     lake.replace(QUOTES, quotes(*((f"2026-0{month}-02", float(month)) for month in range(1, 5))))
     for file in data_files(lake):

@@ -4,6 +4,8 @@ from datetime import timedelta
 import pytest
 
 from tapelake.operators import splits
+from tapelake.plans import market
+from tapelake.sources.landing import Landing
 from tests.builders import closes, day, landed, table, values
 
 
@@ -85,3 +87,18 @@ def test_random_histories_match_the_rule_applied_one_split_at_a_time(spark):
     assert {(row.symbol, row.date): row.factor for row in adjusted} == expected
     turnover = {(r.symbol, r.date): r.close and r.close * r.volume for r in adjusted}
     assert turnover == {(symbol, on): close and close * 64 for symbol, on, close, _ in bars}
+
+
+def test_a_range_dates_splits_as_the_whole_history_does(spark, tmp_path):
+    chance, first = random.Random(3), day("2026-01-01")
+    bars, announced = [], []
+    for symbol in map(str, range(300)):
+        for offset in chance.sample(range(20), chance.randint(1, 8)):
+            close = chance.choice([None, 1.0, 2.0, 4.0])
+            bars.append((symbol, first + timedelta(offset), 1.0, 1.0, 1.0, close, 1))
+        announced += [(symbol, str(first + timedelta(chance.randrange(20))), n, 1) for n in (2, 4)]
+    for name, rows in {"ohlcv": bars, "stock_splits": announced, "securities": []}.items():
+        landed(name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    landing, start, end = Landing(spark, str(tmp_path)), day("2026-01-08"), day("2026-01-14")
+    whole = [row for row in values(market.adjusted_sessions(landing)) if start <= row[1] <= end]
+    assert values(market.adjusted_sessions(landing, start=start, end=end)) == whole
