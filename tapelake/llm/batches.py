@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -74,4 +74,6 @@ def extend_hashes(runs: np.ndarray, following: np.ndarray) -> np.ndarray:
     """From the 64-bit hashes of some word runs and of one more word each, those of the two."""
     mixed = runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
-    return (mixed * np.uint64(0xBF58476D1CE4E5B9) + following.view(np.uint64)).view(np.int64)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed += following.view(np.uint64)
+    return mixed.view(np.int64)

@@ -223,15 +223,6 @@ def _tokens(texts: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _longer_runs(tokens: np.ndarray, depth: int) -> Iterator[tuple]:
-    """From length 2 on: the length, the runs one shorter, the runs, and which are in one text."""
-    runs, whole = tokens, np.ones(len(tokens) - 1, bool)
-    for length in range(2, min(depth + 1, len(tokens)) + 1):
-        shorter, runs = runs, extend_hashes(runs[:-1], tokens[length - 1 :])
-        yield length, shorter, runs, whole
-        whole = whole[:-1] & (tokens[length - 1 : -1] != _EDGE_HASH)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     parts = []
     for batch in batches:
@@ -249,15 +240,21 @@ def _propose_runs(
 ) -> Iterator[pa.RecordBatch]:
     """Each block's counts of all its words, and of the runs with `share` of its tokens."""
 
-    def counts(length: int, runs: np.ndarray, least: float) -> pa.RecordBatch:
-        run, n = np.unique(runs, return_counts=True)
-        run, n = run[n >= least], n[n >= least]
-        return pa.record_batch({"length": np.full(len(n), length, np.int32), "run": run, "n": n})
+    def counts(length: int, runs: np.ndarray, least: int) -> pa.RecordBatch:
+        # Once sorted, a run is frequent enough if it is still there `least - 1` places on.
+        runs.sort()
+        later = runs[least - 1 :]
+        run, n = np.unique(later[later == runs[: len(later)]], return_counts=True)
+        lengths = np.full(len(n), length, np.int32)
+        return pa.record_batch({"length": lengths, "run": run, "n": n + least - 1})
 
     for tokens in _blocks(batches):
-        yield counts(1, tokens[1:], 1)
-        for length, _, runs, whole in _longer_runs(tokens, depth):
-            yield counts(length, runs[whole], share * (len(tokens) - 1))
+        yield counts(1, tokens[1:].copy(), 1)
+        runs, in_one_text = tokens, np.ones(len(tokens) - 1, bool)
+        for length in range(2, depth + 2):
+            runs = extend_hashes(runs[:-1], tokens[length - 1 :])
+            yield counts(length, runs[in_one_text], math.ceil(share * (len(tokens) - 1)))
+            in_one_text = in_one_text[:-1] & (tokens[length - 1 : -1] != _EDGE_HASH)
 
 
 def _count_candidates(
@@ -267,7 +264,9 @@ def _count_candidates(
     lengths, context, suffix, n = np.zeros((4, len(candidates)), np.int64)
     for batch in batches:
         for texts in text_slices(batch["text"]):
-            for length, shorter, runs, _ in _longer_runs(_tokens(texts), depth):
+            runs = tokens = _tokens(texts)
+            for length in range(2, depth + 2):
+                shorter, runs = runs, extend_hashes(runs[:-1], tokens[length - 1 :])
                 found = candidates.get_indexer(runs)
                 at = np.flatnonzero(found >= 0)
                 found = found[at]
