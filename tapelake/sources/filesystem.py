@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -93,7 +94,7 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a path that only it may take. Repeating the move does no harm.
+    """Move a file to a path that only it may take. It is no error if that is done already.
 
     Object stores copy and then delete, so a crash can leave both. The spare gets a hidden name.
     """
@@ -104,5 +105,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
             return
         _, destination = _open(spark, f"{target.rpartition('/')[0]}/_spare-{uuid.uuid4().hex}")
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"Cannot move {source} to {target}.")
+    try:
+        if not file_system.rename(origin, destination):
+            raise OSError(f"Cannot move {source} to {target}.")
+    except (OSError, Py4JJavaError):
+        if exists(spark, source) or not exists(spark, target):
+            raise

@@ -6,9 +6,11 @@ opens the table next can finish the change. Replaced files take the place of the
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tapelake.sources import filesystem
@@ -31,20 +33,28 @@ def publish(
         listed = filesystem.for_each(partial(filesystem.data_files, spark), folders)
         for part, old in zip(parts, listed):
             moves += [(f"{live}/{part}/{file}", f"{staged}/{part}/{file}") for file in old]
-    record = f"{staged}/_MOVES"
-    filesystem.write_bytes(spark, f"{home}/{record}", json.dumps([record, moves]).encode())
-    filesystem.move(spark, f"{home}/{record}", f"{home}/{_PENDING}")
-    finish(spark, home)
+    record, pending = f"{staged}/_MOVES", f"{_PENDING}/{uuid.uuid4().hex}"
+    filesystem.write_bytes(spark, f"{home}/{record}", json.dumps([moves, record]).encode())
+    filesystem.move(spark, f"{home}/{record}", f"{home}/{pending}")
+    _carry_out(spark, home, pending, moves, record)
 
 
 def finish(spark: SparkSession, home: str) -> None:
-    """Carry out what is left of the moves of an unfinished change, if there is one."""
-    if not filesystem.exists(spark, f"{home}/{_PENDING}"):
-        return
-
-    def carry_out(move: Sequence[str]) -> None:
-        filesystem.move(spark, *(f"{home}/{path}" for path in move))
-
-    record, moves = json.loads(filesystem.read_bytes(spark, f"{home}/{_PENDING}"))
-    filesystem.for_each(carry_out, moves)
-    carry_out([_PENDING, record])
+    """Carry out what is left of an unfinished change. Its writer may still be doing the same."""
+    for name in filesystem.list_names(spark, f"{home}/{_PENDING}"):
+        pending = f"{_PENDING}/{name}"
+        try:
+            saved = filesystem.read_bytes(spark, f"{home}/{pending}")
+        except Py4JJavaError:
+            if filesystem.exists(spark, f"{home}/{pending}"):
+                raise
+        else:
+            _carry_out(spark, home, pending, *json.loads(saved))
+
+
+def _carry_out(spark: SparkSession, home: str, pending: str, moves: list, record: str) -> None:
+    def move(paths: Sequence[str]) -> None:
+        filesystem.move(spark, *(f"{home}/{path}" for path in paths))
+
+    filesystem.for_each(move, moves)
+    move([pending, record])

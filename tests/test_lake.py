@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,16 @@ def test_a_move_that_was_copied_but_not_finished_doubles_nothing(lake):
     assert values(lake.read(QUOTES), "close") == [1.0, 2.0]
 
 
+def test_several_readers_can_finish_one_change_at_once(lake):
+    days = [f"2026-{month:02d}-02" for month in range(1, 13)]
+    lake.replace(QUOTES, quotes(*((on, 1.0) for on in days)))
+    with crash_while_publishing(1), pytest.raises(OSError, match="died"):
+        lake.upsert(QUOTES, quotes(*((on, 2.0) for on in days)))
+    with ThreadPoolExecutor(6) as readers:
+        assert all(readers.map(lake.exists, [QUOTES] * 6))
+    assert values(lake.read(QUOTES), "close") == [2.0] * 12
+
+
 def test_a_day_or_a_range_opens_only_its_own_partitions(spark, lake):
     lake.replace(QUOTES, quotes(*((f"2026-0{month}-02", float(month)) for month in range(1, 5))))
     for file in data_files(lake):
