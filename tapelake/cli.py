@@ -122,6 +122,9 @@ def run_score(spark: SparkSession, args: Arguments) -> None:
     else:
         symbols = lake.read(ML_MODELS).select("symbol")
         rows = training.warehouse_rows(lake, _landing(spark, args), symbols, _row_options(args))
+    if args.symbols:
+        chosen = rows.sessions["symbol"].isin([symbol.upper() for symbol in args.symbols])
+        rows = rows.with_sessions(rows.sessions.where(chosen))
     _deliver(training.score_latest(lake, rows), args)
 
 
@@ -266,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--refit-on-all", help="save a model that includes the holdout year", **on_by_default)
 
     option = command("score", run_score, lake, landing, rows, output)
+    option("--symbols", nargs="+", help="only these symbols")
     option("--from-gold", action="store_true", help="for models that were trained from Gold")
 
     command("publish", run_publish, lake)

@@ -35,7 +35,8 @@ class TrainingSet:
 
     `sessions` has one narrow row per symbol and date, and `texts` one `headline_text` per date.
     So a text is tokenised once, not once per symbol, and need not travel through shuffles.
-    The sessions' column `text_day` says whose text each of them takes.
+    The sessions' column `text_day` says whose text each of them takes. The `recipe` names the
+    options that the rows were built with, and is saved with their models.
     """
 
     sessions: DataFrame
@@ -43,6 +44,7 @@ class TrainingSet:
     texts_fit_broadcast: bool = False
     stop_words: Sequence[str] = STOP_WORDS
     text_day: str = "date"
+    recipe: str = ""
 
     def per_day(self, rows: DataFrame) -> DataFrame:
         """Prepare rows derived from `texts` for a join: broadcast if measured small, else not."""

@@ -1,7 +1,8 @@
 """Jobs that train, evaluate, save and apply one direction model per symbol."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ TRAINING_GROUP = "popular"
 
 @dataclass(frozen=True)
 class RowOptions:
-    """How model rows are built. A saved model must be applied to rows built the same way.
+    """How model rows are built. A saved model applies only to rows built the same way.
 
     `stop_words` may be `"english"`. With a `feature_lag`, a row sees an earlier row's text and
     features. `whole_word` keeps finance terms from matching inside words, and `max_gap_days` keeps
@@ -40,6 +41,12 @@ class RowOptions:
     whole_word: bool = False
     max_gap_days: int | None = None
 
+    def finish(self, data: TrainingSet) -> TrainingSet:
+        """Apply the stop words and the lag, and name all the options in the rows' recipe."""
+        data = data.with_stop_words(self.stop_words).lagged(self.feature_lag)
+        recipe = {**asdict(self), "stop_words": sorted(set(data.stop_words))}
+        return replace(data, recipe=json.dumps(recipe))
+
 
 def train_listed(
     lake: Lake,
@@ -111,7 +118,11 @@ def save_production_models(lake: Lake, data: TrainingSet, year: int = HOLDOUT_YE
 def score_latest(lake: Lake, data: TrainingSet) -> DataFrame:
     """Predict the next open from each symbol's latest session, with the saved models alone."""
     latest = materialize(last_per_key(data.sessions, ["symbol"], ["date"]))
-    return scoring.score(lake.read(ML_MODELS), data.with_sessions(latest))
+    models = lake.read(ML_MODELS)
+    misfits = models.where(F.col("recipe") != data.recipe).join(latest, "symbol", "left_semi")
+    if misfit := misfits.select("symbol", "recipe").first():
+        raise ConfigurationError(f"{misfit.symbol}'s model needs rows built with {misfit.recipe}.")
+    return scoring.score(models, data.with_sessions(latest))
 
 
 def warehouse_rows(
@@ -125,8 +136,7 @@ def warehouse_rows(
     if options.whole_word:
         news = news.withColumn("has_finance_keyword", contains_any("news", FINANCE_TERMS, True))
     adjusted = market.adjusted_sessions(landing, symbols, max_gap_days=options.max_gap_days)
-    data = datasets.from_warehouse(adjusted, news)
-    return data.with_stop_words(options.stop_words).lagged(options.feature_lag)
+    return options.finish(datasets.from_warehouse(adjusted, news))
 
 
 def gold_rows(lake: Lake, options: RowOptions = RowOptions()) -> TrainingSet:
@@ -134,8 +144,7 @@ def gold_rows(lake: Lake, options: RowOptions = RowOptions()) -> TrainingSet:
     if options.whole_word or options.max_gap_days is not None:
         raise ConfigurationError("Gold's rows take no options for finance terms or splits.")
     gold, digest = lake.read(GOLD_KPIS), lake.read(SILVER_DIGEST)
-    data = datasets.from_gold(gold, digest, titles_by_day(digest))
-    return data.with_stop_words(options.stop_words).lagged(options.feature_lag)
+    return options.finish(datasets.from_gold(gold, digest, titles_by_day(digest)))
 
 
 def _summarize(

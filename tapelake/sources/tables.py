@@ -274,6 +274,7 @@ ML_MODELS = Table(
         "terms": "array<struct<term: string, idf: double, coefficient: double>>",
         "numerics": "array<struct<feature: string, mean: double, deviation: double,"
         " coefficient: double>>",
+        "recipe": "string",
     },
     ("symbol",),
 )

@@ -24,6 +24,7 @@ def test_stages_run_as_separate_tasks_under_one_batch_id(spark, small_data, tmp_
     assert outcomes == [("X", "no_data"), ("ZIDX", "trained")]
     main(["score", *run, "--landing", small_data, "--output", str(tmp_path / "scores")])
     assert values(spark.read.parquet(str(tmp_path / "scores")), "symbol") == ["ZIDX"]
+    assert main(["score", *run, "--landing", small_data, "--feature-lag", "1"]) == 1
 
     statement, output = "SELECT DISTINCT batch_id FROM kpis", str(tmp_path / "result")
     main(["sql", *run, statement, "--table", "kpis", "gold.daily_market_kpis", "--output", output])
