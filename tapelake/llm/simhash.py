@@ -117,7 +117,8 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFr
     agrees in one whole part, so the cell is split once by each part's value. Every split fixes at
     least one more bit, so even a dense swarm of near copies comes apart.
     """
-    pending, settled = fingerprints.withColumn("cell", F.lit(0).cast("long")), []
+    # No bit is fixed yet. A literal would make Spark turn the join below into a nested loop.
+    pending, settled = fingerprints.withColumn("cell", F.col("fingerprint").bitwiseAND(0)), []
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     while True:
         sizes = pending.groupBy("cell").agg(F.count("*").alias("rows"), varying)
