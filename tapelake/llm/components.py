@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tapelake.session import materialize
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links of a `node` to a smaller `parent`, each `node` with its component's least, `root`.
@@ -15,9 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     and paths halve. Both sides of the joins are checkpoints, so Spark can split a hot root.
     """
     links = materialize(links.select("node", "parent").distinct())
+    # Most of a corpus has no link, so the steps need far fewer tasks than the session's shuffles.
+    tasks = links.count() // LINKS_PER_TASK + 1
+    links = links.coalesce(tasks)
     node, parent, smallest = F.col("node"), F.col("parent"), F.col("smallest")
     while True:
-        pointers = materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+        pointers = links.groupBy("node").agg(F.min("parent").alias("smallest"))
+        pointers = materialize(pointers.coalesce(tasks))
         followed = links.join(pointers, "node").join(
             pointers.toDF("parent", "grandparent"), "parent", "left"
         )
@@ -28,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             followed.where(near != far)
             .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("parent"))
             .agg(F.bool_or(moved).alias("moved"))
+            .coalesce(tasks)
         )
         if not links.agg(F.bool_or("moved")).first()[0]:
             return links.select("node", parent.alias("root"))
