@@ -167,16 +167,20 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:
-    """Each language's texts with the smallest hashes. Only the hashes are shuffled."""
-    rows = labelled.where(F.isnotnull("lang")).select(
-        F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw")
-    )
-    drawn = top_per_key(rows.drop("text"), ["lang"], ["draw"], documents)
-    limits = materialize(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    if limits.count() > MAX_LANGUAGES:
+    """Each language's texts with the lowest draws. Only draws that may be among them are sorted."""
+    draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw")
+    rows = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text", draw)
+
+    def up_to(limits: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("limit"))
+
+    generous = ((2 * documents + 100) / F.approx_count_distinct("draw")).alias("limit")
+    languages = materialize(rows.groupBy("lang").agg(generous))
+    if languages.count() > MAX_LANGUAGES:
         raise ConfigurationError(f"The labels name more than {MAX_LANGUAGES} languages.")
-    sampled = rows.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("last_draw"))
-    return sampled.select("lang", "text")
+    draws = up_to(languages).select("lang", "draw").distinct()
+    lowest = top_per_key(draws, ["lang"], ["draw"], documents)
+    return up_to(lowest.groupBy("lang").agg(F.max("draw").alias("limit"))).select("lang", "text")
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
