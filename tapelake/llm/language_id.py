@@ -155,15 +155,19 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     return map_texts(text, model.classify, f"struct<{fields}>")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 12.0
+) -> DataFrame:
     """The rows, unchanged, whose text has one language with a score of at least `min_score`.
 
-    A model that has learnt nothing has no ground to reject a text, and keeps all with a letter.
+    A text in a script that no language uses still has a least bad one, but escapes at every byte,
+    so `max_bits_per_byte` rejects it. A model that has learnt nothing has no ground to reject a
+    text, and keeps all with a letter.
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(_LETTER.pattern))
     found = identify("text", model)
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
+    return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 
 
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:

@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     assert_extras_unchanged,
     documents,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -87,6 +88,12 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert_extras_unchanged(kept)
 
 
+def test_an_unknown_script_is_rejected_and_each_text_is_coded_once(spark, model):
+    kept = language_id.keep_identified(documents("市场今天上涨了很多", prose(52) + " 市场"), model)
+    assert values(kept, "doc_id") == [1]
+    assert plan_of(kept.limit(9)).count("per_batch(") == 1
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = language_id.fit(table(SCHEMA, [(1, "same", lang) for lang in "cba"]))
     [found] = twins.classify([b"same"]).to_pylist()
