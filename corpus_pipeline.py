@@ -13,7 +13,7 @@ from tapelake.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or give no language a probability of one half.
+    """Drop texts that are null, have no letter, are in an unknown script or in no clear language.
 
     Languages are learnt from the rows that have a label. Rows without one are judged all the same.
     """
