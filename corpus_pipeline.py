@@ -11,12 +11,24 @@ from pyspark.sql import functions as F
 from tapelake.llm import bpe, decontamination, language_id, line_dedup, queries, simhash
 from tapelake.session import scratch_folder
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send texts to Python in batches of a few megabytes.
+
+    A batch and its result are each held on both sides, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, are in an unknown script or in no clear language.
 
     Languages are learnt from the rows that have a label. Rows without one are judged all the same.
     """
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, queries.fit_languages(docs))
 
 
@@ -33,17 +45,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the least id. Wordless texts are one group."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts with 80 % of a benchmark item's five-word shingles. Null and empty texts pass."""
+    _use_small_batches(spark)
     items = queries.read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, items, shingle_words=5, threshold=0.8)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of their decoding. A null text has none."""
+    _use_small_batches(spark)
     return queries.tokenize(docs, bpe.load_tokenizer(queries.TOKENIZER_FILE), keep_ids=True)
 
 
