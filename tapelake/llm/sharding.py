@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tapelake.errors import ConfigurationError
 from tapelake.llm.documents import row_hash
+from tapelake.operators.ranking import number_rows
+from tapelake.session import materialize
 
 # The matrix is broadcast. It has under twice this many cells, however many rows there are.
 MAX_CELLS = 2**22
@@ -28,28 +30,34 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
 
     Shard sizes are at most one apart, the larger ones first. The result depends on the rows and
     the seed, not on files or cluster, so a task that runs again deals the same way. The `key`
-    spreads rows over source partitions and should have many values. Rows with null or repeated
-    keys, and repeated rows, each get a slot. Columns named `shard` or `slot` are replaced.
+    spreads rows over source partitions, and the rows of a hot one are dealt over all of them. Rows
+    with null or repeated keys, and repeated rows, each get a slot. An empty table stays empty.
+    Columns named `shard` or `slot` are replaced.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ConfigurationError(f"The number of shards must be from 1 to {MAX_CELLS}.")
     total = rows.count()
     sources = max(1, min(math.ceil(total ** (1 / 3)), math.isqrt(MAX_CELLS), MAX_CELLS // shards))
     per_shard = math.ceil(sources / shards)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(F.xxhash64(key), F.lit(sources)).cast("int").alias("source"),
-        row_hash(seed).alias("draw"),
-    )
-    counted = dict(placed.groupBy("source").count().collect())
-    source_sizes = np.array([counted.get(source, 0) for source in range(sources)])
+    placed, source_sizes = _in_sources(rows, key, seed, sources)
     sizes = np.array([_even_parts(size, per_shard) for size in _even_parts(total, shards)])
     matrix = communication_matrix(source_sizes, sizes.ravel(), np.random.default_rng(seed))
 
-    permuted = _permute(placed, "source", sources, [F.col("draw")], "rank")
-    addressed = _with_segment(permuted, matrix)
-    again = [F.xxhash64(F.lit(seed), "source", "rank"), F.col("source"), F.col("rank")]
-    received = _permute(addressed, "segment", sizes.size, again, "place")
+    def permutation(part: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), F.lit(part), "source", "rank")
+        return _number_within(part, draw, "source", "rank")
+
+    # Equal rows have equal hashes. Numbered first, they are permuted independently of each other.
+    permuted = (
+        placed.repartitionById(sources, F.col("source"))
+        .withColumn("rank", _number_within("source", "hash"))
+        .withColumn("rank", permutation("source"))
+    )
+    received = (
+        _with_segment(permuted, matrix)
+        .repartitionById(sizes.size, F.col("segment"))
+        .withColumn("place", permutation("segment"))
+    )
 
     first_slots = _literal((sizes.cumsum(axis=1) - sizes).ravel(), "array<bigint>")
     row = F.col("row").withField("shard", F.floor(F.col("segment") / per_shard).cast("int"))
@@ -87,10 +95,34 @@ def _hypergeometric(urn: np.ndarray, count: int, random: np.random.Generator) ->
     return drawn
 
 
-def _permute(rows: DataFrame, part: str, parts: int, order: list[Column], name: str) -> DataFrame:
-    """Give each part a task of its own, and number its rows from 0."""
-    number = F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    return rows.repartitionById(parts, F.col(part)).withColumn(name, number - 1)
+def _in_sources(rows: DataFrame, key: str, seed: int, sources: int) -> tuple[DataFrame, np.ndarray]:
+    """Each `row` with its `hash` and `source`, and the sizes of the sources.
+
+    A source that a hot key fills to over twice its share hands its rows to all sources in turn.
+    """
+
+    def source_of(number: Column) -> Column:
+        return F.pmod(number, F.lit(sources)).cast("int").alias("source")
+
+    hashed = row_hash(seed).alias("hash")
+    placed = rows.select(F.struct("*").alias("row"), hashed, source_of(F.xxhash64(key)))
+    counted = dict(placed.groupBy("source").count().collect())
+    sizes = np.array([counted.get(source, 0) for source in range(sources)])
+    crowded = sizes > 2 * sizes.mean()
+    if not crowded.any():
+        return placed, sizes
+
+    moves = F.col("source").isin(np.flatnonzero(crowded).tolist())
+    # The checkpoint fixes the ids that let a range sort cut through a group of equal rows.
+    moving = materialize(placed.where(moves).withColumn("copy", F.monotonically_increasing_id()))
+    in_turn = number_rows(moving, ["hash", "copy"], "turn")
+    dealt = in_turn.select("row", "hash", source_of(F.col("turn") - 1))
+    gained = _even_parts(sizes[crowded].sum(), sources)
+    return placed.where(~moves).union(dealt), np.where(crowded, 0, sizes) + gained
+
+
+def _number_within(part: str, *order: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
 
 
 def _with_segment(rows: DataFrame, matrix: np.ndarray) -> DataFrame:

@@ -70,6 +70,28 @@ def test_null_and_repeated_rows_each_get_a_slot_and_keep_their_columns(spark):
         sharding.assign_shards(docs, 0)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_sources(spark, monkeypatch):
+    draw, source_sizes = sharding.communication_matrix, []
+
+    def noting_sizes(sources, *others):
+        source_sizes.extend(sources)
+        return draw(sources, *others)
+
+    monkeypatch.setattr(sharding, "communication_matrix", noting_sizes)
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    assigned = sharding.assign_shards(rows, 4)
+    assert max(source_sizes) < 1.5 * np.mean(source_sizes)
+    assert values(assigned, "doc_id") == values(rows)
+    assert_exact_shards(assigned, 6000, 4)
+    assert values(sharding.assign_shards(rows.repartition(5), 4)) == values(assigned)
+
+
+def test_two_equal_rows_share_a_shard_no_more_often_than_by_chance(spark):
+    assigned = sharding.assign_shards(spark.range(4000).selectExpr("id DIV 2 AS doc_id"), 4)
+    together = assigned.groupBy("doc_id", "shard").count().where("count = 2")
+    assert together.count() / 2000 == approx(1 / 4, abs=0.04)
+
+
 def test_written_shards_come_back_whole(spark, tmp_path):
     assigned = sharding.assign_shards(documents(*ODD_TEXTS), 3)
     sharding.write_shards(assigned, str(tmp_path / "shards"))
