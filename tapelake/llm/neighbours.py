@@ -172,7 +172,7 @@ def nearest_neighbours(
     def cells(rows: DataFrame, shard: Column, block: Column):
         # A search is much work on few bytes, so Spark must not merge these tasks by size.
         keys = ("shard", "block", "length")
-        dealt = rows.select("*", shard.alias("shard"), block.alias("block"))
+        dealt = _one_per_id(rows).select("*", shard.alias("shard"), block.alias("block"))
         return dealt.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -198,17 +198,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def read_vectors(table: pa.Table) -> Vectors:
-    """One row per id. Each is scaled by a power of two, which spares the cosine any overflow."""
-    ids = table["vec_id"].to_numpy()
+    """The rows by id. Each is scaled by a power of two, which spares the cosine any overflow."""
+    table = table.sort_by("vec_id")
     flat = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    values = flat.reshape(len(ids), -1)
-    distinct, rows = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort((*values.T[::-1], ids))
-        rows = order[np.searchsorted(ids[order], distinct)]
-    values = values[rows]
+    values = flat.reshape(len(table), -1)
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return Vectors(distinct, values, np.sqrt((values * values).sum(axis=1)))
+    return Vectors(table["vec_id"].to_numpy(), values, np.sqrt((values * values).sum(axis=1)))
 
 
 def _without_spare_copies(rows: Vectors, copies: int) -> Vectors:
@@ -234,5 +229,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """An aggregate starts before the shuffle, so the rows of a hot id never fill a shard."""
+    return rows.groupBy("vec_id", "length").agg(F.min("embedding").alias("embedding"))
+
+
 def _parts(rows: DataFrame, components: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum("length")).first()[0] or 0) / components))

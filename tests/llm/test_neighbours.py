@@ -61,6 +61,20 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert values(found) == [(0, 1, 2, approx(1)), (0, 2, 3, approx(1)), (0, 3, 4, approx(-1))]
 
 
+def test_rows_that_repeat_an_id_do_not_pile_up_in_one_shard(spark, monkeypatch):
+    read = neighbours.read_vectors
+
+    def read_few(part: pa.Table) -> neighbours.Vectors:
+        if len(part) > 100:
+            raise MemoryError
+        return read(part)
+
+    monkeypatch.setattr(neighbours, "read_vectors", read_few)
+    rows = vectors([(0, [1.0, n]) for n in range(3000)] + [(1, [2.0, 0.0]), (2, [0.0, 1.0])])
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 0"))
+    assert values(found) == [(0, 1, 1, approx(1)), (0, 2, 2, approx(0))]
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = vectors([(1, [1.0]), (2, [2.0])]), vectors([])
     for stored, asked in ((some, none), (none, some), (none, none)):
