@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tapelake.errors import ConfigurationError
-from tapelake.llm.batches import extend_hashes, map_texts, offsets, places
+from tapelake.llm.batches import extend_hashes, find_sorted, map_texts, offsets, places
 from tapelake.llm.documents import attach, document_key
 from tapelake.operators.ranking import union_all
 from tapelake.session import materialize
@@ -52,6 +52,10 @@ class Shingles:
             runs = extend_hashes(runs[:-1], tokens[length:])
         self.hashes = runs.astype(np.uint32)
 
+    def distinct(self, row: int) -> np.ndarray:
+        """One text's hashes, ascending and without repeats."""
+        return np.unique(self.hashes[self.starts[row] : self.starts[row] + self.counts[row]])
+
     def tiles(self, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Cut some texts into tiles of `size` shingles: each tile's text, and a column of hashes.
 
@@ -122,6 +126,19 @@ class ItemIndex:
             SizePartition(items, rows, sizes[rows].min(), sizes[rows].max(), threshold)
             for rows in groups
         ]
+        hashes = [items.distinct(row) for row in range(len(texts))]
+        self.hashes = np.concatenate([items.hashes[:0], *hashes])
+        self.sizes, self.bounds = sizes, offsets([len(own) for own in hashes])
+
+    def _within_reach(self, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The items that may be contained, given that every absent hash is an absent shingle.
+
+        A phrase that opens thousands of questions proposes them all. This dismisses them together.
+        """
+        lengths = self.bounds[items + 1] - self.bounds[items]
+        wanted = self.hashes[np.repeat(self.bounds[items], lengths) + places(lengths)]
+        absent = np.add.reduceat(find_sorted(present, wanted) < 0, offsets(lengths)[:-1], dtype=int)
+        return items[(self.sizes[items] - absent) / self.sizes[items] >= self.threshold]
 
     def search(self, texts: Sequence[bytes]) -> pa.ListArray:
         """For each text, the items that it contains and their exact containment."""
@@ -130,9 +147,10 @@ class ItemIndex:
             for row, items in partition.candidates(docs):
                 candidates.setdefault(row, []).append(np.unique(items))
         matches = [[] for _ in texts]
-        for row, items in candidates.items():
-            present = _shingle_set(docs.words[row], self.width)
-            for item in np.concatenate(items):
+        for row, proposed in candidates.items():
+            items = self._within_reach(np.concatenate(proposed), docs.distinct(row))
+            present = _shingle_set(docs.words[row], self.width) if len(items) else set()
+            for item in items:
                 wanted = _shingle_set(_words(self.texts[item], self.width), self.width)
                 if (containment := len(wanted & present) / len(wanted)) >= self.threshold:
                     matches[row].append((self.ids[item], containment))

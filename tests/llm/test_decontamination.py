@@ -59,6 +59,22 @@ def test_case_and_punctuation_hide_nothing_even_at_the_end_of_a_very_long_text(s
     assert leaks_of(decontamination.with_leaks(documents(text), benchmark(item))) == [(0, 0, 1)]
 
 
+def test_a_phrase_that_all_items_share_does_not_get_them_all_compared(monkeypatch):
+    items = [f"which of the following statements is true {prose(n, 20)}" for n in range(2000)]
+    index = decontamination.ItemIndex(list(range(2000)), [each.encode() for each in items], 5, 0.8)
+    shingle_set, compared = decontamination._shingle_set, []
+
+    def counting(words, width):
+        compared.append(words)
+        return shingle_set(words, width)
+
+    monkeypatch.setattr(decontamination, "_shingle_set", counting)
+    texts = [f"{prose('a')} which of the following statements is true", f"{prose('b')} {items[7]}"]
+    found = index.search([text.encode() for text in texts]).to_pylist()
+    assert found == [[], [{"item_id": 7, "containment": 1}]]
+    assert len(compared) == 2
+
+
 def test_short_items_match_only_equal_texts_and_wordless_ones_nothing(spark):
     docs = documents(*ODD_TEXTS, "one of the two words in a longer text")
     found = decontamination.with_leaks(docs, benchmark(None, "", "...", "ONE", "two words"))
