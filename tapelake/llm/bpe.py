@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How a byte-level tokenizer splits a text unless its file has a pattern of its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_MERGE = np.iinfo(np.int32).max
+_SIGN = regex.compile(r"[\p{S}\p{P}]")
 
 
 class Merges:
@@ -71,20 +73,44 @@ class Merges:
         return lists(symbols[np.argsort(word, kind="stable")], counts)
 
 
+class WordSplitter:
+    """A tokenizer file's way of normalising a text and cutting it into words.
+
+    Python and the `tokenizers` library know different versions of Unicode, and disagree about
+    recent letters, digits and marks. The few texts with one are cut by the library's slower code.
+    """
+
+    def __init__(self, spec: dict) -> None:
+        pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
+        self._normalizers = list(map(_normalizer, _steps(spec["normalizer"], "normalizers")))
+        self._word = regex.compile(pattern)
+        self._slow_normalizer = tokenizers.Tokenizer.from_str(json.dumps(spec)).normalizer
+        self._slow_word = tokenizers.pre_tokenizers.Split(
+            tokenizers.Regex(pattern), "removed", invert=True
+        )
+        self._agreed: set[str] = set()
+
+    def words(self, text: str) -> list[str]:
+        """The normalised words of a text without special tokens."""
+        if not text.isascii():
+            unseen = set(text) - self._agreed
+            if any(map(_is_disputed, unseen)):
+                text = self._slow_normalizer.normalize_str(text) if self._slow_normalizer else text
+                return [word for word, _ in self._slow_word.pre_tokenize_str(text)]
+            self._agreed |= unseen
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._word.findall(text)
+
+
 class Tokenizer:
     """Text to token ids and back. Make one with `load_tokenizer`."""
 
     def __init__(
-        self,
-        model: dict,
-        special: dict[str, int],
-        normalizers: Sequence[Callable[[str], str]],
-        word_pattern: str,
-        decodes_bytes: bool,
+        self, model: dict, special: dict[str, int], splitter: WordSplitter, decodes_bytes: bool
     ) -> None:
         vocabulary, letters = model["vocab"], _byte_letters()
-        self._normalizers, self._word = normalizers, regex.compile(word_pattern)
-        self._special, self._decodes_bytes = special, decodes_bytes
+        self._special, self._splitter, self._decodes_bytes = special, splitter, decodes_bytes
         longest_first = map(regex.escape, sorted(special, key=len, reverse=True))
         self._special_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._inner_symbol, self._final_symbol = (
@@ -111,10 +137,8 @@ class Tokenizer:
                     # Any word of one symbol holds the place, and is overwritten below.
                     special_at[len(words)] = self._special[piece]
                     words.append("!")
-                    continue
-                for normalize in self._normalizers:
-                    piece = normalize(piece)
-                words += self._word.findall(piece)
+                else:
+                    words += self._splitter.words(piece)
             ends.append(len(words))
 
         coded = pa.array(words, pa.string()).dictionary_encode()
@@ -150,8 +174,7 @@ class Tokenizer:
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """Read a byte-level BPE file of the `tokenizers` library, by default from `$TOKENIZER_DIR`.
 
-    A file with settings that this module would not reproduce is refused. Characters are classed by
-    Python's Unicode tables, which may differ from that library's for the newest ones.
+    A file with settings that this module would not reproduce is refused.
     """
     folder = folder or os.environ.get(FOLDER_VARIABLE)
     if not folder:
@@ -168,13 +191,8 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     ranks, made_at = np.arange(len(rules)), np.full(max(model["vocab"].values()) + 1, -1)
     made_at[rules[:, 2]] = ranks
     _require((made_at[rules[:, :2]] < ranks[:, None]).all(), "order of merges")
-    return Tokenizer(
-        model,
-        {token["content"]: token["id"] for token in added},
-        [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")],
-        _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")),
-        decodes_bytes=decoder is not None,
-    )
+    special = {token["content"]: token["id"] for token in added}
+    return Tokenizer(model, special, WordSplitter(spec), decodes_bytes=decoder is not None)
 
 
 def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
@@ -217,6 +235,12 @@ def _byte_letters() -> list[str]:
     return [each if each.isprintable() and each != " " else next(spare) for each in letters]
 
 
+def _is_disputed(character: str) -> bool:
+    """Whether it is newer than Unicode 3.2, unless a plain sign, which acts as if unassigned."""
+    plain_sign = _SIGN.match(character) and not unicodedata.decomposition(character)
+    return unicodedata.ucd_3_2_0.category(character) == "Cn" and not plain_sign
+
+
 def _merge_rules(model: dict) -> np.ndarray:
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     tokens = (token for left, right in pairs for token in (left, right, left + right))

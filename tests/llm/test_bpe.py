@@ -43,6 +43,16 @@ def test_ids_and_decoded_texts_are_the_librarys(name):
     assert own.encode([]).to_pylist() == [] and own.encode([b""]).to_pylist() == [[]]
 
 
+@pytest.mark.parametrize("name", [WORD_FILE, BYTE_FILE])
+def test_characters_of_every_unicode_version_are_split_as_by_the_library(name):
+    own, library = bpe.load_tokenizer(name), tokenizers.Tokenizer.from_file(str(path_of(name)))
+    points = [*range(0xD800), *range(0xF900, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"a{each}\u0323 1{each}!" for each in map(chr, points)]
+    expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    ids = own.encode([text.encode() for text in texts]).to_pylist()
+    assert sum(left != right for left, right in zip(ids, expected)) == 0
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):
     tokenizer, texts = bpe.load_tokenizer(BYTE_FILE), [*ODD_TEXTS, prose(3, 500_000), "after"]
     encoded = documents(*texts).withColumn("ids", bpe.encode("text", tokenizer))
@@ -73,6 +83,7 @@ def test_a_file_that_would_not_be_reproduced_is_refused(tmp_path):
 def test_the_query_digests_the_librarys_ids_for_every_row(spark, small_data, tmp_path):
     rows = values(queries.read_table(spark, small_data, "documents"), "doc_id", "text")
     rows += [(-1 - n, text) for n, text in enumerate(ODD_TEXTS)] + [(None, "Twice")] * 2
+    rows.append((-100, "Recent letters: \U00010d50\U000323b0 \ua7cb"))
     with_clashing_columns(with_ids(rows)).write.parquet(str(tmp_path / "documents.parquet"))
     reported, texts = queries.document_tokens(spark, str(tmp_path)).collect(), dict(rows)
     library = tokenizers.Tokenizer.from_file(str(path_of(WORD_FILE)))
