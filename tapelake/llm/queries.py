@@ -177,11 +177,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict. The URLs that the rules decide train the model that judges the rest."""
+    """Each page's verdict: its rule's, else that of trees fitted on weakly labelled URLs."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    ruled = url_filter.apply_rules(pages, URL_RULES)
-    labelled = ruled.withColumn("blocked", F.col("verdict") == url_filter.BLOCK)
-    return url_filter.judge(pages, URL_RULES, url_filter.fit(labelled)).drop("url")
+    model = url_filter.fit(url_filter.weak_labels(pages, URL_RULES))
+    return url_filter.judge(pages, URL_RULES, model).drop("url")
 
 
 def _digests(contents) -> pa.StringArray:

@@ -5,7 +5,7 @@ often its suffixes were blocked in training. Features are column expressions and
 MLlib's, so judging a table needs no shuffle and no Python in its tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,13 +18,23 @@ from tapelake.llm.documents import ascii_lower, let
 from tapelake.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Words in the names of gambling, adult, pill-selling, quick-loan and piracy sites.
+SPAM_WORDS = (
+    *("betting", "casino", "jackpot", "poker", "slots"),
+    *("escort", "porn", "xxx"),
+    *("pills", "viagra"),
+    *("loans", "payday"),
+    *("keygen", "warez"),
+)
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-# Each kind of suffix: the part of the URL that has it, and its pattern.
+# Each kind of suffix: the part of the URL that has it, and its pattern. A section is a domain with
+# the first folder of the path.
 _SUFFIXES = {
     "top_level": ("host", r"(?<![^.])[^.]*+\z"),
     "domain": ("host", r"(?<![^.])[^.]*+\.[^.]*+\z"),
     "extension": ("path", r"\.[^./]*+\z"),
+    "section": ("location", r"(?<![^.])[^./]*+\.[^./]*+/[^/]*+/"),
 }
 _PRIOR_WEIGHT = 10
 _FOLDS = 5
@@ -67,13 +77,28 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return parsed.withColumns({"rule": rule, "verdict": verdict})
 
 
+def weak_labels(
+    pages: DataFrame, rules: Mapping[str, str], spam_words: Sequence[str] = SPAM_WORDS
+) -> DataFrame:
+    """Each `url` with a label `blocked`, to train on where nobody has labelled any.
+
+    A fitting rule gives the label. Otherwise a URL is blocked if a run of letters in its host is a
+    spam word. Rules alone would teach that whatever resembles a blocked section is blocked too.
+    A URL without a host gets a null label.
+    """
+    words = F.lit(list(spam_words)).cast("array<string>")
+    spam = F.when(F.col("host") != "", F.arrays_overlap(F.split("host", "[^a-z]+"), words))
+    ruled = apply_rules(pages.select("url"), rules)
+    return ruled.select("url", F.coalesce(F.col("verdict") == BLOCK, spam).alias("blocked"))
+
+
 def fit(
     labelled: DataFrame, max_examples: int = 50_000, trees: int = 12, depth: int = 4
 ) -> UrlModel:
     """Learn from rows with a `url` and a boolean `blocked`; rows with a null in either are ignored.
 
     At most `max_examples` distinct rows are used, drawn by a hash of the URL. So the suffix table,
-    which is broadcast, has at most three fixed-size rows per example.
+    which is broadcast, has at most four fixed-size rows per example.
     """
     examples = materialize(_with_parts(_sample(labelled, max_examples)).coalesce(_TRAINING_TASKS))
     size, share = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
@@ -164,7 +189,8 @@ def _with_parts(rows: DataFrame) -> DataFrame:
         kind: F.xxhash64(F.lit(kind), F.regexp_extract(part, pattern, 0))
         for kind, (part, pattern) in _SUFFIXES.items()
     }
-    return rows.withColumns(_parts(F.col("url"))).withColumns(hashed)
+    parsed = rows.withColumns(_parts(F.col("url")))
+    return parsed.withColumn("location", F.concat("host", "path")).withColumns(hashed)
 
 
 def _with_features(rows: DataFrame, counts: DataFrame, examples: int, prior: float) -> DataFrame:

@@ -100,6 +100,29 @@ def test_without_both_labels_every_url_gets_the_same_verdict(spark, rows, verdic
     assert values(url_filter.judge(urls("x://b", None), {}, constant), "verdict") == [verdict] * 2
 
 
+def test_a_weak_label_is_the_rules_or_else_comes_from_whole_words_of_the_host(spark):
+    labels = {
+        "x://poker.example.net/en/": False,
+        "x://plain.example.com/de/": True,
+        "x://Best-Poker24.example.com/en/": True,
+        "x://spills.example.com/en/poker": False,
+        "poker": None,
+        None: None,
+    }
+    pages = with_clashing_columns(urls(*labels))
+    assert dict(values(url_filter.weak_labels(pages, URL_RULES))) == labels
+
+
+def test_one_blocked_section_does_not_condemn_the_rest_of_its_domain(spark, medium_data):
+    pages = queries.read_table(spark, medium_data, "pages")
+    labelled = url_filter.weak_labels(pages, URL_RULES)
+    trees = url_filter.fit(labelled.where("crc32(url) % 3 != 0"))
+    judged = url_filter.judge(labelled.where("crc32(url) % 3 = 0"), URL_RULES, trees)
+    undecided = values(judged.where("rule IS NULL"), "blocked", "verdict")
+    for label, wanted in ((False, "allow"), (True, "block")):
+        assert np.mean([verdict == wanted for own, verdict in undecided if own is label]) > 0.9
+
+
 def test_the_query_follows_the_rules_and_its_model_has_learnt_them(spark, medium_data):
     judged = queries.url_verdicts(spark, medium_data)
     statement = over_tables(sql.FITTING_URL_RULES, medium_data)
