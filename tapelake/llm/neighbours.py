@@ -6,31 +6,38 @@ near to a query a half can be at best. That bound is multiplied by a `relaxation
 is compared with the query's current k-th distance. Factor 1 is an exact search; larger factors
 skip more and may miss a neighbour, though never one that many times nearer than the last returned.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size. Every block searches
-every shard, and only the best k per query and shard leave the task.
+The vectors are shuffled once and then stay where they are. Queries go to them in blocks of bounded
+size, and each task searches its partition a shard at a time, carrying the best rows from one tree
+to the next. Partitions are searched in growing waves, and a row leaves its task only if it beats
+the query's k-th best of the earlier waves. So a wave shuffles a few dozen rows per query, however
+many partitions it has.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.errors import ConfigurationError
-from tapelake.operators.ranking import top_per_key
-from tapelake.session import task_count
+from tapelake.operators.ranking import top_per_key, union_all
+from tapelake.session import materialize
 
 # The components that a shard or a block holds: 32 MiB in double precision.
 PART_COMPONENTS = 2**22
 LEAF_ROWS = 64
+# The partitions in the first wave, and the factor by which each wave multiplies those searched.
+WAVE_GROWTH = 16
 
 # Allowances for rounding, in a cosine from a matrix product and in a distance derived from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-6
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_id long, vec_id long, score double"
 
 
 class Vectors(NamedTuple):
@@ -76,9 +83,9 @@ class VantagePointTree:
         ]
         return _Node(vantage, halves)
 
-    def search(self, queries: Vectors, k: int, relaxation: float) -> "Nearest":
-        """Scan each query's own leaf for a first radius, then every leaf that may be within it."""
-        nearest, everyone = Nearest(queries, k), np.arange(len(queries.ids))
+    def search(self, nearest: "Nearest", relaxation: float) -> None:
+        """Offer each query its own leaf for a first radius, then every leaf that may be in it."""
+        everyone = np.arange(len(nearest.points))
         home = np.empty(len(everyone), int)
 
         def descend(node: _Node | int, asking: np.ndarray, all_ways: bool) -> Iterator[tuple]:
@@ -99,16 +106,25 @@ class VantagePointTree:
             nearest.offer(asking, self.rows.take(self.leaves[leaf]))
         for leaf, asking in descend(self.root, everyone, all_ways=True):
             nearest.offer(asking[home[asking] != leaf], self.rows.take(self.leaves[leaf]))
-        return nearest
 
 
 class Nearest:
-    """The k best rows so far for each query of a block, and how many pairs were compared."""
+    """The k best rows so far for each query of a block, and how many pairs were compared.
 
-    def __init__(self, queries: Vectors, k: int) -> None:
+    A query's `bar_score` and `bar_id` are those of a row found elsewhere that is to be beaten.
+    """
+
+    def __init__(
+        self,
+        queries: Vectors,
+        k: int,
+        bar_score: np.ndarray | float = -np.inf,
+        bar_id: np.ndarray | int = 0,
+    ) -> None:
         self.queries, self.points, self.k, self.compared = queries, queries.directions(), k, 0
-        self.scores = np.full((len(queries.ids), k), -np.inf)
-        self.ids = np.zeros(self.scores.shape, np.int64)
+        self.bar_score, self.bar_id = np.reshape(bar_score, (-1, 1)), np.reshape(bar_id, (-1, 1))
+        self.scores = np.full((len(queries.ids), k), self.bar_score)
+        self.ids = np.full(self.scores.shape, self.bar_id, np.int64)
 
     def radius(self, asking: np.ndarray) -> np.ndarray:
         """The distance of the k-th best, which is infinite until there are k."""
@@ -116,6 +132,12 @@ class Nearest:
 
     def offer(self, asking: np.ndarray, rows: Vectors) -> None:
         """Compare some queries with some rows, and keep what improves on their best."""
+        # Where all rows tie, every pair is scored alone, so that many must fit in memory.
+        step = max(1, PART_COMPONENTS // rows.values.size)
+        for start in range(0, len(asking), step):
+            self._compare(asking[start : start + step], rows)
+
+    def _compare(self, asking: np.ndarray, rows: Vectors) -> None:
         rough = self.points[asking] @ rows.directions().T
         rough[self.queries.ids[asking, None] == rows.ids] = -np.inf
         self.compared += rough.size
@@ -135,11 +157,12 @@ class Nearest:
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(self.k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
 
-    def to_table(self) -> pa.Table:
-        """One row per query and neighbour."""
-        found = np.isfinite(self.scores)
+    def to_batch(self) -> pa.RecordBatch:
+        """One row per query and neighbour that beats its bar."""
+        found = (self.scores != self.bar_score) | (self.ids != self.bar_id)
         asker = np.repeat(self.queries.ids, found.sum(axis=1))
-        return pa.table([asker, self.ids[found], self.scores[found]], schema=_FOUND)
+        columns = {"query_id": asker, "vec_id": self.ids[found], "score": self.scores[found]}
+        return pa.record_batch(columns)
 
 
 def nearest_neighbours(
@@ -147,7 +170,6 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     relaxation: float = 1.0,
-    min_shards: int = 16,
     part_components: int = PART_COMPONENTS,
 ) -> DataFrame:
     """Each query's `k` nearest vectors, as `query_id`, `rank` from 1, `vec_id` and cosine `score`.
@@ -155,39 +177,78 @@ def nearest_neighbours(
     Both inputs have a `vec_id` and an `embedding`. A query never finds its own id, and ties go to
     the smaller id. Rows without an id, and vectors that are null, empty or zero or have a null or
     non-finite component, take no part. Vectors are compared only with those of the same length.
-    Of the rows that repeat an id, the one with the smallest components counts.
+    Of the rows that repeat an id, the one with the smallest components counts. An empty input
+    gives no rows.
     """
     if k < 1 or relaxation < 1:
         raise ConfigurationError("Both k and the relaxation must be at least 1.")
-    stored, asked = _usable(vectors), _usable(queries)
-    shards = max(min_shards, _parts(stored, part_components))
-    blocks = _parts(asked, part_components)
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        # A search is much work on few bytes, so Spark must not merge these tasks by size.
-        keys = ("shard", "block", "length")
-        dealt = _one_per_id(rows).select("*", shard.alias("shard"), block.alias("block"))
-        return dealt.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return _FOUND.empty_table()
-        tree = VantagePointTree(_without_spare_copies(read_vectors(shard), k + 1))
-        return tree.search(read_vectors(block), k, relaxation).to_table()
-
-    found = (
-        cells(stored, own(shards), every(blocks))
-        .cogroup(cells(asked, every(shards), own(blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
-    best = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    stored = materialize(_one_per_id(_usable(vectors)).sortWithinPartitions("length", "vec_id"))
+    asked = materialize(_one_per_id(_usable(queries)))
+    # In a task, a query also holds a score and an id for each neighbour.
+    components = asked.agg(F.sum(F.col("length") + 2 * k)).first()[0] or 0
+    blocks, found = max(1, math.ceil(components / part_components)), []
+    for number in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
+        best = vectors.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+        for wave in _waves(stored):
+            best = _improve(best, block, wave, k, relaxation, part_components)
+        found.append(best)
+    return union_all(found).select("query_id", "rank", "vec_id", "score")
+
+
+def _waves(stored: DataFrame) -> Iterator[DataFrame]:
+    """Ever longer runs of the partitions of a checkpoint, which hold the same rows on each read."""
+    start, stop = 0, WAVE_GROWTH
+    while start < stored.rdd.getNumPartitions():
+        yield stored.where(F.spark_partition_id().between(start, stop - 1))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _improve(
+    best: DataFrame, block: DataFrame, wave: DataFrame, k: int, relaxation: float, components: int
+) -> DataFrame:
+    """The block's `best` neighbours so far, after a search of one more wave of vectors."""
+    bars = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+    barred = block.join(bars.toDF("vec_id", "bar_score", "bar_id"), "vec_id", "left")
+    shared = wave.sparkSession.sparkContext.broadcast(barred.toArrow().sort_by("vec_id"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, pieces in groupby(_by_length(batches), lambda piece: piece["length"][0]):
+            asking = shared.value.filter(pc.field("length") == length)
+            if not len(asking):
+                continue
+            bar_score = asking["bar_score"].fill_null(-np.inf).to_numpy()
+            bar_id = asking["bar_id"].fill_null(0).to_numpy()
+            nearest = Nearest(read_vectors(asking), k, bar_score, bar_id)
+            for shard in _shards(pieces, max(1, components // length.as_py())):
+                tree = VantagePointTree(_without_spare_copies(read_vectors(shard), k + 1))
+                tree.search(nearest, relaxation)
+            yield nearest.to_batch()
+
+    found = wave.mapInArrow(search, _FOUND).unionByName(best.drop("rank"))
+    improved = materialize(top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k))
+    shared.unpersist()
+    return improved
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by the vectors' length wherever it changes."""
+    for batch in batches:
+        for length in batch["length"].unique():
+            yield batch.filter(pc.equal(batch["length"], length))
+
+
+def _shards(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of so many rows, and a last one with the rest."""
+    held = []
+    for batch in batches:
+        rest = pa.Table.from_batches([*held, batch])
+        while len(rest) >= rows:
+            yield rest[:rows]
+            rest = rest[rows:]
+        held = rest.to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -231,8 +292,4 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     """An aggregate starts before the shuffle, so the rows of a hot id never fill a shard."""
-    return rows.groupBy("vec_id", "length").agg(F.min("embedding").alias("embedding"))
-
-
-def _parts(rows: DataFrame, components: int) -> int:
-    return max(1, math.ceil((rows.agg(F.sum("length")).first()[0] or 0) / components))
+    return rows.groupBy("length", "vec_id").agg(F.min("embedding").alias("embedding"))

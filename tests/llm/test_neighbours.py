@@ -25,17 +25,50 @@ def brute_force(points: np.ndarray, asked, k: int = 5) -> list[tuple]:
     return found
 
 
+@pytest.fixture
+def three_waves(spark, monkeypatch):
+    """Keep the session's eight partitions apart, and search two, two and then four of them."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", 2)
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize("dimensions", [3, 24])
 def test_factor_one_is_exact_over_many_shards_and_blocks(spark, dimensions):
     points = np.random.default_rng(dimensions).normal(size=(1500, dimensions))
     points[::3] = points[0]
     rows = vectors(enumerate(points.tolist()))
     found = neighbours.nearest_neighbours(
-        rows, rows.where("vec_id % 2 = 0"), min_shards=1, part_components=400 * dimensions
+        rows, rows.where("vec_id % 2 = 0"), part_components=400 * dimensions
     )
     assert values(found, "query_id", "rank", "vec_id") == brute_force(points, range(0, 1500, 2))
 
 
+def test_later_waves_send_only_rows_that_beat_the_earlier_ones(three_waves, monkeypatch):
+    rank, sent = neighbours.top_per_key, []
+
+    def counting(found, *arguments):
+        sent.append(found.count())
+        return rank(found, *arguments)
+
+    monkeypatch.setattr(neighbours, "top_per_key", counting)
+    points = np.random.default_rng(5).normal(size=(1500, 12))
+    points[::3] = points[0]
+    rows, asked = vectors(enumerate(points.tolist())), range(0, 1500, 5)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 5 = 0"))
+    assert values(found, "query_id", "rank", "vec_id") == brute_force(points, asked)
+    # Without a bar, the last wave would rank 5 earlier rows and 20 new ones for each query.
+    assert len(sent) == 3 and sent[-1] < 13 * len(asked)
+
+
+def test_vectors_of_several_lengths_are_each_searched_among_their_own(spark):
+    rows = vectors([(0, [1.0]), (1, [1.0, 0.0]), (2, [3.0]), (3, [0.0, 1.0]), (4, [1.0, 1.0, 1.0])])
+    found = neighbours.nearest_neighbours(rows, rows)
+    assert values(found, "query_id", "vec_id") == [(0, 2), (1, 3), (2, 0), (3, 1)]
+
+
 def test_a_larger_factor_compares_fewer_pairs_and_loses_little():
     points = np.random.default_rng(1).normal(size=(20_000, 8))
     rows = neighbours.read_vectors(pa.table({"vec_id": range(20_000), "embedding": list(points)}))
@@ -43,8 +76,9 @@ def test_a_larger_factor_compares_fewer_pairs_and_loses_little():
     exact = {(query, row) for query, _, row in brute_force(points, asked)}
     shares, recalls = [], []
     for relaxation in (1, 1.5, 4):
-        nearest = tree.search(rows.take(asked), 5, relaxation)
-        found = {(row["query_id"], row["vec_id"]) for row in nearest.to_table().to_pylist()}
+        nearest = neighbours.Nearest(rows.take(asked), 5)
+        tree.search(nearest, relaxation)
+        found = {(row["query_id"], row["vec_id"]) for row in nearest.to_batch().to_pylist()}
         shares.append(nearest.compared / (len(asked) * len(points)))
         recalls.append(len(found & exact) / len(exact))
     assert 1 > shares[0] > shares[1] > shares[2]
