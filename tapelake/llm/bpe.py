@@ -14,6 +14,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -28,6 +29,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How a byte-level tokenizer splits a text unless its file has a pattern of its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A pattern that leaves all white space out of its words, and a step that it makes needless.
+_SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _NO_MERGE = np.iinfo(np.int32).max
 _SIGN = regex.compile(r"[\p{S}\p{P}]")
 
@@ -50,8 +54,8 @@ class Merges:
             continues = np.append(word[1:] == word[:-1], False)
             rank[~continues] = _NO_MERGE
             at = np.flatnonzero(stale & continues)
-            pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
-            rank[at] = self._ranks[find_sorted(self._keys, pairs)]
+            codes, pairs = pd.factorize(symbols[at].astype(np.int64) << 32 | symbols[at + 1])
+            rank[at] = self._ranks[find_sorted(self._keys, pairs)][codes]
 
             bounds = np.append(0, np.flatnonzero(~continues) + 1)
             lowest = np.repeat(np.minimum.reduceat(rank, bounds[:-1]), np.diff(bounds))
@@ -82,7 +86,11 @@ class WordSplitter:
 
     def __init__(self, spec: dict) -> None:
         pattern = _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers"))
-        self._normalizers = list(map(_normalizer, _steps(spec["normalizer"], "normalizers")))
+        steps = _steps(spec["normalizer"], "normalizers")
+        replacements = [step for step in steps if step["type"] == "Replace"]
+        if pattern == _SPACELESS_WORDS and replacements == [_SQUEEZE_SPACES]:
+            steps = [step for step in steps if step != _SQUEEZE_SPACES]
+        self._normalizers = list(map(_normalizer, steps))
         self._word = regex.compile(pattern)
         self._slow_normalizer = tokenizers.Tokenizer.from_str(json.dumps(spec)).normalizer
         self._slow_word = tokenizers.pre_tokenizers.Split(

@@ -53,6 +53,15 @@ def test_characters_of_every_unicode_version_are_split_as_by_the_library(name):
     assert sum(left != right for left, right in zip(ids, expected)) == 0
 
 
+def test_white_space_is_still_squeezed_where_words_keep_it(tmp_path):
+    spec, squeezing = (json.loads(path_of(name).read_bytes()) for name in (BYTE_FILE, WORD_FILE))
+    changed = json.dumps({**spec, "normalizer": squeezing["normalizer"]})
+    (tmp_path / "other.json").write_text(changed)
+    own, text = bpe.load_tokenizer("other.json", str(tmp_path)), "Wide \t gaps\n\nand\xa0ends  "
+    expected = tokenizers.Tokenizer.from_str(changed).encode(text, add_special_tokens=False).ids
+    assert own.encode([text.encode()]).to_pylist() == [expected]
+
+
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):
     tokenizer, texts = bpe.load_tokenizer(BYTE_FILE), [*ODD_TEXTS, prose(3, 500_000), "after"]
     encoded = documents(*texts).withColumn("ids", bpe.encode("text", tokenizer))
