@@ -4,9 +4,11 @@ The tree's nodes are contexts, runs of preceding tokens, and a node's parent is
 its oldest token. A context is retained if it is frequent and what follows it diverges from what
 follows its parent. Each token is predicted from the longest retained suffix of its history.
 
-Counts cover all training texts. Only runs with a given share of all tokens can enter the tree,
-which bounds it whatever the corpus, so it goes to every task. The root's distribution has every
-word and stays a table, to which the rare words of each text are joined.
+Counts cover all training texts, and the tree is a table that grows with them. It is stored as a
+`lift` per run: the log10 factor by which the run, as a context and as a context with a successor,
+changes the parent's prediction. These add up from the root to the longest retained suffix, so a
+text's score is its base score plus the lifts of all its runs. The commonest runs go to every task,
+and the others are joined.
 
 Tokens are the runs of anything but ASCII white space, with A to Z in lower case, and then one
 end mark. The same mark precedes a text. Tokens and runs are known by 64-bit hashes.
@@ -20,69 +22,90 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tapelake.errors import ConfigurationError
 from tapelake.llm.batches import extend_hashes, lists, map_texts, records, text_slices
+from tapelake.operators.ranking import union_all
 from tapelake.session import materialize
 
 # A space cannot be a word, so it stands for the edges of a text.
 _EDGE = b" "
 _EDGE_HASH = np.uint64(xxh3_64_intdigest(_EDGE)).astype(np.int64)
 # How many tokens a task counts together before it sends their counts.
-_BLOCK_TOKENS = 2**22
+_BLOCK_TOKENS = 2**20
+# Counts are added up in one bucket of hashes for every so many tokens.
+_BUCKET_TOKENS = 2**19
+# A fuller filter lets more runs through to the exact count or join, and changes no result.
+_MAX_FILTER_CELLS = 2**22
+_FILTER_SHIFTS = (46, 52, 58)
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@dataclass(frozen=True)
-class Level:
-    """The retained contexts of one length, with log10 factors.
+class RunFilter:
+    """A Bloom filter of a table's `size` runs, each of which sets three bits of one 64-bit cell."""
 
-    `lift` holds, for a context and a frequent successor, how much likelier that token is than at
-    the root. Every other token keeps its probability in the parent, times the context's `backoff`.
-    """
+    def __init__(self, runs: DataFrame, size: int) -> None:
+        self.cells = np.zeros(min(2 ** (size // 3).bit_length(), _MAX_FILTER_CELLS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(run, {n}) & 63))" for n in _FILTER_SHIFTS)
+        cell = F.col("run").bitwiseAND(len(self.cells) - 1).alias("cell")
+        filled = runs.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
 
-    backoff: pd.Series
-    lift: pd.Series
+    def may_hold(self, runs: np.ndarray) -> np.ndarray:
+        """True for every run of the table, and for a few others."""
+        bits = np.bitwise_or.reduce([1 << (runs >> by & 63) for by in _FILTER_SHIFTS])
+        return self.cells[runs & (len(self.cells) - 1)] & bits == bits
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The counts of the frequent words, and the levels below the root."""
+    """What a task holds: the commonest runs' `log_count` and `lift`, and a filter of the rest."""
 
-    frequent: pd.Series
-    levels: Sequence[Level]
+    depth: int
+    common: pd.DataFrame
+    rare: RunFilter
 
     def walk(self, texts: Sequence[bytes]) -> pa.StructArray:
-        """Per text, the sums that the tree can give, and the words that it has no count for."""
+        """Per text, the sums over its common runs, and the runs that are left to look up."""
         tokens = _tokens(texts)
-        lift, runs = np.zeros(len(tokens)), tokens
-        for length, level in enumerate(self.levels, 1):
-            # A longer state overrides a shorter one. No state reaches across an edge.
-            state = level.backoff.index.get_indexer(runs[:-1])
-            runs, at = extend_hashes(runs[:-1], tokens[length:]), np.flatnonzero(state >= 0)
-            lift[at + length] += level.backoff.to_numpy()[state[at]]
-            successor = level.lift.index.get_indexer(runs[at])
-            lift[at[successor >= 0] + length] = level.lift.to_numpy()[successor[successor >= 0]]
+        # A row for each token, and a column for each length of the runs that end in it.
+        hashes = np.zeros((len(tokens), self.depth + 1), np.int64)
+        lift, is_rare = np.zeros(len(tokens)), np.zeros(hashes.shape, bool)
+        log_counts, is_common = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
+        for before, (runs, in_one_text) in enumerate(_runs(tokens, self.depth + 1)):
+            found = self.common.index.get_indexer(runs)
+            at = np.flatnonzero(in_one_text & (found >= 0))
+            lift[at + before] += self.common["lift"].to_numpy()[found[at]]
+            if before == 0:
+                log_counts[at], is_common[at] = self.common["log_count"].to_numpy()[found[at]], True
+            hashes[before:, before] = runs
+            is_rare[before:, before] = in_one_text & (found < 0) & self.rare.may_hold(runs)
 
         bounds = np.flatnonzero(tokens == _EDGE_HASH)
-        word = self.frequent.index.get_indexer(tokens[1:])
-        log_counts = np.append(np.log10(self.frequent.to_numpy() + 1), 0)[word]
+        n_rare = np.add.reduceat(is_rare[1:].ravel(), bounds[:-1] * (self.depth + 1), dtype=int)
         return records(
             n_tokens=np.diff(bounds),
+            n_common=np.add.reduceat(is_common[1:], bounds[:-1], dtype=int),
             lift=np.add.reduceat(lift[1:], bounds[:-1]),
-            log_counts=np.add.reduceat(log_counts, bounds[:-1]),
-            rare=lists(tokens[1:][word < 0], np.add.reduceat(word < 0, bounds[:-1], dtype=int)),
+            log_counts=np.add.reduceat(log_counts[1:], bounds[:-1]),
+            rare=lists(hashes[1:][is_rare[1:]], n_rare),
         )
 
 
 @dataclass(frozen=True)
 class Model:
-    """A tree, the count `n` of every training `word`, and the numbers of tokens and of words."""
+    """A tree, the table of all its runs, and the numbers of tokens and of words.
+
+    The table has every training word, retained context and frequent successor of one: the `run`,
+    its `length`, its count `n`, its `lift`, and whether it `is_context`.
+    """
 
     tree: SuffixTree
-    words: DataFrame
+    runs: DataFrame
     tokens: int
     vocabulary: int
 
@@ -90,49 +113,47 @@ class Model:
 def fit(
     docs: DataFrame,
     depth: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 5,
     penalty: float = 0.5,
     smoothing: float = 5.0,
+    broadcast_runs: int = 2**20,
 ) -> Model:
     """Learn contexts of up to `depth` tokens from every row's `text`; a null text is empty.
 
-    A successor is frequent if, with its context, it occurs `min_count` times and at `min_share`
-    of all tokens. So a level has at most `1 / min_share` entries. A context is retained if its
-    count times its Kullback-Leibler divergence from its parent exceeds `penalty` times ln(tokens)
-    per frequent successor, or if a longer one needs it. Its distribution is smoothed with
-    `smoothing` pseudo-counts of the parent's. The root adds one to each count, and one for all
-    unseen words. Repeated rows count each time. Without rows, the model knows no word.
+    A successor is frequent if, with its context, it occurs `min_count` times, however large the
+    corpus. A context is retained if its count times its Kullback-Leibler divergence from its parent
+    exceeds `penalty` times ln(tokens) per frequent successor, or if a longer one needs it. Its
+    distribution is smoothed with `smoothing` pseudo-counts of the parent's. The root adds one to
+    each count, and one for all unseen words. Repeated rows count each time. Without rows, the model
+    knows no word. At most `broadcast_runs` runs go to every task, which changes no score.
     """
-    if depth < 0 or not 0 < min_share <= 1 or smoothing <= 0:
-        raise ConfigurationError("Depth must not be negative; share and smoothing must be above 0.")
-    texts = docs.select("text")
-    # Blocks withhold runs below half the share, so a frequent run loses at most half its count.
-    proposed = partial(_propose_runs, depth=depth, share=min_share / 2)
-    reported = materialize(
-        texts.mapInArrow(proposed, "length int, run long, n long")
-        .groupBy("length", "run")
-        .agg(F.sum("n").alias("n"))
+    if depth < 0 or min_count < 1 or smoothing <= 0:
+        raise ConfigurationError("Depth must not be negative; count and smoothing must be above 0.")
+    texts, n = docs.select("text"), F.col("n")
+    words = _store(
+        texts.mapInArrow(_count_words, "run long, n long").groupBy("run").agg(F.sum(n).alias("n"))
     )
-    words = reported.where("length = 1").select(F.col("run").alias("word"), "n")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(min_count, min_share * tokens)
-    frequent = words.where(F.col("n") >= least).toArrow().to_pandas().set_index("word")["n"]
-
-    possible = reported.where("length > 1").where(F.col("n") >= least - min_share / 2 * tokens)
-    candidates = pd.Index(np.unique(possible.select("run").toArrow()["run"]))
-    counted = partial(_count_candidates, candidates=candidates, depth=depth)
-    runs = (
-        texts.mapInArrow(counted, "length long, run long, context long, suffix long, n long")
-        .groupBy("length", "run", "context", "suffix")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
+    totals = words.agg(F.coalesce(F.sum(n), F.lit(0)), F.count("*"), F.count_if(n >= min_count))
+    tokens, vocabulary, size = totals.first()
+    root = (n + 1) / (tokens + vocabulary + 1)
+    shorter = words.where(n >= min_count).withColumns(
+        {"suffix": F.lit(0), "total": F.lit(tokens), "p": root}
     )
-    root = (frequent + 1) / (tokens + vocabulary + 1)
-    top = pd.DataFrame({"n": frequent, "seen": frequent / max(tokens, 1), "p": root, "root": root})
-    table = runs.toArrow().to_pandas().set_index("run").sort_index()
-    levels = _grow(top, table, penalty * math.log(max(tokens, 1)), smoothing)
-    return Model(SuffixTree(frequent, levels), words, tokens, vocabulary)
+    levels, buckets = [], math.ceil(tokens / _BUCKET_TOKENS)
+    while size and len(levels) < depth:
+        found = _frequent_runs(texts, len(levels) + 2, RunFilter(shorter, size), buckets, min_count)
+        shorter = _store(_smooth(found, shorter, smoothing))
+        levels.append(shorter)
+        size = shorter.count()
+
+    parts = _prune(levels, penalty * math.log(max(tokens, 1)), smoothing)
+    unlifted = words.selectExpr("1 AS length", "run", "n", "0D AS lift", "false AS is_context")
+    runs = _store(
+        union_all([unlifted, *parts])
+        .groupBy("length", "run", "n")
+        .agg(F.sum("lift").alias("lift"), F.max("is_context").alias("is_context"))
+    )
+    return Model(_for_tasks(runs, len(levels), broadcast_runs), runs, tokens, vocabulary)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -143,75 +164,144 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     token. Rows with null or repeated ids are scored each by itself.
     """
     # The checkpoint fixes the row numbers, so that they outlast a lost executor.
-    walk = "struct<n_tokens: long, lift: double, log_counts: double, rare: array<long>>"
+    fields = "n_tokens: long, n_common: long, lift: double, log_counts: double, rare: array<long>"
     walked = materialize(
-        docs.select("doc_id", map_texts("text", model.tree.walk, walk).alias("walk"))
+        docs.select("doc_id", map_texts("text", model.tree.walk, f"struct<{fields}>").alias("walk"))
         .select("doc_id", "walk.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = (
-        walked.select("row", F.explode("rare").alias("word"))
-        .join(model.words, "word")
+        walked.select("row", F.explode("rare").alias("run"))
+        .join(_with_log_count(model.runs), "run")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("log_count").alias("rare_known"),
+            F.sum("log_count").alias("rare_logs"),
+            F.sum("lift").alias("rare_lift"),
+        )
     )
     n_tokens = F.col("n_tokens")
     log_total = math.log10(model.tokens + model.vocabulary + 1)
     base = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) - n_tokens * log_total
-    n_frequent = (n_tokens - F.size("rare")).alias("n_frequent")
     return (
-        walked.select("row", "doc_id", "n_tokens", "lift", "log_counts", n_frequent)
+        walked.drop("rare")
         .join(rare, "row", "left")
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
+            (base + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
         )
     )
 
 
-def _grow(words: pd.DataFrame, runs: pd.DataFrame, cost: float, smoothing: float) -> list[Level]:
-    """Smooth the distributions from the root down, then prune from the leaves up."""
-    grown, shorter = [], words
-    for _, level in runs.groupby("length"):
-        parent = shorter.loc[level["suffix"]].set_index(level.index)
-        total = shorter["n"].loc[level["context"]].to_numpy()
-        seen = level["n"] / total
-        level = level.assign(
-            total=total,
-            seen=seen,
-            p=(level["n"] + smoothing * parent["p"]) / (total + smoothing),
-            root=parent["root"],
-            parent_seen=parent["seen"],
-            parent_p=parent["p"],
-            gain=level["n"] * np.log(seen / parent["seen"]) - cost,
+def _store(rows: DataFrame) -> DataFrame:
+    """Materialize a step and have Spark release its shuffle, so that disk use does not add up."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_CLEANUP_SETTING)
+    conf.set(_CLEANUP_SETTING, "true")
+    try:
+        # A frame reads the setting when it is made.
+        return materialize(rows.select("*"))
+    finally:
+        conf.set(_CLEANUP_SETTING, before)
+
+
+def _frequent_runs(
+    texts: DataFrame, length: int, shorter: RunFilter, buckets: int, min_count: int
+) -> DataFrame:
+    """Each frequent `run`, its count `n`, and its `context` and `suffix`, each one token shorter.
+
+    Most runs turn out rare, so counts cross the shuffle as arrays rather than as a row each.
+    """
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        context, suffix, n = (
+            pc.list_flatten(bucket[name]).to_numpy() for name in ("context", "suffix", "n")
         )
-        # All the infrequent successors of a context are one more outcome.
-        by_context = level.groupby("context")
-        sums = by_context[["n", "parent_seen", "parent_p", "gain"]].sum()
-        total = by_context["total"].max()
-        others = total - sums["n"]
-        others_seen = (others / total / (1 - sums["parent_seen"])).where(others > 0, 1)
-        others_weight = (others / (1 - sums["parent_p"])).where(others > 0, 0)
-        contexts = pd.DataFrame(
-            {
-                "diverges": sums["gain"] + others * np.log(others_seen) > 0,
-                "backoff": np.log10((others_weight + smoothing) / (total + smoothing)),
-            }
+        run, codes, at = _distinct(extend_hashes(context, suffix))
+        total = np.zeros(len(run), np.int64)
+        np.add.at(total, codes, n.astype(np.int64))
+        columns = {"run": run, "context": context[at], "suffix": suffix[at], "n": total}
+        return pa.table(columns).filter(total >= min_count)
+
+    counted = partial(_count_runs, length=length, shorter=shorter, buckets=buckets)
+    packed = "bucket long, context array<long>, suffix array<long>, n array<int>"
+    return (
+        texts.mapInArrow(counted, packed)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "run long, context long, suffix long, n long")
+    )
+
+
+def _smooth(runs: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Give each run its context's `total` and `parent`, and its last token's probability `p`."""
+    in_parent = shorter.selectExpr(
+        "run AS suffix", "n AS parent_n", "total AS parent_total", "p AS parent_p"
+    )
+    contexts = shorter.selectExpr("run AS context", "n AS total", "suffix AS parent")
+    p = (F.col("n") + smoothing * F.col("parent_p")) / (F.col("total") + smoothing)
+    return runs.join(in_parent, "suffix").join(contexts, "context").withColumn("p", p)
+
+
+def _prune(levels: Sequence[DataFrame], cost: float, smoothing: float) -> Iterator[DataFrame]:
+    """From the leaves up, the lifts of the retained contexts and of their frequent successors."""
+    n, total, parent_total, others = map(F.col, ("n", "total", "parent_total", "others"))
+    gain = n * F.log(n / total * parent_total / F.col("parent_n")) - cost
+    # All the infrequent successors of a context are one more outcome.
+    others_seen = others / total * parent_total / (parent_total - F.col("parent_n"))
+    diverges = F.col("gain") + F.when(others > 0, others * F.log(others_seen)).otherwise(0) > 0
+    others_weight = F.when(others > 0, others / (1 - F.col("parent_p"))).otherwise(0)
+    backoff = F.log10((others_weight + smoothing) / (total + smoothing)).alias("backoff")
+
+    kept = None
+    for length, level in reversed(list(enumerate(levels, 1))):
+        contexts = level.groupBy("context", "parent", "total", "parent_total").agg(
+            (total - F.sum(n)).alias("others"),
+            F.sum("parent_n").alias("parent_n"),
+            F.sum("parent_p").alias("parent_p"),
+            F.sum(gain).alias("gain"),
+        )
+        if kept is None:
+            contexts = contexts.where(diverges)
+        else:
+            needed = kept.selectExpr("parent AS context", "true AS needed").distinct()
+            contexts = contexts.join(needed, "context", "left").where(diverges | F.col("needed"))
+        kept = _store(contexts.select("context", "parent", "total", backoff))
+        yield kept.selectExpr(
+            f"{length} AS length",
+            "context AS run",
+            "total AS n",
+            "backoff AS lift",
+            "true AS is_context",
+        )
+        # A frequent successor has a probability of its own, so it takes its context's factor back.
+        yield level.join(kept.select("context", "backoff"), "context").selectExpr(
+            f"{length + 1} AS length",
+            "run",
+            "n",
+            "log10(p / parent_p) - backoff AS lift",
+            "false AS is_context",
         )
-        grown.append((contexts, level, shorter))
-        shorter = level
 
-    levels, needed = [], []
-    for contexts, level, shorter in reversed(grown):
-        kept = contexts[contexts["diverges"] | contexts.index.isin(needed)]
-        successors = level[level["context"].isin(kept.index)]
-        levels.insert(0, Level(kept["backoff"], np.log10(successors["p"] / successors["root"])))
-        if shorter is not words:
-            needed = shorter["suffix"].loc[kept.index]
-    return levels
+
+def _for_tasks(runs: DataFrame, depth: int, most: int) -> SuffixTree:
+    """Split the runs at the lowest power of two of their counts that leaves `most` above it."""
+    magnitude = F.length(F.bin("n"))
+    sizes = sorted(runs.groupBy(magnitude).count().collect(), reverse=True)
+    least, size = 64, 0
+    for level, count in sizes:
+        size += count
+        if size <= most:
+            least = level
+    common = _with_log_count(runs.where(magnitude >= least)).toArrow().to_pandas().set_index("run")
+    return SuffixTree(depth, common, RunFilter(runs.where(magnitude < least), size - len(common)))
+
+
+def _with_log_count(runs: DataFrame) -> DataFrame:
+    """Each `run` with its `lift` and, if it is one word, the `log_count` that the root gives it."""
+    return runs.selectExpr("run", "lift", "if(length = 1, log10(n + 1), NULL) AS log_count")
 
 
 def _tokens(texts: Sequence[bytes]) -> np.ndarray:
@@ -235,43 +325,48 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate([[_EDGE_HASH], *parts])
 
 
-def _propose_runs(
-    batches: Iterator[pa.RecordBatch], depth: int, share: float
-) -> Iterator[pa.RecordBatch]:
-    """Each block's counts of all its words, and of the runs with `share` of its tokens."""
+def _runs(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, the run that starts at each token, and whether it is in one text."""
+    runs, in_one_text = tokens, np.ones(len(tokens) - 1, bool)
+    yield runs, np.ones(len(tokens), bool)
+    for length in range(2, longest + 1):
+        runs = extend_hashes(runs[:-1], runs[1:])
+        yield runs, in_one_text
+        in_one_text = in_one_text[:-1] & (tokens[length - 1 : -1] != _EDGE_HASH)
 
-    def counts(length: int, runs: np.ndarray, least: int) -> pa.RecordBatch:
-        # Once sorted, a run is frequent enough if it is still there `least - 1` places on.
-        runs.sort()
-        later = runs[least - 1 :]
-        run, n = np.unique(later[later == runs[: len(later)]], return_counts=True)
-        lengths = np.full(len(n), length, np.int32)
-        return pa.record_batch({"length": lengths, "run": run, "n": n + least - 1})
 
+def _distinct(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs, each given run's number among them, and one place where each stands."""
+    codes, distinct = pd.factorize(runs)
+    at = np.empty(len(distinct), np.int64)
+    at[codes] = np.arange(len(runs))
+    return distinct, codes, at
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _blocks(batches):
-        yield counts(1, tokens[1:].copy(), 1)
-        runs, in_one_text = tokens, np.ones(len(tokens) - 1, bool)
-        for length in range(2, depth + 2):
-            runs = extend_hashes(runs[:-1], tokens[length - 1 :])
-            yield counts(length, runs[in_one_text], math.ceil(share * (len(tokens) - 1)))
-            in_one_text = in_one_text[:-1] & (tokens[length - 1 : -1] != _EDGE_HASH)
+        run, n = np.unique(tokens[1:], return_counts=True)
+        yield pa.record_batch({"run": run, "n": n})
 
 
-def _count_candidates(
-    batches: Iterator[pa.RecordBatch], candidates: pd.Index, depth: int
+def _count_runs(
+    batches: Iterator[pa.RecordBatch], length: int, shorter: RunFilter, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's exact counts of the candidates, each with itself less its last or first token."""
-    lengths, context, suffix, n = np.zeros((4, len(candidates)), np.int64)
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            runs = tokens = _tokens(texts)
-            for length in range(2, depth + 2):
-                shorter, runs = runs, extend_hashes(runs[:-1], tokens[length - 1 :])
-                found = candidates.get_indexer(runs)
-                at = np.flatnonzero(found >= 0)
-                found = found[at]
-                lengths[found], context[found], suffix[found] = length, shorter[at], shorter[at + 1]
-                np.add.at(n, found, 1)
-    run = candidates.to_numpy()
-    columns = {"length": lengths, "run": run, "context": context, "suffix": suffix, "n": n}
-    yield pa.record_batch(columns).filter(n > 0)
+    """Each block's counts by bucket. A run is only frequent if its context and its suffix are."""
+    for tokens in _blocks(batches):
+        *_, (parts, _), (runs, in_one_text) = _runs(tokens, length)
+        frequent = shorter.may_hold(parts)
+        possible = np.flatnonzero(in_one_text & frequent[:-1] & frequent[1:])
+        run, codes, at = _distinct(runs[possible])
+        at, bucket = possible[at], run % buckets
+        # Equal contexts side by side compress well.
+        order = np.argsort(bucket << 32 | parts[at] & (2**32 - 1))
+        filled, sizes = np.unique(bucket, return_counts=True)
+        yield pa.record_batch(
+            {
+                "bucket": filled,
+                "context": lists(parts[at[order]], sizes),
+                "suffix": lists(parts[at[order] + 1], sizes),
+                "n": lists(np.bincount(codes)[order].astype(np.int32), sizes),
+            }
+        )

@@ -73,14 +73,22 @@ def phrases(seed: int) -> str:
     return " ".join(chance.choices(stock, k=chance.randint(0, 25)))
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.01])
-def test_scores_are_those_of_a_plain_tree(spark, min_share):
+@pytest.mark.parametrize(
+    ("min_count", "broadcast_runs", "filter_cells"), [(5, 2**20, 2**22), (40, 20, 2**22), (5, 0, 1)]
+)
+def test_scores_are_those_of_a_plain_tree(
+    spark, monkeypatch, min_count, broadcast_runs, filter_cells
+):
+    monkeypatch.setattr(suffix_tree, "_MAX_FILTER_CELLS", filter_cells)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 500)
     training = [phrases(seed) for seed in range(150)] + ODD_TEXTS
     tested = [phrases(seed) for seed in range(140, 170)] + ODD_TEXTS + ["A b C unseen x"]
-    model = suffix_tree.fit(documents(*training).repartition(5), min_share=min_share)
-    plain = PlainTree(training, least=max(5, min_share * model.tokens))
+    docs = documents(*training).repartition(5)
+    model = suffix_tree.fit(docs, min_count=min_count, broadcast_runs=broadcast_runs)
+    assert len(model.tree.common) <= broadcast_runs
+    plain = PlainTree(training, least=min_count)
     sizes = Counter(map(len, plain.states))
-    assert [len(level.backoff) for level in model.tree.levels] == [sizes[1], sizes[2], sizes[3]]
+    assert Counter(values(model.runs.where("is_context"), "length")) == sizes
     assert ("a", "b", "c") in plain.states and ("r", "s") not in plain.states
     scores = values(suffix_tree.score(documents(*tested), model), "doc_id", "score")
     assert [score for _, score in scores] == approx([plain.score(text) for text in tested])
@@ -89,6 +97,13 @@ def test_scores_are_those_of_a_plain_tree(spark, min_share):
         assert sum(plain.probability(context, token) for token in outcomes) == approx(1)
 
 
+def test_a_phrase_seen_five_times_is_learnt_however_large_the_corpus(spark):
+    model = suffix_tree.fit(documents(*["a " * 500_000] * 12, *["k l m n"] * 5))
+    [scored] = suffix_tree.score(documents("k l m n"), model).collect()
+    # Five of 17 texts start so. Each longer context then agrees with its parent, and is pruned.
+    assert scored.score == approx(math.log10(5 / (17 + 5) * (5 / (5 + 5)) ** 4), abs=1e-4)
+
+
 def test_null_and_repeated_ids_and_long_texts_are_each_scored(spark):
     rows = [(None, "a b"), (None, None), (1, "a b"), (1, "a b"), (2, "a b c " * 400_000)]
     docs = with_clashing_columns(with_ids(rows))
