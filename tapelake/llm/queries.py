@@ -69,17 +69,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot in a uniform shuffle, with its size and checksum.
 
+    Whole documents are dealt, and both figures are taken from the text that arrived in the shard.
     Shards balance rows, not bytes, and adding a shard deals anew, so `grown_shard` is null.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_table(spark, folder, "documents").select(
+    return sharding.assign_shards(read_table(spark, folder, "documents"), shards).select(
         "doc_id",
         (F.length(data).cast("long") + 1).alias("size"),
         F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    assigned = sharding.assign_shards(manifest, shards)
-    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

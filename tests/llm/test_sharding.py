@@ -107,3 +107,18 @@ def test_the_manifest_describes_every_text_and_needs_no_python(spark, tmp_path):
         (n, len(data) + 1, zlib.crc32(data), "rows", None) for n, data in enumerate(encoded)
     ]
     assert not re.search("Python|Arrow|Pandas|RDD|SinglePartition", plan_of(manifest))
+
+
+def test_the_manifest_describes_the_texts_as_they_arrive(spark, tmp_path, monkeypatch):
+    assign = sharding.assign_shards
+
+    def damaging(rows, shards):
+        # The damage is made up for the test: every text arrives without its first letter.
+        assigned = assign(rows, shards)
+        return assigned.withColumn("text", assigned["text"].substr(2, 99))
+
+    monkeypatch.setattr(sharding, "assign_shards", damaging)
+    documents("one", "three").write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.document_shards(spark, str(tmp_path)), "size", "text_crc32") == [
+        (3, zlib.crc32(b"ne")), (5, zlib.crc32(b"hree"))
+    ]
