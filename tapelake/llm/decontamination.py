@@ -6,6 +6,7 @@ are partitioned by size, and for each partition a document is cut into overlappi
 that size. The sizes on both sides then turn the containment threshold into a least resemblance,
 from which each partition takes the number of hash functions that it needs. An item that shares any
 minimum with any window is a candidate, and its containment in the whole text is counted exactly.
+An item of fewer words than a shingle is one shorter shingle, sought among runs of its own length.
 
 Documents are searched where they are read. The items go to the tasks, in blocks of measured size.
 """
@@ -39,14 +40,13 @@ _MATCH_TYPE = "struct<item_id: long, containment: double>"
 
 
 class Shingles:
-    """Some texts' words, and the 32-bit hashes of all their shingles in one array."""
+    """From some texts' words, the 32-bit hashes of all their shingles in one array."""
 
-    def __init__(self, texts: Sequence[bytes], width: int) -> None:
-        self.words = [_words(text, width) for text in texts]
-        lengths = np.array([len(words) for words in self.words], int)
+    def __init__(self, texts: Sequence[list[str]], width: int) -> None:
+        lengths = np.array([len(words) for words in texts], int)
         self.counts = np.maximum(lengths - width + 1, 0)
         self.starts = offsets(lengths)[:-1]
-        hashes = map(xxh3_64_intdigest, chain.from_iterable(self.words))
+        hashes = map(xxh3_64_intdigest, chain.from_iterable(texts))
         runs = tokens = np.fromiter(hashes, np.uint64, lengths.sum())
         for length in range(1, width):
             runs = extend_hashes(runs[:-1], tokens[length:])
@@ -113,15 +113,16 @@ class SizePartition:
             yield row, self.items[np.repeat(start, stop - start) + places(stop - start)]
 
 
-class ItemIndex:
-    """A block of benchmark items, partitioned at the powers of two of their sizes."""
+class WidthGroup:
+    """The items with shingles of one width, partitioned at the powers of two of their sizes."""
 
     def __init__(self, ids: list, texts: list[bytes], width: int, threshold: float) -> None:
         self.ids, self.texts, self.width, self.threshold = ids, texts, width, threshold
-        items = Shingles(texts, width)
-        sizes = np.array([len(_shingle_set(words, width)) for words in items.words], int)
+        words = list(map(_words, texts))
+        items = Shingles(words, width)
+        sizes = np.array([len(_shingle_set(own, width)) for own in words], int)
         magnitudes = np.frexp(sizes)[1]
-        groups = (np.flatnonzero(magnitudes == each) for each in np.unique(magnitudes[sizes > 0]))
+        groups = (np.flatnonzero(magnitudes == each) for each in np.unique(magnitudes))
         self.partitions = [
             SizePartition(items, rows, sizes[rows].min(), sizes[rows].max(), threshold)
             for rows in groups
@@ -140,20 +141,38 @@ class ItemIndex:
         absent = np.add.reduceat(find_sorted(present, wanted) < 0, offsets(lengths)[:-1], dtype=int)
         return items[(self.sizes[items] - absent) / self.sizes[items] >= self.threshold]
 
-    def search(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """For each text, the items that it contains and their exact containment."""
+    def search(self, texts: Sequence[list[str]]) -> Iterator[tuple[int, int, float]]:
+        """Each text's number with the id and exact containment of each item that it contains."""
         docs, candidates = Shingles(texts, self.width), {}
         for partition in self.partitions:
             for row, items in partition.candidates(docs):
                 candidates.setdefault(row, []).append(np.unique(items))
-        matches = [[] for _ in texts]
         for row, proposed in candidates.items():
             items = self._within_reach(np.concatenate(proposed), docs.distinct(row))
-            present = _shingle_set(docs.words[row], self.width) if len(items) else set()
+            present = _shingle_set(texts[row], self.width) if len(items) else set()
             for item in items:
-                wanted = _shingle_set(_words(self.texts[item], self.width), self.width)
+                wanted = _shingle_set(_words(self.texts[item]), self.width)
                 if (containment := len(wanted & present) / len(wanted)) >= self.threshold:
-                    matches[row].append((self.ids[item], containment))
+                    yield row, self.ids[item], containment
+
+
+class ItemIndex:
+    """A block of benchmark items, in shingles of `width` words or of all that an item has."""
+
+    def __init__(self, ids: list, texts: list[bytes], width: int, threshold: float) -> None:
+        widths = np.array([min(len(_words(text)), width) for text in texts], int)
+        self.groups = []
+        for own_width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == own_width)
+            own_ids, own_texts = [ids[row] for row in rows], [texts[row] for row in rows]
+            self.groups.append(WidthGroup(own_ids, own_texts, own_width, threshold))
+
+    def search(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """For each text, the items that it contains and their exact containment."""
+        words, matches = list(map(_words, texts)), [[] for _ in texts]
+        for group in self.groups:
+            for row, item_id, containment in group.search(words):
+                matches[row].append((item_id, containment))
         match = pa.struct({"item_id": pa.int64(), "containment": pa.float64()})
         return pa.array(matches, pa.list_(match))
 
@@ -168,8 +187,8 @@ def with_leaks(
     """All rows, with an array `leaks` of each contained item's `item_id` and `containment`.
 
     `items` has an `item_id` and a `text`. Words are runs of letters and digits in lower case, so
-    spacing, punctuation and case hide nothing. A text shorter than a shingle is one shingle, and
-    matches only an equal text. Null texts and texts without words match nothing. Repeated
+    spacing, punctuation and case hide nothing. An item shorter than a shingle matches every text
+    with all its words in a row. Null texts and texts without words match nothing. Repeated
     documents each get their result, and repeated items count once. A column `leaks` is replaced.
     """
     marked, name = attach(docs, _leaks(docs, items, shingle_words, threshold, block_bytes))
@@ -204,10 +223,8 @@ def _leaks(
     return union_all(found).groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("fact"))
 
 
-def _words(text: bytes, width: int) -> list[str]:
-    """A text's words, filled up with blanks to one shingle if there are any."""
-    words = _WORD.findall(text.decode(errors="replace").casefold())
-    return words + [""] * (width - len(words)) if 0 < len(words) < width else words
+def _words(text: bytes) -> list[str]:
+    return _WORD.findall(text.decode(errors="replace").casefold())
 
 
 def _shingle_set(words: list[str], width: int) -> set[tuple[str, ...]]:

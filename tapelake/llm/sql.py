@@ -33,9 +33,8 @@ FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
 
 BENCHMARK_LEAKS = r"""
-WITH shingles AS (
-    SELECT DISTINCT is_item, id,
-           unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+WITH texts AS (
+    SELECT is_item, id, words, least(len(words), 5) AS own_width
     FROM (
         SELECT *, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+') AS words
         FROM (
@@ -45,6 +44,12 @@ WITH shingles AS (
     )
     WHERE len(words) > 0
 ),
+shingles AS (
+    SELECT DISTINCT is_item, id,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM texts, (SELECT DISTINCT own_width AS width FROM texts WHERE is_item)
+    WHERE NOT is_item OR width = own_width
+),
 items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE is_item

@@ -75,10 +75,24 @@ def test_a_phrase_that_all_items_share_does_not_get_them_all_compared(monkeypatc
     assert len(compared) == 2
 
 
-def test_short_items_match_only_equal_texts_and_wordless_ones_nothing(spark):
+def test_short_items_match_inside_longer_texts_and_wordless_ones_nothing(spark):
     docs = documents(*ODD_TEXTS, "one of the two words in a longer text")
     found = decontamination.with_leaks(docs, benchmark(None, "", "...", "ONE", "two words"))
-    assert found.count() == docs.count() and leaks_of(found) == [(4, 3, 1), (5, 4, 1)]
+    assert found.count() == docs.count()
+    assert leaks_of(found) == [(4, 3, 1), (5, 4, 1), (7, 3, 1), (7, 4, 1)]
+
+
+def test_short_items_need_all_their_words_in_a_row_as_in_the_sql(spark, tmp_path, small_data):
+    # The items, the question among them, are made up for the test.
+    items = ["a1", "b1 b2", "c1 c2 c3", "d1 d2 d3 d4", "市场今天上涨了，原因是什么？", prose("item", 9)]
+    texts = [f"{prose(n, 500)} {item} {prose(-n, 500 * (n % 2))}" for n, item in enumerate(items)]
+    documents(*texts, "a11 b2 b1 c1 c2 x c3 d1 d2", "d3 d4").toPandas().to_parquet(
+        tmp_path / "documents.parquet"
+    )
+    benchmark(*items).toPandas().to_parquet(tmp_path / "benchmark.parquet")
+    result = queries.benchmark_leaks(spark, str(tmp_path))
+    assert values(result.selectExpr("doc_id", "explode(item_ids)")) == [(n, n) for n in range(6)]
+    assert_matches_sql(result, over_tables(sql.BENCHMARK_LEAKS, tmp_path), small_data)
 
 
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
