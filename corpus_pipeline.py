@@ -24,12 +24,12 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, are in an unknown script or in no clear language.
+    """Drop texts that are null, have no letter, or are not clearly in one of the learnt languages.
 
     Languages are learnt from the rows that have a label. Rows without one are judged all the same.
     """
     _use_small_batches(spark)
-    return language_id.keep_identified(docs, queries.fit_languages(docs))
+    return language_id.keep_identified(docs, queries.calibrated_languages(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

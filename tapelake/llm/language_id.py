@@ -8,7 +8,7 @@ its bytes, and the language that codes it shortest wins.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 # A gram is a context and the byte after it, packed into a signed 64-bit number, last byte lowest.
 MAX_ORDER = 6
+# What a text may cost beyond its language's limit, so that one name or key cannot sink a short one.
+SPARE_BITS = 256
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -74,10 +76,11 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in the order of their names."""
+    """Each language's context tree, in the order of their names, and bits-per-byte limits."""
 
     order: int
     trees: Mapping[str, ContextTree]
+    limits: Mapping[str, float] = field(default_factory=dict)
 
     def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
@@ -155,19 +158,45 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     return map_texts(text, model.classify, f"struct<{fields}>")
 
 
+def calibrate(
+    model: LanguageModel, held_out: DataFrame, margin: float = 1.25, min_documents: int = 20
+) -> LanguageModel:
+    """The model with a limit per language, from all the labelled rows that it was not fitted on.
+
+    The limit is `margin` times the bits per byte that suffice for 99 % of the language's rightly
+    identified texts. Under `min_documents` of those say too little, and give no limit.
+    """
+    labelled = held_out.where(F.isnotnull("lang"))
+    found = labelled.select(F.col("lang").cast("string"), identify("text", model).alias("found"))
+    # Rounding bounds the number of distinct values that an exact percentile has to hold.
+    usual = F.percentile(F.round("found.bits_per_byte", 2), 0.99)
+    limits = (
+        found.where(F.col("lang") == F.col("found.lang"))
+        .groupBy("lang")
+        .agg((margin * usual).alias("limit"), F.count("found.bits_per_byte").alias("n"))
+        .where(F.col("n") >= min_documents)
+    )
+    return replace(model, limits=dict(limits.select("lang", "limit").collect()))
+
+
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 12.0
 ) -> DataFrame:
     """The rows, unchanged, whose text has one language with a score of at least `min_score`.
 
     A text in a script that no language uses still has a least bad one, but escapes at every byte,
-    so `max_bits_per_byte` rejects it. A model that has learnt nothing has no ground to reject a
-    text, and keeps all with a letter.
+    so `max_bits_per_byte` rejects it. An unlearnt language in a known script is rejected by the
+    limits from `calibrate`, once it costs `SPARE_BITS` more than they allow. A model that has
+    learnt nothing has no ground to reject a text, and keeps all with a letter.
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(_LETTER.pattern))
-    found = identify("text", model)
-    return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
+    found, most = identify("text", model), F.lit(max_bits_per_byte)
+    if model.limits:
+        limits = F.create_map(*(F.lit(part) for pair in model.limits.items() for part in pair))
+        spare = F.try_divide(F.lit(SPARE_BITS), F.octet_length("text"))
+        most = F.least(most, F.try_element_at(limits, found["lang"]) + spare)
+    return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= most))
 
 
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:

@@ -53,6 +53,11 @@ def fit_languages(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.fit(docs.where(~in_fold(1, 3)))
 
 
+def calibrated_languages(docs: DataFrame) -> language_id.LanguageModel:
+    """The model of `fit_languages`, with limits from the third that it has not seen."""
+    return language_id.calibrate(fit_languages(docs), docs.where(in_fold(1, 3)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language and its probability, and whether it was held out."""
     docs = read_table(spark, folder, "documents")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_stay(spark, folder
     assert values(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == list(zip(kept, ids))
 
 
+def test_a_language_left_out_of_training_is_dropped_and_the_others_stay(spark, medium_data):
+    docs = queries.read_table(spark, medium_data, "documents").withColumn("truth", F.col("lang"))
+    docs = docs.withColumn("lang", F.nullif("lang", F.lit("es")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, medium_data)
+    before, after = (Counter(values(rows, "truth")) for rows in (docs, kept))
+    assert after["es"] < 0.1 * before["es"]
+    assert all(after[lang] > 0.98 * before[lang] for lang in ("de", "en", "fr"))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, folder, name, stage):
     texts = [*ODD_TEXTS, BANNER, f"{BANNER}\n{prose(1, 50_000)}"]
