@@ -6,6 +6,8 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -106,6 +108,25 @@ def test_tuning_scores_folds_without_a_model_as_zero(spark, rows):
         assert row.mean_f1 == approx(mean_fold_f1(earlier, row.max_features, row.min_df, row.c))
 
 
+def test_tuning_takes_few_steps_to_the_labels_of_the_converged_models(monkeypatch):
+    chance = np.random.default_rng(1)
+    numeric = chance.standard_t(3, (4, 400))
+    words = (chance.choice(1200, 150, replace=False) for _ in range(400))
+    columns = {
+        "date": [NEW_YEAR + timedelta(offset) for offset in range(400)],
+        "label": (numeric[0] + chance.normal(0, 0.5, 400) > 0).astype(int),
+        "terms": [",".join(f"word{n},{1 + n % 3}" for n in own) for own in words],
+        **dict(zip(NUMERIC_FEATURES, numeric)),
+    }
+    past = solver.History(pa.table(columns), NUMERIC_FEATURES, solver.TermIndex("date"))
+    design, later = solver.Design(past, 300, 400, per_symbol.GRID), slice(300, 400)
+    exact, converged = design.fit()
+    monkeypatch.setattr(solver, "MAX_ITERATIONS", 6)
+    early, decided = design.fit(until_decided=True)
+    assert converged and decided
+    assert np.array_equal(design.margins(early, later) > 0, design.margins(exact, later) > 0)
+
+
 def test_folds_never_train_on_their_future(spark, rows):
     split = validation.with_split(training_set(by_symbol(rows)["ROWS80"]).sessions)
     folds = sorted(validation.fold_bounds(validation.with_folds(split)).collect())
