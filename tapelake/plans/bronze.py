@@ -13,7 +13,7 @@ from tapelake.operators.indicators import with_next_open_label
 from tapelake.operators.ranking import union_all
 from tapelake.plans.surroundings import with_surroundings
 from tapelake.session import materialize, run_together
-from tapelake.sources.lake import Lake
+from tapelake.sources.lake import Lake, Layout
 from tapelake.sources.tables import (
     BRONZE_DAY_AGGS,
     BRONZE_DIGEST,
@@ -184,8 +184,9 @@ def load_legacy_news(lake: Lake, headlines: DataFrame, target: Table = BRONZE_NE
 def build_digest(lake: Lake, news_source: Table = BRONZE_NEWS) -> None:
     """Replace the labelled digest with that of the stored prices and news."""
     inputs = (BRONZE_PRICES, news_source)
-    rows = digest.label_digest(*map(lake.read, inputs))
-    lake.replace(BRONZE_DIGEST, rows, DIGEST, "prices and news share no date", inputs)
+    rows, days = digest.label_digest(*map(lake.read, inputs))
+    layout = Layout(per_day=days)
+    lake.replace(BRONZE_DIGEST, rows, DIGEST, "prices and news share no date", inputs, layout)
 
 
 def refresh_digest(
@@ -212,8 +213,9 @@ def refresh_digest(
     wrong = lake.read(BRONZE_DIGEST, earlier).join(opposite, labels.columns, "left_semi")
     rewritten = [*periods, *lake.partitions_of(BRONZE_DIGEST, wrong)]
     kept = lake.read(BRONZE_DIGEST, rewritten, lineage=True).join(labels, key, "left_anti")
-    rows = digest.with_titles(labels, lake.read(news_source, rewritten)).unionByName(kept, True)
-    lake.replace_partitions(BRONZE_DIGEST, rows, DIGEST, expected=rewritten)
+    labelled = labels.unionByName(kept.drop("titles"), allowMissingColumns=True)
+    rows, days = digest.with_titles(labelled, lake.read(news_source, rewritten))
+    lake.replace_partitions(BRONZE_DIGEST, rows, DIGEST, rewritten, Layout(per_day=days))
     return sorted({*periods, *earlier})
 
 
