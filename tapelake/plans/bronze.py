@@ -3,6 +3,7 @@
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tapelake.errors import ConfigurationError, MissingInputError
 from tapelake.operators import digest, news, posts, prices
 from tapelake.operators.indicators import with_next_open_label
-from tapelake.operators.ranking import union_all
+from tapelake.operators.ranking import reduce_in_ranges, union_all
 from tapelake.plans.surroundings import with_surroundings
 from tapelake.session import materialize, run_together
 from tapelake.sources.lake import Lake, Layout
@@ -178,7 +179,9 @@ def load_legacy_news(lake: Lake, headlines: DataFrame, target: Table = BRONZE_NE
     """Replace one news table with old main and forum tables, merged as stored ones are."""
     name = F.col("source_table")
     is_news = (name == BRONZE_NEWS.name) | name.startswith(posts.FORUM_TABLE_PREFIX)
-    lake.replace(target, news.distinct_headlines(headlines.where(is_news), _MERGE_ORDER), LEGACY)
+    merge = partial(news.distinct_headlines, order=_MERGE_ORDER)
+    merged = reduce_in_ranges(headlines.where(is_news), ["date", "news"], merge)
+    lake.replace(target, merged, LEGACY, layout=Layout(in_date_ranges=True))
 
 
 def build_digest(lake: Lake, news_source: Table = BRONZE_NEWS) -> None:

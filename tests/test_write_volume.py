@@ -7,12 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tapelake.operators import joins
+from tapelake.operators import joins, ranking
 from tapelake.plans import bronze, silver
 from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DIGEST,
+    BRONZE_NEWS,
     SILVER_DIGEST,
+    SILVER_NEWS,
+    SILVER_PRICES,
 )
 from tests.builders import day, headlines, load_bronze, values, vendor_line
 from tests.test_scale import plan_of, settings
@@ -62,3 +65,22 @@ def test_titles_join_their_sessions_after_the_last_shuffle(loaded, written, monk
         if broadcast:
             orders = [file.read()["symbol"].to_pylist() for file in files_of(loaded, table)]
             assert sorted(map("".join, orders)) == ["AABBCC", "ABC"]
+
+
+def test_one_shuffle_removes_repeats_and_lays_out_the_files(loaded, written):
+    bronze.load_legacy_news(loaded, headlines(*((on, "Rain") for on in (*DAYS, None) * 2)))
+    silver.build_prices(loaded)
+    silver.build_news(loaded)
+    for table in (BRONZE_NEWS, SILVER_NEWS, SILVER_PRICES):
+        assert [plan.count("Exchange") for plan in written[table]] == [1]
+    assert values(loaded.read(SILVER_NEWS), "seq") == [10, 20, 30, 40]
+    assert values(loaded.read(SILVER_PRICES), "close") == [5] * 9
+
+
+def test_a_hot_key_is_reduced_before_it_is_shuffled(lake, written, monkeypatch):
+    monkeypatch.setattr(ranking, "HOT_KEY_ROWS", 50)
+    bronze.load_news_archive(lake, headlines(*[(DAYS[0], "Rain")] * 60, (DAYS[0], "Sun")))
+    silver.build_news(lake)
+    [plan] = written[SILVER_NEWS]
+    assert "partial_min_by" in plan.rpartition("Exchange")[2]
+    assert values(lake.read(SILVER_NEWS), "seq", "news") == [(10, "Rain"), (610, "Sun")]
