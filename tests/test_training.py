@@ -21,6 +21,7 @@ from tapelake.sources.tables import ML_METRICS, ML_MODELS, ML_PREDICTIONS
 from tests.builders import closes, day, headlines, table, values
 from tests.faults import rewritten_partitions
 from tests.plain_model import PlainModel, by_symbol, lagged, mean_fold_f1, split_by_year
+from tests.test_scale import plan_of
 
 NEW_YEAR = day("2026-01-01")
 
@@ -90,6 +91,12 @@ def test_models_match_the_plain_ones_however_the_text_is_joined(spark, rows, bro
     assert {tuple(row[:3]): row.coefficient for row in fitted} == approx(expected, abs=1e-6)
 
 
+def test_sessions_are_sorted_for_training_without_copies_of_their_terms(spark, rows):
+    models = per_symbol.yearly_models(replace(training_set(rows), texts_fit_broadcast=True))
+    sorted_rows = plan_of(models).partition("Sort ")[2]
+    assert "label#" in sorted_rows and "terms#" not in sorted_rows
+
+
 def test_a_constant_feature_has_no_importance(spark, rows):
     models = per_symbol.holdout_models(training_set(by_symbol(rows)["ROWS79"]))
     assert values(evaluation.feature_importance(models), "feature") == [
