@@ -84,3 +84,12 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(lake, written, monkeypatch):
     [plan] = written[SILVER_NEWS]
     assert "partial_min_by" in plan.rpartition("Exchange")[2]
     assert values(lake.read(SILVER_NEWS), "seq", "news") == [(10, "Rain"), (610, "Sun")]
+
+
+def test_constant_lineage_is_not_shuffled(lake, written):
+    bronze.load_news_archive(lake.new_run("nightly"), headlines(*((on, "Rain") for on in DAYS)))
+    [plan] = written[BRONZE_NEWS]
+    assert plan.rindex("nightly") < plan.index("Sort") < plan.index("Exchange")
+    stored = lake.read(BRONZE_NEWS, lineage=True)
+    lineage = values(stored, "batch_id", "source_file", "layer")
+    assert lineage == [("nightly", "archive", "bronze")] * 3
