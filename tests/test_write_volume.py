@@ -93,3 +93,17 @@ def test_constant_lineage_is_not_shuffled(lake, written):
     stored = lake.read(BRONZE_NEWS, lineage=True)
     lineage = values(stored, "batch_id", "source_file", "layer")
     assert lineage == [("nightly", "archive", "bronze")] * 3
+
+
+def test_tables_use_zstandard_unless_the_session_names_a_codec(loaded):
+    def codecs() -> set[str]:
+        files = files_of(loaded, BRONZE_NEWS)
+        return {file.metadata.row_group(0).column(0).compression for file in files}
+
+    assert codecs() == {"ZSTD"}
+    loaded.spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        bronze.restamp(loaded, BRONZE_NEWS)
+    finally:
+        loaded.spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert codecs() == {"SNAPPY"}
