@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
+import math
 import re
 from contextlib import contextmanager
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.cli import QUERIES
-from tapelake.ml import datasets
+from tapelake.ml import datasets, features
 from tapelake.operators import joins, profiles
 from tapelake.queries import sql
+from tests.builders import closes, values
 from tests.comparison import assert_matches_sql
 
 ANALYTICS = [
@@ -68,6 +70,16 @@ def test_splits_and_indicators_share_one_shuffle_of_only_the_needed_columns(spar
     assert "ReadSchema: struct<seq:bigint,act_symbol:string,date:date,close:double>" in plan
 
 
+def test_term_weights_are_neither_shuffled_nor_sorted(spark):
+    sessions = closes(A=[1, 2, 3], B=[1, 2, 3]).withColumn("split", F.lit("train"))
+    texts = sessions.selectExpr("date", "'rain rain' AS headline_text").distinct()
+    weights = features.symbol_weights(datasets.TrainingSet(sessions, texts))
+    assert not re.search("Exchange|Sort|Window", plan_of(weights).partition("InArrow")[0])
+    length = math.hypot(1 + math.log(2), 1)
+    expected = [1 / length] * 6 + [(1 + math.log(2)) / length] * 6
+    assert values(weights, "weight") == pytest.approx(expected)
+
+
 def test_repeats_are_reduced_before_they_are_shuffled(spark, small_data):
     assert "partial_min_by" in plan_of(QUERIES["split_adjusted_ohlcv"](spark, small_data))
     assert "row_number(), 6, Partial" in plan_of(QUERIES["recent_dividends"](spark, small_data))
