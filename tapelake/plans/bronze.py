@@ -143,7 +143,7 @@ def append_posts(lake: Lake, incoming: DataFrame, table: Table = BRONZE_NEWS) ->
 
     Of stored repeats the first stays. Once those are gone, only the posts' periods are compared.
     """
-    _resolve_repeats(lake, table, news.distinct_headlines)
+    _drop_repeated_headlines(lake, table)
     rows = _numbered(lake, table, incoming, F.lit(table.name))
     periods = lake.partitions_of(table, rows)
     lake.append(table, news.absent_headlines(rows, lake.read_or_empty(table, periods)), PAGES)
@@ -232,6 +232,29 @@ def _resolve_repeats(lake: Lake, table: Table, resolve: Callable[[DataFrame], Da
     lake.add_note(table, _NO_REPEATS)
 
 
+def _drop_repeated_headlines(lake: Lake, table: Table) -> None:
+    """Loads keep repeats and merges do not, so the first merge after a load removes them.
+
+    Later layers take the first of equal headlines too, so the table keeps its version and
+    nothing is rebuilt from it.
+    """
+    if not lake.exists(table) or _NO_REPEATS in lake.notes(table):
+        return
+    key = ["date", "news"]
+    if periods := _periods_with_repeats(lake, table, key):
+        stored = lake.read(table, periods, lineage=True)
+        distinct = reduce_in_ranges(stored, key, news.distinct_headlines)
+        lake.replace_partitions(table, distinct, layout=Layout(in_date_ranges=True))
+    lake.add_note(table, _NO_REPEATS)
+
+
+def _periods_with_repeats(lake: Lake, table: Table, key: Sequence[str]) -> list[str]:
+    """Only hashes of the keys are compared. A collision merely names a period too many."""
+    hashes = lake.read(table).groupBy(lake.partition_name(table).alias("name"), F.xxhash64(*key))
+    repeated = hashes.count().where(F.col("count") > 1)
+    return sorted(name for (name,) in repeated.select("name").distinct().collect())
+
+
 def _numbered(lake: Lake, table: Table, incoming: DataFrame, source_table: Column) -> DataFrame:
     """Posts as rows for a news table, whose noted highest number is raised before they go in."""
     last = _last_seq(lake, table)

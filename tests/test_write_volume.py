@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapelake.operators import joins, ranking
-from tapelake.plans import bronze, silver
+from tapelake.plans import bronze, refresh, silver
 from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DIGEST,
@@ -17,7 +17,8 @@ from tapelake.sources.tables import (
     SILVER_NEWS,
     SILVER_PRICES,
 )
-from tests.builders import day, headlines, load_bronze, values, vendor_line
+from tests.builders import day, headlines, landed, load_bronze, post_page, values, vendor_line
+from tests.faults import rewritten_partitions
 from tests.test_scale import plan_of, settings
 
 DAYS = ("2026-01-05", "2026-01-06", "2026-02-05")
@@ -107,3 +108,13 @@ def test_tables_use_zstandard_unless_the_session_names_a_codec(loaded):
     finally:
         loaded.spark.conf.unset("spark.sql.parquet.compression.codec")
     assert codecs() == {"SNAPPY"}
+
+
+def test_dropping_repeated_headlines_rebuilds_nothing_that_follows(loaded):
+    refresh.refresh_downstream(loaded)
+    pages = landed("api_pages", [post_page("porch", DAYS[2], ("1", "Sun", 1))])
+    with rewritten_partitions(loaded, SILVER_NEWS) as rewritten:
+        refresh.daily_update(loaded.new_run(), pages)
+    assert rewritten == {"2026-02"}
+    for table in (BRONZE_NEWS, SILVER_NEWS):
+        assert values(loaded.read(table), "seq") == [10, 20, 30, 31]
