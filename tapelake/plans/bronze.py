@@ -2,7 +2,7 @@
 
 import dataclasses
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from tapelake.sources.tables import (
     BRONZE_PRICES,
     CATALOGUE,
     REJECTED_PAGES,
+    UNDATED,
     Table,
 )
 
@@ -108,13 +109,18 @@ def refresh_prices(lake: Lake, lines: DataFrame | None, pages: DataFrame | None)
 
 def keep_latest_bars(lake: Lake) -> None:
     """Reduce freshly loaded prices to each symbol's latest bar per day, without undated ones."""
-    _resolve_repeats(lake, BRONZE_PRICES, prices.latest_bars)
+    if _has_surplus_bars(lake):
+        _replace_with_latest(lake, lake.read(BRONZE_PRICES, lineage=True))
 
 
 def upsert_bars(lake: Lake, bars: DataFrame, source: str) -> list[str]:
     """Leave the latest bar per symbol and day; an incoming one wins. Returns their periods."""
-    keep_latest_bars(lake)
-    return lake.upsert(BRONZE_PRICES, prices.latest_bars(bars), source)
+    latest = prices.latest_bars(bars)
+    if not _has_surplus_bars(lake):
+        return lake.upsert(BRONZE_PRICES, latest, source)
+    incoming = materialize(lake.stamp(BRONZE_PRICES, latest, source))
+    _replace_with_latest(lake, lake.read(BRONZE_PRICES, lineage=True), incoming)
+    return lake.partitions_of(BRONZE_PRICES, incoming)
 
 
 def load_news_archive(lake: Lake, headlines: DataFrame) -> None:
@@ -222,14 +228,24 @@ def refresh_digest(
     return sorted({*periods, *earlier})
 
 
-def _resolve_repeats(lake: Lake, table: Table, resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Loads keep repeated keys and merges do not, so the first merge after a load removes them."""
-    if not lake.exists(table) or _NO_REPEATS in lake.notes(table):
-        return
-    stored = lake.read(table, lineage=True)
-    if resolve(stored).count() < stored.count():
-        lake.replace(table, resolve(stored))
-    lake.add_note(table, _NO_REPEATS)
+def _has_surplus_bars(lake: Lake) -> bool:
+    """Whether a load left repeated or undated bars, which the first merge after it removes."""
+    if not lake.exists(BRONZE_PRICES) or _NO_REPEATS in lake.notes(BRONZE_PRICES):
+        return False
+    has_undated = UNDATED in lake.stored_partitions(BRONZE_PRICES)
+    if has_undated or _periods_with_repeats(lake, BRONZE_PRICES, prices.SESSION_KEY):
+        return True
+    lake.add_note(BRONZE_PRICES, _NO_REPEATS)
+    return False
+
+
+def _replace_with_latest(lake: Lake, *deliveries: DataFrame) -> None:
+    """Make the prices each symbol's latest bar per day. A later delivery wins over an earlier."""
+    bars = union_all(rows.withColumn("delivery", F.lit(n)) for n, rows in enumerate(deliveries))
+    latest = partial(prices.latest_bars, order=("delivery", *prices.ARRIVAL_ORDER))
+    rows = reduce_in_ranges(bars, ["date", "symbol"], latest)
+    lake.replace(BRONZE_PRICES, rows, layout=Layout(in_date_ranges=True))
+    lake.add_note(BRONZE_PRICES, _NO_REPEATS)
 
 
 def _drop_repeated_headlines(lake: Lake, table: Table) -> None:

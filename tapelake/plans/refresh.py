@@ -26,7 +26,7 @@ def daily_update(lake: Lake, pages: DataFrame, news: Table = BRONZE_NEWS) -> Lat
 
     The periods to rebuild follow from the pages, not from what was new to Bronze. So an update
     that stopped halfway is completed by running it again. The first update after a load also
-    resolves the repeats that were loaded, and if there were any, rebuilds what follows from them.
+    resolves the repeats that were loaded, and if bars were among them, rebuilds what follows.
     """
     repriced, reported = [], []
     bars, posts = bars_from_pages(pages), history_posts(pages)

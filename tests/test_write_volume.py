@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tapelake.operators import joins, ranking
+from tapelake.operators import joins, prices, ranking
 from tapelake.plans import bronze, refresh, silver
 from tapelake.sources.lake import Lake
 from tapelake.sources.tables import (
     BRONZE_DIGEST,
     BRONZE_NEWS,
+    BRONZE_PRICES,
     SILVER_DIGEST,
     SILVER_NEWS,
     SILVER_PRICES,
@@ -118,3 +119,15 @@ def test_dropping_repeated_headlines_rebuilds_nothing_that_follows(loaded):
     assert rewritten == {"2026-02"}
     for table in (BRONZE_NEWS, SILVER_NEWS):
         assert values(loaded.read(table), "seq") == [10, 20, 30, 31]
+
+
+def test_the_first_upsert_after_a_load_writes_the_prices_once(loaded, written):
+    bars = prices.bars_from_vendor_lines(landed("day_aggs", [vendor_line("A", DAYS[2], 7)]))
+    assert bronze.upsert_bars(loaded.new_run("second"), bars, bronze.PAGES) == ["2026-02"]
+    assert [plan.count("Exchange") for plan in written[BRONZE_PRICES]] == [1]
+    stored = loaded.read(BRONZE_PRICES, lineage=True).where("symbol = 'A'")
+    assert values(stored, "date", "close", "batch_id", "source_file") == [
+        (day(DAYS[0]), 6, "first", "files"),
+        (day(DAYS[1]), 5, "first", "files"),
+        (day(DAYS[2]), 7, "second", "pages"),
+    ]
