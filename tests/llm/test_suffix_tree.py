@@ -3,12 +3,14 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from tapelake.llm import queries, suffix_tree
+from tapelake.session import shared_folder
 from tests.builders import values
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids
 
@@ -97,6 +99,28 @@ def test_scores_are_those_of_a_plain_tree(
         assert sum(plain.probability(context, token) for token in outcomes) == approx(1)
 
 
+def test_unnumbered_words_many_buckets_and_repeated_rows_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_NUMBERED_WORDS", 3)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_RUNS", 50)
+    training = [phrases(seed) for seed in range(150)]
+    model, plain = suffix_tree.fit(documents(*training), broadcast_runs=10), PlainTree(training)
+    rows = [(None, None), *[(1, training[5])] * 3, *enumerate(training[:30], 2)]
+    scored = values(suffix_tree.score(with_ids(rows), model), "doc_id", "n_known", "score")
+    assert scored == [(id_, len(tokens_of(text)), approx(plain.score(text))) for id_, text in rows]
+
+
+def test_scoring_stores_sums_per_text_and_nothing_per_rare_run(spark):
+    chance, folder = random.Random(0), Path(shared_folder(spark))
+    texts = [" ".join(f"w{chance.randrange(5000)}" for _ in range(20_000)) for _ in range(10)]
+    model = suffix_tree.fit(documents(*texts), depth=1, broadcast_runs=0)
+    assert not list(folder.glob("tapelake-working-*"))
+    before = set(folder.glob("*/rdd-*"))
+    scored = suffix_tree.score(documents(*texts), model)
+    assert values(scored, "n_known") == [20_001] * 10
+    stored = [file for new in set(folder.glob("*/rdd-*")) - before for file in new.iterdir()]
+    assert 0 < sum(file.stat().st_size for file in stored) < 20_000
+
+
 def test_a_phrase_seen_five_times_is_learnt_however_large_the_corpus(spark):
     model = suffix_tree.fit(documents(*["a " * 500_000] * 12, *["k l m n"] * 5))
     [scored] = suffix_tree.score(documents("k l m n"), model).collect()
