@@ -10,7 +10,6 @@ import pytest
 from pytest import approx
 
 from tapelake.llm import queries, suffix_tree
-from tapelake.session import shared_folder
 from tests.builders import values
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids
 
@@ -109,15 +108,17 @@ def test_unnumbered_words_many_buckets_and_repeated_rows_change_no_score(spark,
     assert scored == [(id_, len(tokens_of(text)), approx(plain.score(text))) for id_, text in rows]
 
 
-def test_scoring_stores_sums_per_text_and_nothing_per_rare_run(spark):
-    chance, folder = random.Random(0), Path(shared_folder(spark))
+def test_scoring_stores_sums_per_text_and_nothing_per_rare_run(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(suffix_tree, "shared_folder", lambda _: str(tmp_path))
+    chance = random.Random(0)
     texts = [" ".join(f"w{chance.randrange(5000)}" for _ in range(20_000)) for _ in range(10)]
     model = suffix_tree.fit(documents(*texts), depth=1, broadcast_runs=0)
-    assert not list(folder.glob("tapelake-working-*"))
-    before = set(folder.glob("*/rdd-*"))
+    assert not list(tmp_path.iterdir())
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
     scored = suffix_tree.score(documents(*texts), model)
     assert values(scored, "n_known") == [20_001] * 10
-    stored = [file for new in set(folder.glob("*/rdd-*")) - before for file in new.iterdir()]
+    stored = [file for new in set(folder.iterdir()) - before for file in new.iterdir()]
     assert 0 < sum(file.stat().st_size for file in stored) < 20_000
 
 
